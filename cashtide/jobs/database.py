@@ -1,5 +1,7 @@
 """The ledger database: typed tables that are only ever loaded under their constraints, and its standard reports."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from cashtide.sources.csv_records import LINE_KEY
 from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import TableFolder, Version
 
+log = logging.getLogger(__name__)
+
 # The standard reports, each with the column whose sum is its control total.
 REPORTS = {
     "daily_net_flow": "net_flow",
@@ -129,7 +133,8 @@ def run_database_reports(
     database.create_tables()
     if products_csv:
         database.load_products(read_lines(spark, products_csv))
-    database.load_movements(read_lines(spark, ledger_csv))
+    verdicts = database.load_movements(read_lines(spark, ledger_csv))
+    log.info("%d of %d files loaded", *verdicts.selectExpr("count_if(status = 'loaded')", "count(*)").first())
     state = database.refresh_reports()
     if name:
         register_tables(state, name)

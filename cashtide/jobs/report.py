@@ -19,7 +19,7 @@ from cashtide.operators.liquidity import daily_report
 from cashtide.operators.products import product_summary
 from cashtide.operators.summary import executive_summary, summary_text
 from cashtide.scaling.scratch import checkpointed, staged
-from cashtide.sources.csv_files import read_lines, read_products_csv
+from cashtide.sources.csv_files import read_lines, read_products_csv, write_csv
 from cashtide.sources.csv_records import LINE_KEY, parse_by_header, records, set_aside_lines
 from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import TableFolder, Version
@@ -36,23 +36,23 @@ SHEETS = {
 
 
 def run_report(
-    spark: SparkSession, ledger_csv: str, products_csv: str, output: str, run_date: datetime.date, *, strict: bool = False
+    spark: SparkSession, ledger_csv: str, products_csv: str, output: str, run_date: datetime.date, **options: bool
 ) -> Version:
     """Read both CSV inputs by header name, clean them, publish the report and print its summary.
 
-    With ``strict``, an unreadable date stops the run before anything is written to ``output``.
+    The ``options`` are ``strict`` and ``csv``, as in :meth:`ReportArchive.publish`.
     """
     products = clean_products(read_products_csv(spark, products_csv), LINE_KEY)
-    return report_from_lines(read_lines(spark, ledger_csv), products, output, run_date, strict=strict)
+    return report_from_lines(read_lines(spark, ledger_csv), products, output, run_date, **options)
 
 
 def report_from_lines(
-    lines: DataFrame, products: DataFrame, output: str, run_date: datetime.date, *, strict: bool = False
+    lines: DataFrame, products: DataFrame, output: str, run_date: datetime.date, **options: bool
 ) -> Version:
     """:func:`run_report` for ledger files that are already a table of lines, and a clean catalogue."""
     parsed = staged(parse_by_header(lines))
     archive = ReportArchive(lines.sparkSession, output)
-    report = archive.publish(run_date, records(parsed), products, LINE_KEY, set_aside=set_aside_lines(parsed), strict=strict)
+    report = archive.publish(run_date, records(parsed), products, LINE_KEY, set_aside_lines(parsed), **options)
     print(f"Treasury report of {run_date}")
     print("{rows_loaded:,} rows loaded, {rows_removed:,} removed\n{summary}".format(**report.notes))
     print(f"Published in {report.path}")
@@ -94,13 +94,16 @@ class ReportArchive:
         raw: DataFrame,
         products: DataFrame,
         order: Sequence[str] = INGEST_ORDER,
-        *,
         set_aside: DataFrame | None = None,
+        *,
         strict: bool = False,
+        csv: bool = False,
     ) -> Version:
         """Clean ``raw`` and publish all sheets together, with any unreadable lines beside them.
 
-        The detail sheet is written first and the others are computed from it, so cleaning runs only once.
+        The detail sheet is written first and the others are computed from it, so cleaning runs only once. With
+        ``strict``, an unreadable date stops the run before anything is written. With ``csv``, each sheet also
+        goes out as CSV files, for a spreadsheet.
         """
         ledger = clean_movements(raw, products, order, strict=strict)
         with self.folder(run_date).publish(fresh=True) as draft:
@@ -110,6 +113,9 @@ class ReportArchive:
             draft.notes["summary"] = summary_text(tables.pop("executive_summary"))
             draft.write_all(tables if set_aside is None else {**tables, "set_aside_lines": set_aside})
             note_row_counts(draft, loaded=raw.count(), kept=detail.count())
+            if csv:
+                for sheet, rows in {**tables, "detail": detail}.items():
+                    write_csv(rows, f"{draft.path}/csv/{sheet}")
         return draft
 
     def reports(self) -> dict[datetime.date, Version]:

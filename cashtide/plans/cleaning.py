@@ -29,16 +29,6 @@ def stream_clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_CLEAN_LEDGER_SQL = CLEAN_LEDGER_SQL
 
 
-def dedup_movements(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw export with only the first copy of each id, its text unchanged."""
-    return cleaning.dedup_movements(read_table(spark, folder, "raw_movements"))
-
-
-_IS_FIRST_COPY = f"ingest_order = min(ingest_order) OVER (PARTITION BY {sql.whole_number('movement_id')})"
-
-DEDUP_MOVEMENTS_SQL = f"SELECT * FROM raw_movements QUALIFY {_IS_FIRST_COPY}"
-
-
 def rejected_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every raw row that cleaning removes, with its reason and original text."""
     raw = read_table(spark, folder, "raw_movements")
@@ -47,7 +37,7 @@ def rejected_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 _REASONS = f"""
     SELECT ingest_order,
-           CASE WHEN NOT ({_IS_FIRST_COPY}) THEN 'duplicate' WHEN {sql.INCOMPLETE} THEN 'incomplete'
+           CASE WHEN NOT ({sql.IS_FIRST_COPY}) THEN 'duplicate' WHEN {sql.INCOMPLETE} THEN 'incomplete'
                 WHEN {sql.day("value_date")} IS NULL THEN 'bad_date'
                 WHEN {sql.amount("amount")} IS NULL THEN 'bad_amount' END AS reason,
            {sql.LEDGER_COLUMNS}

@@ -25,6 +25,17 @@ def top_counterparties(spark: SparkSession, folder: str) -> DataFrame:
 TOP_COUNTERPARTIES_SQL = f"{COUNTERPARTY_VOLUME_SQL} ORDER BY volume DESC, counterparty LIMIT 5"
 
 
+def counterparty_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten named counterparties with the largest gross volume, as the daily report ranks them."""
+    return counterparties.counterparty_report(read_table(spark, folder, "movements"))
+
+
+COUNTERPARTY_REPORT_SQL = f"""
+    SELECT counterparty, count(movement_id) AS n_movements, sum(amount) AS volume,
+           {sql.mean("sum(amount)", half_even=True)} AS avg_amount
+    FROM movements WHERE counterparty IS NOT NULL GROUP BY 1 ORDER BY volume DESC, 1 LIMIT 10"""
+
+
 def counterparty_volume_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every counterparty's rank by volume, with the running total that shows how few carry the business."""
     return counterparties.counterparty_volume_ranking(read_table(spark, folder, "movements"))

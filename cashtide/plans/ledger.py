@@ -77,6 +77,17 @@ LIQUIDITY_POSITION_SQL = f"""
     FROM (SELECT value_date, currency, sum({sql.NET}) AS net_flow FROM movements GROUP BY ALL) ORDER BY 1, 2"""
 
 
+def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report's first sheet over the stored ledger: flows, count and balance per day and currency."""
+    return liquidity.daily_report(read_table(spark, folder, "movements"))
+
+
+DAILY_REPORT_SQL = f"""
+    SELECT *, sum(net_flow) OVER (PARTITION BY currency ORDER BY value_date) AS balance
+    FROM (SELECT value_date, currency, {sql.FLOWS}, count(movement_id) AS n_movements FROM movements GROUP BY ALL)
+    ORDER BY 1, 2"""
+
+
 def movement_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """A statement view: the currency's balance after every single movement."""
     return liquidity.movement_running_balance(read_table(spark, folder, "movements"))
@@ -143,6 +154,16 @@ NEGATIVE_FLOW_DAYS_SQL = f"""
     FROM ({DAILY_NET_FLOW_SQL}) WHERE currency = 'PEN' AND net_flow < 0 ORDER BY net_flow, value_date"""
 
 
+def liquidity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """All days of negative PEN flow, worst first, with the balance on each."""
+    return alerts.liquidity_alerts(read_table(spark, folder, "movements"))
+
+
+LIQUIDITY_ALERTS_SQL = f"""
+    SELECT value_date, net_flow, balance, '⚠ FLUJO NEGATIVO' AS status
+    FROM ({LIQUIDITY_POSITION_SQL}) WHERE currency = 'PEN' AND net_flow < 0 ORDER BY net_flow, value_date"""
+
+
 def negative_flow_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Episodes of consecutive negative days, with their length and total drain."""
     return alerts.negative_flow_streaks(read_table(spark, folder, "movements"))

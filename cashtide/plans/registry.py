@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.plans import cleaning, counterparties, dashboard, estimates, feed, ledger, loading, quality, report
+from cashtide.plans import cleaning, counterparties, dashboard, estimates, feed, ledger, loading, quality, report, steps
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ledger, counterparties, dashboard, cleaning, quality, report, loading, feed, estimates)
+_MODULES = (ledger, counterparties, dashboard, cleaning, steps, quality, report, loading, feed, estimates)
 
 
 def named_queries() -> dict[str, Query]:

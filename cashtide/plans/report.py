@@ -8,6 +8,7 @@ from cashtide.jobs.report import ReportArchive, report_from_lines, sheet_totals
 from cashtide.operators import alerts, counterparties, filters, flows, liquidity, products, review, summary
 from cashtide.operators.cleaning import clean_movements, clean_products
 from cashtide.plans import dashboard, ledger, loading, sql
+from cashtide.plans.counterparties import COUNTERPARTY_REPORT_SQL
 from cashtide.scaling.scratch import scratch_folder
 from cashtide.sources.tables import read_table, read_tables
 
@@ -21,12 +22,7 @@ def report_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
     return liquidity.daily_report(_clean_export(spark, folder))
 
 
-_DAILY_SHEET = f"""
-    SELECT *, sum(net_flow) OVER (PARTITION BY currency ORDER BY value_date) AS balance
-    FROM (SELECT value_date, currency, {sql.FLOWS}, count(movement_id) AS n_movements FROM movements GROUP BY ALL)
-    ORDER BY 1, 2"""
-
-REPORT_DAILY_FLOW_SQL = _over_clean_export(_DAILY_SHEET)
+REPORT_DAILY_FLOW_SQL = _over_clean_export(ledger.DAILY_REPORT_SQL)
 
 
 def report_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +46,7 @@ def report_top_counterparties(spark: SparkSession, folder: str) -> DataFrame:
     return counterparties.counterparty_report(_clean_export(spark, folder))
 
 
-_COUNTERPARTY_SHEET = f"""
-    SELECT counterparty, count(movement_id) AS n_movements, sum(amount) AS volume,
-           {sql.mean("sum(amount)", half_even=True)} AS avg_amount
-    FROM movements WHERE counterparty IS NOT NULL GROUP BY 1 ORDER BY volume DESC, 1 LIMIT 10"""
-
-REPORT_TOP_COUNTERPARTIES_SQL = _over_clean_export(_COUNTERPARTY_SHEET)
+REPORT_TOP_COUNTERPARTIES_SQL = _over_clean_export(COUNTERPARTY_REPORT_SQL)
 
 
 def report_liquidity_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +57,7 @@ def report_liquidity_alerts(spark: SparkSession, folder: str) -> DataFrame:
 _ALERT_SHEET = f"""
     SELECT value_date, net_flow, balance,
            CASE WHEN value_date IS NULL THEN 'Sin alertas en el período' ELSE '⚠ FLUJO NEGATIVO' END AS status
-    FROM (SELECT 'PEN' AS watched) LEFT JOIN ({_DAILY_SHEET}) ON currency = watched AND net_flow < 0
+    FROM (SELECT 'PEN' AS watched) LEFT JOIN ({ledger.DAILY_REPORT_SQL}) ON currency = watched AND net_flow < 0
     ORDER BY net_flow, value_date"""
 
 REPORT_LIQUIDITY_ALERTS_SQL = _over_clean_export(_ALERT_SHEET)
@@ -130,10 +121,10 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
 _SHEET_TOTALS = sql.control_totals(
     "sheet",
     {
-        "daily_flow": ("net_flow", _DAILY_SHEET),
+        "daily_flow": ("net_flow", ledger.DAILY_REPORT_SQL),
         "monthly_summary": ("net_flow", ledger.MONTHLY_SUMMARY_SQL),
         "by_product": ("inflow", ledger.PRODUCT_SUMMARY_SQL),
-        "top_counterparties": ("volume", _COUNTERPARTY_SHEET),
+        "top_counterparties": ("volume", COUNTERPARTY_REPORT_SQL),
         "liquidity_alerts": ("net_flow", _ALERT_SHEET),
         "detail": ("amount", "SELECT * FROM movements"),
     },

@@ -52,6 +52,9 @@ def mean(total: str, *, half_even: bool = False) -> str:
     return f"((sign({total}) * {cents})::DECIMAL(18, 0) * 0.01)::DECIMAL(15, 2)"
 
 
+IS_FIRST_COPY = f"ingest_order = min(ingest_order) OVER (PARTITION BY {whole_number('movement_id')})"
+
+
 def clean_ledger(source: str = "raw_movements", order: str = "ingest_order") -> str:
     return f"""
         SELECT * FROM (

@@ -10,6 +10,7 @@ from cashtide.conventions import MOVEMENT_HEADERS, PRODUCT_HEADERS
 from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
 from cashtide.sources.csv_records import parse_by_header, records
+from cashtide.sources.line_breaks import join_multiline_records
 from cashtide.sources.tables import BATCH_BYTES
 
 # Standard CSV: a quote is escaped by doubling it, and white space belongs to the value.
@@ -60,7 +61,9 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select("file_id", "split", (lines_so_far - F.col("last_place")).alias("shift"))
     )
     numbered = join_lookup(placed, splits, ["file_id", "split"])
-    return numbered.selectExpr("file_id", "place + shift AS line_no", r"regexp_replace(value, r'\r\z', '') AS line_text")
+    lines = join_multiline_records(numbered.selectExpr("file_id", "place + shift AS line_no", "value AS line_text"))
+    without_return = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+    return lines.withColumn("line_text", F.expr(without_return))
 
 
 def write_csv(

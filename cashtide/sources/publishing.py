@@ -141,6 +141,13 @@ class TableFolder:
         self._written.append(draft)
         self._remove_own_superseded()
 
+    def compact(self) -> None:
+        """Rewrite each table that has grown by appends as one folder, to keep reads fast after many small ones."""
+        with self.publish() as draft:
+            for table in [table for table in draft.tables if len(draft.folders(table)) > 1]:
+                draft.replace(table, draft.read(table))
+                draft.tables[table]["appendable"] = True
+
     def superseded(self) -> list[str]:
         """The folders of earlier and stopped runs that the current version no longer needs."""
         current = self.current()

@@ -3,21 +3,23 @@ from pathlib import Path
 
 import pytest
 
+from cashtide.scaling import joins
 from cashtide.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, to show up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -25,3 +27,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def nothing_fits_a_broadcast(spark, monkeypatch):
+    """Make joins take the path of a lookup too large to broadcast, and salt at a small scale."""
+    monkeypatch.setattr(joins, "SMALL_ESTIMATE_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "KEY_SAMPLE", 0.5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging small shuffle partitions, so that a test sees how rows are spread."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield

@@ -1,9 +1,13 @@
 """Builders for small tables, and the comparison of a result with its SQL statement."""
 
 import datetime
+import io
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cashtide.conventions import MOVEMENT_HEADERS
 from cashtide.schemas import TABLES
+from cashtide.sources.filesystem import FileSystem
 
 HEADER = ",".join(MOVEMENT_HEADERS)
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -54,6 +59,10 @@ def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, records), TABLES[name])
 
 
+def catalogue(spark: SparkSession) -> DataFrame:
+    return frame(spark, product_id=[1, 2], product_name=["Overnight", "Repo"])
+
+
 def frame(spark: SparkSession, **columns: list) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
@@ -75,6 +84,35 @@ def database(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_completing() -> Iterator[None]:
+    """Stop the job in the block at its worst moment: everything is written, but not yet marked complete."""
+    with mock.patch.object(FileSystem, "create_text", side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def in_order(records) -> list[tuple]:
     return sorted(map(tuple, records), key=lambda record: [(value is None, value) for value in record])
 

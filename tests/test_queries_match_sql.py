@@ -1,15 +1,40 @@
-"""Every named query against its SQL statement."""
+"""Every named query against its SQL statement, on the sample tables, on awkward rows and on no rows at all."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cashtide.plans.registry import named_queries, sql_statements
-from tests.support import assert_matches_sql
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
+CASES = [(name, tables) for tables in ("sample", "awkward") for name in STATEMENTS] + [(name, "empty") for name in QUERIES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected cases, run side by side: a small query spends its time planning, on one core."""
+    folders = {
+        "sample": str(data_dir / "sf0.001"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+    def compare(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], folders[tables])
+        else:
+            assert result.collect() == []
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(comparisons, name, tables):
+    comparisons[name, tables].result()
