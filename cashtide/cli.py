@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest)
     ingest.add_argument("--landing", required=True, help="the folder in which complete files appear")
     ingest.add_argument("--output", required=True, help="the folder to publish in")
-    ingest.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up and stop")
+    ingest.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
 
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the command 'queries'")

@@ -41,21 +41,22 @@ class ConstraintError(ValueError):
 class LedgerDatabase:
     """The tables ``movements`` and ``products`` in a folder, with their load records and reports.
 
-    Every method publishes at most one new state, whole or not at all, and appends without rewriting stored rows.
+    Every method publishes at most one new state, whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = TableFolder(spark, path)
 
-    def create_tables(self, movements: DataFrame | None = None, products: DataFrame | None = None) -> None:
-        """Create both tables unless they exist, empty or with the already validated rows of another database."""
-        if self.folder.latest():
-            return
-        initial = {"products": products, "movements": movements}
-        with self.folder.publish() as draft:
-            draft.declare("products", PRODUCTS)
-            draft.declare("movements", MOVEMENTS)
-            draft.write_all(append={table: rows for table, rows in initial.items() if rows is not None})
+    def create_tables(self, movements: str | None = None, products: str | None = None) -> None:
+        """Create both tables unless they exist.
+
+        Given the path of a Parquet table that already meets the constraints, a table starts with its rows. They
+        are read where they lie, and never copied or changed.
+        """
+        if not self.folder.latest():
+            with self.folder.publish() as draft:
+                draft.declare("products", PRODUCTS, adopt=products)
+                draft.declare("movements", MOVEMENTS, adopt=movements)
 
     def load_products(self, lines: DataFrame) -> None:
         """Append product files by column position, all or none. Rows that are already stored are skipped."""

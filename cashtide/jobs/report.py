@@ -18,6 +18,7 @@ from cashtide.operators.flows import ACTIVITY, DAY, flow_totals, monthly_summary
 from cashtide.operators.liquidity import daily_report
 from cashtide.operators.products import product_summary
 from cashtide.operators.summary import executive_summary, summary_text
+from cashtide.scaling.parallel import run_together
 from cashtide.scaling.scratch import checkpointed, staged
 from cashtide.sources.csv_files import read_lines, read_products_csv, write_csv
 from cashtide.sources.csv_records import LINE_KEY, parse_by_header, records, set_aside_lines
@@ -109,12 +110,15 @@ class ReportArchive:
         with self.folder(run_date).publish(fresh=True) as draft:
             draft.replace("detail", movement_detail(ledger))
             detail = draft.read("detail")
-            tables = build_reports(detail)
-            draft.notes["summary"] = summary_text(tables.pop("executive_summary"))
-            draft.write_all(tables if set_aside is None else {**tables, "set_aside_lines": set_aside})
-            note_row_counts(draft, loaded=raw.count(), kept=detail.count())
+            sheets = build_reports(detail)
+            summary = sheets.pop("executive_summary")
+            tables = sheets if set_aside is None else {**sheets, "set_aside_lines": set_aside}
+            _, draft.notes["summary"], loaded, kept = run_together(
+                self.spark, lambda: draft.write_all(tables), lambda: summary_text(summary), raw.count, detail.count
+            )
+            note_row_counts(draft, loaded, kept)
             if csv:
-                for sheet, rows in {**tables, "detail": detail}.items():
+                for sheet, rows in {**sheets, "detail": detail}.items():
                     write_csv(rows, f"{draft.path}/csv/{sheet}")
         return draft
 

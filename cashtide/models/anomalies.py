@@ -8,7 +8,7 @@ counterparty share one set of habits.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.scaling.joins import join_lookup, join_on
+from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
 
 # The whole ledger's habits count as much as this many of a counterparty's own movements.
@@ -16,8 +16,10 @@ PRIOR_MOVEMENTS = 5
 # The least variance of log amounts, so that a cent's change in a fixed instalment is no anomaly.
 MIN_SIZE_VARIANCE = 0.01
 
+# The aspects in which a movement picks one of few values, and the column that holds each.
 CHOICES = {"product": "product_id", "currency": "currency", "timing": "weekday"}
-ASPECTS = ("amount", *CHOICES)
+
+_MOMENTS = ("n", "total", "squares")
 
 
 def movement_anomaly_scores(movements: DataFrame) -> DataFrame:
@@ -27,56 +29,60 @@ def movement_anomaly_scores(movements: DataFrame) -> DataFrame:
     product, currency or weekday is than the counterparty's most usual one. An ordinary movement scores near 0.
     """
     shown = ["movement_id", "value_date", "counterparty", "product_id", "currency", "amount"]
-    rows = movements.selectExpr(*shown, "weekday(value_date) AS weekday", "log1p(abs(amount)) AS size")
-    patterns = staged(
-        rows.groupBy("counterparty", *CHOICES.values()).agg(
-            F.count("*").alias("n"), F.sum("size").alias("total"), F.expr("sum(size * size) AS squares")
-        )
-    )
-    habits = join_on(_size_habits(patterns), _choice_habits(patterns), ["counterparty"], match_nulls=True)
-    scores = {"amount_score": _amount_score()}
-    scores |= {f"{aspect}_score": F.expr(f"surprises[{_choice(aspect)}]") for aspect in CHOICES}
-    ranked = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)
+    rows = movements.selectExpr(*shown, "weekday(value_date) AS weekday", "log1p(abs(double(amount))) AS size")
+    scores = {"amount": _amount_score()}
+    scores |= {aspect: F.expr(f"ln(usual_{aspect} / weights[{_choice(aspect)}])") for aspect in CHOICES}
+    by_score = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in scores)
     return (
-        join_lookup(rows, staged(habits), ["counterparty"], match_nulls=True)
-        .withColumns(scores)
-        .selectExpr(*shown, *scores, f"{' + '.join(scores)} AS anomaly_score", f"greatest({ranked}).aspect AS main_reason")
+        join_lookup(rows, staged(_habits(rows)), ["counterparty"], match_nulls=True)
+        .select(*shown, *[score.alias(f"{aspect}_score") for aspect, score in scores.items()])
+        .withColumn("anomaly_score", F.expr(" + ".join(f"{aspect}_score" for aspect in scores)))
+        .withColumn("main_reason", F.expr(f"greatest({by_score}).aspect"))
     )
 
 
-def _size_habits(patterns: DataFrame) -> DataFrame:
-    """Per counterparty, the moments of its log amounts beside the whole ledger's mean and mean square."""
-    ledger = patterns.selectExpr("struct(sum(total) / sum(n) AS mean, sum(squares) / sum(n) AS mean_square)").scalar()
-    moments = patterns.groupBy("counterparty").agg(*[F.sum(name).alias(name) for name in ("n", "total", "squares")])
-    return moments.withColumn("ledger", ledger)
+def _habits(rows: DataFrame) -> DataFrame:
+    """One row per counterparty: the moments of its log amounts, and a weight for each choice that it has made.
 
+    A counterparty's map is bounded by the numbers of products, currencies and weekdays, however busy it is.
+    """
+    whole_ledger = {name: F.sum(name).over(Window.partitionBy("aspect")) for name in _MOMENTS}
+    shares = _choices(rows, []).select(
+        "choice",
+        (F.col("n") / whole_ledger["n"]).alias("share"),
+        (whole_ledger["total"] / whole_ledger["n"]).alias("ledger_mean"),
+        (whole_ledger["squares"] / whole_ledger["n"]).alias("ledger_mean_square"),
+    )
+    weighted = join_lookup(_choices(rows, ["counterparty"]), shares, ["choice"])
+    # Every aspect covers all of a counterparty's movements, so any one of them gives its moments.
+    summaries = [f"sum({name}) FILTER (WHERE aspect = 'timing') AS {name}" for name in _MOMENTS]
+    summaries += [f"max({name}) AS {name}" for name in ("ledger_mean", "ledger_mean_square")]
+    summaries += [f"max(weight) FILTER (WHERE aspect = '{aspect}') AS usual_{aspect}" for aspect in CHOICES]
+    return (
+        weighted.withColumn("weight", F.expr(f"n - 1 + {PRIOR_MOVEMENTS} * share"))
+        .groupBy("counterparty")
+        .agg(*map(F.expr, summaries), F.expr("map_from_entries(collect_list(struct(choice, weight))) AS weights"))
+    )
 
-def _amount_score() -> Column:
-    weight = f"(n - 1 + {PRIOR_MOVEMENTS})"
-    mean = f"(total - size + {PRIOR_MOVEMENTS} * ledger.mean) / {weight}"
-    mean_square = f"(squares - size * size + {PRIOR_MOVEMENTS} * ledger.mean_square) / {weight}"
-    return F.expr(f"pow(size - {mean}, 2) / (2 * greatest({mean_square} - pow({mean}, 2), {MIN_SIZE_VARIANCE}))")
+
+def _choices(rows: DataFrame, owner: list[str]) -> DataFrame:
+    """The count and the moments of the log amounts per ``owner``, aspect and choice."""
+    patterns = rows.groupBy(*owner, *CHOICES.values()).agg(
+        F.count("*").alias("n"), F.sum("size").alias("total"), F.expr("sum(size * size) AS squares")
+    )
+    if owner:
+        patterns = patterns.repartition(*owner)
+    pairs = ", ".join(f"'{aspect}', {_choice(aspect)}" for aspect in CHOICES)
+    choices = patterns.selectExpr(*owner, *_MOMENTS, f"stack({len(CHOICES)}, {pairs}) AS (aspect, choice)")
+    return choices.groupBy(*owner, "aspect", "choice").agg(*[F.sum(name).alias(name) for name in _MOMENTS])
 
 
 def _choice(aspect: str) -> str:
-    return f"concat_ws('=', '{aspect}', {CHOICES[aspect]})"
+    return f"xxhash64('{aspect}', {CHOICES[aspect]})"
 
 
-def _choice_habits(patterns: DataFrame) -> DataFrame:
-    """Per counterparty, a map from each product, currency and weekday that it has used to that choice's score."""
-    pairs = ", ".join(f"'{aspect}', {_choice(aspect)}" for aspect in CHOICES)
-    choices = patterns.selectExpr("counterparty", "n", f"stack({len(CHOICES)}, {pairs}) AS (aspect, choice)")
-    shares = (
-        choices.groupBy("aspect", "choice")
-        .agg(F.sum("n").alias("n"))
-        .select("choice", (F.col("n") / F.sum("n").over(Window.partitionBy("aspect"))).alias("share"))
-    )
-    own = choices.groupBy("counterparty", "aspect", "choice").agg(F.sum("n").alias("n"))
-    weighted = join_lookup(own, shares, ["choice"]).withColumn("weight", F.expr(f"n - 1 + {PRIOR_MOVEMENTS} * share"))
-    most_usual = F.max("weight").over(Window.partitionBy("counterparty", "aspect"))
-    return (
-        weighted.repartition("counterparty")
-        .withColumn("surprise", F.log(most_usual / F.col("weight")))
-        .groupBy("counterparty")
-        .agg(F.expr("map_from_entries(collect_list(struct(choice, surprise))) AS surprises"))
-    )
+def _amount_score() -> Column:
+    weight = f"(n - 1 + {PRIOR_MOVEMENTS})"
+    mean = f"(total - size + {PRIOR_MOVEMENTS} * ledger_mean) / {weight}"
+    mean_square = f"(squares - size * size + {PRIOR_MOVEMENTS} * ledger_mean_square) / {weight}"
+    return F.expr(f"pow(size - {mean}, 2) / (2 * greatest({mean_square} - pow({mean}, 2), {MIN_SIZE_VARIANCE}))")

@@ -29,13 +29,14 @@ def forecast_daily_flow(flows: DataFrame, holdout_days: int = 90, horizon_days:
     ``baseline_outflow`` each series' plain mean.
     """
     series = Window.partitionBy("side", "currency")
+    without_slips = f"CASE WHEN known > 0 THEN least(known, {SLIP_MULTIPLE} * busy_day) WHEN known <= 0 THEN 0 END"
     days = (
         _series_days(flows, holdout_days, horizon_days)
         .repartition("side")
         .withColumn("known", F.expr("IF(value_date <= cutoff, double(actual), NULL)"))
         .withColumn("baseline", F.avg("known").over(series))
         .withColumn("busy_day", F.expr("percentile(IF(known > 0, known, NULL), 0.95)").over(series))
-        .withColumn("known", F.expr(f"IF(known > 0, least(known, {SLIP_MULTIPLE} * busy_day), abs(known) * 0)"))
+        .withColumn("known", F.expr(without_slips))
         .withColumn("relative", F.try_divide("known", F.avg("known").over(series)))
         .withColumn("season", _factor(F.weekday("value_date"), F.lit(1.0)))
         .withColumn("season", F.col("season") * _factor(month_phase("value_date"), F.col("season")))
@@ -70,7 +71,8 @@ def _series_days(flows: DataFrame, holdout_days: int, horizon_days: int) -> Data
     spans = spans.withColumns(
         {"horizon": F.date_add("cutoff", horizon_days), "currency": F.explode(F.lit(list(CURRENCIES)))}
     )
-    days = business_days(spans, "first_date", "horizon").join(history.drop("cutoff"), ["currency", "value_date"], "left")
+    calendar = business_days(spans, "first_date", "horizon")
+    days = calendar.join(history.drop("cutoff"), ["currency", "value_date"], "left")
     quiet_as_zero = {side: F.expr(f"IF(value_date <= last_date, coalesce({side}, 0), NULL)") for side in SIDES}
     return days.withColumns(quiet_as_zero).unpivot(["currency", "value_date", "cutoff"], SIDES, "side", "actual")
 

@@ -1,7 +1,7 @@
 """Flag unusual amounts per product and currency by repeated sigma clipping.
 
-Clipping can take dozens of passes, and a scan of the ledger for each would be slow. But what survives a pass is
-always a range of amounts, and a pass needs only the count, sum and sum of squares of that range. So Spark
+Clipping can take dozens of steps, and a scan of the ledger for each would be slow. But what survives a step is
+always a range of amounts, and a step needs only the count, sum and sum of squares of that range. So Spark
 condenses each group into a bounded number of cells, single amounts in the tails and bands of amounts in the
 middle, and a task clips those for as long as no limit falls inside a band. Groups where one does are condensed
 again within their new limits. Arithmetic is in whole cents, so an amount exactly on a limit is never flagged.
@@ -10,24 +10,28 @@ again within their new limits. Arithmetic is in whole cents, so an amount exactl
 from collections import deque
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from math import isqrt
+from types import SimpleNamespace
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
 
+GROUP = ["product_id", "currency"]
 BANDS_PER_DOUBLING = 8
-# Each tail is spelled out for at most this share of a group's entries and this many distinct amounts.
-TAIL_SHARE = 0.25
+# Each tail is spelled out for this share of a group's distinct amounts, within these bounds.
+TAIL_SHARE = 0.2
+MIN_TAIL_CELLS = 500
 MAX_TAIL_CELLS = 50_000
 
-_GROUP = "to_json(struct(product_id, currency)) AS grp"
-_CENTS = "CAST(amount * 100 AS BIGINT) AS cents"
-_PASSES = "grp string, step int, outer_low bigint, low bigint, high bigint, outer_high bigint, state string"
+_STEPS = """product_id bigint, currency string, step bigint, state string,
+            outer_low bigint, low bigint, high bigint, outer_high bigint"""
+
+_join_by_group = partial(join_lookup, keys=GROUP, match_nulls=True)
 
 
 def unusual_amounts(movements: DataFrame, deviations: float = 4.5) -> DataFrame:
@@ -36,33 +40,35 @@ def unusual_amounts(movements: DataFrame, deviations: float = 4.5) -> DataFrame:
     Flagged amounts leave the group and the test repeats until it flags nothing, so that a giant slip cannot mask
     a smaller one. ``flagged_round`` counts these repetitions from 1.
     """
-    rows = movements.selectExpr("movement_id", "product_id", "currency", "amount", _GROUP, _CENTS)
-    amounts = staged(movements.groupBy("product_id", "currency", "amount").count().selectExpr(_GROUP, _CENTS, "count"))
+    if deviations < 1:
+        raise ValueError("with less than one deviation, every amount of a group could be flagged")
+    rows = movements.selectExpr("movement_id", *GROUP, "amount", "CAST(amount * 100 AS BIGINT) AS cents")
+    amounts = staged(rows.groupBy(*GROUP, "cents").count())
     clip = _clipper(Fraction(str(deviations)))
 
     history = []
     remaining = amounts.withColumn("step", F.lit(0))
     while True:
-        history.append(staged(_cells(remaining).groupBy("grp").applyInPandas(clip, _PASSES)))
-        unfinished = history[-1].where("state = 'unfinished'").select("grp", "step", "low", "high")
+        history.append(staged(_cells(remaining).groupBy(*GROUP).applyInArrow(clip, _STEPS)))
+        unfinished = history[-1].where("state = 'unfinished'").select(*GROUP, "step", "low", "high")
         if unfinished.isEmpty():
             break
-        remaining = join_lookup(amounts, unfinished, ["grp"]).where("cents BETWEEN low AND high").drop("low", "high")
+        remaining = _join_by_group(amounts, unfinished).where("cents BETWEEN low AND high").drop("low", "high")
 
-    passes = reduce(DataFrame.union, history)
-    usual = passes.where("state = 'settled'").select("grp", "low", "high")
-    flagged = join_lookup(rows, usual, ["grp"]).where("cents NOT BETWEEN low AND high").drop("low", "high")
+    steps = reduce(DataFrame.union, history)
+    usual = steps.where("state = 'settled'").select(*GROUP, "low", "high")
+    flagged = _join_by_group(rows, usual).where("cents NOT BETWEEN low AND high").drop("low", "high")
     return (
-        join_lookup(flagged, passes, ["grp"])
+        _join_by_group(flagged, steps)
         .where("cents BETWEEN outer_low AND outer_high AND cents NOT BETWEEN low AND high")
-        .selectExpr("movement_id", "product_id", "currency", "amount", "step AS flagged_round")
+        .selectExpr("movement_id", *GROUP, "amount", "int(step) AS flagged_round")
     )
 
 
 def _cells(amounts: DataFrame) -> DataFrame:
     """Disjoint ranges ``low`` to ``high`` that cover each group, with their count, sum and sum of squares."""
     singles = amounts.selectExpr(
-        "grp",
+        *GROUP,
         "step",
         f"int(signum(cents) * ceil(log2(1 + abs(cents)) * {BANDS_PER_DOUBLING})) AS band",
         "cents AS low",
@@ -71,42 +77,45 @@ def _cells(amounts: DataFrame) -> DataFrame:
         "CAST(cents AS DECIMAL(15, 0)) * count AS total",
         "CAST(cents AS DECIMAL(15, 0)) * cents * count AS squares",
     )
-    bands = singles.groupBy("grp", "step", "band").agg(
+    bands = singles.groupBy(*GROUP, "step", "band").agg(
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         *[F.sum(name).alias(name) for name in ("n", "total", "squares")],
         F.count("*").alias("entries"),
     )
-    group = Window.partitionBy("grp")
-    depth = F.least(*[F.sum("entries").over(group.orderBy(outwards)) for outwards in (F.asc("band"), F.desc("band"))])
-    in_tail = depth <= F.least(TAIL_SHARE * F.sum("entries").over(group), F.lit(MAX_TAIL_CELLS))
-    bands = staged(bands.withColumn("in_tail", in_tail))
-    tails = join_lookup(singles, bands.where("in_tail").select("grp", "band"), ["grp", "band"], "left_semi")
+    group, entries = Window.partitionBy(*GROUP), F.sum("entries")
+    depth = F.least(entries.over(group.orderBy("band")), entries.over(group.orderBy(F.desc("band"))))
+    tail_length = F.least(F.greatest(TAIL_SHARE * entries.over(group), F.lit(MIN_TAIL_CELLS)), F.lit(MAX_TAIL_CELLS))
+    bands = staged(bands.withColumn("in_tail", depth <= tail_length))
+    band = [*GROUP, "band"]
+    tails = join_lookup(singles, bands.where("in_tail").select(*band), band, "left_semi", match_nulls=True)
     return tails.union(bands.where("NOT in_tail").select(*singles.columns))
 
 
-def _clipper(deviations: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The passes over one group's cells. Each narrows ``outer_low..outer_high`` to ``low..high``."""
+def _clipper(deviations: Fraction) -> Callable[[pa.Table], pa.Table]:
+    """The steps over one group's cells. Each narrows ``outer_low..outer_high`` to ``low..high``."""
 
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
-        cells = deque(group.sort_values("low").itertuples())
-        key, step = cells[0].grp, cells[0].step
-        n, total, squares = (sum(map(int, group[name])) for name in ("n", "total", "squares"))
-        passes, state = [], "clipped"
+    def clip(group: pa.Table) -> pa.Table:
+        cells = deque(SimpleNamespace(**cell) for cell in group.sort_by("low").to_pylist())
+        n, total, squares = (sum(map(int, group[name].to_pylist())) for name in ("n", "total", "squares"))
+        steps, step, state = [], cells[0].step, "clipped"
         while state == "clipped":
             step += 1
             outer_low, outer_high = cells[0].low, cells[-1].high
             # x stays if (n x - total)^2 <= deviations^2 (n squares - total^2).
             reach = isqrt(int(deviations**2 * (n * squares - total**2)))
             low, high = max(-((reach - total) // n), outer_low), min((total + reach) // n, outer_high)
-            while cells and (cells[0].high < low or cells[-1].low > high):
+            while cells[0].high < low or cells[-1].low > high:
                 cell = cells.popleft() if cells[0].high < low else cells.pop()
                 n, total, squares = n - cell.n, total - int(cell.total), squares - int(cell.squares)
-            if not cells or (low, high) == (outer_low, outer_high):
+            if (low, high) == (outer_low, outer_high):
                 state = "settled"
             elif cells[0].low < low or cells[-1].high > high:
                 state = "unfinished"
-            passes.append((key, step, outer_low, low, high, outer_high, state))
-        return pd.DataFrame(passes)
+            steps.append(dict(step=step, state=state, outer_low=outer_low, low=low, high=high, outer_high=outer_high))
+        result = pa.Table.from_pylist(steps)
+        for key in GROUP:
+            result = result.append_column(key, pa.repeat(group[key][0], len(steps)))
+        return result
 
     return clip

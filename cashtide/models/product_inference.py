@@ -14,44 +14,29 @@ from cashtide.scaling.scratch import checkpointed, staged
 PRIOR_MOVEMENTS = 2
 SIZE_BANDS_PER_DOUBLING = 2
 
-_EVERY_MOVEMENT = "any"
-
 
 def infer_products(movements: DataFrame, holdout_days: int = 90) -> DataFrame:
     """``predicted_product_id`` for the movements without a product and, as a test, for the most recent ones.
 
     The model learns from all other movements. If there are none, there are no suggestions.
     """
-    cutoff = movements.agg(F.date_sub(F.max("value_date"), holdout_days).cast("string")).first()[0]
+    per_day = checkpointed(movements.groupBy("value_date", "product_id").count())
+    cutoff = per_day.agg(F.date_sub(F.max("value_date"), holdout_days).cast("string")).first()[0]
     is_training = F.isnotnull("product_id") & (F.col("value_date") <= F.lit(cutoff).cast("date"))
-    counts = staged(movements.where(is_training).select("product_id", _clue()).groupBy("clue", "product_id").count())
-
-    # One entry per product, in order of id; a clue's evidence is an array in the same order.
-    listed = counts.where(F.col("clue") == _EVERY_MOVEMENT).selectExpr(
-        "sort_array(collect_list(struct(product_id, count))) AS products", "sum(count) AS n_rows"
-    )
-    shares = "transform(products, p -> struct(p.product_id, p.count / n_rows AS share))"
-    products = checkpointed(listed.selectExpr(shares)).scalar()
-    evidence = (
-        counts.groupBy("clue")
-        .agg(F.expr("map_from_entries(collect_list(struct(product_id, count))) AS seen"))
-        .withColumn("products", products)
-        .selectExpr(
-            "clue",
-            f"""transform(products, p -> IF(clue = '{_EVERY_MOVEMENT}', ln(p.share),
-                log1p(coalesce(try_element_at(seen, p.product_id), 0) / ({PRIOR_MOVEMENTS} * p.share)))) AS evidence""",
-        )
-    )
+    products = _product_shares(per_day.where(is_training))
+    evidence = staged(_evidence(_clues(movements.where(is_training)), products))
 
-    clues = movements.where(~is_training).select("movement_id", "product_id", _clue())
-    add_up = "aggregate(slice(found, 2, size(found)), found[0], (so_far, more) -> zip_with(so_far, more, (a, b) -> a + b))"
+    add = "(so_far, more) -> zip_with(so_far, more, (a, b) -> a + b)"
+    best = "element_at(products, int(array_position(scores, array_max(scores))))"
     return (
-        join_lookup(clues, staged(evidence), ["clue"])
+        join_lookup(_clues(movements.where(~is_training)), evidence, ["clue"], "left")
         .groupBy("movement_id", "product_id")
+        # Sorting fixes the order of the additions, and with it how a near tie falls.
         .agg(F.expr("sort_array(collect_list(evidence)) AS found"))
-        .withColumn("scores", F.expr(add_up))
-        .withColumn("best", F.expr("int(array_position(scores, array_max(scores)))"))
-        .select("movement_id", "product_id", F.element_at(products, F.col("best")).product_id.alias("predicted_product_id"))
+        .withColumn("products", products)
+        .where("size(products) > 0")
+        .withColumn("scores", F.expr(f"aggregate(found, products.log_share, {add})"))
+        .selectExpr("movement_id", "product_id", f"{best}.product_id AS predicted_product_id")
     )
 
 
@@ -62,18 +47,35 @@ def inference_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _clue() -> Column:
-    """One row per clue: the size of the amount, the counterparty, and each other part of the description.
+def _clues(movements: DataFrame) -> DataFrame:
+    """One row per movement and hashed clue: its size, its counterparty, and each part of its description.
 
-    Reference numbers are masked, so that memos of one kind give one clue.
+    The description loses the counterparty's name, which is a clue already, and its serial numbers, so that memos
+    of one kind give one clue.
     """
-    return F.expr(rf"""
-        explode(array_union(
-            array(
-                '{_EVERY_MOVEMENT}',
-                concat_ws(':', 'size', floor(log2(1 + abs(amount)) * {SIZE_BANDS_PER_DOUBLING})),
-                concat_ws(':', 'party', counterparty)),
-            transform(
-                array_except(split(coalesce(description, ''), ' - '), array(counterparty)),
-                part -> 'memo:' || regexp_replace(part, r'\d+', '#'))
-        )) AS clue""")
+    size = f"string(floor(log2(1 + abs(double(amount))) * {SIZE_BANDS_PER_DOUBLING}))"
+    memo = r"regexp_replace(replace(coalesce(description, ''), coalesce(counterparty, '')), r'\d+', '#')"
+    facts = f"posexplode(array({size}, counterparty) || array_remove(split({memo}, ' - '), '')) AS (place, fact)"
+    exploded = movements.selectExpr("movement_id", "product_id", facts)
+    return exploded.selectExpr("movement_id", "product_id", "xxhash64(least(place, 2), fact) AS clue")
+
+
+def _product_shares(counts: DataFrame) -> Column:
+    """An array with each trained product's id and share of the training rows, in order of id."""
+    totals = counts.groupBy("product_id").agg(F.sum("count").alias("n"))
+    listed = totals.selectExpr("sort_array(collect_list(struct(product_id, n))) AS products", "sum(n) AS n_rows")
+    shares = "transform(products, p -> struct(p.product_id, p.n / n_rows AS share, ln(p.n / n_rows) AS log_share))"
+    return checkpointed(listed.selectExpr(f"{shares} AS products")).scalar()
+
+
+def _evidence(clues: DataFrame, products: Column) -> DataFrame:
+    """Per clue, by how much it raises the log-probability of each of ``products``."""
+    lift = f"log1p(coalesce(try_element_at(seen, p.product_id), 0) / ({PRIOR_MOVEMENTS} * p.share))"
+    return (
+        clues.groupBy("clue", "product_id")
+        .count()
+        .groupBy("clue")
+        .agg(F.expr("map_from_entries(collect_list(struct(product_id, count))) AS seen"))
+        .withColumn("products", products)
+        .selectExpr("clue", f"transform(products, p -> {lift}) AS evidence")
+    )

@@ -1,6 +1,6 @@
 """Segment counterparties by how they trade, with k-means."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.conventions import INFLOW
@@ -29,13 +29,13 @@ def counterparty_segments(movements: DataFrame, n_segments: int = 5) -> DataFram
     and each step can only tighten the segments. So no random start is involved, and the result is never worse
     than such a banding. Only the segment means ever leave the executors.
     """
-    named = movements.where("counterparty IS NOT NULL")
-    profiles = staged(named.groupBy("counterparty").agg(*[F.expr(f"{sql} AS {name}") for name, sql in FEATURES.items()]))
+    features = [F.expr(f"{formula} AS {name}") for name, formula in FEATURES.items()]
+    profiles = staged(movements.where("counterparty IS NOT NULL").groupBy("counterparty").agg(*features))
     n_counterparties, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
     if not n_counterparties:
         return profiles.withColumn("segment", F.lit(0))
-    scales = [1 / spread if spread > MIN_SPREAD else 0.0 for spread in spreads]
-    points = profiles.selectExpr("*", *[f"{name} * {scale!r}D AS scaled_{name}" for name, scale in zip(FEATURES, scales)])
+    scales = {name: 1 / spread if spread > MIN_SPREAD else 0.0 for name, spread in zip(FEATURES, spreads)}
+    points = profiles.withColumns({f"scaled_{name}": F.col(name) * scale for name, scale in scales.items()})
 
     centres = _best_bands(points, n_counterparties, n_segments)
     means, _ = _assign(points, centres, centres)
@@ -61,15 +61,15 @@ def _best_bands(points: DataFrame, n_points: int, n_bands: int) -> Centres:
 def _assign(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, int]:
     """The means of the segments around ``centres``, and how many points had another segment under ``earlier``."""
     assigned = points.withColumns({"segment": _nearest(centres), "earlier": _nearest(earlier)})
-    rows: list[Row] = assigned.groupBy("segment").agg(_mean(), F.expr("count_if(segment != earlier) AS moved")).collect()
-    means = {row.segment: row.mean for row in rows}
-    return [means.get(segment, centre) for segment, centre in enumerate(centres)], sum(row.moved for row in rows)
+    segments = assigned.groupBy("segment").agg(_mean(), F.expr("count_if(segment != earlier) AS moved")).collect()
+    means = {row.segment: row.mean for row in segments}
+    return [means.get(number, centre) for number, centre in enumerate(centres)], sum(row.moved for row in segments)
 
 
 def _nearest(centres: Centres) -> Column:
-    gaps = [[f"({name} - {value!r}D)" for name, value in zip(_SCALED, centre)] for centre in centres]
-    distances = ", ".join(" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps)
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    distance = " + ".join(f"pow({name} - centre[{index}], 2)" for index, name in enumerate(_SCALED))
+    return F.expr(f"array_min(transform(array({listed}), (centre, number) -> struct({distance}, number))).number")
 
 
 def _mean() -> Column:

@@ -36,7 +36,9 @@ class Rule(NamedTuple):
 
 def is_too_long(column: str) -> Column:
     """True if the text is over its limit. Trailing spaces don't count, as in a SQL ``VARCHAR``."""
-    return F.expr(f"length(rtrim({column})) > {TEXT_LIMITS[column]}")
+    limit = TEXT_LIMITS[column]
+    # Counting code points means walking the text; its length in bytes rules out most rows for free.
+    return F.expr(f"octet_length({column}) > {limit} AND length(rtrim({column})) > {limit}")
 
 
 def not_null_rules(columns: Sequence[str]) -> list[Rule]:

@@ -11,8 +11,8 @@ from cashtide.scaling.scratch import checkpointed
 
 def business_days(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each row for every business day, ``value_date``, from its column ``start`` to its column ``end``."""
-    days = spans.where(f"{start} <= {end}").withColumn("_day", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
-    return days.withColumn("value_date", F.date_from_unix_date("_day")).where(is_business_day("value_date")).drop("_day")
+    steps = spans.where(f"{start} <= {end}").selectExpr("*", f"explode(sequence(0, datediff({end}, {start}))) AS _step")
+    return steps.withColumn("value_date", F.date_add(start, "_step")).drop("_step").where(is_business_day("value_date"))
 
 
 def business_calendar(spark: SparkSession, start: datetime.date, end: datetime.date) -> DataFrame:

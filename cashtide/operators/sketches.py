@@ -14,7 +14,7 @@ DISTINCT_PRECISION = 14
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A frequent-items summary of this size is off by less than 0.1% of the rows.
-TRACKED_COUNTERPARTIES = 3000
+TRACKED_NAMES = 3000
 MERGE_GROUPS = 256
 
 
@@ -64,15 +64,15 @@ def approx_frequent_counterparties(movements: DataFrame, share: float = 0.01) ->
     Tasks summarise their rows in one pass. Summaries merge in two steps, so that no task receives all of them.
     """
     cutoff = 0.75 * share
-    if cutoff * TRACKED_COUNTERPARTIES < 10:
+    if cutoff * TRACKED_NAMES < 10:
         raise ValueError(f"a share of {share} is too small to tell apart from the summary's error")
     summaries = (
         movements.where("counterparty IS NOT NULL")
         .select("counterparty", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k(counterparty, {TRACKED_COUNTERPARTIES}, {TRACKED_COUNTERPARTIES}) AS top"), F.count("*").alias("n_rows"))
+        .agg(F.expr(f"approx_top_k(counterparty, {TRACKED_NAMES}, {TRACKED_NAMES}) AS top"), F.count("*").alias("n"))
     )
-    totals = summaries.agg(F.sum("n_rows").alias("total_movements"), F.flatten(F.collect_list("top")).alias("top"))
+    totals = summaries.agg(F.sum("n").alias("total_movements"), F.flatten(F.collect_list("top")).alias("top"))
     return (
         totals.selectExpr("inline(top)", "total_movements")
         .groupBy(F.col("item").alias("counterparty"))

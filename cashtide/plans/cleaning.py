@@ -70,4 +70,5 @@ PRODUCT_CATALOG_UPSERT_SQL = f"""
            CASE WHEN p.product_id IS NULL THEN 'inserted' WHEN e.product_name <> p.product_name THEN 'renamed'
                 ELSE 'kept' END AS action
     FROM products p
-    FULL JOIN (SELECT * FROM ({sql.CLEAN_PRODUCTS}) WHERE length(rtrim(product_name, ' ')) <= 50) e USING (product_id)"""
+    FULL JOIN (SELECT * FROM ({sql.CLEAN_PRODUCTS}) WHERE length(rtrim(product_name, ' ')) <= 50) e
+         USING (product_id)"""

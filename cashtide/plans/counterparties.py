@@ -88,7 +88,8 @@ def counterparty_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COUNTERPARTY_POSITION_SQL = f"""
-    SELECT *, sum(net_flow) OVER so_far AS balance, (value_date - lag(value_date) OVER so_far)::INT AS days_since_previous
+    SELECT *, sum(net_flow) OVER so_far AS balance,
+           (value_date - lag(value_date) OVER so_far)::INT AS days_since_previous
     FROM (SELECT counterparty, currency, value_date, sum({sql.NET}) AS net_flow
           FROM movements WHERE counterparty IS NOT NULL GROUP BY ALL)
     WINDOW so_far AS (PARTITION BY counterparty, currency ORDER BY value_date)"""

@@ -28,7 +28,8 @@ def currency_totals(spark: SparkSession, folder: str) -> DataFrame:
     return flows.currency_totals(read_table(spark, folder, "movements"))
 
 
-CURRENCY_TOTALS_SQL = f"SELECT currency, {sql.FLOWS} FROM {sql.CURRENCIES} LEFT JOIN movements USING (currency) GROUP BY 1"
+CURRENCY_TOTALS_SQL = f"""
+    SELECT currency, {sql.FLOWS} FROM {sql.CURRENCIES} LEFT JOIN movements USING (currency) GROUP BY 1"""
 
 
 def monthly_net_by_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +50,8 @@ def liquidity_series(spark: SparkSession, folder: str) -> DataFrame:
 
 LIQUIDITY_SERIES_SQL = f"""
     WITH grid AS (
-        SELECT value_date, unnest((SELECT list(DISTINCT currency) FROM movements WHERE currency IS NOT NULL)) AS currency
+        SELECT value_date,
+               unnest((SELECT list(DISTINCT currency) FROM movements WHERE currency IS NOT NULL)) AS currency
         FROM (SELECT DISTINCT value_date FROM movements))
     SELECT *, sum(net_flow) OVER (PARTITION BY currency ORDER BY value_date) AS balance
     FROM (SELECT value_date, currency, coalesce(sum({sql.NET}), 0) AS net_flow
@@ -80,8 +82,8 @@ CRITICAL_DAYS_SQL = f"""
 def slice_movements(spark: SparkSession, folder: str) -> DataFrame:
     """The movements behind one view: PEN, products 1, 2 and 13, in 2024."""
     movements, names = read_tables(spark, folder, "movements", "products")
-    view = filters.slice_movements(movements, ["PEN"], [1, 2, 13], datetime.date(2024, 1, 1), datetime.date(2024, 12, 31))
-    return catalog.enrich_with_product(view, names)
+    start, end = datetime.date(2024, 1, 1), datetime.date(2024, 12, 31)
+    return catalog.enrich_with_product(filters.slice_movements(movements, ["PEN"], [1, 2, 13], start, end), names)
 
 
 SLICE_MOVEMENTS_SQL = """

@@ -52,7 +52,8 @@ def daily_position_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_POSITION_REFRESH_SQL = f"""
     SELECT n.*, CASE WHEN o.value_date IS NULL THEN 'inserted'
-                     WHEN n.net_flow = o.net_flow AND n.balance = o.balance THEN 'unchanged' ELSE 'updated' END AS row_change
+                     WHEN n.net_flow = o.net_flow AND n.balance = o.balance THEN 'unchanged'
+                     ELSE 'updated' END AS row_change
     FROM (SELECT *, sum(net_flow) OVER (PARTITION BY currency ORDER BY value_date) AS balance
           FROM (SELECT value_date, currency, sum({sql.NET}) AS net_flow FROM {_LEDGER_AND_NEW_POSTINGS} GROUP BY ALL)) n
     LEFT JOIN ({ledger.LIQUIDITY_POSITION_SQL}) o
@@ -102,7 +103,8 @@ def stream_top_counterparties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_TOP_COUNTERPARTIES_SQL = f"""
-    SELECT currency, row_number() OVER (PARTITION BY currency ORDER BY sum(amount) DESC, counterparty)::INT AS volume_rank,
+    SELECT currency,
+           row_number() OVER (PARTITION BY currency ORDER BY sum(amount) DESC, counterparty)::INT AS volume_rank,
            counterparty, count(*) AS n_movements, sum(amount) AS volume
     FROM {_POSTINGS} WHERE counterparty IS NOT NULL AND currency IN ('PEN', 'USD')
     GROUP BY currency, counterparty QUALIFY volume_rank <= 10"""

@@ -138,7 +138,8 @@ def liquidity_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 LIQUIDITY_DRAWDOWN_SQL = f"""
     SELECT currency, value_date, balance, peak_balance,
-           max(value_date) FILTER (balance = peak_balance) OVER (PARTITION BY currency ORDER BY value_date) AS peak_date,
+           max(value_date) FILTER (balance = peak_balance) OVER (PARTITION BY currency ORDER BY value_date)
+               AS peak_date,
            peak_balance - balance AS drawdown
     FROM (SELECT *, greatest(max(balance) OVER (PARTITION BY currency ORDER BY value_date), 0) AS peak_balance
           FROM ({LIQUIDITY_POSITION_SQL}) WHERE currency IS NOT NULL)"""
@@ -185,7 +186,8 @@ def alert_day_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 ALERT_DAY_DRIVERS_SQL = f"""
     SELECT value_date,
-           row_number() OVER (PARTITION BY value_date ORDER BY net_flow, product_name, counterparty)::INT AS driver_rank,
+           row_number() OVER (PARTITION BY value_date ORDER BY net_flow, product_name, counterparty)::INT
+               AS driver_rank,
            product_name, counterparty, net_flow, sum(net_flow) OVER (PARTITION BY value_date) AS day_net_flow
     FROM (SELECT value_date, product_name, counterparty, sum({sql.NET}) AS net_flow
           FROM movements LEFT JOIN products USING (product_id) WHERE currency = 'PEN' GROUP BY ALL)

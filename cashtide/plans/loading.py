@@ -6,9 +6,10 @@ from cashtide.conventions import MISSING_TOKENS, MOVEMENT_HEADERS
 from cashtide.jobs.database import LedgerDatabase, report_totals
 from cashtide.jobs.export import export_ledger, read_export
 from cashtide.jobs.intake import publish_raw_records
+from cashtide.operators.postings import stored_copies
 from cashtide.plans import counterparties, ledger, sql
 from cashtide.scaling.scratch import scratch_folder
-from cashtide.sources.tables import read_table, read_tables, stream_table
+from cashtide.sources.tables import read_table, read_tables, stream_table, table_path
 from cashtide.streaming.csv_ingest import ingest_lines
 
 
@@ -24,8 +25,8 @@ _BY_HEADER = ", ".join(
     for header, column in MOVEMENT_HEADERS.items()
 )
 _READ_LINES = f"""
-    SELECT file_id, line_no, is_header, line_text = '' AS is_empty, coalesce(len(fields) <= len(names), false) AS readable,
-           {_BY_HEADER}
+    SELECT file_id, line_no, is_header, line_text = '' AS is_empty,
+           coalesce(len(fields) <= len(names), false) AS readable, {_BY_HEADER}
     FROM (SELECT *, first(fields) OVER (PARTITION BY file_id ORDER BY line_no) AS names FROM ({sql.SPLIT_LINES}))"""
 _IS_RECORD = "readable AND NOT is_header AND NOT is_empty"
 
@@ -57,7 +58,8 @@ _LOAD = f"""
         SELECT file_id, {sql.integer("f[1]")} AS movement_id, {sql.day("f[2]")} AS value_date,
                {sql.integer("f[3]")} AS product_id, f[4] AS direction, {sql.amount("f[5]")} AS amount,
                f[6] AS currency, f[7] AS counterparty, f[8] AS description, f
-        FROM (SELECT file_id, [nullif(field, '') FOR field IN fields] AS f FROM ({sql.SPLIT_LINES}) WHERE NOT is_header)),
+        FROM (SELECT file_id, [nullif(field, '') FOR field IN fields] AS f
+              FROM ({sql.SPLIT_LINES}) WHERE NOT is_header)),
     invalid AS (
         SELECT file_id FROM delivered LEFT JOIN products USING (product_id)
         WHERE f IS NULL OR len(f) <> 8 OR movement_id IS NULL OR value_date IS NULL OR amount IS NULL
@@ -67,7 +69,8 @@ _LOAD = f"""
     candidates AS MATERIALIZED (
         SELECT file_id, list(movement_id) AS ids, row_number() OVER (ORDER BY file_id) AS turn
         FROM delivered ANTI JOIN invalid USING (file_id) GROUP BY file_id
-        HAVING count(DISTINCT movement_id) = count(*) AND NOT bool_or(movement_id IN (SELECT movement_id FROM movements))),
+        HAVING count(DISTINCT movement_id) = count(*)
+           AND NOT bool_or(movement_id IN (SELECT movement_id FROM movements))),
     attempts(turn, file_id, accepted, taken) AS (
         SELECT 0::BIGINT, NULL::BIGINT, false, []::BIGINT[]
         UNION ALL
@@ -114,7 +117,7 @@ def ledger_merge_feed(spark: SparkSession, folder: str) -> DataFrame:
     database = _ledger_copy(spark, folder)
     outcomes = database.merge_feed(read_table(spark, folder, "movement_feed")).select("movement_id", "outcome")
     stored = database.folder.read("movements").selectExpr("movement_id", "amount AS stored_amount")
-    return outcomes.join(stored, "movement_id", "left")
+    return outcomes.join(stored_copies(stored, outcomes), "movement_id", "left")
 
 
 LEDGER_MERGE_FEED_SQL = f"""
@@ -138,12 +141,14 @@ def ledger_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LEDGER_CSV_EXPORT_SQL = """
-    SELECT movement_id, value_date, product_id, nullif(direction, '') AS direction, amount, nullif(currency, '') AS currency,
-           nullif(counterparty, '') AS counterparty, nullif(description, '') AS description
+    SELECT movement_id, value_date, product_id, nullif(direction, '') AS direction, amount,
+           nullif(currency, '') AS currency, nullif(counterparty, '') AS counterparty,
+           nullif(description, '') AS description
     FROM movements"""
 
 
 def _ledger_copy(spark: SparkSession, folder: str) -> LedgerDatabase:
+    """A new database that starts with the stored tables; what is added to it leaves them as they are."""
     database = LedgerDatabase(spark, scratch_folder(spark, "database"))
-    database.create_tables(*read_tables(spark, folder, "movements", "products"))
+    database.create_tables(table_path(folder, "movements"), table_path(folder, "products"))
     return database

@@ -23,7 +23,8 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHECK_PRIMARY_KEYS_SQL = f"""
-    SELECT table_name, ingest_order, CASE WHEN raw_value IS NULL THEN 'null_key' ELSE 'repeated_key' END AS rule, raw_value
+    SELECT table_name, ingest_order,
+           CASE WHEN raw_value IS NULL THEN 'null_key' ELSE 'repeated_key' END AS rule, raw_value
     FROM (SELECT 'raw_movements' AS table_name, ingest_order, movement_id AS raw_value FROM raw_movements
           UNION ALL SELECT 'raw_products', ingest_order, product_id FROM raw_products)
     QUALIFY raw_value IS NULL
@@ -92,7 +93,8 @@ def duplicate_id_review(spark: SparkSession, folder: str) -> DataFrame:
 
 DUPLICATE_ID_REVIEW_SQL = f"""
     SELECT id AS movement_id, count(*) AS n_copies,
-           count(DISTINCT [value_date, product_id, direction, amount, currency, counterparty, description]) AS n_versions,
+           count(DISTINCT [value_date, product_id, direction, amount, currency, counterparty, description])
+               AS n_versions,
            min(ingest_order) AS first_ingest_order,
            coalesce(min(ingest_order) FILTER (usable) > min(ingest_order), false) AS lost
     FROM (SELECT *, {sql.whole_number("movement_id")} AS id,
@@ -112,7 +114,8 @@ LABEL_SPELLING_CENSUS_SQL = f"""
            clean_value IN ('ingreso', 'egreso') AS allowed, count(*) AS n_rows
     FROM raw_movements WHERE direction IS NOT NULL GROUP BY direction
     UNION ALL
-    SELECT 'currency', currency, {sql.stripped("upper(currency)")} AS clean_value, clean_value IN ('PEN', 'USD'), count(*)
+    SELECT 'currency', currency, {sql.stripped("upper(currency)")} AS clean_value,
+           clean_value IN ('PEN', 'USD'), count(*)
     FROM raw_movements WHERE currency IS NOT NULL GROUP BY currency"""
 
 
@@ -139,7 +142,8 @@ SUSPECTED_DOUBLE_BOOKINGS_SQL = """
     SELECT movement_id, lag(movement_id) OVER alike AS previous_id, value_date,
            (value_date - lag(value_date) OVER alike)::INT AS days_apart, counterparty, amount
     FROM movements WHERE counterparty IS NOT NULL AND amount <> 0
-    WINDOW alike AS (PARTITION BY counterparty, product_id, direction, currency, amount ORDER BY value_date, movement_id)
+    WINDOW alike AS (PARTITION BY counterparty, product_id, direction, currency, amount
+                     ORDER BY value_date, movement_id)
     QUALIFY days_apart <= 3"""
 
 
@@ -149,7 +153,9 @@ def export_database_reconciliation(spark: SparkSession, folder: str) -> DataFram
     return review.reconcile(clean_movements(raw), stored)
 
 
-_DIFFERING = ", ".join(f"CASE WHEN e.{name} IS DISTINCT FROM d.{name} THEN '{name}' END" for name in review.RECONCILED_COLUMNS)
+_DIFFERING = ", ".join(
+    f"CASE WHEN e.{name} IS DISTINCT FROM d.{name} THEN '{name}' END" for name in review.RECONCILED_COLUMNS
+)
 
 EXPORT_DATABASE_RECONCILIATION_SQL = f"""
     WITH e AS (SELECT * FROM ({sql.clean_ledger()}) WHERE movement_id IS NOT NULL)

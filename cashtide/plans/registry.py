@@ -23,5 +23,8 @@ def named_queries() -> dict[str, Query]:
 
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one."""
-    found = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in named_queries().items()}
-    return {name: statement for name, statement in found.items() if statement}
+    return {
+        name: statement
+        for name, query in named_queries().items()
+        if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    }

@@ -105,8 +105,8 @@ def report_tie_out(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPORT_TIE_OUT_SQL = f"""
-    SELECT {sql.MONTH} AS month, currency, {sql.INFLOW} AS inflow, {sql.OUTFLOW} AS outflow, {sql.OTHER} AS other_amount,
-           sum({sql.NET}) AS net_flow,
+    SELECT {sql.MONTH} AS month, currency, {sql.INFLOW} AS inflow, {sql.OUTFLOW} AS outflow,
+           {sql.OTHER} AS other_amount, sum({sql.NET}) AS net_flow,
            coalesce(sum({sql.NET}) FILTER (product_name IS NULL), 0) AS net_without_product,
            coalesce(sum({sql.NET}) FILTER (counterparty IS NULL), 0) AS net_without_counterparty
     FROM ({sql.named_clean_ledger()}) GROUP BY ALL"""

@@ -87,6 +87,6 @@ SPLIT_LINES = f"""
 def control_totals(label: str, tables: dict[str, tuple[str, str]]) -> str:
     """Rows and control total for each table, given by name as its control column and its statement."""
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS {label}, count(*) AS n_rows, coalesce(sum({column}), 0) AS control_total FROM ({statement})"
-        for name, (column, statement) in tables.items()
+        f"SELECT '{name}' AS {label}, count(*) AS n_rows, coalesce(sum({column}), 0) AS control_total FROM ({query})"
+        for name, (column, query) in tables.items()
     )

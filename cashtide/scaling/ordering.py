@@ -60,9 +60,11 @@ def _slice(keyed: DataFrame) -> tuple[DataFrame, Column]:
     sample = keyed.sample(fraction, seed=0)
     cuts = checkpointed(sample.selectExpr(f"slice({spaced}, 1, {n_slices - 1}) AS cuts")).scalar()
 
+    # A binary search, one projection per step.
     found = F.col("_slice")
     sliced = keyed.withColumn("_slice", F.lit(0))
     for bit in reversed(range((n_slices - 1).bit_length())):
         further = found + 2**bit
-        sliced = sliced.withColumn("_slice", F.when(F.try_element_at(cuts, further) < F.col("_key"), further).otherwise(found))
+        is_beyond = F.try_element_at(cuts, further) < F.col("_key")
+        sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(found))
     return sliced, cuts

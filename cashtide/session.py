@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs more than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The library adds no classes to a session, and per-session class loaders slow down every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A report's jobs generate more than the default hundred classes, and would compile shared ones again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketch aggregates stay hash-based up to this many groups per task; by default they sort beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

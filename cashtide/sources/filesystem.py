@@ -7,13 +7,20 @@ class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(path).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
+    def size(self, folder: str) -> int:
+        """The bytes in all of a folder's files."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def absolute(self, path: str) -> str:
         """The full URI of ``path``."""
         return self._fs.makeQualified(self._path(path)).toString()

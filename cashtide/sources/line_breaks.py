@@ -35,10 +35,11 @@ def join_multiline_records(lines: DataFrame) -> DataFrame:
         return lines
 
     members = _spans(ends).selectExpr("*", _EACH_LINE)
+    in_order = F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text")
     joined = staged(
         lines.join(broadcast_if_small(staged(members)), list(LINE_KEY))
         .groupBy("file_id", "first_no", "last_no")
-        .agg(F.array_join(F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text"), "\n").alias("line_text"))
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
         .where(text.rlike(_WHOLE_RECORD))
     )
     absorbed = broadcast_if_small(staged(joined.selectExpr("file_id", _EACH_LINE)))

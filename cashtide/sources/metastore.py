@@ -5,37 +5,36 @@ import re
 from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import Version
 
-PART_COLUMN = "loaded_in"
-
 
 def register_tables(version: Version, database: str) -> None:
     """Create an external table for each of the version's tables unless it exists, and point it at that version.
 
-    A table that grows by appends gets one partition per append. No data is copied, moved or removed.
+    A table that grows by appends gets the extra column ``part``, with one partition for each of its folders. No
+    data is copied, moved or removed.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = version.spark
-    root = FileSystem(spark, version.root).absolute(version.root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(root)}")
-    for table, entry in version.tables.items():
-        name = f"{database}.{table}"
+
+    def location(path: str) -> str:
+        files = FileSystem(spark, path)
+        if files.is_file(path):
+            raise ValueError(f"a SQL table is made of folders, but {path} is a single file")
+        return "LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", files.absolute(path)))
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location(version.root)}")
+    for table, stored in version.tables.items():
+        name, paths = f"{database}.{table}", version.paths(table)
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in version.schema(table))
-        locations = {part: _quoted(f"{root}/{part}/{table}") for part in entry["versions"]}
-        if entry["appendable"]:
+        if stored.grows:
             spark.sql(f"""
-                CREATE TABLE IF NOT EXISTS {name} ({columns}, {PART_COLUMN} string) USING parquet
-                PARTITIONED BY ({PART_COLUMN}) LOCATION {_quoted(f"{root}/_tables/{table}")}""")
-            known = {row.partition.split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-            for part in known - locations.keys():
-                spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PART_COLUMN} = '{part}')")
-            for part in locations.keys() - known:
-                spark.sql(f"ALTER TABLE {name} ADD PARTITION ({PART_COLUMN} = '{part}') LOCATION {locations[part]}")
+                CREATE TABLE IF NOT EXISTS {name} ({columns}, part int) USING parquet
+                PARTITIONED BY (part) {location(f"{version.root}/_tables/{table}")}""")
+            # An append adds a folder or takes the place of the last one; earlier folders never change.
+            unchanged = max(spark.sql(f"SHOW PARTITIONS {name}").count() - 1, 0)
+            for part, path in enumerate(paths[unchanged:], start=unchanged):
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (part = {part}) {location(path)}")
+                spark.sql(f"ALTER TABLE {name} PARTITION (part = {part}) SET {location(path)}")
         else:
-            (location,) = locations.values()
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {location(paths[0])}")
+            spark.sql(f"ALTER TABLE {name} SET {location(paths[0])}")

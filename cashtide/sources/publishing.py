@@ -6,36 +6,49 @@ Each run writes into a new numbered folder and, last of all, a marker that names
     output/v000001/_COMPLETE.json
     output/v000002/...                    no marker: a stopped run, which nobody reads
 
-The highest version with a marker is the current one. No data is moved or written over, so this holds on object
-stores too, and a stopped run leaves the previous version readable. A folder takes one writer at a time.
+The highest version with a marker is the current one. No data is moved or written over, so a stopped run leaves
+the previous version readable. A folder takes one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cashtide.scaling.parallel import run_together
 from cashtide.sources.filesystem import FileSystem
 
 COMPLETE = "_COMPLETE.json"
 STARTED = "_STARTED"
+# An append takes in the table's last folder if that is smaller than this, so small batches don't pile up.
+SMALL_FOLDER_BYTES = 64 * 2**20
 
 
+@dataclass(frozen=True)
+class Table:
+    """Where a table's rows lie: in Parquet data that it ``adopted``, if any, and in the ``versions`` that wrote it."""
+
+    schema: dict
+    versions: Sequence[str] = ()
+    adopted: str | None = None
+    grows: bool = False
+
+
+@dataclass
 class Version:
     """One consistent state of a folder's tables. ``notes`` holds what the job recorded about it."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, tables: dict[str, dict], notes: dict[str, Any]):
-        self.spark = spark
-        self.root = root
-        self.name = name
-        self.tables = tables
-        self.notes = notes
+    spark: SparkSession
+    root: str
+    name: str
+    tables: dict[str, Table]
+    notes: dict[str, Any]
 
     @property
     def path(self) -> str:
@@ -46,47 +59,50 @@ class Version:
         return _number(self.name)
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self.tables[table]["schema"])
+        return StructType.fromJson(self.tables[table].schema)
 
-    def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table: one, plus one for each append."""
-        return [f"{self.root}/{version}/{table}" for version in self.tables[table]["versions"]]
+    def paths(self, table: str) -> list[str]:
+        """The Parquet paths that make up a table, oldest first."""
+        stored = self.tables[table]
+        written = [f"{self.root}/{version}/{table}" for version in stored.versions]
+        return [stored.adopted, *written] if stored.adopted else written
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table))
+        return self.spark.read.schema(self.schema(table)).parquet(*self.paths(table))
 
 
 class Draft(Version):
     """A version being written. Reads show its own writes; a table can be written once."""
 
-    def declare(self, table: str, schema: StructType) -> None:
-        """Create an empty typed table unless it exists."""
-        self.tables.setdefault(table, {"schema": schema.jsonValue(), "versions": [], "appendable": True})
+    def declare(self, table: str, schema: StructType, adopt: str | None = None) -> None:
+        """Create a typed table for appends unless it exists: empty, or with the Parquet data at ``adopt`` in place."""
+        adopted = adopt and FileSystem(self.spark, adopt).absolute(adopt)
+        self.tables.setdefault(table, Table(schema.jsonValue(), adopted=adopted, grows=True))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{table}")
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "versions": [self.name], "appendable": False}
+        self.tables[table] = Table(rows.schema.jsonValue(), [self.name])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones. Column names and types must be the table's."""
+        """Add rows, at a cost that doesn't grow with the table. Column names and types must be the table's."""
         self.declare(table, rows.schema)
-        stored, given = self.schema(table).simpleString(), rows.schema.simpleString()
-        if stored != given:
-            raise ValueError(f"cannot append {given} to {table}, which holds {stored}")
+        schema, stored = self.schema(table), self.tables[table]
+        if rows.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"cannot append {rows.schema.simpleString()} to {table}: {schema.simpleString()}")
+        kept = list(stored.versions)
+        if kept and FileSystem(self.spark, self.root).size(last := self.paths(table)[-1]) < SMALL_FOLDER_BYTES:
+            rows = rows.union(rows.sparkSession.read.schema(schema).parquet(last))
+            kept.pop()
         rows.write.parquet(f"{self.path}/{table}")
-        entry = self.tables[table]
-        self.tables[table] = {**entry, "versions": [*entry["versions"], self.name], "appendable": True}
+        self.tables[table] = Table(stored.schema, [*kept, self.name], stored.adopted, grows=True)
 
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
     ) -> None:
-        """Write tables that don't depend on each other side by side, so that small ones don't idle the cluster."""
-        writes = [(self.replace, *item) for item in (replace or {}).items()]
-        writes += [(self.append, *item) for item in (append or {}).items()]
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(write), *item) for write, *item in writes]
-        for write in running:
-            write.result()
+        """Write tables that don't depend on each other side by side."""
+        writes = [partial(self.replace, table, rows) for table, rows in (replace or {}).items()]
+        writes += [partial(self.append, table, rows) for table, rows in (append or {}).items()]
+        run_together(self.spark, *writes)
 
 
 class TableFolder:
@@ -109,7 +125,9 @@ class TableFolder:
         for name in reversed(self._names()):
             marker = f"{self.path}/{name}/{COMPLETE}"
             if self._files.exists(marker):
-                return Version(self.spark, self.path, name, **json.loads(self._files.read_text(marker)))
+                content = json.loads(self._files.read_text(marker))
+                tables = {table: Table(**entry) for table, entry in content["tables"].items()}
+                return Version(self.spark, self.path, name, tables, content["notes"])
         return None
 
     def current(self) -> Version:
@@ -136,18 +154,12 @@ class TableFolder:
         yield draft
         latest = self.latest()
         if (latest and latest.name) != (base and base.name):
-            raise RuntimeError(f"another run published {latest.path} meanwhile; run again")
-        self._files.create_text(f"{draft.path}/{COMPLETE}", json.dumps({"tables": draft.tables, "notes": draft.notes}))
+            raise RuntimeError(f"another run published in {self.path} meanwhile; run again")
+        content = {"tables": {table: asdict(entry) for table, entry in draft.tables.items()}, "notes": draft.notes}
+        self._files.create_text(f"{draft.path}/{COMPLETE}", json.dumps(content))
         self._written.append(draft)
         self._remove_own_superseded()
 
-    def compact(self) -> None:
-        """Rewrite each table that has grown by appends as one folder, to keep reads fast after many small ones."""
-        with self.publish() as draft:
-            for table in [table for table in draft.tables if len(draft.folders(table)) > 1]:
-                draft.replace(table, draft.read(table))
-                draft.tables[table]["appendable"] = True
-
     def superseded(self) -> list[str]:
         """The folders of earlier and stopped runs that the current version no longer needs."""
         current = self.current()
@@ -155,8 +167,7 @@ class TableFolder:
         return [f"{self.path}/{name}" for name in names[: names.index(current.name)] if name not in needed]
 
     def _names(self) -> list[str]:
-        names = [name for name in self._files.list_names(self.path) if re.fullmatch(r"v\d+", name)]
-        return sorted(names, key=_number)
+        return sorted((name for name in self._files.list_names(self.path) if re.fullmatch(r"v\d+", name)), key=_number)
 
     def _remove_own_superseded(self) -> None:
         needed = set().union(*map(_needed_by, self._written[-self._keep :]))
@@ -167,7 +178,7 @@ class TableFolder:
 
 
 def _needed_by(version: Version) -> set[str]:
-    return {version.name}.union(*(table["versions"] for table in version.tables.values()))
+    return {version.name}.union(*(table.versions for table in version.tables.values()))
 
 
 def _number(name: str) -> int:

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.schemas import TABLES
 
-BATCH_BYTES = 32 * 2**30
+# A stream takes a backlog in batches of this size, so that a failure repeats only one of them.
+BATCH_BYTES = 256 * 2**30
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -24,4 +29,5 @@ def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int |
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path only if it is a folder, but a pattern may match a single file too.
-    return reader.parquet(re.sub(r"([\\{}\[\]*?])", r"\\\1", folder) + f"/{{{name}.parquet}}")
+    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(folder))
+    return reader.parquet(table_path(literal_folder, f"{{{name}}}"))

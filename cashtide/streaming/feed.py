@@ -87,7 +87,7 @@ def live_liquidity_alerts(feed: DataFrame, movements: DataFrame, currency: str =
     ``status`` is ``standing``, ``raised`` by the feed or ``cleared`` by it. Postings whose id is in ``movements``
     are skipped, and an alert that the feed raised is withdrawn when a later posting lifts the day again.
     """
-    status = F.expr("CASE WHEN net_flow >= 0 THEN 'cleared' WHEN stored_net_flow >= 0 THEN 'raised' ELSE 'standing' END")
+    status = "CASE WHEN net_flow >= 0 THEN 'cleared' WHEN stored_net_flow >= 0 THEN 'raised' ELSE 'standing' END"
 
     def update(postings: DataFrame, draft: Draft) -> None:
         if "days" in draft.tables:
@@ -98,6 +98,7 @@ def live_liquidity_alerts(feed: DataFrame, movements: DataFrame, currency: str =
         changes = flow_totals(not_yet_stored(staged(postings), movements), ["value_date"], ["net_flow"])
         both = days.unionByName(changes.withColumn("stored_net_flow", F.lit(0)))
         draft.replace("days", flow_totals(both, ["value_date"], ["stored_net_flow", "net_flow"]))
-        draft.replace("alerts", draft.read("days").where("least(stored_net_flow, net_flow) < 0").withColumn("status", status))
+        negative = draft.read("days").where("stored_net_flow < 0 OR net_flow < 0")
+        draft.replace("alerts", negative.withColumn("status", F.expr(status)))
 
     return LiveTables(first_deliveries(filter_currency(feed, currency), ["value_date", "direction", "amount"]), update)

@@ -16,15 +16,16 @@ def live_clean_ledger(raw: DataFrame, products: DataFrame) -> LiveTables:
     """The clean ledger, equal after every batch to a batch cleaning of all rows so far.
 
     The state holds each id's lowest ``ingest_order``. A batch appends the ids whose deciding copy it brought to
-    ``entries``. Where that copy displaces one of an earlier batch, it also appends to ``corrections``, so stored
-    rows are never rewritten. :func:`read_clean_ledger` puts the two together.
+    ``entries``. Where that copy displaces one of an earlier batch, it also appends to ``corrections``, so no batch
+    has to search the ledger. :func:`read_clean_ledger` puts the two together.
     """
     copy = F.struct("ingest_order", "batch_time", *MOVEMENT_COLUMNS[1:])
+    earliest = F.min_by(copy, F.struct("ingest_order", "batch_time"))
     deciding_copies = (
         with_types(raw)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("movement_id")
-        .agg(F.min_by(copy, F.struct("ingest_order", "batch_time")).alias("copy"), F.expr("min(batch_time) < max(batch_time) AS seen_before"))
+        .agg(earliest.alias("copy"), F.expr("min(batch_time) < max(batch_time) AS seen_before"))
         .where(F.col("copy.batch_time") == F.current_timestamp())
         .select("movement_id", "copy.*", "seen_before")
     )

@@ -6,17 +6,19 @@ import random
 from tests.support import HEADER, day, line_rows, movement, posting
 
 LONG_NAME = "n" * 51
-NAMES = [None, "", " ", "A", "a", "B", "NA", "Ñandú", "N\u0303andu\u0301", "\uff21", "\U0001d400", 'x, "y"', "n" * 50 + " "]
+NAMES = [None, "", " ", "A", "a", "B", "NA", "Ñandú", "N\u0303andu\u0301", "\uff21", "\U0001d400"]
+NAMES += ['x, "y"', "n" * 50 + " "]
 DESCRIPTIONS = [None, "", " padded ", "two\nlines", "back\\slash", 'ends in \\"', "NULL", "d" * 101]
 # A year's end, a leap day, a weekend, a gap of months, and a night on which the tests' time zone skips an hour.
 DATES = ["2023-12-29", "2023-12-31", "2024-01-01", "2024-01-02", "2024-01-05", "2024-01-31", "2024-02-29", "2024-09-08"]
 AMOUNTS = ["0", "0.01", "0.02", "5", "5", "-5", "10", "9999999999999.99"]
+ODD_AMOUNTS = ["1.005", "-1.005", " 2e1\n", "+.5", "7.", "1,000", "S/ 1", "inf", "1e13", "\u0663", "", None]
 
 RAW_VALUES = {
     "value_date": [*DATES, *DATES, None, "", "2024-02-30", "2024-1-5", " 2024-01-05", "05/01/2024", "0000-01-01"],
     "product_id": ["1", "2", "3", "4", "5", "01", "2.0", " 3", "99", "1.5", "P1", "", None],
     "direction": [*["ingreso", "egreso"] * 4, " INGRESO\t", "\u00a0Egreso", "ajuste", " ", "ingreso     ", None],
-    "amount": [*AMOUNTS, *AMOUNTS, "1.005", "-1.005", " 2e1\n", "+.5", "7.", "1,000", "S/ 1", "inf", "1e13", "\u0663", "", None],
+    "amount": [*AMOUNTS, *AMOUNTS, *ODD_AMOUNTS],
     "currency": [*["PEN", "USD"] * 4, "pen", "\tusd\u2003", "EUR", "PEN ", "soles", " ", None],
     "counterparty": [*NAMES, LONG_NAME],
     "description": DESCRIPTIONS,
@@ -30,7 +32,7 @@ FILES = {
     50: [HEADER, "1004,2024-01-02,1,egreso,3,PEN,,", " 1004 ,2024-01-03,1,egreso,3,PEN,,repeats an id"],
     60: [HEADER, "3,2024-01-02,1,egreso,3,PEN,,a stored id"],
     70: [HEADER, "1005,2024-01-02,1,egreso,3,PEN,,", "", "1006,2024-01-02,1,egreso,3,PEN"],
-    80: [HEADER, '1007,2024-01-02,1,egreso,3,PEN,"unclosed', '1008,2024-01-02,1,egreso,3,PEN,st"ray,', "1,2,3,4,5,6,7,8,9"],
+    80: [HEADER, '1007,2024-01-02,1,egreso,3,PEN,"unclosed', '1008,2024-01-02,1,egreso,3,PEN,st"ray,', "1," * 8],
     90: ['"moneda",monto,extra,fecha,monto,tipo_operacion,id_movimiento', 'usd,7,x,2024-01-05,8,"INGRESO",1009.0', " "],
     100: ['id_movimiento,"fecha', "1010,2024-01-02,1,egreso,3,PEN,,under a broken header"],
     110: [HEADER, "1011,2024-01-02,99,egreso,3,PEN,,an unknown product"],
@@ -74,10 +76,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def raw_id() -> str | None:
         number = pick(range(220))
-        return pick([*[str(number)] * 8, f"{number}.0", f"00{number}", f" +{number}\t", f"M-{number}", f"{number}.5", None])
+        odd = [f"{number}.0", f"00{number}", f" +{number}\t", f"M-{number}", f"{number}.5", None]
+        return pick([str(number)] * 8 + odd)
 
     movements = [movement(number, **values()) for number in range(1, 200)]
-    movements += [{**pick(movements), "movement_id": 2**40 + number, "value_date": day(pick(DATES))} for number in range(80)]
+    movements += [pick(movements) | {"movement_id": 2**40 + n, "value_date": day(pick(DATES))} for n in range(80)]
     feed = [posting(number, moment(), **values()) for number in range(190, 400)]
     feed += [{**stored, "posted_at": moment()} for stored in movements[:20]]
     feed += [pick(feed) for _ in range(60)]
@@ -96,7 +99,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "movements": movements,
         "products": [
-            {"product_id": number, "product_name": name} for number, name in enumerate(["Overnight", "Repo", "Repo", ""], 1)
+            {"product_id": number, "product_name": name}
+            for number, name in enumerate(["Overnight", "Repo", "Repo", ""], 1)
         ],
         "raw_movements": raw,
         "raw_products": [

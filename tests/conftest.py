@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from cashtide.scaling import joins
 from cashtide.session import build_session
-from tests.support import settings
+from tests.support import settings, without_broadcasts
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +29,8 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def nothing_fits_a_broadcast(spark, monkeypatch):
-    """Make joins take the path of a lookup too large to broadcast, and salt at a small scale."""
-    monkeypatch.setattr(joins, "SMALL_ESTIMATE_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "KEY_SAMPLE", 0.5)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+def nothing_fits_a_broadcast(spark):
+    with without_broadcasts(spark):
         yield
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cashtide.conventions import MOVEMENT_HEADERS
+from cashtide.scaling import joins
 from cashtide.schemas import TABLES
 from cashtide.sources.filesystem import FileSystem
 
@@ -30,7 +31,7 @@ def day(text: str) -> datetime.date:
 
 def movement(movement_id, value_date="2024-01-01", amount="1", **others) -> dict:
     usual = {"product_id": 1, "direction": "ingreso", "currency": "PEN", "counterparty": "A", "description": None}
-    return {"movement_id": movement_id, "value_date": day(str(value_date)), "amount": Decimal(amount), **usual, **others}
+    return {"movement_id": movement_id, "value_date": day(str(value_date)), "amount": Decimal(amount)} | usual | others
 
 
 def posting(movement_id, posted_at="2024-01-01 09:00", **others) -> dict:
@@ -107,6 +108,14 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Make joins take the path of a lookup too large to broadcast, and salt at a small scale."""
+    limits = {"SMALL_ESTIMATE_BYTES": -1, "BROADCAST_BYTES": -1, "KEY_SAMPLE": 0.5, "ROWS_PER_SALT": 10}
+    with mock.patch.multiple(joins, **limits), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)
@@ -132,5 +141,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
         found, wanted = in_order(found), in_order(wanted)
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted):
-        close = tuple(pytest.approx(value, rel=1e-9, abs=1e-6) if isinstance(value, float) else value for value in wanted_row)
-        assert found_row == close
+        assert found_row == tuple(map(_allowing_float_error, wanted_row))
+
+
+def _allowing_float_error(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-6) if isinstance(value, float) else value

@@ -41,7 +41,8 @@ x,2024-02-29,2,egreso,5.00,PEN,C,an unreadable id repeats the null one
 def raw(spark):
     records = csv.DictReader(EXPORT.splitlines(), MOVEMENT_COLUMNS)
     filled = [{name: value or None for name, value in record.items()} for record in records]
-    return table(spark, "raw_movements", [raw_row(order, **record) for order, record in enumerate(filled)]).repartition(5)
+    numbered = [raw_row(order, **record) for order, record in enumerate(filled)]
+    return table(spark, "raw_movements", numbered).repartition(5)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,7 @@ def test_daily_sheet(ledger):
 
 def test_alerts_follow_the_flow_and_not_the_balance(ledger):
     alerts = alerts_or_placeholder(liquidity_alerts(ledger)).collect()
-    assert [(str(row.value_date), str(row.balance)) for row in alerts] == [("2024-01-02", "19.99"), ("2024-01-07", "-5.01")]
+    assert [f"{row.value_date} {row.balance}" for row in alerts] == ["2024-01-02 19.99", "2024-01-07 -5.01"]
     assert rows(alerts_or_placeholder(liquidity_alerts(ledger, "USD"))) == [(None, None, None, NO_ALERTS)]
 
 
@@ -115,10 +116,12 @@ def test_strict_cleaning_ignores_bad_dates_in_later_copies_and_incomplete_rows(s
 
 
 def test_checks_take_other_columns_and_row_keys(spark):
-    stored = table(spark, "movements", [movement(1), movement(2, product_id=None, currency="USD"), movement(3, currency=None)])
+    records = [movement(1), movement(2, product_id=None, currency="USD"), movement(3, currency=None)]
+    stored = table(spark, "movements", records)
     missing = constraints.check_not_null(stored, ["product_id", "currency"], row_key=["movement_id"])
     assert rows(missing) == [(2, "product_id", "not_null"), (3, "currency", "not_null")]
-    assert rows(constraints.check_domain(stored, {"currency": ["PEN"]}, ["movement_id"])) == [(2, "currency", "domain", "USD")]
+    foreign = constraints.check_domain(stored, {"currency": ["PEN"]}, ["movement_id"])
+    assert rows(foreign) == [(2, "currency", "domain", "USD")]
 
 
 @pytest.mark.parametrize(
@@ -137,7 +140,8 @@ def test_each_slice_filter_is_optional(ledger, filters, expected):
 
 
 @pytest.mark.parametrize(
-    ("start", "end", "expected"), [("2024-01-01", "2024-12-31", 262), ("2024-01-06", "2024-01-07", 0), ("2024-02-01", "2024-01-01", 0)]
+    ("start", "end", "expected"),
+    [("2024-01-01", "2024-12-31", 262), ("2024-01-06", "2024-01-07", 0), ("2024-02-01", "2024-01-01", 0)],
 )
 def test_business_calendar(spark, start, end, expected):
     assert business_calendar(spark, day(start), day(end)).count() == expected

@@ -42,7 +42,8 @@ def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"id_movimiento\n6\n"))
     found = read_movements_csv(spark, str(tmp_path))
     assert found.columns == ["file_id", "line_no", *MOVEMENT_HEADERS.values()]
-    assert [(Path(file).name, *rest) for file, *rest in rows(found, "file_id", "line_no", "movement_id", "amount", "counterparty", "description")] == [
+    records = rows(found, "file_id", "line_no", "movement_id", "amount", "counterparty", "description")
+    assert [(Path(file).name, *rest) for file, *rest in records] == [
         ("a.csv", 2, "1", "5", None, "last"),
         ("b.csv", 3, "2", "7", None, None),
         ("b.csv", 6, None, "10", None, None),

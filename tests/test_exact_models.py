@@ -53,13 +53,15 @@ def alias_groups_by_brute_force(movements: list[dict]) -> list[tuple]:
 def test_alias_groups(spark, sample):
     rng = random.Random(3)
     names = [None, "", " ", "\u00a0", "Caja Ñandú", " CAJA\u00a0 N\u0303ANDU\u0301\t", "Caja Nandú"]
-    names += ["eleven long", "eleven lung", "twelve longs", "twelve lungs", "twelve long", "twelve longs!", "twelve lnogs"]
+    names += ["eleven long", "eleven lung", "twelve longs", "twelve lungs", "twelve long"]
+    names += ["twelve longs!", "twelve lnogs"]
     names += ["smile \U0001f600 of twelve", "smile x of twelve", "smile  of twelve", "x" * 3000, "x" * 2999 + "y"]
     names += ["chain " + "b" * step + "a" * (20 - step) for step in range(21)]
     names += ["random name " + "".join(rng.choices("abc", k=rng.randint(4, 7))) for _ in range(150)]
     used = [*names, *rng.choices(names, k=200)]
     movements = sample + [movement(number, amount=number - 50, counterparty=name) for number, name in enumerate(used)]
-    assert rows(counterparty_alias_groups(table(spark, "movements", movements))) == alias_groups_by_brute_force(movements)
+    found = counterparty_alias_groups(table(spark, "movements", movements))
+    assert rows(found) == alias_groups_by_brute_force(movements)
 
 
 def unusual_by_brute_force(movements: list[dict]) -> list[tuple]:
@@ -71,7 +73,8 @@ def unusual_by_brute_force(movements: list[dict]) -> list[tuple]:
         for step in count(1):
             mean = sum(amounts.values()) / len(amounts)
             variance = sum((amount - mean) ** 2 for amount in amounts.values()) / len(amounts)
-            far = [number for number, amount in amounts.items() if (amount - mean) ** 2 > Fraction("4.5") ** 2 * variance]
+            limit = Fraction("4.5") ** 2 * variance
+            far = [number for number, amount in amounts.items() if (amount - mean) ** 2 > limit]
             if not far:
                 break
             flagged += [(number, *key, amounts.pop(number), step) for number in far]

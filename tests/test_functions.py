@@ -21,7 +21,8 @@ MANTISSAS += ["9223372036854775807.0", "7." + "0" * 60, "7." + "0" * 60 + "1", "
 EXPONENTS = ["", "e0", "E+1", "e-1", "e-3", "e12", "e18", "e50", "e-45", "e000001", "e99999", "e-99999"]
 TEXTS = ["".join(parts) for parts in itertools.product(["", "+", "-"], MANTISSAS, EXPONENTS)]
 TEXTS += ["", " ", ".", "-", "e5", "1e", "1,000", "1 0", "0x1F", "1d", "1f", "1L", "NaN", "inf", "--1", "1_0"]
-TEXTS += ["\u0663", "\uff17", "\u00a07", "7\u2028", "\x017", "7\x00", " \t\n\x0b\f\r7 \t\n\x0b\f\r", "7.0\n", "7e0\r\n", "7\n8"]
+TEXTS += ["\u0663", "\uff17", "\u00a07", "7\u2028", "\x017", "7\x00"]
+TEXTS += [" \t\n\x0b\f\r7 \t\n\x0b\f\r", "7.0\n", "7e0\r\n", "7\n8"]
 
 
 def evaluate(spark, values: list, *expressions) -> list:
@@ -47,12 +48,14 @@ def test_numbers_are_read_exactly(spark, ansi):
 
 def test_huge_exponents_neither_stall_nor_fail(spark):
     texts = ["1e-999999999", "1e2147483647", "0e99999999999999999999", "1e-99999999999999999999"]
-    assert evaluate(spark, texts, parse_id("value"), parse_amount("value")) == [(None, 0), (None, None), (0, 0), (None, 0)]
+    found = evaluate(spark, texts, parse_id("value"), parse_amount("value"))
+    assert found == [(None, 0), (None, None), (0, 0), (None, 0)]
 
 
 def test_dates_must_be_real_and_written_exactly(spark):
     good = ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
-    bad = ["2023-02-29", "0000-01-01", "2024-1-5", "2024-01", "2024-01-05\n", " 2024-01-05", "2024-01-05T00", "\uff12\uff10\uff12\uff14-01-05"]
+    bad = ["2023-02-29", "0000-01-01", "2024-1-5", "2024-01", "2024-01-05\n", " 2024-01-05", "2024-01-05T00"]
+    bad += ["\uff12\uff10\uff12\uff14-01-05"]
     assert evaluate(spark, good + bad, parse_date("value")) == [*map(day, good), *[None] * len(bad)]
 
 
@@ -61,8 +64,8 @@ def test_dates_in_another_format(spark):
 
 
 def test_labels_lose_case_and_outer_white_space_only(spark):
-    value = F.col("value")
-    found = evaluate(spark, ["\u00a0 Pen\t\u3000", " ", " Nota  Crédito\n", None], clean_direction(value), clean_currency(value))
+    value, labels = F.col("value"), ["\u00a0 Pen\t\u3000", " ", " Nota  Crédito\n", None]
+    found = evaluate(spark, labels, clean_direction(value), clean_currency(value))
     assert found == [("pen", "PEN"), ("", ""), ("nota  crédito", "NOTA  CRÉDITO"), (None, None)]
 
 
@@ -88,7 +91,12 @@ def test_calendar_keys(spark):
 
 @pytest.mark.parametrize(
     ("total", "count", "half_up", "half_even"),
-    [("130.01", 2, "65.01", "65.00"), ("-130.01", 2, "-65.01", "-65.00"), ("0.03", 2, "0.02", "0.02"), ("100", 20001, "0", "0")],
+    [
+        ("130.01", 2, "65.01", "65.00"),
+        ("-130.01", 2, "-65.01", "-65.00"),
+        ("0.03", 2, "0.02", "0.02"),
+        ("100", 20001, "0", "0"),
+    ],
 )
 def test_means_are_rounded_once(spark, total, count, half_up, half_even):
     totals = spark.sql(f"SELECT CAST({total} AS DECIMAL(38, 2)) AS total, {count}L AS n")

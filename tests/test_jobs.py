@@ -18,7 +18,7 @@ from cashtide.operators import deliveries
 from cashtide.operators.cleaning import UnreadableDateError
 from cashtide.plans.registry import sql_statements
 from cashtide.sources.publishing import TableFolder
-from cashtide.sources.tables import read_tables
+from cashtide.sources.tables import read_tables, table_path
 from tests.awkward_tables import FILES, awkward_tables
 from tests.support import (
     HEADER,
@@ -37,14 +37,17 @@ from tests.support import (
     write_tables,
 )
 
+VISUALS = ("currency_totals", "monthly_net_by_currency", "liquidity_series", "product_distribution", "critical_days")
+
 
 @pytest.fixture
 def csv_inputs(tmp_path) -> list[str]:
-    (tmp_path / "ledger").mkdir()
-    (tmp_path / "ledger/1.csv").write_text(f"{HEADER}\n1,2024-01-01,1,ingreso,1500,PEN,A,\n2,2024-01-02,1,egreso,40,PEN,B,\n")
-    (tmp_path / "ledger/2.csv").write_text(f"{HEADER}\n2,2024-01-02,1,egreso,99,PEN,B,\n3,2024-02-30,1,egreso,1,USD,B,\n")
+    ledger = tmp_path / "ledger"
+    ledger.mkdir()
+    (ledger / "1.csv").write_text(f"{HEADER}\n1,2024-01-01,1,ingreso,1500,PEN,A,\n2,2024-01-02,1,egreso,40,PEN,B,\n")
+    (ledger / "2.csv").write_text(f"{HEADER}\n2,2024-01-02,1,egreso,99,PEN,B,\n3,2024-02-30,1,egreso,1,USD,B,\n")
     (tmp_path / "products.csv").write_text('producto_id,nombre_producto\n1,"Repo, serie ""B"""\n')
-    return ["--ledger", str(tmp_path / "ledger"), "--products", str(tmp_path / "products.csv")]
+    return ["--ledger", str(ledger), "--products", str(tmp_path / "products.csv")]
 
 
 def test_the_report_from_csv_files(spark, tmp_path, csv_inputs, capsys):
@@ -65,7 +68,8 @@ def test_a_strict_report_writes_nothing(spark, tmp_path, csv_inputs, capsys):
 
 def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
     def export(*amounts: str):
-        return table(spark, "raw_movements", [raw_row(order, str(order), amount=text) for order, text in enumerate(amounts)])
+        records = [raw_row(order, str(order), amount=text) for order, text in enumerate(amounts)]
+        return table(spark, "raw_movements", records)
 
     friday, monday = day("2024-03-01"), day("2024-03-04")
     archive = ReportArchive(spark, tmp_path)
@@ -74,7 +78,8 @@ def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
     with stop_before_completing():
         archive.publish(day("2024-03-05"), export("7"), catalogue(spark))
     archive.publish(monday, export("4", "5"), catalogue(spark))
-    assert rows(archive.control_totals().where("sheet = 'detail'")) == [(friday, "detail", 1, 1), (monday, "detail", 2, 9)]
+    details = archive.control_totals().where("sheet = 'detail'")
+    assert rows(details) == [(friday, "detail", 1, 1), (monday, "detail", 2, 9)]
     assert not Path(first_monday.path).exists()
 
 
@@ -101,7 +106,8 @@ def test_the_database_from_csv_files_to_sql_and_back(spark, tmp_path, csv_inputs
     assert main(["load", *csv_inputs, *database, "--register-as", "treasury"]) == 0
     assert rows(spark.sql("SELECT movement_id, amount FROM treasury.movements")) == [(1, 1500), (2, 40)]
     assert rows(spark.sql("SELECT net_flow FROM treasury.negative_flow_days")) == [(-40,)]
-    assert rows(spark.table("treasury.load_log"), "status", "reason") == [("invalid", "line 3, value_date: date"), ("loaded", None)]
+    verdicts = rows(spark.table("treasury.load_log"), "status", "reason")
+    assert verdicts == [("invalid", "line 3, value_date: date"), ("loaded", None)]
 
     pq.write_table(arrow_table("movement_feed", [posting(7)]), tmp_path / "feed.parquet")
     assert main(["merge", *database, "--feed", str(tmp_path / "feed.parquet")]) == 0
@@ -111,8 +117,10 @@ def test_the_database_from_csv_files_to_sql_and_back(spark, tmp_path, csv_inputs
 
 @pytest.fixture
 def database(spark, tmp_path) -> LedgerDatabase:
-    created = LedgerDatabase(spark, tmp_path)
-    created.create_tables(table(spark, "movements", [movement(3), movement(4)]), catalogue(spark))
+    products = [row.asDict() for row in catalogue(spark).collect()]
+    folder = write_tables(tmp_path, {"movements": [movement(3), movement(4)], "products": products})
+    created = LedgerDatabase(spark, tmp_path / "database")
+    created.create_tables(table_path(folder, "movements"), table_path(folder, "products"))
     return created
 
 
@@ -199,12 +207,13 @@ def test_the_dashboard_visuals_equal_their_queries_and_survive_a_stop(spark, tmp
     with stop_before_completing():
         refresh_dashboard(movements.where("currency = 'USD'"), products, tmp_path / "out")
     published = TableFolder(spark, tmp_path / "out").current()
-    for name in ("currency_totals", "monthly_net_by_currency", "liquidity_series", "product_distribution", "critical_days"):
+    for name in VISUALS:
         assert_matches_sql(published.read(name), sql_statements()[name], folder)
 
 
 def test_named_queries_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "liquidity_position" in capsys.readouterr().out
-    assert main(["query", "currency_totals", "--tables", str(data_dir / "sf0.001"), "--output", str(tmp_path / "out")]) == 0
+    folders = ["--tables", str(data_dir / "sf0.001"), "--output", str(tmp_path / "out")]
+    assert main(["query", "currency_totals", *folders]) == 0
     assert sorted(pq.read_table(tmp_path / "out")["currency"].to_pylist()) == ["PEN", "USD"]

@@ -105,7 +105,7 @@ def test_a_day_is_scored_before_its_own_movements_are_known(small_ledger):
         for direction in ("ingreso", "egreso")
     )
     first_change = next(index for index, (a, b) in enumerate(zip(all_in, all_out)) if a.is_negative != b.is_negative)
-    assert [row.probability for row in all_in[: first_change + 1]] == [row.probability for row in all_out[: first_change + 1]]
+    assert all(a.probability == b.probability for a, b in zip(all_in[: first_change + 1], all_out))
 
 
 def test_a_history_without_alerts_predicts_none(spark):
@@ -136,7 +136,8 @@ def test_held_out_products_never_change_a_suggestion(spark):
     found = rows(infer_products(ledger), "movement_id", "predicted_product_id")
     assert len(found) == ledger.where("product_id IS NULL OR value_date > '2024-06-01'").count()
     assert {product for _, product in found} <= {1, 2, 3, 4, 99}
-    assert rows(infer_products(changed_after(ledger, 90, "product_id", 777)), "movement_id", "predicted_product_id") == found
+    relabelled = changed_after(ledger, 90, "product_id", 777)
+    assert rows(infer_products(relabelled), "movement_id", "predicted_product_id") == found
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -174,7 +175,8 @@ def test_planted_anomalies_lead_the_queue_with_their_reason(spark):
     mondays = pd.date_range("2024-01-01", periods=60, freq="7D").date
     habits = {"small": (100, 1, "PEN"), "large": (100_000, 2, "USD"), None: (3000, None, None)}
     usual = [
-        {"value_date": date, "amount": f"{size * rng.uniform(0.8, 1.2):.2f}", "product_id": product, "currency": currency, "counterparty": name}
+        {"value_date": date, "amount": f"{size * rng.uniform(0.8, 1.2):.2f}"}
+        | {"product_id": product, "currency": currency, "counterparty": name}
         for name, (size, product, currency) in habits.items()
         for date in mondays
     ]
@@ -182,8 +184,8 @@ def test_planted_anomalies_lead_the_queue_with_their_reason(spark):
     planted = {"amount": {"amount": "100000"}, "product": {"product_id": 2}, "currency": {"currency": "USD"}}
     planted["timing"] = {"value_date": "2024-01-06"}
     records = [*[usual[0] | change for change in planted.values()], *usual, usual[0] | {"counterparty": "newcomer"}]
-    scores = movement_anomaly_scores(table(spark, "movements", [movement(number, **record) for number, record in enumerate(records)]))
-    queue = scores.orderBy(F.desc("anomaly_score")).collect()
+    ledger = table(spark, "movements", [movement(number, **record) for number, record in enumerate(records)])
+    queue = movement_anomaly_scores(ledger).orderBy(F.desc("anomaly_score")).collect()
     assert len(queue) == len(records)
     assert {row.movement_id: row.main_reason for row in queue[:4]} == dict(enumerate(planted))
     assert all(0 <= row.anomaly_score < queue[3].anomaly_score / 2 for row in queue[4:])

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from cashtide.sources import publishing
 from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import TableFolder
 from tests.support import Stopped, rows, stop_before_completing
@@ -70,17 +71,27 @@ def test_an_append_must_fit_the_table(spark, tmp_path):
         draft.append("log", spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_registered_tables_follow_appends_replacements_and_compaction(spark, tmp_path):
-    folder = TableFolder(spark, tmp_path / "the bank's tables")
+@pytest.mark.parametrize(("small_bytes", "n_folders"), [(0, 3), (publishing.SMALL_FOLDER_BYTES, 1)])
+def test_appends_merge_only_small_folders_and_sql_follows(spark, tmp_path, monkeypatch, small_bytes, n_folders):
+    monkeypatch.setattr(publishing, "SMALL_FOLDER_BYTES", small_bytes)
+    folder, database = TableFolder(spark, tmp_path / "the bank's tables"), f"published_{n_folders}"
+    for step in range(1, 4):
+        publish(folder, log=range(step, step + 1), totals=range(step, step + 1))
+        register_tables(folder.current(), database)
+        assert rows(spark.table(f"{database}.totals")) == [(step,)]
+        assert rows(spark.table(f"{database}.log"), "id") == [(number,) for number in range(1, step + 1)]
+    assert len(folder.current().paths("log")) == n_folders
 
-    def seen_by_sql() -> tuple:
-        register_tables(folder.current(), "published")
-        return tuple(spark.sql(f"SELECT count(id) FROM published.{name}").first()[0] for name in ("log", "totals"))
 
-    publish(folder, log=range(2), totals=range(7))
-    assert seen_by_sql() == (2, 7)
-    publish(folder, log=range(3), totals=range(1))
-    assert seen_by_sql() == (5, 1)
-    folder.compact()
-    assert len(folder.current().folders("log")) == 1
-    assert seen_by_sql() == (5, 1)
+def test_adopted_data_is_read_in_place_and_left_alone(spark, tmp_path):
+    existing = tmp_path / "existing"
+    spark.range(2).write.parquet(str(existing))
+    before = sorted(existing.iterdir())
+    folder = TableFolder(spark, tmp_path / "out")
+    with folder.publish() as draft:
+        draft.declare("log", spark.range(0).schema, adopt=str(existing))
+    publish(folder, log=range(2, 3))
+    publish(folder, log=range(3, 4))
+    register_tables(folder.current(), "adopted")
+    assert rows(folder.read("log")) == rows(spark.table("adopted.log"), "id") == [(0,), (1,), (2,), (3,)]
+    assert sorted(existing.iterdir()) == before

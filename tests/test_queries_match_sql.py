@@ -1,40 +1,68 @@
 """Every named query against its SQL statement, on the sample tables, on awkward rows and on no rows at all."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from cashtide.plans.registry import named_queries, sql_statements
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, settings, without_broadcasts, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
-CASES = [(name, tables) for tables in ("sample", "awkward") for name in STATEMENTS] + [(name, "empty") for name in QUERIES]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
-    """The selected cases, run side by side: a small query spends its time planning, on one core."""
-    folders = {
-        "sample": str(data_dir / "sf0.001"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
-
-    def compare(name: str, tables: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
+def compare_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the selected tests' queries side by side: a small query spends its time planning, on one core."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, folder)
         if name in STATEMENTS:
-            assert_matches_sql(result, STATEMENTS[name], folders[tables])
+            assert_matches_sql(result, STATEMENTS[name], folder)
         else:
             assert result.collect() == []
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_dir):
+    return compare_selected(request, spark, str(data_dir / "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, tmp_path_factory):
+    return compare_selected(request, spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()))
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, tmp_path_factory):
+    return compare_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
+@pytest.fixture(scope="module")
+def as_if_large(request, spark, tmp_path_factory):
+    with without_broadcasts(spark), settings(spark, {"spark.sql.ansi.enabled": False}):
+        return compare_selected(request, spark, write_tables(tmp_path_factory.mktemp("large"), awkward_tables(seed=8)))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(on_sample, name):
+    on_sample[name].result()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_rows(on_awkward_rows, name):
+    on_awkward_rows[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_no_rows, name):
+    on_no_rows[name].result()
 
 
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query(comparisons, name, tables):
-    comparisons[name, tables].result()
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_with_salted_joins_and_without_ansi_mode(as_if_large, name):
+    as_if_large[name].result()

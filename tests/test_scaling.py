@@ -43,7 +43,8 @@ def test_running_totals_equal_a_sequential_sum(spark, size):
     pick = random.Random(size).choice
     records = [(pick(["a", "a", "b", None]), place, pick(range(-9, 9))) for place in range(size)] + [("a", -1, 0)]
     series, places, values = map(list, zip(*records))
-    found = with_running_totals(frame(spark, series=series, place=places, value=values), ["place"], {"sum": F.col("value")}, ["series"])
+    entries = frame(spark, series=series, place=places, value=values)
+    found = with_running_totals(entries, ["place"], {"sum": F.col("value")}, ["series"])
     expected = []
     for name in set(series):
         ordered = in_order(record for record in records if record[0] == name)
@@ -60,12 +61,14 @@ def test_previous_rows_cross_slice_borders(spark):
     names = random.Random(1).choices(["a", "b", None], k=2000)
     ordered = sorted(zip(names, range(2000)), key=lambda row: (row[0] or "", row[1]))
     found = with_previous_row(frame(spark, name=names, place=list(range(2000)))).collect()
-    assert {(row.name, row.place): row.previous and tuple(row.previous) for row in found} == dict(zip(ordered, [None, *ordered]))
+    previous = {(row.name, row.place): row.previous and tuple(row.previous) for row in found}
+    assert previous == dict(zip(ordered, [None, *ordered]))
 
 
 def test_components_of_a_long_chain_a_cycle_and_a_star(spark):
     chain = random.Random(2).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), (100, 101), (101, 102), (102, 100), (300, 300), *((250, leaf) for leaf in range(200, 210))]
+    links = [*zip(chain, chain[1:]), (100, 101), (101, 102), (102, 100), (300, 300)]
+    links += [(250, leaf) for leaf in range(200, 210)]
     found = component_roots(frame(spark, a=[a for a, _ in links], b=[b for _, b in links]))
     expected = dict.fromkeys(range(1, 60), 0) | {101: 100, 102: 100} | dict.fromkeys([*range(201, 210), 250], 200)
     assert rows(found) == in_order(expected.items())
@@ -92,5 +95,6 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
 
 
 def largest_task_share(result) -> float:
-    sizes = [row["count"] for row in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)

@@ -25,7 +25,8 @@ def about(count: int):
 def test_active_counterparties(spark, folder):
     exact = database(folder).sql("""
         WITH dated AS (SELECT strftime(value_date, '%Y-%m') AS month, * FROM movements),
-        firsts AS (SELECT currency, min(month) AS month FROM dated WHERE counterparty IS NOT NULL GROUP BY 1, counterparty)
+        firsts AS (
+            SELECT currency, min(month) AS month FROM dated WHERE counterparty IS NOT NULL GROUP BY 1, counterparty)
         SELECT month, currency, count(*), count(DISTINCT counterparty),
                (SELECT count(*) FROM firsts f WHERE f.currency IS NOT DISTINCT FROM d.currency AND f.month <= d.month)
         FROM dated d GROUP BY month, currency""")
@@ -40,7 +41,8 @@ def test_counterparties_of_saved_selections(spark, folder):
     expected = [(*key, about(distinct)) for *key, distinct in in_order(exact.fetchall())]
     found = rows(estimates.approx_filtered_counterparties(spark, folder))
     assert found == expected
-    twins = database(folder).sql("SELECT list(filter_id) FROM dashboard_filters GROUP BY currencies, product_names, start_date, end_date")
+    twins = database(folder).sql("""
+        SELECT list(filter_id) FROM dashboard_filters GROUP BY currencies, product_names, start_date, end_date""")
     for (ids,) in twins.fetchall():
         assert len({row[1:] for row in found if row[0] in ids}) == 1
 
@@ -75,6 +77,7 @@ def test_frequent_counterparties(spark, folder):
 
 
 def test_frequent_counterparties_above_a_tail_longer_than_the_summary(spark):
-    name = "CASE WHEN id % 100 = 0 THEN 'just enough' WHEN id % 250 = 1 THEN 'too rare' ELSE string(id) END AS counterparty"
-    found = rows(sketches.approx_frequent_counterparties(spark.range(400_000, numPartitions=7).selectExpr(name)))
+    name = "CASE WHEN id % 100 = 0 THEN 'just enough' WHEN id % 250 = 1 THEN 'too rare' ELSE string(id) END"
+    movements = spark.range(400_000, numPartitions=7).selectExpr(f"{name} AS counterparty")
+    found = rows(sketches.approx_frequent_counterparties(movements))
     assert found == [("just enough", pytest.approx(4000, abs=2000), 400_000)]

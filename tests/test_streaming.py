@@ -91,7 +91,8 @@ def run_with_stops(spark, name: str, folder: Path) -> None:
     final = live.catch_up(output)
 
     assert final.notes["batch_id"] == 2
-    assert_matches_sql(final.read(kept) if kept else raw_rows.read_clean_ledger(final), sql_statements()[name], complete)
+    result = final.read(kept) if kept else raw_rows.read_clean_ledger(final)
+    assert_matches_sql(result, sql_statements()[name], complete)
 
 
 @pytest.fixture(scope="module")
