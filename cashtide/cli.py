@@ -16,6 +16,7 @@ from cashtide.operators.cleaning import UnreadableDateError
 from cashtide.plans.registry import named_queries
 from cashtide.schemas import MOVEMENT_FEED
 from cashtide.session import build_session
+from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import TableFolder
 from cashtide.sources.tables import read_tables
 from cashtide.streaming.csv_ingest import ingest_csv_folder
@@ -43,12 +44,13 @@ def _report(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load CSV files into the ledger database under its constraints and store the standard reports."""
     state = run_database_reports(build_session(), args.ledger, args.database, args.products, args.register_as)
-    report_totals(state).show(truncate=False)
+    report_totals(state).orderBy("report").show(truncate=False)
 
 
 def _merge(args: argparse.Namespace) -> None:
     """Merge a Parquet feed of new postings into the ledger database."""
     spark = build_session()
+    FileSystem(spark, args.feed).require(args.feed)
     outcomes = LedgerDatabase(spark, args.database).merge_feed(spark.read.schema(MOVEMENT_FEED).parquet(args.feed))
     outcomes.groupBy("outcome").count().show()
 
@@ -80,7 +82,7 @@ def _query(args: argparse.Namespace) -> None:
 def _queries(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
-        print(f"{name:32}{query.__doc__}")
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
 
 
 def _ledger(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:

@@ -25,6 +25,8 @@ def note_row_counts(draft: Draft, loaded: int, kept: int) -> None:
     """Log how many rows cleaning loaded and removed, and keep both figures in the version's notes."""
     draft.notes.update(rows_loaded=loaded, rows_removed=loaded - kept)
     log.info("%d rows loaded, %d removed by cleaning", loaded, loaded - kept)
+    if loaded and not kept:
+        log.warning("cleaning removed every row; check the input's headers and date format")
 
 
 def quarantine_rejected(raw: DataFrame, output: str) -> Version:

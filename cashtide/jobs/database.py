@@ -14,7 +14,7 @@ from cashtide.operators.liquidity import liquidity_position
 from cashtide.operators.postings import classify_postings
 from cashtide.operators.products import product_inflow_ticket, product_totals, weekly_product_flow
 from cashtide.scaling.joins import join_lookup
-from cashtide.scaling.scratch import checkpointed, staged
+from cashtide.scaling.scratch import checkpointed, scratch_scope, staged
 from cashtide.schemas import MOVEMENT_COLUMNS, MOVEMENTS, PRODUCTS
 from cashtide.sources.csv_files import read_lines
 from cashtide.sources.csv_records import LINE_KEY
@@ -75,9 +75,9 @@ class LedgerDatabase:
 
         The verdicts are also added to ``load_log``. A file that is sent again is refused for its ids.
         """
-        with self.folder.publish() as draft:
+        with scratch_scope(lines.sparkSession), self.folder.publish() as draft:
             checked = staged(checked_movements(lines, draft.read("products")))
-            verdicts = staged(judge_files(checked, draft.read("movements")))
+            verdicts = checkpointed(judge_files(checked, draft.read("movements")))
             loaded = verdicts.where("status = 'loaded'").select("file_id")
             rows = join_lookup(checked.where("NOT is_header"), loaded, ["file_id"], "left_semi")
             entries = verdicts.withColumns({"file_id": F.col("file_id").cast("string"), "load": F.lit(draft.name)})

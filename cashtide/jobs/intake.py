@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.operators.cleaning import is_incomplete
-from cashtide.scaling.scratch import staged
+from cashtide.scaling.scratch import scratch_scope, staged
 from cashtide.sources.csv_records import SET_ASIDE_KINDS, parse_by_header, records, set_aside_lines
 from cashtide.sources.publishing import TableFolder, Version
 
@@ -24,6 +24,7 @@ def intake_tables(lines: DataFrame) -> dict[str, DataFrame]:
 
 def publish_raw_records(lines: DataFrame, output: str) -> Version:
     """Replace the :func:`intake_tables` in ``output``."""
-    with TableFolder(lines.sparkSession, output).publish() as draft:
+    spark = lines.sparkSession
+    with scratch_scope(spark), TableFolder(spark, output).publish() as draft:
         draft.write_all(intake_tables(lines))
     return draft

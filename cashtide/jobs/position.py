@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cashtide.operators.flows import DAY, flow_totals
 from cashtide.operators.liquidity import with_balance
 from cashtide.operators.postings import FLOW_COLUMNS, distinct_postings, not_yet_stored
-from cashtide.scaling.scratch import staged
+from cashtide.scaling.scratch import scratch_scope, staged
 from cashtide.sources.publishing import TableFolder
 
 
@@ -29,8 +29,8 @@ class DailyPosition:
         Gives the updated table, in which ``row_change`` is ``inserted``, ``updated`` or ``unchanged``. A
         back-dated posting updates every later balance of its currency.
         """
-        postings = staged(distinct_postings(feed, ["value_date", *FLOW_COLUMNS]))
-        with self.folder.publish() as draft:
+        with scratch_scope(feed.sparkSession), self.folder.publish() as draft:
+            postings = staged(distinct_postings(feed, ["value_date", *FLOW_COLUMNS]))
             counted = movements.select("movement_id").union(draft.read("applied_ids"))
             new = staged(not_yet_stored(postings, counted))
             position = _updated(draft.read("position"), flow_totals(new, DAY, ["net_flow"]))

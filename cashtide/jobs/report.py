@@ -19,7 +19,7 @@ from cashtide.operators.liquidity import daily_report
 from cashtide.operators.products import product_summary
 from cashtide.operators.summary import executive_summary, summary_text
 from cashtide.scaling.parallel import run_together
-from cashtide.scaling.scratch import checkpointed, staged
+from cashtide.scaling.scratch import checkpointed, scratch_scope, staged
 from cashtide.sources.csv_files import read_lines, read_products_csv, write_csv
 from cashtide.sources.csv_records import LINE_KEY, parse_by_header, records, set_aside_lines
 from cashtide.sources.filesystem import FileSystem
@@ -51,11 +51,14 @@ def report_from_lines(
     lines: DataFrame, products: DataFrame, output: str, run_date: datetime.date, **options: bool
 ) -> Version:
     """:func:`run_report` for ledger files that are already a table of lines, and a clean catalogue."""
-    parsed = staged(parse_by_header(lines))
     archive = ReportArchive(lines.sparkSession, output)
-    report = archive.publish(run_date, records(parsed), products, LINE_KEY, set_aside_lines(parsed), **options)
+    with scratch_scope(lines.sparkSession):
+        parsed = staged(parse_by_header(lines))
+        report = archive.publish(run_date, records(parsed), products, LINE_KEY, set_aside_lines(parsed), **options)
+    counts = "{rows_loaded:,} rows loaded, {rows_removed:,} removed".format(**report.notes)
     print(f"Treasury report of {run_date}")
-    print("{rows_loaded:,} rows loaded, {rows_removed:,} removed\n{summary}".format(**report.notes))
+    print(f"{counts}; {report.read('set_aside_lines').count():,} unreadable lines set aside")
+    print(report.notes["summary"])
     print(f"Published in {report.path}")
     return report
 

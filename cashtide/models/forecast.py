@@ -5,7 +5,7 @@ direction and drawn towards 1 where days are few. The level is the series' own s
 recent days weigh more. All of it is computed on one row per series and business day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashtide.conventions import CURRENCIES
@@ -28,7 +28,7 @@ def forecast_daily_flow(flows: DataFrame, holdout_days: int = 90, horizon_days:
     the actual ``inflow`` and ``outflow``, null beyond the ledger's end, and as ``baseline_inflow`` and
     ``baseline_outflow`` each series' plain mean.
     """
-    series = Window.partitionBy("side", "currency")
+    series = _all_days_of("currency")
     without_slips = f"CASE WHEN known > 0 THEN least(known, {SLIP_MULTIPLE} * busy_day) WHEN known <= 0 THEN 0 END"
     days = (
         _series_days(flows, holdout_days, horizon_days)
@@ -79,7 +79,13 @@ def _series_days(flows: DataFrame, holdout_days: int, horizon_days: int) -> Data
 
 def _factor(kind_of_day: Column, expected: Column) -> Column:
     """How far the known days of this kind lay above what was ``expected`` of them."""
-    alike = Window.partitionBy("side", kind_of_day)
+    alike = _all_days_of(kind_of_day)
     seen = F.sum("relative").over(alike)
     explained = F.sum(F.when(F.isnotnull("relative"), expected)).over(alike)
     return F.coalesce((seen + FACTOR_PRIOR_DAYS) / (explained + FACTOR_PRIOR_DAYS), F.lit(1.0))
+
+
+def _all_days_of(key: Column | str) -> WindowSpec:
+    """All days of a side with the same ``key``, in a fixed order so that sums of floats come out the same."""
+    in_order = Window.partitionBy("side", key).orderBy("value_date", "currency")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -37,7 +37,8 @@ def clean_movements(
     """
     if strict:
         parse_dates(drop_incomplete(dedup_movements(raw, order)).select(*order, "value_date"))
-    return finish_cleaning(first_per_key(with_types(raw), "movement_id", order), products)
+    first_copies = first_per_key(with_types(raw), "movement_id", order).select(*MOVEMENT_COLUMNS)
+    return as_ledger_rows(drop_incomplete(first_copies), products)
 
 
 def clean_products(raw: DataFrame, order: Sequence[str] = INGEST_ORDER) -> DataFrame:
@@ -52,10 +53,10 @@ def with_types(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: read(name) for name, read in readers.items()})
 
 
-def finish_cleaning(first_copies: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """The clean ledger rows among typed first copies."""
-    ledger = normalize_currency(normalize_direction(drop_incomplete(first_copies.select(*MOVEMENT_COLUMNS))))
-    return with_signed_amount(ledger if products is None else enrich_with_product(ledger, products))
+def as_ledger_rows(typed: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Normalise the labels of typed rows and add the product name, if ``products`` are given, and the sign."""
+    labelled = normalize_currency(normalize_direction(typed))
+    return with_signed_amount(labelled if products is None else enrich_with_product(labelled, products))
 
 
 def first_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Decide which delivered files a ledger accepts. A file loads whole or not at all, in order of ``file_id``."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,23 +111,18 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _sweep(claims: DataFrame) -> DataFrame:
-    def losers(batches):
-        import pandas as pd
+    """:func:`outbid_files` for at most ``SWEEP_CLAIMS`` claims, by going through their files in order."""
 
-        ids_of = defaultdict(set)
-        for batch in batches:
-            for movement_id, file_id in zip(batch["movement_id"], batch["file_id"]):
-                ids_of[file_id].add(movement_id)
+    def losers(all_claims: pa.Table) -> pa.Table:
+        files = all_claims.group_by("file_id").aggregate([("movement_id", "list")]).sort_by("file_id")
         taken, outbid = set(), []
-        for file_id in sorted(ids_of):
-            if taken.isdisjoint(ids_of[file_id]):
-                taken |= ids_of[file_id]
-            else:
-                outbid.append(file_id)
-        if outbid:
-            yield pd.DataFrame({"file_id": outbid})
-
-    return claims.coalesce(1).mapInPandas(losers, claims.select("file_id").schema)
+        for ids in files["movement_id_list"].to_pylist():
+            outbid.append(not taken.isdisjoint(ids))
+            if not outbid[-1]:
+                taken.update(ids)
+        return files.select(["file_id"]).filter(outbid)
+
+    return claims.groupBy().applyInArrow(losers, claims.select("file_id").schema)
 
 
 def _typed_lines(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Rule]]:

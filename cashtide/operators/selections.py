@@ -5,7 +5,7 @@ included. A null or empty list, or a null date, restricts nothing; null is never
 totals per day, currency and product, never single movements.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.conventions import CURRENCIES
@@ -24,8 +24,7 @@ def match_selections(daily: DataFrame, selections: DataFrame, *, with_history: b
     its own value and null.
     """
     for column, listed in _LISTS.items():
-        asked = F.expr(f"explode(IF(array_size({listed}) > 0, array_distinct(array_compact({listed})), array(NULL)))")
-        selections = selections.withColumn(f"_{column}", asked).drop(listed)
+        selections = selections.withColumn(f"_{column}", F.explode(_asked_for(listed))).drop(listed)
         daily = daily.withColumn(f"_{column}", F.expr(f"explode(array_distinct(array({column}, NULL)))"))
     keys = [f"_{column}" for column in _LISTS]
     asked, offered = (side.withColumn("_choice", F.struct(*keys)).drop(*keys) for side in (selections, daily))
@@ -33,6 +32,12 @@ def match_selections(daily: DataFrame, selections: DataFrame, *, with_history: b
     return matched if with_history else matched.where(_FROM_START)
 
 
+def with_first_twin(selections: DataFrame) -> DataFrame:
+    """Add ``first_twin``, the lowest id among the selections that ask for the same, however they list it."""
+    same_request = Window.partitionBy(*map(_asked_for, _LISTS.values()), "start_date", "end_date")
+    return selections.withColumn("first_twin", F.min("filter_id").over(same_request))
+
+
 def filtered_cards(daily: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline cards of every selection: flows and count per ledger currency, zeros if nothing matches."""
     keys = ["filter_id", "currency"]
@@ -49,3 +54,7 @@ def filtered_liquidity_position(daily: DataFrame, selections: DataFrame) -> Data
     history = with_balance(flow_totals(matched, [*series, "start_date", "value_date"], ["net_flow"]), series)
     view_balance = F.sum("net_flow").over(to_date_window(series)).alias("view_balance")
     return history.where(_FROM_START).select(*series, "value_date", "net_flow", view_balance, "balance")
+
+
+def _asked_for(listed: str) -> Column:
+    return F.expr(f"IF(array_size({listed}) > 0, sort_array(array_distinct(array_compact({listed}))), array(NULL))")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cashtide.operators.catalog import enrich_with_product, join_known_products
 from cashtide.operators.flows import DAY, by_month, label_months
 from cashtide.operators.liquidity import to_date_window
-from cashtide.operators.selections import match_selections
+from cashtide.operators.selections import match_selections, with_first_twin
 
 # 2^14 HyperLogLog buckets: a standard error of 0.8% in at most 16 KB.
 DISTINCT_PRECISION = 14
@@ -36,13 +36,17 @@ def counterparty_sketches(movements: DataFrame, products: DataFrame) -> DataFram
 
 
 def approx_filtered_counterparties(sketches: DataFrame, selections: DataFrame) -> DataFrame:
-    """Movements and distinct counterparties of every selection, from :func:`counterparty_sketches` alone."""
+    """Movements and distinct counterparties of every selection, from :func:`counterparty_sketches` alone.
+
+    An estimate depends slightly on the order in which sketches merge, so equal selections share one.
+    """
+    twins = with_first_twin(selections)
     merged = (
-        match_selections(sketches, selections)
-        .groupBy("filter_id")
+        match_selections(sketches, twins.where("filter_id = first_twin"))
+        .groupBy("first_twin")
         .agg(F.sum("n_movements").alias("n_movements"), F.hll_union_agg("sketch").alias("sketch"))
     )
-    return selections.join(merged, "filter_id", "left").selectExpr(
+    return twins.join(merged, "first_twin", "left").selectExpr(
         "filter_id",
         "coalesce(n_movements, 0) AS n_movements",
         "coalesce(hll_sketch_estimate(sketch), 0) AS n_counterparties",

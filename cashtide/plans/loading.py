@@ -14,7 +14,10 @@ from cashtide.streaming.csv_ingest import ingest_lines
 
 
 def csv_ledger_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the delivered files by header name into text columns, setting unreadable lines aside."""
+    """Read the delivered files by header name into text columns, setting unreadable lines aside.
+
+    :func:`cashtide.sources.csv_files.read_movements_csv` reads a folder of CSV files in the same way.
+    """
     lines = read_table(spark, folder, "movement_lines")
     return publish_raw_records(lines, scratch_folder(spark, "intake")).read("raw_records")
 
@@ -34,7 +37,10 @@ CSV_LEDGER_READ_SQL = f"SELECT file_id, line_no, {sql.LEDGER_COLUMNS} FROM ({_RE
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the delivered files to a raw table as a stream, and give each file's line counts."""
+    """Append the delivered files to a raw table as a stream, and give each file's line counts.
+
+    :func:`cashtide.streaming.csv_ingest.ingest_csv_folder` is the same job for CSV files that land in a folder.
+    """
     # A file's lines can lie in any of the table's Parquet files, so what has arrived is taken as one batch.
     live = ingest_lines(stream_table(spark, folder, "movement_lines", batch_bytes=None))
     return live.catch_up(scratch_folder(spark, "live-intake")).read("files")
@@ -89,7 +95,10 @@ LEDGER_BULK_LOAD_SQL = f"""{_LOAD}
 
 
 def database_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered files into a copy of the ledger, store the six standard reports and give their totals."""
+    """Load the delivered files into a copy of the ledger, store the six standard reports and give their totals.
+
+    :func:`cashtide.jobs.database.run_database_reports` is the same run from a CSV folder into any database.
+    """
     database = _ledger_copy(spark, folder)
     database.load_movements(read_table(spark, folder, "movement_lines"))
     return report_totals(database.refresh_reports())

@@ -113,12 +113,15 @@ REPORT_TIE_OUT_SQL = f"""
 
 
 def report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report of 2025-07-01 from the delivered CSV lines, and give each sheet's control total."""
+    """Publish the report of 2025-07-01 from the delivered CSV lines, and give each sheet's control total.
+
+    :func:`cashtide.jobs.report.run_report` is the same run from CSV files, for any output folder and run date.
+    """
     lines, output = read_table(spark, folder, "movement_lines"), scratch_folder(spark, "report")
     return sheet_totals(report_from_lines(lines, _catalogue(spark, folder), output, datetime.date(2025, 7, 1)))
 
 
-_SHEET_TOTALS = sql.control_totals(
+SHEET_TOTALS_SQL = sql.control_totals(
     "sheet",
     {
         "daily_flow": ("net_flow", ledger.DAILY_REPORT_SQL),
@@ -130,7 +133,7 @@ _SHEET_TOTALS = sql.control_totals(
     },
 )
 
-REPORT_RUN_SQL = _over_clean_export(_SHEET_TOTALS, f"({loading.CSV_LEDGER_READ_SQL})", "file_id, line_no")
+REPORT_RUN_SQL = _over_clean_export(SHEET_TOTALS_SQL, f"({loading.CSV_LEDGER_READ_SQL})", "file_id, line_no")
 
 
 def report_bundle_rerun(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +150,8 @@ def report_bundle_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 REPORT_BUNDLE_RERUN_SQL = f"""
     SELECT DATE '2025-06-27' AS run_date, *
-    FROM ({_over_clean_export(_SHEET_TOTALS, "(SELECT * FROM raw_movements WHERE received_at < '2025-06-28')")})
-    UNION ALL SELECT DATE '2025-06-30', * FROM ({_over_clean_export(_SHEET_TOTALS)})"""
+    FROM ({_over_clean_export(SHEET_TOTALS_SQL, "(SELECT * FROM raw_movements WHERE received_at < '2025-06-28')")})
+    UNION ALL SELECT DATE '2025-06-30', * FROM ({_over_clean_export(SHEET_TOTALS_SQL)})"""
 
 
 def _clean_export(spark: SparkSession, folder: str, catalogue: DataFrame | None = None) -> DataFrame:

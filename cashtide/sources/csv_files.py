@@ -10,6 +10,7 @@ from cashtide.conventions import MOVEMENT_HEADERS, PRODUCT_HEADERS
 from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
 from cashtide.sources.csv_records import parse_by_header, records
+from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.line_breaks import join_multiline_records
 from cashtide.sources.tables import BATCH_BYTES
 
@@ -19,6 +20,8 @@ DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # Left at its default, the NUL character, this would drop NULs from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -39,6 +42,7 @@ def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as a table of lines. ``file_id`` is the file's path, so files count as delivered in name order."""
+    FileSystem(spark, path).require(path)
     return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
 
 

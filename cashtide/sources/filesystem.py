@@ -14,6 +14,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def require(self, pattern: str) -> None:
+        """Raise a plain error unless the path or pattern matches something."""
+        if not self._fs.globStatus(self._path(pattern)):
+            raise FileNotFoundError(f"no such file or folder: {pattern}")
+
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
@@ -54,13 +59,15 @@ class FileSystem:
         if not self._fs.rename(pending, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists(path):
             raise FileExistsError(path)
-        folder = self._path(path)
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
 
     def remove(self, path: str) -> None:
         """Remove a folder. Callers pass only folders that they created in this run."""

@@ -1,10 +1,13 @@
 """Make published tables available to SQL under a database name."""
 
+import logging
 import re
 
 from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import Version
 
+log = logging.getLogger(__name__)
+
 
 def register_tables(version: Version, database: str) -> None:
     """Create an external table for each of the version's tables unless it exists, and point it at that version.
@@ -15,6 +18,8 @@ def register_tables(version: Version, database: str) -> None:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = version.spark
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this session has no metastore, so the database %s will end with it", database)
 
     def location(path: str) -> str:
         files = FileSystem(spark, path)
@@ -22,14 +27,17 @@ def register_tables(version: Version, database: str) -> None:
             raise ValueError(f"a SQL table is made of folders, but {path} is a single file")
         return "LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", files.absolute(path)))
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location(version.root)}")
+    # Dropping a database removes its folder, so the database gets one that holds no data.
+    home = f"{version.root}/_sql"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location(home)}")
     for table, stored in version.tables.items():
         name, paths = f"{database}.{table}", version.paths(table)
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in version.schema(table))
         if stored.grows:
+            FileSystem(spark, home).make_folder(f"{home}/{table}")
             spark.sql(f"""
                 CREATE TABLE IF NOT EXISTS {name} ({columns}, part int) USING parquet
-                PARTITIONED BY (part) {location(f"{version.root}/_tables/{table}")}""")
+                PARTITIONED BY (part) {location(f"{home}/{table}")}""")
             # An append adds a folder or takes the place of the last one; earlier folders never change.
             unchanged = max(spark.sql(f"SHOW PARTITIONS {name}").count() - 1, 0)
             for part, path in enumerate(paths[unchanged:], start=unchanged):

@@ -19,6 +19,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.scaling.parallel import run_together
@@ -68,7 +69,10 @@ class Version:
         return [stored.adopted, *written] if stored.adopted else written
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(*self.paths(table))
+        schema, paths = self.schema(table), self.paths(table)
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Draft(Version):
@@ -90,12 +94,16 @@ class Draft(Version):
         if rows.schema.simpleString() != schema.simpleString():
             raise ValueError(f"cannot append {rows.schema.simpleString()} to {table}: {schema.simpleString()}")
         kept = list(stored.versions)
-        if kept and FileSystem(self.spark, self.root).size(last := self.paths(table)[-1]) < SMALL_FOLDER_BYTES:
-            rows = rows.union(rows.sparkSession.read.schema(schema).parquet(last))
+        if kept and FileSystem(self.spark, self.root).size(self.paths(table)[-1]) < SMALL_FOLDER_BYTES:
+            rows = rows.union(self.read_last_folder(table))
             kept.pop()
         rows.write.parquet(f"{self.path}/{table}")
         self.tables[table] = Table(stored.schema, [*kept, self.name], stored.adopted, grows=True)
 
+    def read_last_folder(self, table: str) -> DataFrame:
+        """The rows of the table's latest write, with any small appends that it took in."""
+        return self.spark.read.schema(self.schema(table)).parquet(self.paths(table)[-1])
+
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
     ) -> None:

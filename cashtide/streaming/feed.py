@@ -58,7 +58,9 @@ def live_weekly_product_flow(feed: DataFrame, products: DataFrame) -> LiveTables
     """``weekly_product_flow``: net flow per week, known product and currency."""
 
     def update(postings: DataFrame, draft: Draft) -> None:
-        totals = add_to_totals(draft, "weekly_product_flow", weekly_totals(postings, products), ["week_start", *SERIES])
+        # Written first, because Spark would skip the batch, state and all, if the catalogue turned out empty.
+        daily = staged(flow_totals(postings, [*DAY, "product_id"], ["net_flow"]))
+        totals = add_to_totals(draft, "weekly_product_flow", weekly_totals(daily, products), ["week_start", *SERIES])
         draft.replace("weekly_product_flow", totals)
 
     return LiveTables(first_deliveries(feed, ["value_date", "product_id", *FLOW_COLUMNS]), update)

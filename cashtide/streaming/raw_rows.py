@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.operators.cleaning import finish_cleaning, with_types
+from cashtide.operators.cleaning import as_ledger_rows, drop_incomplete, with_types
 from cashtide.operators.review import arrival_quality
 from cashtide.scaling.joins import join_on
-from cashtide.scaling.scratch import staged
 from cashtide.schemas import MOVEMENT_COLUMNS
 from cashtide.sources.publishing import Draft, Version
 from cashtide.streaming.runner import LiveTables
@@ -15,9 +14,9 @@ from cashtide.streaming.runner import LiveTables
 def live_clean_ledger(raw: DataFrame, products: DataFrame) -> LiveTables:
     """The clean ledger, equal after every batch to a batch cleaning of all rows so far.
 
-    The state holds each id's lowest ``ingest_order``. A batch appends the ids whose deciding copy it brought to
-    ``entries``. Where that copy displaces one of an earlier batch, it also appends to ``corrections``, so no batch
-    has to search the ledger. :func:`read_clean_ledger` puts the two together.
+    The state holds each id's lowest ``ingest_order``. A batch appends the deciding copies that it brought, usable
+    or not, to ``entries``. Where one displaces that of an earlier batch, it also appends to ``corrections``, so no
+    batch has to search the ledger. :func:`read_clean_ledger` puts the two together.
     """
     copy = F.struct("ingest_order", "batch_time", *MOVEMENT_COLUMNS[1:])
     earliest = F.min_by(copy, F.struct("ingest_order", "batch_time"))
@@ -31,20 +30,19 @@ def live_clean_ledger(raw: DataFrame, products: DataFrame) -> LiveTables:
     )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        decided = staged(batch)
-        version = F.lit(draft.number)
-        entries = finish_cleaning(decided, products).withColumn("entered_in", version)
-        corrections = decided.where("seen_before").select("movement_id", version.alias("corrected_in"))
-        draft.write_all(append={"entries": entries, "corrections": corrections})
+        draft.append("entries", as_ledger_rows(batch, products).withColumn("entered_in", F.lit(draft.number)))
+        displacing = draft.read_last_folder("entries").where(f"seen_before AND entered_in = {draft.number}")
+        draft.append("corrections", displacing.selectExpr("movement_id", "entered_in AS corrected_in"))
 
     return LiveTables(deciding_copies, update)
 
 
 def read_clean_ledger(tables: Version) -> DataFrame:
-    """The clean ledger in the tables of :func:`live_clean_ledger`: the entries that no later batch displaced."""
+    """The clean ledger in the tables of :func:`live_clean_ledger`: the usable entries that were not displaced."""
     corrections = tables.read("corrections").groupBy("movement_id").agg(F.max("corrected_in").alias("corrected_in"))
-    entries = join_on(tables.read("entries"), corrections, ["movement_id"], "left", match_nulls=True)
-    return entries.where("corrected_in IS NULL OR entered_in >= corrected_in").drop("entered_in", "corrected_in")
+    entries = join_on(drop_incomplete(tables.read("entries")), corrections, ["movement_id"], "left", match_nulls=True)
+    standing = entries.where("corrected_in IS NULL OR entered_in >= corrected_in")
+    return standing.select(*MOVEMENT_COLUMNS, "product_name", "signed_amount")
 
 
 def live_quality_monitor(raw: DataFrame) -> LiveTables:

@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _starting = threading.Lock()
 
 
@@ -55,7 +57,7 @@ class LiveTables:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(publish)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(spark):
+        with _stream_defaults(spark):
             return writer.option("checkpointLocation", f"{folder.path}/_checkpoint").start()
 
     def catch_up(self, output: str) -> Version:
@@ -73,12 +75,17 @@ def add_to_totals(draft: Draft, table: str, changes: DataFrame, keys: Sequence[s
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open, just while a query copies them at its start."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query copies them at its start."""
+    # Each shuffle partition keeps a store of its own, and Spark never merges them. A cluster may still be
+    # starting its executors, so there the number stays at least Spark's default.
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(STATE_PARTITIONS))
+    defaults = {**STATE_SETTINGS, STATE_PARTITIONS: max(context.defaultParallelism, least)}
     with _starting:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

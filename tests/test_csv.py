@@ -15,7 +15,7 @@ from cashtide.sources.csv_files import read_lines, read_movements_csv
 from cashtide.sources.csv_records import split_fields
 from tests.support import HEADER, catalogue, frame, movement, rows, settings, table
 
-TROUBLESOME = ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "ñ", "#", "'", "NA", "a"]
+TROUBLESOME = ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "\x00", "ñ", "#", "'", "NA", "a"]
 
 
 def random_texts(count: int, seed: int) -> list[str]:

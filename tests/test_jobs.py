@@ -66,6 +66,11 @@ def test_a_strict_report_writes_nothing(spark, tmp_path, csv_inputs, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_input_is_one_line_of_explanation(spark, tmp_path, csv_inputs, capsys):
+    assert main(["report", *csv_inputs, "--ledger", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
+    assert capsys.readouterr().err == f"cashtide: no such file or folder: {tmp_path / 'nowhere'}\n"
+
+
 def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
     def export(*amounts: str):
         records = [raw_row(order, str(order), amount=text) for order, text in enumerate(amounts)]

@@ -8,7 +8,7 @@ from cashtide.operators import sketches
 from cashtide.plans import estimates
 from cashtide.plans.dashboard import SELECTED_MOVEMENTS_SQL
 from tests.awkward_tables import awkward_tables
-from tests.support import database, in_order, rows, write_tables
+from tests.support import database, in_order, movement, rows, table, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -34,6 +34,12 @@ def test_active_counterparties(spark, folder):
     assert rows(estimates.approx_active_counterparties(spark, folder)) == expected
 
 
+def test_null_is_no_counterparty_but_empty_text_is_one(spark):
+    movements = table(spark, "movements", [movement(1, counterparty=None), movement(2, "2024-02-01", counterparty="")])
+    expected = [("2024-01", "PEN", 1, 0, 0), ("2024-02", "PEN", 1, 1, 1)]
+    assert rows(sketches.approx_active_counterparties(movements)) == expected
+
+
 def test_counterparties_of_saved_selections(spark, folder):
     exact = database(folder).sql(f"""
         SELECT filter_id, count(movement_id), count(DISTINCT counterparty)
