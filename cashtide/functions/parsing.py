@@ -1,8 +1,7 @@
 """Strict readers for numbers and dates held as text.
 
-Each takes the name of a text column and gives null for text that it cannot read, with ANSI mode on or off.
-A pattern guards every cast, because Spark's casts also accept non-ASCII digits, control characters and
-partial dates.
+Each gives null for text that it cannot read, with ANSI mode on or off. A pattern guards every cast, because
+Spark's casts also accept non-ASCII digits, control characters and partial dates.
 """
 
 from pyspark.sql import Column
@@ -12,20 +11,24 @@ ISO_DATE = "yyyy-MM-dd"
 
 
 def _signed(digits: str) -> str:
-    return rf"r'\A\s*[+-]?(?:{digits})\s*\z'"
+    return rf"\A\s*[+-]?(?:{digits})\s*\z"
 
 
 _MANTISSA = r"(?:\d++\.?\d*+|\.\d++)"
+_ZERO_DIGITS = r"(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d+)?"
+
 _INTEGER = _signed(r"\d++")
+_ZERO = _signed(_ZERO_DIGITS)
 # Only exponents of up to four digits reach a cast: rescaling 1e-999999999 would stall the task.
 _NUMBER = _signed(rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?")
-_VANISHING = _signed(rf"{_MANTISSA}[eE]-0*+\d{{5,}}")
-_ZERO = _signed(r"(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d+)?")
+_NO_CENTS = _signed(rf"{_ZERO_DIGITS}|{_MANTISSA}[eE]-0*+\d{{5,}}")
+_ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def parse_integer(name: str) -> Column:
     """A 64-bit integer as a database reads it: ``' 007'`` is 7, and ``'7.0'`` is unreadable."""
-    return F.expr(f"CASE WHEN `{name}` RLIKE {_INTEGER} THEN try_cast(`{name}` AS BIGINT) END")
+    text = F.col(name)
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def parse_id(name: str) -> Column:
@@ -33,28 +36,27 @@ def parse_id(name: str) -> Column:
 
     A number is whole when rounding it leaves its significant digits as they were.
     """
-    text = f"`{name}`"
-    rounded = f"try_cast({text} AS DECIMAL(19, 0))"
-    is_whole = rf"btrim(regexp_replace({text}, r'[eE].*|\D', ''), '0') = btrim(CAST({rounded} AS STRING), '-0')"
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS BIGINT)
-             WHEN {text} RLIKE {_ZERO} THEN 0
-             WHEN {text} RLIKE {_NUMBER} AND {is_whole} THEN try_cast({rounded} AS BIGINT)
-        END""")
+    text = F.col(name)
+    rounded = text.try_cast("decimal(19,0)")
+    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
+    return (
+        F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+        .when(text.rlike(_ZERO), 0)
+        .when(text.rlike(_NUMBER) & is_whole, rounded.try_cast("bigint"))
+    )
 
 
 def parse_amount(name: str) -> Column:
     """A number rounded half away from zero to cents; null unless it then fits ``decimal(15,2)``."""
-    text = f"`{name}`"
-    return F.expr(f"""
-        coalesce(
-            CASE WHEN {text} RLIKE {_NUMBER} THEN try_cast({text} AS DECIMAL(15, 2)) END,
-            CASE WHEN {text} RLIKE {_ZERO} OR {text} RLIKE {_VANISHING} THEN 0.00 END
-        )""")
+    text = F.col(name)
+    return F.coalesce(F.when(text.rlike(_NUMBER), text.try_cast("decimal(15,2)")), F.when(text.rlike(_NO_CENTS), 0))
 
 
 def parse_date(name: str, fmt: str = ISO_DATE) -> Column:
     """A real calendar day written exactly in the Spark datetime pattern ``fmt``. There is no year 0000."""
-    if fmt != ISO_DATE:
-        return F.try_to_date(name, fmt)
-    return F.expr(rf"CASE WHEN `{name}` RLIKE r'\A(?!0000)\d{{4}}-\d\d-\d\d\z' THEN try_cast(`{name}` AS DATE) END")
+    text = F.col(name)
+    return F.when(text.rlike(_ISO_DAY), text.try_cast("date")) if fmt == ISO_DATE else F.try_to_date(text, fmt)
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

@@ -89,7 +89,8 @@ class LedgerDatabase:
 
         Stored rows stay as they are. Conflicting and invalid postings go to ``quarantine``, each of them once.
         """
-        postings = staged(feed.distinct())
+        # One row per id, so that the primary key holds even against a feed whose copies disagree.
+        postings = staged(feed.dropDuplicates(["movement_id"]))
         with self.folder.publish() as draft:
             outcomes = staged(classify_postings(postings, draft.read("movements"), draft.read("products")))
             draft.declare("quarantine", outcomes.schema)

@@ -10,16 +10,25 @@ from cashtide.sources.publishing import TableFolder, Version
 
 
 def intake_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """``raw_records``, ``set_aside_lines`` and ``files``, which accounts for every line after each header."""
-    parsed = staged(parse_by_header(lines))
-    kind = F.col("kind")
-    files = parsed.groupBy("file_id").agg(
-        F.count_if(kind == "record").alias("n_records"),
-        F.count_if(kind.isin(*SET_ASIDE_KINDS)).alias("n_set_aside"),
-        F.count_if(kind == "empty").alias("n_empty"),
-        F.count_if((kind == "record") & is_incomplete()).alias("n_incomplete"),
+    """``raw_records``, ``set_aside_lines`` and ``files``, which accounts for every line after each header.
+
+    Parsing costs less than storing, so the lines are parsed once for the records and once for a small tally, in
+    which only the set-aside lines keep rows of their own.
+    """
+    parsed = parse_by_header(lines)
+    place = F.expr("IF(line_text IS NULL, NULL, line_no) AS line_no")
+    tally = staged(
+        parsed.groupBy("file_id", "kind", place, "line_text").agg(
+            F.count("*").alias("n"), F.count_if(is_incomplete()).alias("incomplete")
+        )
+    )
+    files = tally.groupBy("file_id").agg(
+        F.expr("sum(IF(kind = 'record', n, 0)) AS n_records"),
+        F.expr(f"sum(IF(kind IN {SET_ASIDE_KINDS}, n, 0)) AS n_set_aside"),
+        F.expr("sum(IF(kind = 'empty', n, 0)) AS n_empty"),
+        F.expr("sum(IF(kind = 'record', incomplete, 0)) AS n_incomplete"),
     )
-    return {"raw_records": records(parsed), "set_aside_lines": set_aside_lines(parsed), "files": files}
+    return {"raw_records": records(parsed), "set_aside_lines": set_aside_lines(tally), "files": files}
 
 
 def publish_raw_records(lines: DataFrame, output: str) -> Version:

@@ -2,7 +2,7 @@
 
 import datetime
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cashtide.jobs.cleaning import note_row_counts
 from cashtide.jobs.controls import control_totals
+from cashtide.jobs.intake import intake_tables
 from cashtide.operators.alerts import alerts_or_placeholder, liquidity_alerts
 from cashtide.operators.cleaning import INGEST_ORDER, clean_movements, clean_products
 from cashtide.operators.counterparties import counterparty_report
@@ -19,9 +20,9 @@ from cashtide.operators.liquidity import daily_report
 from cashtide.operators.products import product_summary
 from cashtide.operators.summary import executive_summary, summary_text
 from cashtide.scaling.parallel import run_together
-from cashtide.scaling.scratch import checkpointed, scratch_scope, staged
+from cashtide.scaling.scratch import checkpointed, scratch_scope
 from cashtide.sources.csv_files import read_lines, read_products_csv, write_csv
-from cashtide.sources.csv_records import LINE_KEY, parse_by_header, records, set_aside_lines
+from cashtide.sources.csv_records import LINE_KEY
 from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import TableFolder, Version
 
@@ -53,11 +54,12 @@ def report_from_lines(
     """:func:`run_report` for ledger files that are already a table of lines, and a clean catalogue."""
     archive = ReportArchive(lines.sparkSession, output)
     with scratch_scope(lines.sparkSession):
-        parsed = staged(parse_by_header(lines))
-        report = archive.publish(run_date, records(parsed), products, LINE_KEY, set_aside_lines(parsed), **options)
-    counts = "{rows_loaded:,} rows loaded, {rows_removed:,} removed".format(**report.notes)
+        intake = intake_tables(lines)
+        raw = intake.pop("raw_records")
+        n_records, n_set_aside = intake["files"].groupBy().sum("n_records", "n_set_aside").fillna(0).first()
+        report = archive.publish(run_date, raw, products, LINE_KEY, attachments=intake, n_raw=n_records, **options)
     print(f"Treasury report of {run_date}")
-    print(f"{counts}; {report.read('set_aside_lines').count():,} unreadable lines set aside")
+    print(f"{n_records:,} rows loaded, {report.notes['rows_removed']:,} removed; {n_set_aside:,} lines set aside")
     print(report.notes["summary"])
     print(f"Published in {report.path}")
     return report
@@ -98,28 +100,30 @@ class ReportArchive:
         raw: DataFrame,
         products: DataFrame,
         order: Sequence[str] = INGEST_ORDER,
-        set_aside: DataFrame | None = None,
         *,
         strict: bool = False,
         csv: bool = False,
+        attachments: Mapping[str, DataFrame] | None = None,
+        n_raw: int | None = None,
     ) -> Version:
-        """Clean ``raw`` and publish all sheets together, with any unreadable lines beside them.
+        """Clean ``raw`` and publish all sheets together, with the tables in ``attachments`` beside them.
 
         The detail sheet is written first and the others are computed from it, so cleaning runs only once. With
         ``strict``, an unreadable date stops the run before anything is written. With ``csv``, each sheet also
-        goes out as CSV files, for a spreadsheet.
+        goes out as CSV files, for a spreadsheet. ``n_raw`` spares counting ``raw`` where that is known.
         """
         ledger = clean_movements(raw, products, order, strict=strict)
         with self.folder(run_date).publish(fresh=True) as draft:
-            draft.replace("detail", movement_detail(ledger))
+            draft.write_all({"detail": movement_detail(ledger), **(attachments or {})})
             detail = draft.read("detail")
             sheets = build_reports(detail)
             summary = sheets.pop("executive_summary")
-            tables = sheets if set_aside is None else {**sheets, "set_aside_lines": set_aside}
-            _, draft.notes["summary"], loaded, kept = run_together(
-                self.spark, lambda: draft.write_all(tables), lambda: summary_text(summary), raw.count, detail.count
+            run_together(
+                self.spark,
+                lambda: draft.write_all(sheets),
+                lambda: draft.notes.update(summary=summary_text(summary)),
+                lambda: note_row_counts(draft, raw.count() if n_raw is None else n_raw, detail.count()),
             )
-            note_row_counts(draft, loaded, kept)
             if csv:
                 for sheet, rows in {**sheets, "detail": detail}.items():
                     write_csv(rows, f"{draft.path}/csv/{sheet}")

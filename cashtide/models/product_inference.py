@@ -54,7 +54,7 @@ def _clues(movements: DataFrame) -> DataFrame:
     of one kind give one clue.
     """
     size = f"string(floor(log2(1 + abs(double(amount))) * {SIZE_BANDS_PER_DOUBLING}))"
-    memo = r"regexp_replace(replace(coalesce(description, ''), coalesce(counterparty, '')), r'\d+', '#')"
+    memo = "regexp_replace(replace(coalesce(description, ''), coalesce(counterparty, '')), '[0-9]+', '#')"
     facts = f"posexplode(array({size}, counterparty) || array_remove(split({memo}, ' - '), '')) AS (place, fact)"
     exploded = movements.selectExpr("movement_id", "product_id", facts)
     return exploded.selectExpr("movement_id", "product_id", "xxhash64(least(place, 2), fact) AS clue")

@@ -1,6 +1,7 @@
 """Decide which delivered files a ledger accepts. A file loads whole or not at all, in order of ``file_id``."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from cashtide.scaling.scratch import staged
 from cashtide.schemas import MOVEMENT_COLUMNS, PRODUCTS
 from cashtide.sources.csv_records import LINE_KEY, parse_by_position
 
-# Up to this many claims on contested ids are settled in one ordered sweep; more are first reduced with joins.
+# The most claims on contested ids that one task goes through; all others are settled with joins.
 SWEEP_CLAIMS = 100_000
 
 
@@ -68,8 +69,8 @@ def outbid_files(claims: DataFrame) -> DataFrame:
     """The files that lose an id to an earlier file that loads, from distinct claims ``(movement_id, file_id)``.
 
     A rejected file blocks nobody, so verdicts depend on each other in a chain. Each pass loads the files that
-    come first for all their ids and rejects their rivals. A long chain of overlaps would take a pass for every
-    two files, so a remainder of bounded size is finished in one sweep.
+    come first for all their ids and rejects their rivals. On a long chain of overlaps that settles only two files,
+    so a pass also goes through a bounded number of the earliest claims one by one, which nothing later can affect.
     """
     claims = staged(_contested(claims))
     rejected = []
@@ -78,14 +79,12 @@ def outbid_files(claims: DataFrame) -> DataFrame:
         waits = join_lookup(claims, first_claims, ["movement_id"]).where("rival < file_id")
         waits = staged(waits.select("file_id", "rival").distinct())
         waiting = waits.select("file_id").distinct()
-        losers = join_lookup(waits, waiting.toDF("rival"), ["rival"], "left_anti").select("file_id").distinct()
-        rejected.append(staged(losers))
+        losers = join_lookup(waits, waiting.toDF("rival"), ["rival"], "left_anti").select("file_id")
+        earliest = claims.orderBy("file_id", "movement_id").limit(SWEEP_CLAIMS)
+        rejected.append(staged(losers.union(_sweep(earliest)).distinct()))
         undecided = waiting.join(rejected[-1], "file_id", "left_anti")
         claims = staged(_contested(join_lookup(claims, undecided, ["file_id"], "left_semi")))
-    outbid = _sweep(claims)
-    for losers in rejected:
-        outbid = outbid.union(losers)
-    return outbid
+    return reduce(DataFrame.union, rejected, _sweep(claims))
 
 
 def _key_clashes(claims: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -16,11 +16,13 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A frequent-items summary of this size is off by less than 0.1% of the rows.
 TRACKED_NAMES = 3000
 MERGE_GROUPS = 256
+# One task merges all partial summaries of a group, so a huge scan is folded into no more tasks than this.
+MAX_PARTIAL_SUMMARIES = 20_000
 
 
 def approx_active_counterparties(movements: DataFrame) -> DataFrame:
     """Distinct counterparties per month and currency, and over all months so far."""
-    monthly = movements.groupBy(by_month(), "currency").agg(*_count_and_sketch())
+    monthly = movements.coalesce(MAX_PARTIAL_SUMMARIES).groupBy(by_month(), "currency").agg(*_count_and_sketch())
     so_far = F.hll_union_agg("sketch").over(to_date_window(time="month"))
     estimates = {
         "active_counterparties": F.hll_sketch_estimate("sketch"),
@@ -57,7 +59,7 @@ def approx_ticket_quantiles(movements: DataFrame, products: DataFrame) -> DataFr
     """Median and tail amounts per product and currency. Each is an amount that occurs in its group."""
     amounts = join_known_products(movements.select("movement_id", "product_id", "currency", "amount"), products)
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return amounts.groupBy("product_name", "currency").agg(
+    return amounts.coalesce(MAX_PARTIAL_SUMMARIES).groupBy("product_name", "currency").agg(
         F.count("*").alias("n_movements"), *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)]
     )
 

@@ -16,6 +16,7 @@ from cashtide.scaling.joins import join_lookup
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
+RECORD = rf"{FIELD}(?:,{FIELD})*+"
 
 LINE_KEY = ("file_id", "line_no")
 SET_ASIDE_KINDS = ("broken_header", "broken_quoting", "too_many_fields")
@@ -23,12 +24,11 @@ SET_ASIDE_KINDS = ("broken_header", "broken_quoting", "too_many_fields")
 
 def split_fields(name: str) -> Column:
     """The unquoted fields of the line in column ``name``; null if it has an unclosed or stray quote."""
-    return F.expr(rf"""
-        CASE WHEN NOT contains(`{name}`, '"') THEN split(`{name}`, ',')
-             WHEN `{name}` RLIKE r'\A{FIELD}(?:,{FIELD})*+\z' THEN transform(
-                 regexp_extract_all(`{name}` || ',', r'({FIELD}),'),
-                 field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
-        END""")
+    line = F.col(name)
+    enclosed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{RECORD}\z"), F.transform(enclosed, _unquoted)
+    )
 
 
 def parse_by_header(lines: DataFrame, headers: Mapping[str, str] = MOVEMENT_HEADERS) -> DataFrame:
@@ -91,6 +91,11 @@ def parse_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     # Filters on a generated column stay above it, so each line is split once and not again for every filter.
     return lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from cashtide.scaling.joins import broadcast_if_small, join_lookup
 from cashtide.scaling.ordering import with_previous_row, with_running_totals
 from cashtide.scaling.scratch import staged
-from cashtide.sources.csv_records import FIELD, LINE_KEY, QUOTED_TEXT
+from cashtide.sources.csv_records import FIELD, LINE_KEY, QUOTED_TEXT, RECORD
 
 # Quotes further apart than this are taken as unrelated, and their lines are left for the reader to set aside.
 MAX_RECORD_LINES = 10_000
 
 _LEAVES_FIELD_OPEN = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 _CLOSES_FIELD = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
-_WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
+_WHOLE_RECORD = rf"\A{RECORD}\r?\z"
 _EACH_LINE = "explode(sequence(first_no, last_no)) AS line_no"
 
 

@@ -39,9 +39,9 @@ def read_in_python(text: str) -> tuple:
     return None if re.search("[.eE]", text) else whole, whole, cents if abs(cents) < 10**13 else None
 
 
-@pytest.mark.parametrize("ansi", [True, False])
-def test_numbers_are_read_exactly(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+@pytest.mark.parametrize("legacy", [False, True])
+def test_numbers_are_read_exactly(spark, legacy):
+    with settings(spark, {"spark.sql.ansi.enabled": not legacy, "spark.sql.parser.escapedStringLiterals": legacy}):
         found = evaluate(spark, TEXTS, parse_integer("value"), parse_id("value"), parse_amount("value"))
     assert dict(zip(TEXTS, found)) == {text: read_in_python(text) for text in TEXTS}
 

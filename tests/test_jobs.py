@@ -193,6 +193,11 @@ def test_a_merge_that_is_stopped_or_repeated_adds_each_row_once(spark, database)
     assert rows(database.folder.read("quarantine"), "movement_id", "fault") == [(4, None), (6, "currency: domain")]
 
 
+def test_a_feed_whose_copies_disagree_cannot_double_an_id(spark, database):
+    database.merge_feed(table(spark, "movement_feed", [posting(5, amount="1"), posting(5, amount="2")]))
+    assert rows(database.folder.read("movements"), "movement_id") == [(3,), (4,), (5,)]
+
+
 def test_a_back_dated_posting_updates_later_balances_once(spark, tmp_path):
     ledger = table(spark, "movements", [movement(1, "2024-01-01", "10"), movement(2, "2024-01-03", "5")])
     feed = table(spark, "movement_feed", [posting(1), *[posting(3, value_date="2024-01-02", amount="0.5")] * 2])
