@@ -23,10 +23,10 @@ from cashtide.scaling.scratch import staged
 
 GROUP = ["product_id", "currency"]
 BANDS_PER_DOUBLING = 8
-# Each tail is spelled out for this share of a group's distinct amounts, within these bounds.
+# The tails are this share of a group's distinct amounts, those farthest from its mean, within these bounds.
 TAIL_SHARE = 0.2
-MIN_TAIL_CELLS = 500
-MAX_TAIL_CELLS = 50_000
+MIN_TAIL_CELLS = 1000
+MAX_TAIL_CELLS = 100_000
 
 _STEPS = """product_id bigint, currency string, step bigint, state string,
             outer_low bigint, low bigint, high bigint, outer_high bigint"""
@@ -84,9 +84,10 @@ def _cells(amounts: DataFrame) -> DataFrame:
         F.count("*").alias("entries"),
     )
     group, entries = Window.partitionBy(*GROUP), F.sum("entries")
-    depth = F.least(entries.over(group.orderBy("band")), entries.over(group.orderBy(F.desc("band"))))
+    mean = F.sum("total").over(group) / F.sum("n").over(group)
     tail_length = F.least(F.greatest(TAIL_SHARE * entries.over(group), F.lit(MIN_TAIL_CELLS)), F.lit(MAX_TAIL_CELLS))
-    bands = staged(bands.withColumn("in_tail", depth <= tail_length))
+    bands = bands.withColumn("distance", F.abs(F.col("low") - mean))
+    bands = staged(bands.withColumn("in_tail", entries.over(group.orderBy(F.desc("distance"))) <= tail_length))
     band = [*GROUP, "band"]
     tails = join_lookup(singles, bands.where("in_tail").select(*band), band, "left_semi", match_nulls=True)
     return tails.union(bands.where("NOT in_tail").select(*singles.columns))

@@ -13,6 +13,7 @@ from cashtide.operators.flows import flow_totals
 from cashtide.scaling.components import component_roots
 from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
+from cashtide.scaling.sizes import spread_if_small
 
 MIN_TYPO_LENGTH = 12
 
@@ -60,7 +61,8 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     keyed = forms.select("form", "node", F.xxhash64("form").alias("form_key"))
     same_hash = Window.partitionBy("variant_key")
     shared = (
-        keyed.selectExpr("form", "form_key", "explode(sequence(0, length(form))) AS gap")
+        spread_if_small(keyed, "form_key")
+        .selectExpr("form", "form_key", "explode(sequence(0, length(form))) AS gap")
         .selectExpr("form_key", "gap", f"xxhash64({_VARIANT}) AS variant_key")
         .withColumn("shared", F.min("form_key").over(same_hash) != F.max("form_key").over(same_hash))
         .where("shared")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.scaling.scratch import checkpointed, staged
+from cashtide.scaling.sizes import estimated_bytes
 
 # A side is broadcast if Spark sizes it within the first limit, or if, once written, it is within the other two.
 SMALL_ESTIMATE_BYTES = 10 * 2**20
@@ -64,11 +65,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sized(frame: DataFrame) -> tuple[DataFrame, bool]:
     """Whether ``frame`` may be broadcast. Spark sizes an aggregate by its input, so a large one is measured."""
-    if _size_in_bytes(frame) <= SMALL_ESTIMATE_BYTES:
+    if estimated_bytes(frame) <= SMALL_ESTIMATE_BYTES:
         return frame, True
     frame = staged(frame)
-    return frame, _size_in_bytes(frame) <= BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame, estimated_bytes(frame) <= BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cashtide.conventions import MISSING_TOKENS, MOVEMENT_HEADERS
 from cashtide.scaling.joins import join_lookup
+from cashtide.scaling.sizes import spread_if_small
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -56,7 +57,7 @@ def parse_by_header(lines: DataFrame, headers: Mapping[str, str] = MOVEMENT_HEAD
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
     fields = {column: f"try_element_at(fields, positions[{index}])" for index, column in enumerate(headers.values())}
     return (
-        _with_fields(join_lookup(lines, layouts, ["file_id"]))
+        _with_fields(lines, layouts)
         .withColumn("kind", kind)
         .selectExpr(
             *LINE_KEY,
@@ -83,7 +84,7 @@ def parse_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``is_header`` marks each file's first line, and ``n_fields`` is null where the quoting is broken.
     """
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
-    return _with_fields(join_lookup(lines, first_lines, ["file_id"])).selectExpr(
+    return _with_fields(lines, first_lines).selectExpr(
         *LINE_KEY,
         "line_no = header_no AS is_header",
         "array_size(fields) AS n_fields",
@@ -96,6 +97,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Each line with its ``fields`` and its file's row of ``per_file``."""
+    joined = join_lookup(spread_if_small(lines, *LINE_KEY), per_file, ["file_id"])
     # Filters on a generated column stay above it, so each line is split once and not again for every filter.
-    return lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+    return joined.withColumn("fields", F.explode(F.array(split_fields("line_text"))))

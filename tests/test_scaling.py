@@ -12,6 +12,7 @@ from cashtide.scaling import joins
 from cashtide.scaling.components import component_roots
 from cashtide.scaling.ordering import with_previous_row, with_running_totals
 from cashtide.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder
+from cashtide.scaling.sizes import spread_if_small
 from tests.support import frame, in_order, plan_of, rows
 
 
@@ -38,6 +39,11 @@ def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     assert "broadcast" not in plan_of(joins.broadcast_if_small(spark.range(101)), "extended")
 
 
+@pytest.mark.parametrize(("n_rows", "is_shuffled"), [(10, False), (100_000, True), (10**12, False)])
+def test_only_a_table_too_small_to_fill_the_cores_is_spread(spark, n_rows, is_shuffled):
+    assert ("Exchange" in plan_of(spread_if_small(spark.range(n_rows), "id"))) == is_shuffled
+
+
 @pytest.mark.parametrize("size", [1, 17, 3000])
 def test_running_totals_equal_a_sequential_sum(spark, size):
     pick = random.Random(size).choice
