@@ -20,6 +20,7 @@ from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import TableFolder
 from cashtide.sources.tables import read_tables
 from cashtide.streaming.csv_ingest import ingest_csv_folder
+from cashtide.streaming.registry import LIVE_JOBS, live_job
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -70,6 +71,11 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest_csv_folder(build_session(), args.landing).start(args.output, args.every).awaitTermination()
 
 
+def _live(args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that are added to the feed or the raw export."""
+    live_job(build_session(), args.tables, args.name).start(args.output, args.every).awaitTermination()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     result = named_queries()[args.name](build_session(), args.tables)
@@ -127,8 +133,12 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command(_ingest)
     ingest.add_argument("--landing", required=True, help="the folder in which complete files appear")
-    ingest.add_argument("--output", required=True, help="the folder to publish in")
-    ingest.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
+    live = command(_live)
+    live.add_argument("name", choices=list(LIVE_JOBS))
+    live.add_argument("--tables", required=True, help="the folder that holds <table>.parquet for each input")
+    for options in (ingest, live):
+        options.add_argument("--output", required=True, help="the folder to publish in and resume from")
+        options.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
 
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the command 'queries'")

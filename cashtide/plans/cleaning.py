@@ -21,8 +21,7 @@ CLEAN_LEDGER_SQL = f"SELECT *, {sql.NET} AS signed_amount FROM ({sql.named_clean
 
 def stream_clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The clean ledger, kept current from a stream of raw rows in any order."""
-    products = cleaning.clean_products(read_table(spark, folder, "raw_products"))
-    live = live_clean_ledger(stream_table(spark, folder, "raw_movements"), products)
+    live = live_clean_ledger(stream_table(spark, folder, "raw_movements"), read_table(spark, folder, "raw_products"))
     return read_clean_ledger(live.catch_up(scratch_folder(spark, "live-ledger")))
 
 

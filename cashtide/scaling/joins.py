@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.scaling.scratch import checkpointed, staged
-from cashtide.scaling.sizes import estimated_bytes
+from cashtide.scaling.sizes import estimated_bytes, shuffle_partitions
 
 # A side is broadcast if Spark sizes it within the first limit, or if, once written, it is within the other two.
 SMALL_ESTIMATE_BYTES = 10 * 2**20
@@ -17,6 +17,7 @@ BROADCAST_ROWS = 2_000_000
 KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 50_000
+SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def join_on(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    salts = F.ceil(F.count("*") / (KEY_SAMPLE * ROWS_PER_SALT)).alias("_salts")
+    """The most frequent keys, each with its number of ``_salts``. The rest are too rare to need any."""
+    needed = F.ceil(F.count("*") / (KEY_SAMPLE * ROWS_PER_SALT))
+    salts = F.least(needed, F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows))).alias("_salts")
     frequent = rows.select(*keys).sample(KEY_SAMPLE, seed=0).groupBy(*keys).agg(salts).where("_salts > 1")
     return frequent.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
 

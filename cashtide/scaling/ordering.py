@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cashtide.scaling.joins import broadcast_if_small, join_on
 from cashtide.scaling.scratch import checkpointed
+from cashtide.scaling.sizes import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -21,7 +22,7 @@ MAX_SLICES = 2**15
 def with_running_totals(
     frame: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], series: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each name in ``totals``, the sum of its non-null values up to and including the row.
+    """Add, for each name in ``totals``, the sum of its values, which are never null, up to and including the row.
 
     ``order`` is ascending and must tell all rows of a series apart. Sums start again in each of ``series``.
     """
@@ -53,8 +54,7 @@ def with_previous_row(frame: DataFrame) -> DataFrame:
 
 def _slice(keyed: DataFrame) -> tuple[DataFrame, Column]:
     """Add ``_slice``, the number of cuts below ``_key``; also give the sorted array of cuts."""
-    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(keyed), MAX_SLICES)
     fraction = min(1.0, SAMPLES_PER_SLICE * n_slices / max(keyed.count(), 1))
     spaced = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0)"
     sample = keyed.sample(fraction, seed=0)

@@ -13,6 +13,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(frame: DataFrame, *row_key: str) -> DataFrame:
     """Ahead of costly work per row, share out a table whose scan would leave cores idle. A large one stays put."""
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)

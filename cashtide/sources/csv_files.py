@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from cashtide.conventions import MOVEMENT_HEADERS, PRODUCT_HEADERS
 from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
+from cashtide.scaling.sizes import shuffle_partitions
 from cashtide.sources.csv_records import parse_by_header, records
 from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.line_breaks import join_multiline_records
-from cashtide.sources.tables import BATCH_BYTES
+from cashtide.sources.tables import file_stream
 
 # Standard CSV: a quote is escaped by doubling it, and white space belongs to the value.
 DIALECT = {
@@ -46,9 +47,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
 
 
-def watch_text(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def watch_text(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that land in ``folder``. A batch holds whole files, for :func:`number_lines`."""
-    return _with_origin(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, lineSep="\n"))
+    return _with_origin(file_stream(spark).text(folder, lineSep="\n"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def write_csv(
     ``headers`` maps each header to its column; without it, all columns go out under their own names.
     """
     if order_by:
-        if int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
+        if shuffle_partitions(frame) > MAX_ORDERED_FILES:
             frame = frame.repartitionByRange(MAX_ORDERED_FILES, *order_by).sortWithinPartitions(*order_by)
         else:
             frame = frame.orderBy(*order_by)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.operators.cleaning import as_ledger_rows, drop_incomplete, with_types
+from cashtide.operators.cleaning import as_ledger_rows, clean_products, drop_incomplete, with_types
 from cashtide.operators.review import arrival_quality
 from cashtide.scaling.joins import join_on
 from cashtide.schemas import MOVEMENT_COLUMNS
@@ -11,13 +11,14 @@ from cashtide.sources.publishing import Draft, Version
 from cashtide.streaming.runner import LiveTables
 
 
-def live_clean_ledger(raw: DataFrame, products: DataFrame) -> LiveTables:
+def live_clean_ledger(raw: DataFrame, raw_products: DataFrame) -> LiveTables:
     """The clean ledger, equal after every batch to a batch cleaning of all rows so far.
 
     The state holds each id's lowest ``ingest_order``. A batch appends the deciding copies that it brought, usable
     or not, to ``entries``. Where one displaces that of an earlier batch, it also appends to ``corrections``, so no
     batch has to search the ledger. :func:`read_clean_ledger` puts the two together.
     """
+    products = clean_products(raw_products)
     copy = F.struct("ingest_order", "batch_time", *MOVEMENT_COLUMNS[1:])
     earliest = F.min_by(copy, F.struct("ingest_order", "batch_time"))
     deciding_copies = (

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batch boundaries and the stops."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -10,11 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cashtide.cli import main
-from cashtide.operators.cleaning import clean_products
 from cashtide.plans.registry import sql_statements
 from cashtide.sources.publishing import TableFolder
 from cashtide.sources.tables import read_table, stream_table
 from cashtide.streaming import feed, raw_rows
+from cashtide.streaming.registry import LIVE_JOBS
 from cashtide.streaming.runner import STATE_SETTINGS
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -22,7 +23,6 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_matches_sql,
-    catalogue,
     movement,
     posting,
     raw_row,
@@ -31,20 +31,14 @@ from tests.support import (
     write_tables,
 )
 
-# For each streaming query: the table that it streams, its fixed inputs, the job, and the table that it keeps.
-STREAMS = {
-    "stream_daily_position": ("movement_feed", [], feed.live_daily_position, "daily_position"),
-    "stream_intraday_flow": ("movement_feed", [], feed.live_intraday_flow, "intraday_flow"),
-    "stream_weekly_product_flow": ("movement_feed", ["products"], feed.live_weekly_product_flow, "weekly_product_flow"),
-    "stream_top_counterparties": ("movement_feed", [], feed.live_top_counterparties, "ranking"),
-    "stream_liquidity_alerts": ("movement_feed", ["movements"], feed.live_liquidity_alerts, "alerts"),
-    "stream_quality_monitor": ("raw_movements", [], raw_rows.live_quality_monitor, "daily_quality"),
-    "stream_clean_ledger": (
-        "raw_movements",
-        ["raw_products"],
-        lambda raw, names: raw_rows.live_clean_ledger(raw, clean_products(names)),
-        None,
-    ),
+# The table that holds each live job's result; the clean ledger has a reader of its own.
+RESULTS = {
+    "daily_position": "daily_position",
+    "intraday_flow": "intraday_flow",
+    "weekly_product_flow": "weekly_product_flow",
+    "top_counterparties": "ranking",
+    "liquidity_alerts": "alerts",
+    "quality_monitor": "daily_quality",
 }
 
 
@@ -57,7 +51,9 @@ class Source:
         self.stream = stream_table(spark, str(folder), name)
 
     def deliver(self, records: list[dict]) -> None:
-        pq.write_table(arrow_table(self.name, records), self.path / f"{len(list(self.path.iterdir()))}.parquet")
+        target, unfinished = self.path / f"{len(list(self.path.iterdir()))}.parquet", self.path / ".unfinished"
+        pq.write_table(arrow_table(self.name, records), unfinished)
+        unfinished.rename(target)
 
 
 def forget_last_commit(output: Path) -> None:
@@ -69,7 +65,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 def run_with_stops(spark, name: str, folder: Path) -> None:
-    streamed, fixed, job, kept = STREAMS[name]
+    job, streamed, fixed = LIVE_JOBS[name]
     tables = awkward_tables()
     complete = write_tables(folder, tables)
     records = random.Random(name).sample(tables[streamed], len(tables[streamed]))
@@ -91,17 +87,17 @@ def run_with_stops(spark, name: str, folder: Path) -> None:
     final = live.catch_up(output)
 
     assert final.notes["batch_id"] == 2
-    result = final.read(kept) if kept else raw_rows.read_clean_ledger(final)
-    assert_matches_sql(result, sql_statements()[name], complete)
+    result = final.read(RESULTS[name]) if name in RESULTS else raw_rows.read_clean_ledger(final)
+    assert_matches_sql(result, sql_statements()[f"stream_{name}"], complete)
 
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
-    with ThreadPoolExecutor(len(STREAMS)) as pool:
-        return {name: pool.submit(run_with_stops, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+    with ThreadPoolExecutor(len(LIVE_JOBS)) as pool:
+        return {name: pool.submit(run_with_stops, spark, name, tmp_path_factory.mktemp(name)) for name in LIVE_JOBS}
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", LIVE_JOBS)
 def test_shuffled_deliveries_with_stops_give_the_batch_answer(interrupted_runs, name):
     interrupted_runs[name].result()
 
@@ -118,7 +114,7 @@ def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
 
 def test_an_earlier_copy_that_arrives_late_decides(spark, tmp_path):
     source = Source(spark, tmp_path, "raw_movements")
-    live = raw_rows.live_clean_ledger(source.stream, catalogue(spark))
+    live = raw_rows.live_clean_ledger(source.stream, table(spark, "raw_products", []))
     deliveries = [
         ([raw_row(30, "1", amount="3"), raw_row(31, None, amount="7")], [(1, 3), (None, 7)]),
         ([raw_row(20, "1.0", amount="abc"), raw_row(40, "x", amount="8")], [(None, 7)]),
@@ -139,6 +135,30 @@ def test_one_run_takes_a_backlog_in_several_batches(spark, tmp_path):
     assert rows(final.read("daily_position"), "n_movements", "balance") == [(4, 4)]
 
 
+def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
+    source = Source(spark, tmp_path, "movement_feed")
+    command = ["live", "daily_position", "--tables", str(tmp_path), "--output", str(tmp_path / "out")]
+    source.deliver([posting(1)])
+    assert main(command) == 0
+    source.deliver([posting(2)])
+    os.utime(source.path / "1.parquet", (10**9, 10**9))
+    assert main(command) == 0
+    assert rows(TableFolder(spark, tmp_path / "out").read("daily_position"), "n_movements") == [(2,)]
+
+
+def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
+    source, folder = Source(spark, tmp_path, "movement_feed"), TableFolder(spark, tmp_path / "out")
+    query = feed.live_daily_position(source.stream).start(folder.path, every="100 milliseconds")
+    try:
+        for number in range(1, 4):
+            source.deliver([posting(1), posting(number)])
+            query.processAllAvailable()
+            assert rows(folder.read("daily_position"), "n_movements") == [(number,)]
+    finally:
+        query.stop()
+    assert [Path(path).name for path in folder.superseded()] == ["v000002"]
+
+
 def test_each_landed_file_is_ingested_once(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
