@@ -90,6 +90,7 @@ class ReportArchive:
         self._folders: dict[datetime.date, TableFolder] = {}
 
     def folder(self, run_date: datetime.date) -> TableFolder:
+        """The folder of one run date."""
         if run_date not in self._folders:
             self._folders[run_date] = TableFolder(self.spark, f"{self.path}/{run_date.isoformat()}", keep=1)
         return self._folders[run_date]

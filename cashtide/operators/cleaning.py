@@ -35,7 +35,8 @@ def clean_movements(
     Rows with an unreadable amount or date are dropped. With ``strict``, an unreadable date in a first and
     complete row raises :class:`UnreadableDateError` at once instead.
     """
-    if strict:
+    # Finding the first copies takes a shuffle, which an export without any unreadable date is spared.
+    if strict and not raw.where(_has_unreadable_date()).isEmpty():
         parse_dates(drop_incomplete(dedup_movements(raw, order)).select(*order, "value_date"))
     first_copies = first_per_key(with_types(raw), "movement_id", order).select(*MOVEMENT_COLUMNS)
     return as_ledger_rows(drop_incomplete(first_copies), products)
@@ -84,12 +85,11 @@ def parse_dates(raw: DataFrame, fmt: str = ISO_DATE, on_error: Literal["raise",
     """Make ``value_date`` a date; null stays null. An unreadable one raises at once, or its row is dropped."""
     if on_error not in ("raise", "drop"):
         raise ValueError(f"on_error must be 'raise' or 'drop', not {on_error!r}")
-    day = parse_date("value_date", fmt)
-    unreadable = F.isnotnull("value_date") & F.isnull(day)
+    unreadable = _has_unreadable_date(fmt)
     # A throwing cast would not do: Spark skips it when a later step drops the row or the column.
     if on_error == "raise" and (example := raw.where(unreadable).first()):
         raise UnreadableDateError(f"unreadable date in {example.asDict()}")
-    return raw.where(~unreadable).withColumn("value_date", day)
+    return raw.where(~unreadable).withColumn("value_date", parse_date("value_date", fmt))
 
 
 def normalize_direction(raw: DataFrame) -> DataFrame:
@@ -108,6 +108,7 @@ def with_signed_amount(movements: DataFrame) -> DataFrame:
 
 
 def is_incomplete() -> Column:
+    """True for a row that lacks one of the ``ESSENTIAL_COLUMNS``."""
     return F.expr(" OR ".join(f"{name} IS NULL" for name in ESSENTIAL_COLUMNS))
 
 
@@ -150,3 +151,7 @@ def rejected_movements(raw: DataFrame) -> DataFrame:
     is_duplicate = F.expr("ingest_order > first_ingest_order")
     reason = F.when(is_duplicate, "duplicate").otherwise(F.get(F.lit(list(FAULTS)), F.col("fault") - 1))
     return rows.select("ingest_order", reason.alias("reason"), *MOVEMENT_COLUMNS).where("reason IS NOT NULL")
+
+
+def _has_unreadable_date(fmt: str = ISO_DATE) -> Column:
+    return F.isnotnull("value_date") & F.isnull(parse_date("value_date", fmt))

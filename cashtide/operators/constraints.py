@@ -42,18 +42,22 @@ def is_too_long(column: str) -> Column:
 
 
 def not_null_rules(columns: Sequence[str]) -> list[Rule]:
+    """Each of ``columns`` must have a value."""
     return [Rule(column, "not_null", F.isnull(column)) for column in columns]
 
 
 def domain_rules(allowed: Mapping[str, Sequence[str]] = ALLOWED_VALUES) -> list[Rule]:
+    """Each column in ``allowed`` must hold one of its listed values."""
     return [Rule(column, "domain", ~F.col(column).isin(*values)) for column, values in allowed.items()]
 
 
 def length_rules(columns: Sequence[str]) -> list[Rule]:
+    """Those of ``columns`` that have a length limit must keep to it."""
     return [Rule(column, "length", is_too_long(column)) for column in columns if column in TEXT_LIMITS]
 
 
 def type_rules(columns: Sequence[str]) -> list[Rule]:
+    """The text in those of ``columns`` that are stored typed must be readable."""
     return [
         Rule(column, rule, F.isnotnull(column) & F.isnull(read(column)))
         for column, (rule, read) in TYPED_COLUMNS.items()

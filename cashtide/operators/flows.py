@@ -76,6 +76,7 @@ def by_month() -> Column:
 
 
 def label_months(monthly: DataFrame) -> DataFrame:
+    """Turn the date in ``month`` into ``yyyy-MM`` text."""
     return monthly.withColumn("month", month_key("month"))
 
 

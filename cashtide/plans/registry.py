@@ -13,6 +13,7 @@ _MODULES = (ledger, counterparties, dashboard, cleaning, steps, quality, report,
 
 
 def named_queries() -> dict[str, Query]:
+    """Every public function of the query modules, by name."""
     return {
         name: function
         for module in _MODULES

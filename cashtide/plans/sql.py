@@ -22,24 +22,29 @@ def _read(text: str, pattern: str, sql_type: str) -> str:
 
 
 def integer(text: str) -> str:
+    """The text as a 64-bit integer, or null."""
     return _read(text, "[+-]?[0-9]+", "BIGINT")
 
 
 def whole_number(text: str) -> str:
+    """The text as a whole 64-bit number in any numeric spelling, or null."""
     value = _read(text, _NUMBER, "DECIMAL(38, 18)")
     return f"CASE WHEN {value} = floor({value}) THEN TRY_CAST({value} AS BIGINT) END"
 
 
 def amount(text: str) -> str:
+    """The text as an amount rounded to cents, or null."""
     return f"TRY_CAST({_read(text, _NUMBER, 'DECIMAL(38, 2)')} AS DECIMAL(15, 2))"
 
 
 def day(text: str) -> str:
+    """The text as a date if it is a real one written yyyy-MM-dd, or null."""
     written_exactly = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') AND {text} >= '0001'"
     return f"CASE WHEN {written_exactly} THEN TRY_CAST({text} AS DATE) END"
 
 
 def stripped(text: str) -> str:
+    """The text without outer Unicode white space."""
     return f"regexp_replace({text}, '^{_UNICODE_SPACE}|{_UNICODE_SPACE}$', '', 'g')"
 
 
@@ -56,6 +61,7 @@ IS_FIRST_COPY = f"ingest_order = min(ingest_order) OVER (PARTITION BY {whole_num
 
 
 def clean_ledger(source: str = "raw_movements", order: str = "ingest_order") -> str:
+    """The usable first copies in ``source``, typed and normalised."""
     return f"""
         SELECT * FROM (
             SELECT {whole_number("r.movement_id")} AS movement_id, {day("r.value_date")} AS value_date,
@@ -73,6 +79,7 @@ CLEAN_PRODUCTS = f"""
 
 
 def named_clean_ledger(source: str = "raw_movements", order: str = "ingest_order") -> str:
+    """:func:`clean_ledger` with the product names of the raw catalogue."""
     return f"SELECT * FROM ({clean_ledger(source, order)}) LEFT JOIN ({CLEAN_PRODUCTS}) USING (product_id)"
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.scaling.scratch import checkpointed, staged
-from cashtide.scaling.sizes import estimated_bytes, shuffle_partitions
+from cashtide.scaling.sizes import estimated_bytes, measured_bytes, shuffle_partitions
 
-# A side is broadcast if Spark sizes it within the first limit, or if, once written, it is within the other two.
+# A side is broadcast if Spark estimates it within the first limit, or if it measures within the second.
 SMALL_ESTIMATE_BYTES = 10 * 2**20
-BROADCAST_BYTES = 64 * 2**20
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 2**20
 
 # Hot keys are found in a sample, which only decides how rows are spread and never which rows match.
 KEY_SAMPLE = 0.01
@@ -71,4 +70,4 @@ def _sized(frame: DataFrame) -> tuple[DataFrame, bool]:
     if estimated_bytes(frame) <= SMALL_ESTIMATE_BYTES:
         return frame, True
     frame = staged(frame)
-    return frame, estimated_bytes(frame) <= BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS
+    return frame, estimated_bytes(frame) <= BROADCAST_BYTES and measured_bytes(frame) <= BROADCAST_BYTES

@@ -1,11 +1,15 @@
 """Decisions that follow from the size of a table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Spark gives a scan no more than one task for this much input.
 SCAN_BYTES_PER_TASK = 4 * 2**20
 # For work as costly as parsing text, this much input is already worth a task.
 COSTLY_BYTES_PER_TASK = 128 * 2**10
+# What a hash table spends on each row, and on each value or element in it.
+ROW_BYTES = 32
+VALUE_BYTES = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -13,6 +17,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """About how much memory the rows take in a hash table, from a scan; well-compressed files can hide a lot."""
+    widths = [_width(f"`{field.name}`", field.dataType) for field in frame.schema]
+    return frame.selectExpr(f"coalesce(sum({' + '.join([f'{ROW_BYTES}L', *widths])}), 0)").first()[0]
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -23,3 +33,13 @@ def spread_if_small(frame: DataFrame, *row_key: str) -> DataFrame:
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
     tasks = min(cores, size // COSTLY_BYTES_PER_TASK)
     return frame.repartition(tasks, *row_key) if tasks > 1 and size < cores * SCAN_BYTES_PER_TASK else frame
+
+
+def _width(column: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(_width(f"{column}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return f"{VALUE_BYTES} + coalesce(octet_length({column}), 0)"
+    if isinstance(kind, ArrayType | MapType):
+        return f"{VALUE_BYTES} * (1 + greatest(size({column}), 0))"
+    return str(VALUE_BYTES)

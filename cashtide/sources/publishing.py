@@ -60,6 +60,7 @@ class Version:
         return _number(self.name)
 
     def schema(self, table: str) -> StructType:
+        """The schema that was recorded with the table."""
         return StructType.fromJson(self.tables[table].schema)
 
     def paths(self, table: str) -> list[str]:
@@ -69,6 +70,7 @@ class Version:
         return [stored.adopted, *written] if stored.adopted else written
 
     def read(self, table: str) -> DataFrame:
+        """A table as of this version, with its declared schema."""
         schema, paths = self.schema(table), self.paths(table)
         if not paths:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
@@ -84,6 +86,7 @@ class Draft(Version):
         self.tables.setdefault(table, Table(schema.jsonValue(), adopted=adopted, grows=True))
 
     def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
         rows.write.parquet(f"{self.path}/{table}")
         self.tables[table] = Table(rows.schema.jsonValue(), [self.name])
 
@@ -146,6 +149,7 @@ class TableFolder:
         return version
 
     def read(self, table: str) -> DataFrame:
+        """A table as of the current version."""
         return self.current().read(table)
 
     @contextmanager

@@ -12,6 +12,7 @@ BATCH_BYTES = 256 * 2**30
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder of tables."""
     return f"{folder}/{name}.parquet"
 
 
@@ -21,6 +22,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order named."""
     return [read_table(spark, folder, name) for name in names]
 
 

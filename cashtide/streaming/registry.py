@@ -21,5 +21,6 @@ LIVE_JOBS: dict[str, tuple[Callable[..., LiveTables], str, list[str]]] = {
 
 
 def live_job(spark: SparkSession, folder: str, name: str) -> LiveTables:
+    """The named job over the tables in ``folder``, ready to start."""
     job, streamed, fixed = LIVE_JOBS[name]
     return job(stream_table(spark, folder, streamed), *read_tables(spark, folder, *fixed))

@@ -1,7 +1,7 @@
 """Run a stream whose batches each publish one new version of a folder's tables, exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 _starting = threading.Lock()
 
@@ -41,6 +42,9 @@ class LiveTables:
         """Run a batch at the interval ``every``, such as ``"1 minute"``; without it, stop once caught up."""
         spark = self.stream.sparkSession
         folder = TableFolder(spark, output)
+        # A stateful query turns adaptive execution off. The batch jobs behind it need it, or small tables would be
+        # written as one file per shuffle partition.
+        adaptive = {ADAPTIVE: spark.conf.get(ADAPTIVE)}
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             latest = folder.latest()
@@ -51,13 +55,13 @@ class LiveTables:
                 # Stateful operators commit a batch only when it is read to the end.
                 batch.write.format("noop").mode("append").save()
                 return
-            with scratch_scope(spark), folder.publish() as draft:
+            with _temporarily(batch.sparkSession, adaptive), scratch_scope(spark), folder.publish() as draft:
                 self.update(batch, draft)
                 draft.notes["batch_id"] = batch_id
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(publish)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _stream_defaults(spark):
+        with _starting, _temporarily(spark, _stream_defaults(spark)):
             return writer.option("checkpointLocation", f"{folder.path}/_checkpoint").start()
 
     def catch_up(self, output: str) -> Version:
@@ -74,20 +78,26 @@ def add_to_totals(draft: Draft, table: str, changes: DataFrame, keys: Sequence[s
     return flow_totals(draft.read(table).select(*changes.columns).union(changes), keys, measures)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query copies them at its start."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. A query copies them when it starts."""
     # Each shuffle partition keeps a store of its own, and Spark never merges them. A cluster may still be
     # starting its executors, so there the number stays at least Spark's default.
     context = spark.sparkContext
     least = 1 if context.master.startswith("local") else int(spark.conf.get(STATE_PARTITIONS))
-    defaults = {**STATE_SETTINGS, STATE_PARTITIONS: max(context.defaultParallelism, least)}
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
+    defaults = {**STATE_SETTINGS, STATE_PARTITIONS: str(max(context.defaultParallelism, least))}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -34,9 +34,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, nothing_fits_a_broadcast, fixed_p
 
 def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_ESTIMATE_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
-    assert "broadcast" in plan_of(joins.broadcast_if_small(spark.range(100)), "extended")
-    assert "broadcast" not in plan_of(joins.broadcast_if_small(spark.range(101)), "extended")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+
+    def is_broadcast(n_rows: int, value: str) -> bool:
+        side = spark.range(n_rows, numPartitions=1).selectExpr(f"{value} AS value")
+        return "broadcast" in plan_of(joins.broadcast_if_small(side), "extended")
+
+    assert is_broadcast(1000, "id")
+    # Each of these compresses to a tiny file.
+    assert not is_broadcast(10_000, "1")
+    assert not is_broadcast(1000, "named_struct('text', repeat('x', 200))")
+    assert not is_broadcast(1000, "array_repeat(0D, 50)")
 
 
 @pytest.mark.parametrize(("n_rows", "is_shuffled"), [(10, False), (100_000, True), (10**12, False)])

@@ -135,6 +135,13 @@ def test_one_run_takes_a_backlog_in_several_batches(spark, tmp_path):
     assert rows(final.read("daily_position"), "n_movements", "balance") == [(4, 4)]
 
 
+def test_a_small_live_table_is_one_file(spark, tmp_path):
+    source = Source(spark, tmp_path, "movement_feed")
+    source.deliver(awkward_tables()["movement_feed"])
+    published = feed.live_intraday_flow(source.stream).catch_up(tmp_path / "out")
+    assert len(published.read("intraday_flow").inputFiles()) == 1
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     source = Source(spark, tmp_path, "movement_feed")
     command = ["live", "daily_position", "--tables", str(tmp_path), "--output", str(tmp_path / "out")]
