@@ -1,8 +1,8 @@
 """Forecast daily inflow and outflow per currency from the calendar.
 
-A forecast is ``level x weekday factor x month-phase factor``. The factors are shared by the currencies of a
-direction and drawn towards 1 where days are few. The level is the series' own seasonally adjusted mean, in which
-recent days weigh more. All of it is computed on one row per series and business day.
+A forecast is ``level x weekday factor x month-phase factor``, per currency and direction. The factors are drawn
+towards 1, the more so the noisier the series is. The level is the seasonally adjusted mean, in which recent days
+weigh more. All of it is computed on one row per series and business day.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,9 +14,10 @@ from cashtide.models.holdout import daily_history
 from cashtide.operators.coverage import business_days
 
 SIDES = ["inflow", "outflow"]
+SERIES = ["currency", "side"]
 LEVEL_HALF_LIFE_DAYS = 150
-# Each seasonal factor starts from this many imagined ordinary days.
-FACTOR_PRIOR_DAYS = 20
+# How far from 1 a seasonal factor is expected to lie before any day is seen.
+FACTOR_SPREAD = 0.3
 # A day counts for at most this multiple of its series' 95th percentile, so that one slip cannot set the level.
 SLIP_MULTIPLE = 3
 
@@ -28,11 +29,10 @@ def forecast_daily_flow(flows: DataFrame, holdout_days: int = 90, horizon_days:
     the actual ``inflow`` and ``outflow``, null beyond the ledger's end, and as ``baseline_inflow`` and
     ``baseline_outflow`` each series' plain mean.
     """
-    series = _all_days_of("currency")
+    series = _days_of_series()
     without_slips = f"CASE WHEN known > 0 THEN least(known, {SLIP_MULTIPLE} * busy_day) WHEN known <= 0 THEN 0 END"
     days = (
         _series_days(flows, holdout_days, horizon_days)
-        .repartition("side")
         .withColumn("known", F.expr("IF(value_date <= cutoff, double(actual), NULL)"))
         .withColumn("baseline", F.avg("known").over(series))
         .withColumn("busy_day", F.expr("percentile(IF(known > 0, known, NULL), 0.95)").over(series))
@@ -79,13 +79,14 @@ def _series_days(flows: DataFrame, holdout_days: int, horizon_days: int) -> Data
 
 def _factor(kind_of_day: Column, expected: Column) -> Column:
     """How far the known days of this kind lay above what was ``expected`` of them."""
-    alike = _all_days_of(kind_of_day)
+    alike = _days_of_series(kind_of_day)
     seen = F.sum("relative").over(alike)
     explained = F.sum(F.when(F.isnotnull("relative"), expected)).over(alike)
-    return F.coalesce((seen + FACTOR_PRIOR_DAYS) / (explained + FACTOR_PRIOR_DAYS), F.lit(1.0))
+    imagined_ordinary_days = F.var_pop("relative").over(_days_of_series()) / FACTOR_SPREAD**2
+    return F.coalesce(F.try_divide(seen + imagined_ordinary_days, explained + imagined_ordinary_days), F.lit(1.0))
 
 
-def _all_days_of(key: Column | str) -> WindowSpec:
-    """All days of a side with the same ``key``, in a fixed order so that sums of floats come out the same."""
-    in_order = Window.partitionBy("side", key).orderBy("value_date", "currency")
+def _days_of_series(*alike_in: Column) -> WindowSpec:
+    """All days of the series, or those ``alike_in`` a respect, in a fixed order so that float sums repeat exactly."""
+    in_order = Window.partitionBy(*SERIES, *alike_in).orderBy("value_date")
     return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

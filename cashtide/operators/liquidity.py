@@ -45,6 +45,7 @@ def liquidity_series(flows: DataFrame) -> DataFrame:
     """Every known currency's balance on every active date of the ledger, so that the series can be stacked."""
     daily = checkpointed(flow_totals(flows, DAY, ["net_flow"]))
     known = daily.where("currency IS NOT NULL")
+    # The list of dates is bounded by the calendar, however large the ledger is.
     active_dates = daily.agg(F.collect_set("value_date")).scalar()
     quiet = known.select("currency").distinct().withColumn("dates", active_dates)
     quiet = quiet.selectExpr("explode(dates) AS value_date", "currency", "0 AS net_flow")

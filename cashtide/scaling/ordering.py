@@ -28,6 +28,7 @@ def with_running_totals(
     """
     sliced, _ = _slice(frame.withColumn("_key", F.struct(*series, *order)))
     parts = [*series, "_slice"]
+    # One task sees all slices of a series, at most MAX_SLICES rows. Without a series, Spark warns about that.
     earlier_slices = Window.partitionBy(*series).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*parts)
@@ -55,6 +56,7 @@ def with_previous_row(frame: DataFrame) -> DataFrame:
 def _slice(keyed: DataFrame) -> tuple[DataFrame, Column]:
     """Add ``_slice``, the number of cuts below ``_key``; also give the sorted array of cuts."""
     n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(keyed), MAX_SLICES)
+    # The sample's size follows from the number of slices, not from the table's.
     fraction = min(1.0, SAMPLES_PER_SLICE * n_slices / max(keyed.count(), 1))
     spaced = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0)"
     sample = keyed.sample(fraction, seed=0)

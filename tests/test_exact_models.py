@@ -9,6 +9,7 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations, count, pairwise
 from os.path import commonprefix
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,7 +102,9 @@ def test_unusual_amounts(spark, sample, monkeypatch, tail_cells):
         for amount in amounts
     ]
     monkeypatch.setattr(outliers, "MAX_TAIL_CELLS", tail_cells)
-    assert rows(outliers.unusual_amounts(table(spark, "movements", movements))) == unusual_by_brute_force(movements)
+    with mock.patch.object(outliers, "_cells", wraps=outliers._cells) as condense:
+        assert rows(outliers.unusual_amounts(table(spark, "movements", movements))) == unusual_by_brute_force(movements)
+    assert (condense.call_count > 1) == (tail_cells == 2)
 
 
 def regimes_by_brute_force(nets: list[int]) -> list[tuple[int, int]]:

@@ -12,6 +12,7 @@ from cashtide.models.day_risk import negative_day_risk, risk_errors
 from cashtide.models.forecast import forecast_daily_flow, forecast_errors
 from cashtide.models.product_inference import infer_products, inference_accuracy
 from cashtide.models.segments import FEATURES, counterparty_segments
+from cashtide.plans import estimates
 from cashtide.plans.ledger import DAILY_NET_FLOW_SQL
 from cashtide.scaling.scratch import checkpointed
 from cashtide.sources.tables import read_table
@@ -34,6 +35,48 @@ def small_ledger(spark, data_dir):
     return read_table(spark, data_dir / "sf0.001", "movements")
 
 
+@pytest.fixture(scope="module")
+def patterned_tables(tmp_path_factory) -> str:
+    """Two years in which Mondays collect and Fridays pay, each under its own product and memo, amid awkward rows."""
+    rng = random.Random(9)
+    sides = [("ingreso", 0, 1, "collection"), ("egreso", 4, 2, "payroll")]
+    records = [
+        {"value_date": date, "direction": direction, "product_id": product, "description": f"{memo} {date:%j}"}
+        | {"amount": f"{(900 if date.weekday() == busy_day else 100) * rng.uniform(0.7, 1.3):.2f}"}
+        for date in pd.bdate_range("2023-01-02", "2024-12-31").date
+        for direction, busy_day, product, memo in sides
+    ]
+    movements = [movement(-number, **record) for number, record in enumerate(records)]
+    movements += [row for row in awkward_tables()["movements"] if row["amount"] < 100]
+    return write_tables(tmp_path_factory.mktemp("patterned"), {"movements": movements})
+
+
+def test_the_forecast_finds_a_weekly_pattern(spark, patterned_tables, caplog):
+    with caplog.at_level("INFO", "cashtide"):
+        days = estimates.daily_flow_forecast(spark, patterned_tables).toPandas()
+    held_out = days[days.currency == "PEN"].dropna()
+    for side in ("inflow", "outflow"):
+        actual = held_out[side].astype(float)
+        assert np.sqrt(((held_out[f"forecast_{side}"] - actual) ** 2).mean()) < 0.5 * actual.std()
+    assert "baseline_rmse" in caplog.text
+
+
+def test_the_alert_risk_finds_a_weekly_pattern(spark, patterned_tables, caplog):
+    with caplog.at_level("INFO", "cashtide"):
+        days = estimates.negative_day_risk(spark, patterned_tables).collect()
+    assert all(row.probability < 0.2 and not row.is_negative for row in days if row.value_date.weekday() == 0)
+    assert all(row.probability > 0.8 and row.is_negative for row in days if row.value_date.weekday() == 4)
+    assert len(days) > 120
+    assert "baseline_mse" in caplog.text
+
+
+def test_product_suggestions_follow_the_memo(spark, patterned_tables, caplog):
+    with caplog.at_level("INFO", "cashtide"):
+        patterned = estimates.missing_product_inference(spark, patterned_tables).where("movement_id <= 0")
+    assert tuple(inference_accuracy(patterned).first()) == (128, 1)
+    assert "accuracy" in caplog.text
+
+
 @pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 1.1), ("sf0.01", 1.1), ("sf0.1", 0.85)])
 def test_the_forecast_against_the_plain_mean(spark, data_dir, scale, limit):
     daily = daily_flows(data_dir / scale)[["inflow", "outflow"]]

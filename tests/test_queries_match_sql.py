@@ -6,7 +6,7 @@ import pytest
 
 from cashtide.plans.registry import named_queries, sql_statements
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, settings, without_broadcasts, write_tables
+from tests.support import assert_matches_sql, rows, settings, without_broadcasts, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
@@ -66,3 +66,13 @@ def test_on_empty_tables(on_no_rows, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_with_salted_joins_and_without_ansi_mode(as_if_large, name):
     as_if_large[name].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["counterparty_alias_groups", "unusual_amounts", "missing_product_inference", "approx_ticket_quantiles"]
+)
+def test_salted_joins_change_nothing_where_there_is_no_sql(spark, data_dir, name):
+    folder = str(data_dir / "sf0.001")
+    expected = rows(QUERIES[name](spark, folder))
+    with without_broadcasts(spark):
+        assert rows(QUERIES[name](spark, folder)) == expected
