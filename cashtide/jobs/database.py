@@ -63,11 +63,11 @@ class LedgerDatabase:
         rows = staged(checked_products(lines).where("NOT is_header"))
         if bad := rows.where("fault IS NOT NULL").orderBy(*LINE_KEY).first():
             raise ConstraintError(f"{bad.file_id}, line {bad.line_no}, {bad.fault}")
-        stored = self.folder.read("products")
-        new = rows.select(*PRODUCTS.names).join(stored, PRODUCTS.names, "left_anti")
-        if repeated := new.union(stored).groupBy("product_id").count().where("count > 1").first():
-            raise ConstraintError(f"product {repeated.product_id} would be listed twice")
         with self.folder.publish() as draft:
+            stored = draft.read("products")
+            new = rows.select(*PRODUCTS.names).join(stored, PRODUCTS.names, "left_anti")
+            if repeated := new.union(stored).groupBy("product_id").count().where("count > 1").first():
+                raise ConstraintError(f"product {repeated.product_id} would be listed twice")
             draft.append("products", new)
 
     def load_movements(self, lines: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ class LedgerDatabase:
 
         The verdicts are also added to ``load_log``. A file that is sent again is refused for its ids.
         """
-        with scratch_scope(lines.sparkSession), self.folder.publish() as draft:
+        with scratch_scope(), self.folder.publish() as draft:
             checked = staged(checked_movements(lines, draft.read("products")))
             verdicts = checkpointed(judge_files(checked, draft.read("movements")))
             loaded = verdicts.where("status = 'loaded'").select("file_id")

@@ -33,7 +33,6 @@ def intake_tables(lines: DataFrame) -> dict[str, DataFrame]:
 
 def publish_raw_records(lines: DataFrame, output: str) -> Version:
     """Replace the :func:`intake_tables` in ``output``."""
-    spark = lines.sparkSession
-    with scratch_scope(spark), TableFolder(spark, output).publish() as draft:
+    with scratch_scope(), TableFolder(lines.sparkSession, output).publish() as draft:
         draft.write_all(intake_tables(lines))
     return draft

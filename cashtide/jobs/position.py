@@ -29,7 +29,7 @@ class DailyPosition:
         Gives the updated table, in which ``row_change`` is ``inserted``, ``updated`` or ``unchanged``. A
         back-dated posting updates every later balance of its currency.
         """
-        with scratch_scope(feed.sparkSession), self.folder.publish() as draft:
+        with scratch_scope(), self.folder.publish() as draft:
             postings = staged(distinct_postings(feed, ["value_date", *FLOW_COLUMNS]))
             counted = movements.select("movement_id").union(draft.read("applied_ids"))
             new = staged(not_yet_stored(postings, counted))

@@ -53,7 +53,7 @@ def report_from_lines(
 ) -> Version:
     """:func:`run_report` for ledger files that are already a table of lines, and a clean catalogue."""
     archive = ReportArchive(lines.sparkSession, output)
-    with scratch_scope(lines.sparkSession):
+    with scratch_scope():
         intake = intake_tables(lines)
         raw = intake.pop("raw_records")
         n_records, n_set_aside = intake["files"].groupBy().sum("n_records", "n_set_aside").fillna(0).first()

@@ -8,11 +8,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.sources.filesystem import FileSystem
+from cashtide.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,24 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage. It lasts until its :func:`scratch_scope` or the application ends."""
-    path = f"{shared_folder(spark)}/cashtide-{purpose}-{uuid.uuid4().hex}"
-    FileSystem(spark, path).make_temporary_folder(path)
+    folder = NewFolder(spark, f"{shared_folder(spark)}/cashtide-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
     if (folders := _scoped_folders.get()) is not None:
-        folders.append(path)
-    return path
+        folders.append(folder)
+    return folder.path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that a long-running job leaves none."""
-    folders: list[str] = []
+    folders: list[NewFolder] = []
     token = _scoped_folders.set(folders)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
-        for path in folders:
-            FileSystem(spark, path).remove(path)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

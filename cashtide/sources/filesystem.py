@@ -62,15 +62,22 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+
+class NewFolder(FileSystem):
+    """A folder that did not exist until this object made it: the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
+        self.path = path
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._fs.delete(self._path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._path(self.path))
 
-    def remove(self, path: str) -> None:
-        """Remove a folder. Callers pass only folders that they created in this run."""
-        folder = self._path(path)
-        self._fs.delete(folder, True)
-        self._fs.cancelDeleteOnExit(folder)
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._path(self.path))

@@ -12,6 +12,7 @@ the previous version readable. A folder takes one writer at a time.
 
 import json
 import re
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.scaling.parallel import run_together
-from cashtide.sources.filesystem import FileSystem
+from cashtide.sources.filesystem import FileSystem, NewFolder
 
 COMPLETE = "_COMPLETE.json"
 STARTED = "_STARTED"
@@ -127,9 +128,9 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._keep = keep
         self._files = FileSystem(spark, self.path)
-        self._written: list[Version] = []
+        self._kept: deque[Version] = deque(maxlen=max(keep, 1))
+        self._made: dict[str, NewFolder] = {}
 
     def latest(self) -> Version | None:
         """The current version, or None if no run has completed."""
@@ -162,6 +163,7 @@ class TableFolder:
         name = f"v{max(map(_number, self._names()), default=0) + 1:06d}"
         tables, notes = (base.tables, base.notes) if base and not fresh else ({}, {})
         draft = Draft(self.spark, self.path, name, tables, notes)
+        folder = NewFolder(self.spark, draft.path)
         self._files.create_marker(f"{draft.path}/{STARTED}")
         yield draft
         latest = self.latest()
@@ -169,7 +171,8 @@ class TableFolder:
             raise RuntimeError(f"another run published in {self.path} meanwhile; run again")
         content = {"tables": {table: asdict(entry) for table, entry in draft.tables.items()}, "notes": draft.notes}
         self._files.create_text(f"{draft.path}/{COMPLETE}", json.dumps(content))
-        self._written.append(draft)
+        self._made[name] = folder
+        self._kept.append(draft)
         self._remove_own_superseded()
 
     def superseded(self) -> list[str]:
@@ -182,11 +185,8 @@ class TableFolder:
         return sorted((name for name in self._files.list_names(self.path) if re.fullmatch(r"v\d+", name)), key=_number)
 
     def _remove_own_superseded(self) -> None:
-        needed = set().union(*map(_needed_by, self._written[-self._keep :]))
-        for version in self._written:
-            if version.name not in needed:
-                self._files.remove(version.path)
-        self._written = [version for version in self._written if version.name in needed]
+        for name in self._made.keys() - set().union(*map(_needed_by, self._kept)):
+            self._made.pop(name).remove()
 
 
 def _needed_by(version: Version) -> set[str]:

@@ -55,7 +55,7 @@ class LiveTables:
                 # Stateful operators commit a batch only when it is read to the end.
                 batch.write.format("noop").mode("append").save()
                 return
-            with _temporarily(batch.sparkSession, adaptive), scratch_scope(spark), folder.publish() as draft:
+            with _temporarily(batch.sparkSession, adaptive), scratch_scope(), folder.publish() as draft:
                 self.update(batch, draft)
                 draft.notes["batch_id"] = batch_id
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from cashtide.sources import publishing
+from cashtide.sources.filesystem import NewFolder
 from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import TableFolder
 from tests.support import Stopped, rows, stop_before_completing
@@ -57,6 +58,11 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     assert [Path(path).name for path in folder.superseded()] == ["v000001"]
 
 
+def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        NewFolder(spark, str(tmp_path))
+
+
 def test_the_later_of_two_overlapping_runs_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError, match="another run"), TableFolder(spark, tmp_path).publish() as draft:
         draft.append("log", spark.range(1))

@@ -102,7 +102,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     outer = scratch_folder(spark, "outer")
-    with scratch_scope(spark):
+    with scratch_scope():
         inner = scratch_folder(spark, "inner")
     assert Path(outer.removeprefix("file:")).is_dir()
     assert not Path(inner.removeprefix("file:")).exists()
