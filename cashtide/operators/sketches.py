@@ -15,6 +15,7 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A frequent-items summary of this size is off by less than 0.1% of the rows.
 TRACKED_NAMES = 3000
+# The tasks' summaries are first merged into this many.
 MERGE_GROUPS = 256
 # One task merges all partial summaries of a group, so a huge scan is folded into no more tasks than this.
 MAX_PARTIAL_SUMMARIES = 20_000
