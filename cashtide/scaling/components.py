@@ -4,21 +4,25 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 never grows, and a chain needs a number of steps that is about the logarithm of its length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import staged
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, join: Join = join_lookup) -> DataFrame:
     """``(node, root)`` for undirected links ``(a, b)``, where ``root`` is the least node of the component.
 
-    Roots themselves, and so all nodes without a link, get no row.
+    Roots themselves, and so all nodes without a link, get no row. ``join`` must cope with hot keys on its left.
     """
     edges = staged(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _forms_stars(edges):
-        edges = staged(_small_star(staged(_large_star(edges))))
+        edges = staged(_small_star(staged(_large_star(edges, join)), join))
     return edges.selectExpr("high AS node", "low AS root")
 
 
@@ -26,15 +30,15 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Move each node's greater neighbours to its least neighbour."""
-    joined = join_lookup(edges, _least_neighbours(edges, "low"), ["low"], "left")
+    joined = join(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Move each node and its lesser neighbours to the least of them."""
-    joined = join_lookup(edges, _least_neighbours(edges, "high"), ["high"])
+    joined = join(edges, _least_neighbours(edges, "high"), ["high"], "inner")
     return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
