@@ -129,9 +129,16 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], min_bytes: int, anchor_bytes
     """Each run of windows with the same anchor, from ``start`` to ``end`` within its stretch."""
     for chunk in chunks(batches, "data", HASHED_AT_ONCE):
         data, offsets = bytes_of(chunk["data"])
-        anchors = sliding(np.minimum, byte_gram_hashes(data, anchor_bytes), min_bytes - anchor_bytes + 1)
-        is_window = fits_within(offsets, min_bytes)[: len(anchors)]
-        starts, ends, row = _runs(anchors, is_window, offsets)
+        hashes = byte_gram_hashes(data, anchor_bytes)
+        anchors = sliding(np.minimum, hashes, min_bytes - anchor_bytes + 1)
+        starts, ends, row = _runs(anchors, fits_within(offsets, min_bytes)[: len(anchors)], offsets)
+
+        # In periodic text a run outlasts its anchor's first occurrence. It is cut there, so that it counts as a repeat.
+        outlasted = np.append(np.flatnonzero(hashes[: len(anchors)] == anchors) + 1, len(anchors))
+        cuts = outlasted[np.searchsorted(outlasted, starts, side="right")]
+        again = cuts < ends
+        starts, row = np.append(starts, cuts[again]), np.append(row, row[again])
+        ends = np.append(np.minimum(cuts, ends), ends[again])
         columns = {"key": anchors[starts].view(np.int64), "start": starts - offsets[row], "end": ends - offsets[row]}
         yield pa.record_batch({name: chunk[name].to_numpy()[row] for name in STRETCH_KEY} | columns)
 
