@@ -30,6 +30,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read numbers of thousands of digits. Eight significant ones already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -92,7 +94,7 @@ class _Tree:
 
     def add_text(self, text: str) -> None:
         if text and not self.open[-1].is_hidden:
-            self.parts.append(html.unescape(text))
+            self.parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self.open[-1].is_link:
                 self.link_chars += len(" ".join(self.parts[-1].split()))
 
