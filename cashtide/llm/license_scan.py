@@ -38,7 +38,8 @@ def scan_licenses(
     A template, a row of ``license`` and ``text``, matches where a window holds ``min_percent`` of its shingles. A
     match has its ``start`` and ``end`` in words, its ``license`` and its ``containment``; they are ordered by start.
     Each template is reported once, at its best and then earliest place. Where matches overlap, as those of a
-    license's versions do, the better contained wins and equally good ones all stay. Case and punctuation are ignored.
+    license's versions do, the better contained wins, and of equally good ones each license keeps its first. Case and
+    punctuation are ignored.
 
     A null or empty text has no matches. Ids may be null or repeat, and other columns are ignored. Templates with a
     null or with fewer than ``shingle_words`` words match nothing, and repeated ones count once. No documents give no
@@ -51,7 +52,9 @@ def scan_licenses(
     windows = settled(_windows(keyed(docs), library, shingle_words))
 
     verified = _verified(windows.select(*WINDOW_CONTENT).distinct(), library)
-    found = join_split(windows, verified, list(WINDOW_CONTENT))
+    positions = F.expr("filter(places, place -> array_contains(shared, place.shingle)).position")
+    span = {"start": F.array_min(positions).cast("long"), "end": (F.array_max(positions) + shingle_words).cast("long")}
+    found = join_split(windows, verified, list(WINDOW_CONTENT)).withColumns(span)
     best = F.min(F.struct((-F.col("containment")).alias("negated"), "start", "end"))
     match = F.struct("best.start", "best.end", "license", (-F.col("best.negated")).alias("containment"))
     gathered = (
@@ -97,7 +100,7 @@ def _prepared(templates: DataFrame, shingle_words: int, min_percent: int, miss_p
 
 
 def _windows(texts: DataFrame, library: DataFrame, shingle_words: int) -> DataFrame:
-    """The windows that hold enough known shingles to contain a template, and the words that those reach over."""
+    """The windows that hold enough known shingles to contain a template, and the ``places`` of those."""
     in_class = Window.partitionBy("stride")
     classes = library.select(
         "stride",
@@ -110,13 +113,10 @@ def _windows(texts: DataFrame, library: DataFrame, shingle_words: int) -> DataFr
     return (
         known.withColumn("window", F.expr("explode(array(position div stride - 1, position div stride))"))
         .groupBy(*KEY, "stride", "n_bands", "needed", "window")
-        .agg(
-            F.sort_array(F.collect_set("shingle")).alias("shingles"),
-            F.min("position").cast("long").alias("start"),
-            (F.max("position") + shingle_words).cast("long").alias("end"),
-        )
+        .agg(F.collect_set(F.struct("position", "shingle")).alias("places"))
+        .withColumn("shingles", F.sort_array(F.array_distinct("places.shingle")))
         .where("size(shingles) >= needed")
-        .select(*KEY, *WINDOW_CONTENT, "start", "end")
+        .select(*KEY, *WINDOW_CONTENT, "places")
     )
 
 
@@ -137,12 +137,13 @@ def _verified(contents: DataFrame, library: DataFrame) -> DataFrame:
     wanted = library.select("template", "license", "needed", F.col("shingles").alias("wanted"))
     return (
         join_lookup(retrieved, wanted, ["template"])
-        .withColumn("n_shared", F.size(F.array_intersect("shingles", "wanted")))
-        .where("n_shared >= needed")
-        .selectExpr(*WINDOW_CONTENT, "template", "license", "n_shared / size(wanted) AS containment")
+        .withColumn("shared", F.array_intersect("shingles", "wanted"))
+        .where("size(shared) >= needed")
+        .selectExpr(*WINDOW_CONTENT, "template", "license", "shared", "size(shared) / size(wanted) AS containment")
     )
 
 
 def _beats(rival: Column, own: Column) -> Column:
     overlaps = (rival["start"] < own["end"]) & (own["start"] < rival["end"])
-    return overlaps & (rival["containment"] > own["containment"])
+    says_the_same = (rival["license"] == own["license"]) & (rival["containment"] == own["containment"]) & (rival < own)
+    return overlaps & ((rival["containment"] > own["containment"]) | says_the_same)
