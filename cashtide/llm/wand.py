@@ -19,7 +19,7 @@ from cashtide.llm.arrays import offsets_of, ranges
 PLACE_BITS = 16
 BLOCK_DOCUMENTS = 8
 # A list is long if at least this share of the shard's documents is in it.
-LONG_LIST_SHARE = 0.25
+LONG_LIST_SHARE = 0.125
 # Scores are integers in this unit, so that a sum is the same in any order and ties are exact across shards.
 SCORE_UNIT = 2.0**-32
 
