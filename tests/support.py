@@ -78,10 +78,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def database(folder) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each input table in ``folder``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
