@@ -5,6 +5,7 @@ two runs are cheap to compare. Where SQL can state a result, a DuckDB statement
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 
+_LOWER_CASED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]+"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """A table of the corpus, with whatever columns it has."""
@@ -92,6 +97,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '{_ALPHANUMERIC}') AS words FROM documents),
+    items AS (SELECT item_id, regexp_extract_all({_LOWER_CASED}, '{_ALPHANUMERIC}') AS words FROM benchmark),
+    windows AS (
+        SELECT item_id, n, unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS run
+        FROM (SELECT *, least(len(words), 13) AS n FROM items) WHERE n > 0),
+    runs AS (
+        SELECT doc_id, unnest(range(len(words) - n + 1)) AS start,
+               unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS run
+        FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM windows)) AS n FROM texts)),
+    hits AS (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word FROM runs JOIN windows USING (run))
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY 1, 2"""
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from profiles that never saw the third of the documents that is held out."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
@@ -127,6 +149,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, folder)).select("doc_id", "n_shingles", "component_id")
 
 
+NEAR_DUPLICATES_SQL = f"""
+    WITH RECURSIVE sets AS MATERIALIZED (
+        SELECT doc_id, list_distinct([array_to_string(words[i + 1:i + 5], ' ')
+                                      FOR i IN range(greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+        FROM (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '{_NOT_WHITE_SPACE}') AS words FROM documents)),
+    members AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+    links AS MATERIALIZED (
+        SELECT a.doc_id AS here, b.doc_id AS there FROM members a JOIN members b USING (shingle)
+        GROUP BY 1, 2, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+    reached(doc_id, here) AS (
+        SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, there FROM reached JOIN links USING (here))
+    SELECT doc_id, n_shingles, min(here) AS component_id
+    FROM (SELECT doc_id, len(shingles) AS n_shingles FROM sets) JOIN reached USING (doc_id) GROUP BY 1, 2"""
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document, and how many of them look live or are widely copied examples."""
 
