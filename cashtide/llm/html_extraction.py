@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,6 +54,10 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 CONTAINER_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "td"))
 
 _NOTICE = re.compile(r"©|\b(?:advertisement|cookies|log in|privacy policy|sign up|sponsored|subscribe)\b", re.I)
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 MAX_NOTICE_CHARS = 200
 LEVELS_UP = 4
@@ -136,10 +141,10 @@ class _Layout:
     def __init__(self, blocks: list[Block], boxes: list[Element]):
         self.furniture: set[Element] = set()
         self.main_region: set[Element] = set()
-        wrappers = _wrappers(blocks, boxes)
+        wrappers, announced = _wrappers(blocks, boxes), _announced_furniture(blocks, boxes)
         for box in boxes:
             names = _names(box)
-            is_marked = box.tag in FURNITURE_TAGS or box.attributes.get("role") in FURNITURE_ROLES
+            is_marked = box.tag in FURNITURE_TAGS or box.attributes.get("role") in FURNITURE_ROLES or box in announced
             if box.parent in self.main_region or names & MAIN_WORDS:
                 self.main_region.add(box)
             elif "header" in names:
@@ -148,7 +153,9 @@ class _Layout:
                 self.furniture.add(box)
 
         readable = [block for block in blocks if block.box not in self.furniture]
-        titles = [block for block in readable if block.box.tag == "h1"]
+        # A top heading that a menu follows is the name of the site, unless it lies in the main region.
+        before_menu = {block.box for block, after in pairwise(blocks) if after.link_share > 0.5} - self.main_region
+        titles = [block for block in readable if block.box.tag == "h1" and block.box not in before_menu]
         self.title = max(titles, key=lambda block: (block.box in self.main_region, _prose(block)), default=None)
         core = self._core(readable, boxes)
         self.article: set[Element] = set()
@@ -176,7 +183,10 @@ class _Layout:
                 if not (box := container[box.parent]):
                     break
         if self.title:
-            above = (box for box in _ancestry(self.title.box, math.inf) if n_blocks[box] > 1 and box in scores)
+            # The article is around its title, or right behind it where the title has an element to itself.
+            following = next((after for block, after in pairwise(readable) if block is self.title), self.title)
+            opening = self.title if n_blocks[self.title.box.parent] > 1 else following
+            above = (box for box in _ancestry(opening.box, math.inf) if n_blocks[box] > 1 and box in scores)
             scores[next(above, boxes[0])] *= TITLE_BONUS
         best = max(scores, key=scores.get, default=None)
         return article[best] or best
@@ -191,6 +201,12 @@ def _wrappers(blocks: list[Block], boxes: list[Element]) -> set[Element]:
     return leading | {box for box in boxes if mains[box]}
 
 
+def _announced_furniture(blocks: list[Block], boxes: list[Element]) -> set[Element]:
+    """Elements that open with a heading such as "12 comments"."""
+    headings = {block.box for block in blocks if block.box.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text)}
+    return {box for box, after in pairwise(boxes) if after in headings and after.parent is box}
+
+
 def _names(box: Element) -> set[str]:
     """The element's tag and role, and the words of its id and classes."""
     names = {box.tag}

@@ -30,7 +30,9 @@ LAYOUTS = {
     "tables": f"<table><tr><td>{LINKS}<td><h1>Harbour opens</h1>{FIRST}<br><br>Yes.<br>{SECOND}<tr><td>© Us</table>",
     "divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>We use cookies.</div>",
     "no title": f"<div>{LINKS}</div><div><h2>Harbour opens</h2>{BODY}</div><div>Write to us any time.</div>",
-    "title apart": f"<div>{LINKS}</div><div><div><h1>Harbour opens</h1></div><div>{BODY}</div></div>",
+    "title apart": f"<div>{LINKS}</div><div><div><h1>Harbour opens</h1></div><div>{BODY}</div><div>{CHATTER}</div>",
+    "site name": f"<div><h1>Us</h1></div>{LINKS}<div><h2>Harbour opens</h2>{BODY}</div><div>{CHATTER}</div>",
+    "announced comments": f"<article>{STORY}<section><h3>12 Comments</h3>{CHATTER * 12}</section></article>",
     "inserts": f'<article><header><h1>Harbour opens</h1></header><p>{FIRST}<div class="ad-slot">{CHATTER}</div><p>Yes. '
     f'<span class="ad">Buy</span><form>Your mail <button>Go</button></form>{LINKS}<p>{SECOND}<footer>Share</article>',
     "page in a form": f'<form id="all"><div role="navigation">Back</div><div>{STORY}</div></form>',
