@@ -8,7 +8,7 @@ in both are the same document and get the same result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.llm.shuffles import join_split
+from cashtide.scaling.joins import broadcast_if_small
 
 KEY = ("id_key", "text_key")
 KEY_SCHEMA = "id_key long, text_key long"
@@ -40,10 +40,13 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
-    """Add to each document its one row of ``results`` as a struct, null if it has none; also give that column."""
+    """Add to each document its one row of ``results`` as a struct, null if it has none; also give that column.
+
+    This is for results that few documents have. As long as they pass the size check, no text is shuffled.
+    """
     name = unused_name(docs, "result")
     same = (id_key() == F.col(name)["id_key"]) & (F.xxhash64("text") == F.col(name)["text_key"])
-    return join_split(docs, results.select(F.struct("*").alias(name)), same, "left"), name
+    return docs.join(broadcast_if_small(results.select(F.struct("*").alias(name))), same, "left"), name
 
 
 def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
