@@ -131,17 +131,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(read_corpus_table(spark, folder))
+    return pack_pieces(token_pieces(read_corpus_table(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum for their ids. The folder defaults to ``TOKENIZER_DIR``."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with their ids and a checksum of those. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     pieces = tokenize_pieces(docs, os.path.join(tokenizer_dir, TOKENIZER_FILE), END_ID, SEQUENCE_TOKENS)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

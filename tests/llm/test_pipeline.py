@@ -1,15 +1,17 @@
 """The pipeline, stage by stage, on planted cases. The credential is made up for the test."""
 
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cashtide.llm.queries import read_corpus_table
 from cashtide.llm.shuffles import settled
 from tests.llm.corpus import edited, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import Stopped, rows
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -50,3 +52,14 @@ def test_without_labels_no_language_is_rejected(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, [])), "doc_id", "sequence_id") == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(tmp_path, []), str(tmp_path / "out")
+    first, second = mock.Mock(return_value=spark.range(3)), mock.Mock(side_effect=[Stopped, spark.range(2)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, output)
+    assert corpus_pipeline.run(spark, folder, output).count() == 2
+    assert first.call_count == 1
+    assert second.call_args.args[1].count() == 3
