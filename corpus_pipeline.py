@@ -5,15 +5,20 @@ stage before it kept. All but the last return the columns they were given, extra
 through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.llm.decontamination import drop_contaminated
 from cashtide.llm.jaccard_join import drop_near_duplicates
 from cashtide.llm.language_id import keep_identified, learn_profiles
-from cashtide.llm.queries import packing_manifest, read_corpus_table
+from cashtide.llm.packing import pack_pieces
+from cashtide.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_pieces
 from cashtide.llm.secret_scan import mask_secrets
-from cashtide.llm.shuffles import settled
+from cashtide.scaling.scratch import scratch_folder, scratch_scope
+from cashtide.session import build_session
+from cashtide.sources.publishing import TableFolder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +56,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048; one row per piece. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, repeated or not, in sequences of 2048: one row per piece, with its ``ids``.
+
+    A null or empty text is one end token, and a null id stays null.
+    """
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -64,9 +72,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet to shared storage and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, and give the last one's result.
+
+    Each result is published as a Parquet table under its stage's name, in ``output`` or else in a scratch folder, and
+    reread by the next stage. A run on the same ``output`` goes on after the last stage that was finished there.
+    """
+    folder = TableFolder(spark, output or scratch_folder(spark, "corpus"))
+    finished = state.tables if (state := folder.latest()) else {}
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in finished:
+            with scratch_scope(), folder.publish() as draft:
+                draft.replace(name, stage(spark, docs, sf_dir))
+        docs = folder.read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or with spark-submit, and say what each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder to publish in and resume from")
+    args, spark = parser.parse_args(), build_session()
+    run(spark, args.tables, args.output)
+    state = TableFolder(spark, args.output).current()
+    for name, _ in STAGES:
+        print(f"{name:<18}{state.read(name).count():>15,} rows in {state.paths(name)[0]}")
+
+
+if __name__ == "__main__":
+    main()
