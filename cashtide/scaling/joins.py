@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.scaling.scratch import checkpointed, staged
-from cashtide.scaling.sizes import estimated_bytes, measured_bytes, shuffle_partitions
+from cashtide.scaling.sizes import estimated_bytes, is_plain_scan, measured_bytes, shuffle_partitions
 
-# A side is broadcast if Spark estimates it within the first limit, or if it measures within the second.
-SMALL_ESTIMATE_BYTES = 10 * 2**20
+# A side is broadcast if it measures within the second limit. Spark's estimate of a scan is its compressed size, which
+# can be a thousand times too low, so it is trusted only where it would have to be over thirty thousand times too low.
+SMALL_ESTIMATE_BYTES = 8 * 2**10
 BROADCAST_BYTES = 256 * 2**20
 
 # Hot keys are found in a sample, which only decides how rows are spread and never which rows match.
@@ -20,9 +21,12 @@ SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` with a broadcast hint if it passes the size check; for joins on keys that cannot be hot."""
+    """``frame`` with a broadcast hint if it passes the size check; for joins on keys that cannot be hot.
+
+    Otherwise it gets a hint to be shuffled, or Spark might still broadcast it on its own estimate.
+    """
     frame, fits = _sized(frame)
-    return F.broadcast(frame) if fits else frame
+    return F.broadcast(frame) if fits else frame.hint("merge")
 
 
 def join_lookup(
@@ -44,7 +48,7 @@ def join_lookup(
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts)).drop("_salts")
     copied = join_on(lookup, hot_keys, keys, "left", match_nulls=True)
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return join_on(salted, copied, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+    return join_on(salted, copied.hint("merge"), [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
 
 
 def join_on(
@@ -66,8 +70,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _sized(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Whether ``frame`` may be broadcast. Spark sizes an aggregate by its input, so a large one is measured."""
+    """Whether ``frame`` may be broadcast. One that takes work to compute is stored before it is measured."""
     if estimated_bytes(frame) <= SMALL_ESTIMATE_BYTES:
         return frame, True
-    frame = staged(frame)
-    return frame, estimated_bytes(frame) <= BROADCAST_BYTES and measured_bytes(frame) <= BROADCAST_BYTES
+    if not is_plain_scan(frame):
+        frame = staged(frame)
+    return frame, measured_bytes(frame) <= BROADCAST_BYTES

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from cashtide.scaling.sizes import in_few_tasks
 from cashtide.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,3 +64,12 @@ def staged(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def staged_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`staged`, and the values of some aggregates, read back from just the columns that they need.
+
+    An ``Observation`` would save that read, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+    """
+    stored = staged(frame)
+    return stored, in_few_tasks(stored).agg(*[total.alias(name) for name, total in totals.items()]).first().asDict()

@@ -10,6 +10,9 @@ COSTLY_BYTES_PER_TASK = 128 * 2**10
 # What a hash table spends on each row, and on each value or element in it.
 ROW_BYTES = 32
 VALUE_BYTES = 16
+# A table that is only to be summed up needs no more than one task for each so many bytes.
+TOTALS_BYTES_PER_TASK = 32 * 2**20
+MAX_TASKS = 2**31 - 1
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -20,7 +23,15 @@ def estimated_bytes(frame: DataFrame) -> int:
 def measured_bytes(frame: DataFrame) -> int:
     """About how much memory the rows take in a hash table, from a scan; well-compressed files can hide a lot."""
     widths = [_width(f"`{field.name}`", field.dataType) for field in frame.schema]
-    return frame.selectExpr(f"coalesce(sum({' + '.join([f'{ROW_BYTES}L', *widths])}), 0)").first()[0]
+    return in_few_tasks(frame).selectExpr(f"coalesce(sum({' + '.join([f'{ROW_BYTES}L', *widths])}), 0)").first()[0]
+
+
+def is_plain_scan(frame: DataFrame) -> bool:
+    """True if the rows are only read, filtered and projected, so that reading them twice beats storing them."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -35,6 +46,11 @@ def spread_if_small(frame: DataFrame, *row_key: str) -> DataFrame:
     return frame.repartition(tasks, *row_key) if tasks > 1 and size < cores * SCAN_BYTES_PER_TASK else frame
 
 
+def in_few_tasks(stored: DataFrame) -> DataFrame:
+    """A stored table in no more tasks than its size calls for. Within one task, grouping and sorting need no job."""
+    return stored.coalesce(min(estimated_bytes(stored) // TOTALS_BYTES_PER_TASK + 1, MAX_TASKS))
+
+
 def _width(column: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(_width(f"{column}.`{field.name}`", field.dataType) for field in kind)

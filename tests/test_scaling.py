@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cashtide.scaling import joins
 from cashtide.scaling.components import component_roots
 from cashtide.scaling.ordering import with_previous_row, with_running_totals
-from cashtide.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder
-from cashtide.scaling.sizes import spread_if_small
+from cashtide.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder, staged
+from cashtide.scaling.sizes import estimated_bytes, spread_if_small
 from tests.support import frame, in_order, plan_of, rows
 
 
@@ -47,6 +47,14 @@ def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     assert not is_broadcast(1000, "array_repeat(0D, 50)")
 
 
+def test_a_small_file_that_is_large_in_memory_is_not_broadcast(spark):
+    lookup = staged(spark.range(300_000).selectExpr("repeat('path/', 200) AS file_id", "id"))
+    assert estimated_bytes(lookup) < 10 * 2**20
+    assert "Broadcast" not in plan_of(spark.range(10**9).join(joins.broadcast_if_small(lookup), "id"))
+    assert "SortMergeJoin" in plan_of(joins.join_lookup(spark.range(1000), lookup, ["id"], "left"))
+    assert "Broadcast" in plan_of(spark.range(10**9).join(joins.broadcast_if_small(lookup.where("id < 99")), "id"))
+
+
 @pytest.mark.parametrize(("n_rows", "is_shuffled"), [(10, False), (100_000, True), (10**12, False)])
 def test_only_a_table_too_small_to_fill_the_cores_is_spread(spark, n_rows, is_shuffled):
     assert ("Exchange" in plan_of(spread_if_small(spark.range(n_rows), "id"))) == is_shuffled
