@@ -3,6 +3,8 @@
 import logging
 import re
 
+from pyspark.sql import SparkSession
+
 from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import Version
 
@@ -12,37 +14,50 @@ log = logging.getLogger(__name__)
 def register_tables(version: Version, database: str) -> None:
     """Create an external table for each of the version's tables unless it exists, and point it at that version.
 
-    A table that grows by appends gets the extra column ``part``, with one partition for each of its folders. No
-    data is copied, moved or removed.
+    A table that lies in several folders gets the extra column ``part``, with one partition for each. No data is copied,
+    moved or removed. Names move one after the other, so after a stop in between, register again.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = version.spark
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("this session has no metastore, so the database %s will end with it", database)
-
-    def location(path: str) -> str:
-        files = FileSystem(spark, path)
-        if files.is_file(path):
-            raise ValueError(f"a SQL table is made of folders, but {path} is a single file")
-        return "LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", files.absolute(path)))
-
-    # Dropping a database removes its folder, so the database gets one that holds no data.
-    home = f"{version.root}/_sql"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location(home)}")
+    if not spark.catalog.databaseExists(database):
+        # Dropping a database removes its folder, so the database gets one that holds no data.
+        spark.sql(f"CREATE DATABASE {database} {_location(spark, f'{version.root}/_sql')}")
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("this session has no metastore, so the database %s will end with it", database)
+
+    names = {table: f"{database}.{table}" for table in version.tables}
     for table, stored in version.tables.items():
-        name, paths = f"{database}.{table}", version.paths(table)
+        name, paths = names[table], version.paths(table)
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in version.schema(table))
-        if stored.grows:
-            FileSystem(spark, home).make_folder(f"{home}/{table}")
-            spark.sql(f"""
-                CREATE TABLE IF NOT EXISTS {name} ({columns}, part int) USING parquet
-                PARTITIONED BY (part) {location(f"{home}/{table}")}""")
-            # An append adds a folder or takes the place of the last one; earlier folders never change.
-            unchanged = max(spark.sql(f"SHOW PARTITIONS {name}").count() - 1, 0)
-            for part, path in enumerate(paths[unchanged:], start=unchanged):
-                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (part = {part}) {location(path)}")
-                spark.sql(f"ALTER TABLE {name} PARTITION (part = {part}) SET {location(path)}")
+        if stored.view:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {stored.view.format(**names)}")
+        elif stored.versions and not stored.grows:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {_location(spark, paths[0])}")
+            spark.sql(f"ALTER TABLE {name} SET {_location(spark, paths[0])}")
         else:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {location(paths[0])}")
-            spark.sql(f"ALTER TABLE {name} SET {location(paths[0])}")
+            home = f"{version.root}/_sql/{table}"
+            FileSystem(spark, home).make_folder(home)
+            spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {name} ({columns}, part {"int" if stored.grows else "string"}) USING parquet
+                PARTITIONED BY (part) {_location(spark, home)}""")
+            parts = map(str, range(len(paths))) if stored.grows else stored.parts
+            _point_partitions(spark, name, dict(zip(parts, paths)), home, stored.grows)
+
+
+def _point_partitions(spark: SparkSession, name: str, paths: dict[str, str], empty: str, grows: bool) -> None:
+    """A part that the table no longer has is pointed at the folder ``empty``."""
+    known = {row.partition.removeprefix("part=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    paths = paths | dict.fromkeys(known - paths.keys(), empty)
+    # An append adds a folder or takes the place of the last one; earlier folders never change.
+    unchanged = max(len(known) - 1, 0) if grows else 0
+    for part, path in list(paths.items())[unchanged:]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (part = '{part}') {_location(spark, path)}")
+        spark.sql(f"ALTER TABLE {name} PARTITION (part = '{part}') SET {_location(spark, path)}")
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    files = FileSystem(spark, path)
+    if files.is_file(path):
+        raise ValueError(f"a SQL table is made of folders, but {path} is a single file")
+    return "LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", files.absolute(path)))

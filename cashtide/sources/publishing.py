@@ -4,18 +4,20 @@ Each run writes into a new numbered folder and, last of all, a marker that names
 
     output/v000001/daily_flow/part-...
     output/v000001/_COMPLETE.json
-    output/v000002/...                    no marker: a stopped run, which nobody reads
+    output/v000001/_SUPERSEDED            a later version has replaced every table in this one
+    output/v000002/_COMPLETE.json
+    output/v000003/...                    no marker: a stopped run, which nobody reads
 
-The highest version with a marker is the current one. No data is moved or written over, so a stopped run leaves
+The highest complete version is the current one. No data is moved or written over, so a stopped run leaves
 the previous version readable. A folder takes one writer at a time.
 """
 
 import json
 import re
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -28,18 +30,25 @@ from cashtide.sources.filesystem import FileSystem, NewFolder
 
 COMPLETE = "_COMPLETE.json"
 STARTED = "_STARTED"
+SUPERSEDED = "_SUPERSEDED"
 # An append takes in the table's last folder if that is smaller than this, so small batches don't pile up.
 SMALL_FOLDER_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie: in Parquet data that it ``adopted``, if any, and in the ``versions`` that wrote it."""
+    """Where a table's rows lie: in Parquet data that it ``adopted``, if any, and in the ``versions`` that wrote it.
+
+    A table kept in ``parts`` names the version that last wrote each. A ``view`` has only SQL over other tables.
+    """
 
     schema: dict
     versions: Sequence[str] = ()
     adopted: str | None = None
     grows: bool = False
+    sorted_by: Sequence[str] = ()
+    parts: Mapping[str, str] = field(default_factory=dict)
+    view: str | None = None
 
 
 @dataclass
@@ -64,15 +73,19 @@ class Version:
         """The schema that was recorded with the table."""
         return StructType.fromJson(self.tables[table].schema)
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet paths that make up a table, oldest first."""
+    def paths(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet paths that make up a table, oldest first, or only the given ``parts`` of it."""
         stored = self.tables[table]
         written = [f"{self.root}/{version}/{table}" for version in stored.versions]
+        wanted = [(part, version) for part, version in stored.parts.items() if parts is None or part in parts]
+        written += [f"{self.root}/{version}/{table}/part={part}" for part, version in wanted]
         return [stored.adopted, *written] if stored.adopted else written
 
-    def read(self, table: str) -> DataFrame:
-        """A table as of this version, with its declared schema."""
-        schema, paths = self.schema(table), self.paths(table)
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table or view as of this version, with its declared schema; or only the given ``parts`` of a table."""
+        if view := self.tables[table].view:
+            return self.spark.sql(view, **{name: self.read(name) for name in self.tables if f"{{{name}}}" in view})
+        schema, paths = self.schema(table), self.paths(table, parts)
         if not paths:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.schema(schema).parquet(*paths)
@@ -81,16 +94,33 @@ class Version:
 class Draft(Version):
     """A version being written. Reads show its own writes; a table can be written once."""
 
-    def declare(self, table: str, schema: StructType, adopt: str | None = None) -> None:
-        """Create a typed table for appends unless it exists: empty, or with the Parquet data at ``adopt`` in place."""
+    def declare(self, table: str, schema: StructType, adopt: str | None = None, sorted_by: Sequence[str] = ()) -> None:
+        """Create a typed table for appends unless it exists: empty, or with the Parquet data at ``adopt`` in place.
+
+        Each append is laid out in the order ``sorted_by``, so that a filter on its first column skips most files.
+        """
         adopted = adopt and FileSystem(self.spark, adopt).absolute(adopt)
-        self.tables.setdefault(table, Table(schema.jsonValue(), adopted=adopted, grows=True))
+        self.tables.setdefault(table, Table(schema.jsonValue(), adopted=adopted, grows=True, sorted_by=sorted_by))
+
+    def declare_view(self, name: str, schema: StructType, query: str) -> None:
+        """Make a SQL query, which names tables in braces, readable like a table."""
+        self.tables[name] = Table(schema.jsonValue(), view=query)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         rows.write.parquet(f"{self.path}/{table}")
         self.tables[table] = Table(rows.schema.jsonValue(), [self.name])
 
+    def replace_parts(self, table: str, rows: DataFrame, column: str, old_parts: Collection[str] = ()) -> None:
+        """Give up ``old_parts`` and write one part per value of ``column``, a plain name. Other parts stay put."""
+        path = f"{self.path}/{table}"
+        rows.withColumn("part", F.col(column)).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        folders = FileSystem(self.spark, path).list_names(path)
+        written = {name.removeprefix("part="): self.name for name in folders if name.startswith("part=")}
+        before = self.tables[table].parts if table in self.tables else {}
+        kept = {part: version for part, version in before.items() if part not in old_parts}
+        self.tables[table] = Table(rows.schema.jsonValue(), parts=kept | written)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, at a cost that doesn't grow with the table. Column names and types must be the table's."""
         self.declare(table, rows.schema)
@@ -99,14 +129,12 @@ class Draft(Version):
             raise ValueError(f"cannot append {rows.schema.simpleString()} to {table}: {schema.simpleString()}")
         kept = list(stored.versions)
         if kept and FileSystem(self.spark, self.root).size(self.paths(table)[-1]) < SMALL_FOLDER_BYTES:
-            rows = rows.union(self.read_last_folder(table))
+            rows = rows.union(self.spark.read.schema(schema).parquet(self.paths(table)[-1]))
             kept.pop()
+        if stored.sorted_by:
+            rows = rows.orderBy(*stored.sorted_by)
         rows.write.parquet(f"{self.path}/{table}")
-        self.tables[table] = Table(stored.schema, [*kept, self.name], stored.adopted, grows=True)
-
-    def read_last_folder(self, table: str) -> DataFrame:
-        """The rows of the table's latest write, with any small appends that it took in."""
-        return self.spark.read.schema(self.schema(table)).parquet(self.paths(table)[-1])
+        self.tables[table] = replace(stored, versions=[*kept, self.name])
 
     def write_all(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
@@ -121,8 +149,8 @@ class TableFolder:
     """A folder of published tables.
 
     Of the versions that this object wrote, it keeps the last ``keep`` for readers that are still on them, and
-    removes those that no kept version needs. It removes nothing that an earlier run wrote: :meth:`superseded`
-    lists that for a retention policy.
+    removes those that no kept version needs. It removes nothing that an earlier run wrote: that is marked as
+    superseded, and :meth:`superseded` lists it for a retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 2):
@@ -134,13 +162,7 @@ class TableFolder:
 
     def latest(self) -> Version | None:
         """The current version, or None if no run has completed."""
-        for name in reversed(self._names()):
-            marker = f"{self.path}/{name}/{COMPLETE}"
-            if self._files.exists(marker):
-                content = json.loads(self._files.read_text(marker))
-                tables = {table: Table(**entry) for table, entry in content["tables"].items()}
-                return Version(self.spark, self.path, name, tables, content["notes"])
-        return None
+        return self._latest_of(self._names())
 
     def current(self) -> Version:
         """The current version; an error if no run has completed."""
@@ -159,8 +181,10 @@ class TableFolder:
 
         Tables and notes that the block leaves alone carry over, unless the version is to be ``fresh``.
         """
-        base = self.latest()
-        name = f"v{max(map(_number, self._names()), default=0) + 1:06d}"
+        names = self._names()
+        base = self._latest_of(names)
+        needed_before = _needed_by(base) if base else set()
+        name = f"v{max(map(_number, names), default=0) + 1:06d}"
         tables, notes = (base.tables, base.notes) if base and not fresh else ({}, {})
         draft = Draft(self.spark, self.path, name, tables, notes)
         folder = NewFolder(self.spark, draft.path)
@@ -171,6 +195,8 @@ class TableFolder:
             raise RuntimeError(f"another run published in {self.path} meanwhile; run again")
         content = {"tables": {table: asdict(entry) for table, entry in draft.tables.items()}, "notes": draft.notes}
         self._files.create_text(f"{draft.path}/{COMPLETE}", json.dumps(content))
+        for old in needed_before - _needed_by(draft):
+            self._files.create_marker(f"{self.path}/{old}/{SUPERSEDED}")
         self._made[name] = folder
         self._kept.append(draft)
         self._remove_own_superseded()
@@ -184,6 +210,15 @@ class TableFolder:
     def _names(self) -> list[str]:
         return sorted((name for name in self._files.list_names(self.path) if re.fullmatch(r"v\d+", name)), key=_number)
 
+    def _latest_of(self, names: Sequence[str]) -> Version | None:
+        for name in reversed(names):
+            marker = f"{self.path}/{name}/{COMPLETE}"
+            if self._files.exists(marker):
+                content = json.loads(self._files.read_text(marker))
+                tables = {table: Table(**entry) for table, entry in content["tables"].items()}
+                return Version(self.spark, self.path, name, tables, content["notes"])
+        return None
+
     def _remove_own_superseded(self) -> None:
         for name in self._made.keys() - set().union(*map(_needed_by, self._kept)):
             self._made.pop(name).remove()
