@@ -50,6 +50,7 @@ def _habits(rows: DataFrame) -> DataFrame:
     shares = _choices(rows, []).select(
         "choice",
         (F.col("n") / whole_ledger["n"]).alias("share"),
+        (F.max("n").over(Window.partitionBy("aspect")) / whole_ledger["n"]).alias("largest_share"),
         (whole_ledger["total"] / whole_ledger["n"]).alias("ledger_mean"),
         (whole_ledger["squares"] / whole_ledger["n"]).alias("ledger_mean_square"),
     )
@@ -57,7 +58,9 @@ def _habits(rows: DataFrame) -> DataFrame:
     # Every aspect covers all of a counterparty's movements, so any one of them gives its moments.
     summaries = [f"sum({name}) FILTER (WHERE aspect = 'timing') AS {name}" for name in _MOMENTS]
     summaries += [f"max({name}) AS {name}" for name in ("ledger_mean", "ledger_mean_square")]
-    summaries += [f"max(weight) FILTER (WHERE aspect = '{aspect}') AS usual_{aspect}" for aspect in CHOICES]
+    # For a newcomer, the most usual choice is the ledger's, even if it has not made that one itself.
+    usual = f"max(greatest(weight, {PRIOR_MOVEMENTS} * largest_share))"
+    summaries += [f"{usual} FILTER (WHERE aspect = '{aspect}') AS usual_{aspect}" for aspect in CHOICES]
     return (
         weighted.withColumn("weight", F.expr(f"n - 1 + {PRIOR_MOVEMENTS} * share"))
         .groupBy("counterparty")

@@ -27,6 +27,8 @@ BANDS_PER_DOUBLING = 8
 TAIL_SHARE = 0.2
 MIN_TAIL_CELLS = 1000
 MAX_TAIL_CELLS = 100_000
+# A square has up to 30 digits. Its upper and lower 15 are summed apart, so that no count overflows a decimal.
+SQUARE_SPLIT = 10**15
 
 _STEPS = """product_id bigint, currency string, step bigint, state string,
             outer_low bigint, low bigint, high bigint, outer_high bigint"""
@@ -67,6 +69,7 @@ def unusual_amounts(movements: DataFrame, deviations: float = 4.5) -> DataFrame:
 
 def _cells(amounts: DataFrame) -> DataFrame:
     """Disjoint ranges ``low`` to ``high`` that cover each group, with their count, sum and sum of squares."""
+    square = "(CAST(cents AS DECIMAL(15, 0)) * CAST(cents AS DECIMAL(15, 0)))"
     singles = amounts.selectExpr(
         *GROUP,
         "step",
@@ -75,12 +78,13 @@ def _cells(amounts: DataFrame) -> DataFrame:
         "cents AS high",
         "count AS n",
         "CAST(cents AS DECIMAL(15, 0)) * count AS total",
-        "CAST(cents AS DECIMAL(15, 0)) * cents * count AS squares",
+        f"CAST({square} DIV {SQUARE_SPLIT} AS DECIMAL(15, 0)) * count AS upper",
+        f"CAST({square} % {SQUARE_SPLIT} AS DECIMAL(15, 0)) * count AS lower",
     )
     bands = singles.groupBy(*GROUP, "step", "band").agg(
         F.min("low").alias("low"),
         F.max("high").alias("high"),
-        *[F.sum(name).alias(name) for name in ("n", "total", "squares")],
+        *[F.sum(name).alias(name) for name in ("n", "total", "upper", "lower")],
         F.count("*").alias("entries"),
     )
     group, entries = Window.partitionBy(*GROUP), F.sum("entries")
@@ -98,7 +102,9 @@ def _clipper(deviations: Fraction) -> Callable[[pa.Table], pa.Table]:
 
     def clip(group: pa.Table) -> pa.Table:
         cells = deque(SimpleNamespace(**cell) for cell in group.sort_by("low").to_pylist())
-        n, total, squares = (sum(map(int, group[name].to_pylist())) for name in ("n", "total", "squares"))
+        for cell in cells:
+            cell.total, cell.squares = int(cell.total), int(cell.upper) * SQUARE_SPLIT + int(cell.lower)
+        n, total, squares = (sum(getattr(cell, name) for cell in cells) for name in ("n", "total", "squares"))
         steps, step, state = [], cells[0].step, "clipped"
         while state == "clipped":
             step += 1
@@ -108,7 +114,7 @@ def _clipper(deviations: Fraction) -> Callable[[pa.Table], pa.Table]:
             low, high = max(-((reach - total) // n), outer_low), min((total + reach) // n, outer_high)
             while cells[0].high < low or cells[-1].low > high:
                 cell = cells.popleft() if cells[0].high < low else cells.pop()
-                n, total, squares = n - cell.n, total - int(cell.total), squares - int(cell.squares)
+                n, total, squares = n - cell.n, total - cell.total, squares - cell.squares
             if (low, high) == (outer_low, outer_high):
                 state = "settled"
             elif cells[0].low < low or cells[-1].high > high:

@@ -17,7 +17,7 @@ import pytest
 from cashtide.models import outliers
 from cashtide.models.regimes import liquidity_regimes
 from cashtide.operators.aliases import counterparty_alias_groups
-from tests.support import day, in_order, movement, rows, table
+from tests.support import day, frame, in_order, movement, rows, table
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +144,13 @@ def test_liquidity_regimes(spark):
         for start, end in regimes_by_brute_force(nets)
     ]
     assert rows(liquidity_regimes(table(spark, "movements", movements))) == in_order(expected)
+
+
+def test_sums_of_squares_stay_exact_for_very_many_of_the_largest_amounts(spark):
+    largest, n = 10**15 - 1, 2 * 10**8
+    amounts = frame(spark, product_id=[1] * 2, currency=["PEN"] * 2, step=[0] * 2, cents=[largest, 1], count=[n, 1])
+    cells = outliers._cells(amounts).toArrow()
+    squares = sum(int(cell["upper"]) * outliers.SQUARE_SPLIT + int(cell["lower"]) for cell in cells.to_pylist())
+    assert squares == n * largest**2 + 1
+    last = outliers._clipper(Fraction(9, 2))(cells).to_pylist()[-1]
+    assert (last["state"], last["low"], last["high"]) == ("settled", largest, largest)

@@ -234,6 +234,15 @@ def test_planted_anomalies_lead_the_queue_with_their_reason(spark):
     assert all(0 <= row.anomaly_score < queue[3].anomaly_score / 2 for row in queue[4:])
 
 
+def test_a_newcomer_is_judged_against_everyone(spark):
+    records = [movement(number) for number in range(98)] + [movement(98, counterparty="ordinary")]
+    records.append(movement(99, "2024-01-07", counterparty="odd", product_id=2, currency="USD"))
+    scores = movement_anomaly_scores(table(spark, "movements", records)).where("movement_id >= 98")
+    ordinary, odd = rows(scores, "product_score", "currency_score", "timing_score")
+    assert ordinary == (0, 0, 0)
+    assert odd == pytest.approx([np.log(99)] * 3)
+
+
 def test_every_awkward_movement_gets_a_finite_score(spark):
     movements = awkward_tables()["movements"]
     scores = movement_anomaly_scores(table(spark, "movements", movements)).toPandas()
