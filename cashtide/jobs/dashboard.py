@@ -1,25 +1,46 @@
 """Publish the data behind the treasury dashboard."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.operators.alerts import critical_days
+from cashtide.operators.catalog import enrich_with_product
+from cashtide.operators.filters import slice_movements
 from cashtide.operators.flows import currency_totals, monthly_net_by_currency
 from cashtide.operators.liquidity import liquidity_series
 from cashtide.operators.products import daily_product_flow, product_distribution
+from cashtide.operators.selections import filtered_cards, match_selections, one_selection
 from cashtide.operators.sketches import counterparty_sketches
+from cashtide.scaling.scratch import scratch_scope, staged
+from cashtide.scaling.sizes import in_few_tasks
+from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import TableFolder, Version
 
+# What is published for a selection, each with the expression whose sum is its control total.
+DATASETS = {
+    "currency_totals": "net_flow",
+    "monthly_net_by_currency": "pen_net_flow + usd_net_flow",
+    "liquidity_series": "balance",
+    "product_distribution": "volume",
+    "critical_days": "net_flow",
+    "detail": "amount",
+}
+
 
-def refresh_dashboard(movements: DataFrame, products: DataFrame, output: str) -> Version:
+def refresh_dashboard(
+    movements: DataFrame, products: DataFrame, output: str, register_as: str | None = None
+) -> Version:
     """Replace the filterable table ``flows`` and the dataset of each visual, all together.
 
-    The ledger is read once: the visuals are computed from the stored ``flows``.
+    The ledger is read once: the visuals are computed from the stored ``flows``. With ``register_as``, the tables
+    get fixed names in that SQL database.
     """
     with TableFolder(movements.sparkSession, output).publish() as draft:
         draft.replace("flows", daily_product_flow(movements, products))
-        # Whatever is not an inflow was subtracted in the net flow, so the gross volume follows from the two.
-        flows = draft.read("flows").withColumn("volume", F.expr("inflow + (inflow - net_flow)"))
+        flows = _with_volume(in_few_tasks(draft.read("flows")))
         draft.write_all(
             {
                 "currency_totals": currency_totals(flows),
@@ -29,11 +50,71 @@ def refresh_dashboard(movements: DataFrame, products: DataFrame, output: str) ->
                 "critical_days": critical_days(flows),
             }
         )
+    if register_as:
+        register_tables(draft, register_as)
     return draft
 
 
+def publish_selections(
+    movements: DataFrame, products: DataFrame, output: str, selections: DataFrame, register_as: str | None = None
+) -> Version:
+    """Replace the dataset of each visual and the ``detail`` behind them, for every selection under its ``filter_id``.
+
+    A selection's movements count as a whole ledger, so its balances start at zero. With ``register_as``, the
+    datasets get fixed names in that SQL database.
+    """
+    by = ["filter_id"]
+    with scratch_scope(), TableFolder(movements.sparkSession, output).publish(fresh=True) as draft:
+        daily = _with_volume(staged(daily_product_flow(movements, products)))
+        flows, named = match_selections(daily, selections), enrich_with_product(movements, products)
+        draft.write_all(
+            {
+                "currency_totals": filtered_cards(daily, selections).drop("n_movements"),
+                "monthly_net_by_currency": monthly_net_by_currency(flows, by=by),
+                "liquidity_series": liquidity_series(flows, by=by),
+                "product_distribution": product_distribution(flows, by=by),
+                "critical_days": critical_days(flows, by=by),
+                "detail": match_selections(named, selections).select(*by, *named.columns),
+            }
+        )
+    if register_as:
+        register_tables(draft, register_as)
+    return draft
+
+
+def publish_own_selection(
+    movements: DataFrame,
+    products: DataFrame,
+    output: str,
+    currencies: Sequence[str] | None = None,
+    product_names: Sequence[str] | None = None,
+    start: datetime.date | None = None,
+    end: datetime.date | None = None,
+    register_as: str | None = None,
+) -> Version:
+    """:func:`publish_selections` for one set of filters, each optional. Currencies and dates reach the scan."""
+    selection = one_selection(movements.sparkSession, currencies, product_names, start, end)
+    in_view = slice_movements(movements, currencies, start=start, end=end)
+    return publish_selections(in_view, products, output, selection, register_as)
+
+
+def selection_totals(selections: DataFrame, database: str) -> DataFrame:
+    """Rows and control total per selection and dataset, as read back through the names in a SQL database."""
+    datasets = F.explode(F.lit(list(DATASETS))).alias("dataset")
+    rows = selections.select("filter_id", datasets, F.lit(0).alias("n"), F.lit(0).alias("value"))
+    for name, control in DATASETS.items():
+        published = selections.sparkSession.table(f"{database}.{name}")
+        rows = rows.union(published.selectExpr("filter_id", f"'{name}'", "1", f"CAST({control} AS DECIMAL(38, 2))"))
+    return rows.groupBy("filter_id", "dataset").agg(F.sum("n").alias("n_rows"), F.sum("value").alias("control_total"))
+
+
 def publish_counterparty_sketches(movements: DataFrame, products: DataFrame, output: str) -> Version:
     """Replace ``counterparty_sketches``, which answers distinct counts for any selection without the ledger."""
     with TableFolder(movements.sparkSession, output).publish() as draft:
         draft.replace("counterparty_sketches", counterparty_sketches(movements, products))
     return draft
+
+
+def _with_volume(flows: DataFrame) -> DataFrame:
+    """Whatever is not an inflow was subtracted in the net flow, so the gross volume follows from the two."""
+    return flows.withColumn("volume", F.expr("inflow + (inflow - net_flow)"))

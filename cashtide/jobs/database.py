@@ -17,7 +17,7 @@ from cashtide.scaling.joins import join_lookup
 from cashtide.scaling.scratch import checkpointed, scratch_scope, staged
 from cashtide.schemas import MOVEMENT_COLUMNS, MOVEMENTS, PRODUCTS
 from cashtide.sources.csv_files import read_lines
-from cashtide.sources.csv_records import LINE_KEY
+from cashtide.sources.csv_records import LINE_KEY, joined_lines
 from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import TableFolder, Version
 
@@ -51,24 +51,26 @@ class LedgerDatabase:
         """Create both tables unless they exist.
 
         Given the path of a Parquet table that already meets the constraints, a table starts with its rows. They
-        are read where they lie, and never copied or changed.
+        are read where they lie, and never copied or changed. Movements that are added are stored in date order, so
+        a date range is read without the rest.
         """
         if not self.folder.latest():
             with self.folder.publish() as draft:
                 draft.declare("products", PRODUCTS, adopt=products)
-                draft.declare("movements", MOVEMENTS, adopt=movements)
+                draft.declare("movements", MOVEMENTS, adopt=movements, sorted_by=("value_date", "movement_id"))
 
     def load_products(self, lines: DataFrame) -> None:
         """Append product files by column position, all or none. Rows that are already stored are skipped."""
-        rows = staged(checked_products(lines).where("NOT is_header"))
-        if bad := rows.where("fault IS NOT NULL").orderBy(*LINE_KEY).first():
-            raise ConstraintError(f"{bad.file_id}, line {bad.line_no}, {bad.fault}")
-        with self.folder.publish() as draft:
-            stored = draft.read("products")
-            new = rows.select(*PRODUCTS.names).join(stored, PRODUCTS.names, "left_anti")
-            if repeated := new.union(stored).groupBy("product_id").count().where("count > 1").first():
-                raise ConstraintError(f"product {repeated.product_id} would be listed twice")
-            draft.append("products", new)
+        with scratch_scope():
+            rows = staged(checked_products(lines).where("NOT is_header"))
+            if bad := rows.where("fault IS NOT NULL").orderBy(*LINE_KEY).first():
+                raise ConstraintError(f"{bad.file_id}, line {bad.line_no}, {bad.fault}")
+            with self.folder.publish() as draft:
+                stored = draft.read("products")
+                new = rows.select(*PRODUCTS.names).join(stored, PRODUCTS.names, "left_anti")
+                if repeated := new.union(stored).groupBy("product_id").count().where("count > 1").first():
+                    raise ConstraintError(f"product {repeated.product_id} would be listed twice")
+                draft.append("products", new)
 
     def load_movements(self, lines: DataFrame) -> DataFrame:
         """Append ledger files by column position, each whole or not at all, and give the verdict on each.
@@ -88,11 +90,13 @@ class LedgerDatabase:
         """Insert the feed's valid new ids, and give each distinct posting with its ``outcome``.
 
         Stored rows stay as they are. Conflicting and invalid postings go to ``quarantine``, each of them once.
+        The outcomes stay readable as the table ``last_merge``.
         """
-        # One row per id, so that the primary key holds even against a feed whose copies disagree.
-        postings = staged(feed.dropDuplicates(["movement_id"]))
-        with self.folder.publish() as draft:
-            outcomes = staged(classify_postings(postings, draft.read("movements"), draft.read("products")))
+        with scratch_scope(), self.folder.publish() as draft:
+            # One row per id, so that the primary key holds even against a feed whose copies disagree.
+            postings = staged(feed.dropDuplicates(["movement_id"]))
+            draft.replace("last_merge", classify_postings(postings, draft.read("movements"), draft.read("products")))
+            outcomes = draft.read("last_merge")
             draft.declare("quarantine", outcomes.schema)
             refused = outcomes.where("outcome IN ('conflict', 'invalid')").subtract(draft.read("quarantine"))
             inserted = outcomes.where("outcome = 'inserted'").select(*MOVEMENT_COLUMNS)
@@ -125,19 +129,32 @@ def report_totals(state: Version) -> DataFrame:
 
 
 def run_database_reports(
-    spark: SparkSession, ledger_csv: str, database_path: str, products_csv: str | None = None, name: str | None = None
+    spark: SparkSession,
+    ledger_csv: str,
+    database_path: str,
+    products_csv: str | None = None,
+    name: str | None = None,
+    *,
+    multiline: bool = False,
 ) -> Version:
     """Create the tables unless they exist, load the products and then the ledger files, and store the reports.
 
-    With ``name``, the tables are also registered under that database name, for SQL.
+    With ``name``, the tables are also registered under that database name, for SQL. With ``multiline``, as in
+    :func:`read_lines`, the table ``joined_lines`` says how many lines of each ledger file continued a record.
     """
     database = LedgerDatabase(spark, database_path)
     database.create_tables()
-    if products_csv:
-        database.load_products(read_lines(spark, products_csv))
-    verdicts = database.load_movements(read_lines(spark, ledger_csv))
-    log.info("%d of %d files loaded", *verdicts.selectExpr("count_if(status = 'loaded')", "count(*)").first())
-    state = database.refresh_reports()
+    with scratch_scope():
+        if products_csv:
+            database.load_products(read_lines(spark, products_csv, multiline=multiline))
+        lines = read_lines(spark, ledger_csv, multiline=multiline)
+        verdicts = database.load_movements(lines)
+        log.info("%d of %d files loaded", *verdicts.selectExpr("count_if(status = 'loaded')", "count(*)").first())
+        if multiline:
+            with database.folder.publish() as draft:
+                draft.replace("joined_lines", lines.groupBy("file_id").agg(F.sum(joined_lines()).alias("n_joined")))
+            log.info("%d lines joined", draft.read("joined_lines").agg(F.sum("n_joined")).first()[0] or 0)
+        state = database.refresh_reports()
     if name:
         register_tables(state, name)
     return state

@@ -1,38 +1,52 @@
 """Take delivered CSV files in as raw text tables, keeping what cannot be read."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.conventions import MOVEMENT_HEADERS
 from cashtide.operators.cleaning import is_incomplete
-from cashtide.scaling.scratch import scratch_scope, staged
+from cashtide.scaling.scratch import scratch_scope, staged_with_totals
 from cashtide.sources.csv_records import SET_ASIDE_KINDS, parse_by_header, records, set_aside_lines
 from cashtide.sources.publishing import TableFolder, Version
 
+_COUNTS = {
+    "n_records": "count_if(kind = 'record')",
+    "n_set_aside": f"count_if(kind IN {SET_ASIDE_KINDS})",
+    "n_empty": "count_if(kind = 'empty')",
+    "n_joined": "coalesce(sum(n_joined), 0)",
+}
+
+
+@dataclass(frozen=True)
+class Intake:
+    """Lines that were ``parsed`` once and stored. The four counts account for every line after the headers."""
+
+    parsed: DataFrame
+    n_records: int
+    n_set_aside: int
+    n_empty: int
+    n_joined: int
+
+    def ledger_tables(self) -> dict[str, DataFrame]:
+        """``raw_records``, ``set_aside_lines`` and ``files``, which has the counts of each ledger file."""
+        counts = [F.expr(count).alias(name) for name, count in _COUNTS.items()]
+        incomplete = F.count_if((F.col("kind") == "record") & is_incomplete()).alias("n_incomplete")
+        files = self.parsed.groupBy("file_id").agg(*counts, incomplete)
+        return {"raw_records": records(self.parsed), "set_aside_lines": set_aside_lines(self.parsed), "files": files}
+
 
-def intake_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """``raw_records``, ``set_aside_lines`` and ``files``, which accounts for every line after each header.
-
-    Parsing costs less than storing, so the lines are parsed once for the records and once for a small tally, in
-    which only the set-aside lines keep rows of their own.
-    """
-    parsed = parse_by_header(lines)
-    place = F.expr("IF(line_text IS NULL, NULL, line_no) AS line_no")
-    tally = staged(
-        parsed.groupBy("file_id", "kind", place, "line_text").agg(
-            F.count("*").alias("n"), F.count_if(is_incomplete()).alias("incomplete")
-        )
-    )
-    files = tally.groupBy("file_id").agg(
-        F.expr("sum(IF(kind = 'record', n, 0)) AS n_records"),
-        F.expr(f"sum(IF(kind IN {SET_ASIDE_KINDS}, n, 0)) AS n_set_aside"),
-        F.expr("sum(IF(kind = 'empty', n, 0)) AS n_empty"),
-        F.expr("sum(IF(kind = 'record', incomplete, 0)) AS n_incomplete"),
-    )
-    return {"raw_records": records(parsed), "set_aside_lines": set_aside_lines(tally), "files": files}
+def take_in(lines: DataFrame, headers: Mapping[str, str] = MOVEMENT_HEADERS) -> Intake:
+    """Parse the lines by header name, store the result and count its kinds."""
+    counts = {name: F.expr(count) for name, count in _COUNTS.items()}
+    parsed, totals = staged_with_totals(parse_by_header(lines, headers), **counts)
+    return Intake(parsed, **totals)
 
 
 def publish_raw_records(lines: DataFrame, output: str) -> Version:
-    """Replace the :func:`intake_tables` in ``output``."""
+    """Replace the :meth:`Intake.ledger_tables` in ``output``."""
     with scratch_scope(), TableFolder(lines.sparkSession, output).publish() as draft:
-        draft.write_all(intake_tables(lines))
+        draft.write_all(take_in(lines).ledger_tables())
     return draft

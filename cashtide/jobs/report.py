@@ -4,13 +4,15 @@ import datetime
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.conventions import PRODUCT_HEADERS
 from cashtide.jobs.cleaning import note_row_counts
 from cashtide.jobs.controls import control_totals
-from cashtide.jobs.intake import intake_tables
+from cashtide.jobs.intake import Intake, take_in
 from cashtide.operators.alerts import alerts_or_placeholder, liquidity_alerts
 from cashtide.operators.cleaning import INGEST_ORDER, clean_movements, clean_products
 from cashtide.operators.counterparties import counterparty_report
@@ -20,10 +22,12 @@ from cashtide.operators.liquidity import daily_report
 from cashtide.operators.products import product_summary
 from cashtide.operators.summary import executive_summary, summary_text
 from cashtide.scaling.parallel import run_together
-from cashtide.scaling.scratch import checkpointed, scratch_scope
-from cashtide.sources.csv_files import read_lines, read_products_csv, write_csv
-from cashtide.sources.csv_records import LINE_KEY
+from cashtide.scaling.scratch import scratch_scope, staged
+from cashtide.scaling.sizes import in_few_tasks
+from cashtide.sources.csv_files import read_lines, write_csv
+from cashtide.sources.csv_records import LINE_KEY, records, set_aside_lines
 from cashtide.sources.filesystem import FileSystem
+from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import TableFolder, Version
 
 # The report's sheets, each with the column whose sum is its control total.
@@ -35,33 +39,65 @@ SHEETS = {
     "liquidity_alerts": "net_flow",
     "detail": "amount",
 }
+# What tells the rows of each sheet apart: an item, and in some the currency.
+SHEET_KEYS = {
+    "daily_flow": ("value_date", "currency"),
+    "monthly_summary": ("month", "currency"),
+    "by_product": ("product_name", "currency"),
+    "top_counterparties": ("counterparty", "NULL"),
+    "liquidity_alerts": ("value_date", "NULL"),
+    "detail": ("movement_id", "NULL"),
+}
 
 
 def run_report(
-    spark: SparkSession, ledger_csv: str, products_csv: str, output: str, run_date: datetime.date, **options: bool
+    spark: SparkSession,
+    ledger_csv: str,
+    products_csv: str,
+    output: str,
+    run_date: datetime.date,
+    *,
+    multiline: bool = False,
+    **options: Any,
 ) -> Version:
     """Read both CSV inputs by header name, clean them, publish the report and print its summary.
 
-    The ``options`` are ``strict`` and ``csv``, as in :meth:`ReportArchive.publish`.
+    Unreadable lines of either input are published beside the sheets. ``multiline`` is as in :func:`read_lines`, and
+    the ``options`` are those of :meth:`ReportArchive.publish`.
     """
-    products = clean_products(read_products_csv(spark, products_csv), LINE_KEY)
-    return report_from_lines(read_lines(spark, ledger_csv), products, output, run_date, **options)
+    with scratch_scope():
+        lines = read_lines(spark, ledger_csv, multiline=multiline)
+        catalogue = take_in(read_lines(spark, products_csv, multiline=multiline), PRODUCT_HEADERS)
+        products = clean_products(records(catalogue.parsed), LINE_KEY)
+        return report_from_lines(lines, products, output, run_date, catalogue, **options)
 
 
 def report_from_lines(
-    lines: DataFrame, products: DataFrame, output: str, run_date: datetime.date, **options: bool
+    lines: DataFrame,
+    products: DataFrame,
+    output: str,
+    run_date: datetime.date,
+    catalogue: Intake | None = None,
+    **options: Any,
 ) -> Version:
-    """:func:`run_report` for ledger files that are already a table of lines, and a clean catalogue."""
+    """:func:`run_report` for a table of ledger lines and clean ``products``, read from ``catalogue`` if given."""
     archive = ReportArchive(lines.sparkSession, output)
     with scratch_scope():
-        intake = intake_tables(lines)
-        raw = intake.pop("raw_records")
-        n_records, n_set_aside = intake["files"].groupBy().sum("n_records", "n_set_aside").fillna(0).first()
-        report = archive.publish(run_date, raw, products, LINE_KEY, attachments=intake, n_raw=n_records, **options)
+        intake = take_in(lines)
+        tables = intake.ledger_tables()
+        raw = tables.pop("raw_records")
+        if catalogue:
+            tables["set_aside_product_lines"] = set_aside_lines(catalogue.parsed)
+        options |= {"attachments": tables, "n_raw": intake.n_records}
+        report = archive.publish(run_date, raw, products, LINE_KEY, **options)
     print(f"Treasury report of {run_date}")
-    print(f"{n_records:,} rows loaded, {report.notes['rows_removed']:,} removed; {n_set_aside:,} lines set aside")
+    print(f"{intake.n_records:,} rows loaded, {report.notes['rows_removed']:,} removed; {_line_counts(intake)}")
+    if catalogue:
+        print(f"{catalogue.n_records:,} products loaded; {_line_counts(catalogue)}")
     print(report.notes["summary"])
     print(f"Published in {report.path}")
+    for path in archive.folder(run_date).superseded():
+        print(f"Superseded: {path}")
     return report
 
 
@@ -70,7 +106,7 @@ def build_reports(ledger: DataFrame) -> dict[str, DataFrame]:
 
     The ledger is read twice: for the counterparties, and for one small table from which all the rest follows.
     """
-    totals = checkpointed(flow_totals(ledger, [*DAY, "product_name"], [*ACTIVITY, "volume", "n_rows"]))
+    totals = in_few_tasks(staged(flow_totals(ledger, [*DAY, "product_name"], [*ACTIVITY, "volume", "n_rows"])))
     return {
         "daily_flow": daily_report(totals),
         "monthly_summary": monthly_summary(totals),
@@ -81,6 +117,34 @@ def build_reports(ledger: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def report_changes(before: Version, after: Version) -> DataFrame:
+    """The rows of each sheet that were ``added``, ``changed`` or ``removed``, with their old and new figure."""
+
+    def keyed(report: Version, sheet: str, side: str) -> DataFrame:
+        item, currency = SHEET_KEYS[sheet]
+        key = f"struct(string({item}) AS item, string({currency}) AS currency) AS key"
+        return report.read(sheet).selectExpr(key, f"struct(*) AS {side}")
+
+    changes = [
+        keyed(before, sheet, "old")
+        .join(keyed(after, sheet, "new"), "key", "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            f"'{sheet}' AS sheet",
+            "key.*",
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS row_change",
+            *[f"CAST({side}.{figure} AS DECIMAL(38, 2)) AS {side}_figure" for side in ("old", "new")],
+        )
+        for sheet, figure in SHEETS.items()
+    ]
+    return reduce(DataFrame.union, changes)
+
+
+def report_database(name: str, run_date: datetime.date) -> str:
+    """The SQL database in which a report registered as ``name`` has its sheets."""
+    return f"{name}_{run_date:%Y%m%d}"
+
+
 class ReportArchive:
     """The published reports, one folder per run date. A rerun replaces its own date's report and no other."""
 
@@ -104,6 +168,8 @@ class ReportArchive:
         *,
         strict: bool = False,
         csv: bool = False,
+        changes: bool = False,
+        register_as: str | None = None,
         attachments: Mapping[str, DataFrame] | None = None,
         n_raw: int | None = None,
     ) -> Version:
@@ -111,11 +177,16 @@ class ReportArchive:
 
         The detail sheet is written first and the others are computed from it, so cleaning runs only once. With
         ``strict``, an unreadable date stops the run before anything is written. With ``csv``, each sheet also
-        goes out as CSV files, for a spreadsheet. ``n_raw`` spares counting ``raw`` where that is known.
+        goes out as CSV files, for a spreadsheet. With ``changes``, the table of that name lists how this issue
+        differs from the one it replaces, if any. With ``register_as``, the tables get fixed SQL names in the
+        :func:`report_database`. ``n_raw`` spares counting ``raw`` where that is known.
         """
         ledger = clean_movements(raw, products, order, strict=strict)
-        with self.folder(run_date).publish(fresh=True) as draft:
-            draft.write_all({"detail": movement_detail(ledger), **(attachments or {})})
+        folder = self.folder(run_date)
+        # In date order within each file, a filter on the date skips most pages.
+        by_date = movement_detail(ledger).sortWithinPartitions("value_date")
+        with scratch_scope(), folder.publish(fresh=True) as draft:
+            draft.write_all({"detail": by_date, **(attachments or {})})
             detail = draft.read("detail")
             sheets = build_reports(detail)
             summary = sheets.pop("executive_summary")
@@ -123,11 +194,15 @@ class ReportArchive:
                 self.spark,
                 lambda: draft.write_all(sheets),
                 lambda: draft.notes.update(summary=summary_text(summary)),
-                lambda: note_row_counts(draft, raw.count() if n_raw is None else n_raw, detail.count()),
+                lambda: note_row_counts(draft, raw.count() if n_raw is None else n_raw, in_few_tasks(detail).count()),
             )
+            if changes:
+                draft.replace("changes", report_changes(folder.latest() or draft, draft))
             if csv:
                 for sheet, rows in {**sheets, "detail": detail}.items():
                     write_csv(rows, f"{draft.path}/csv/{sheet}")
+        if register_as:
+            register_tables(draft, report_database(register_as, run_date))
         return draft
 
     def reports(self) -> dict[datetime.date, Version]:
@@ -150,3 +225,7 @@ class ReportArchive:
 def sheet_totals(report: Version) -> DataFrame:
     """Rows and control total of each sheet of one report, as read back."""
     return control_totals(report, SHEETS, "sheet")
+
+
+def _line_counts(intake: Intake) -> str:
+    return f"{intake.n_set_aside:,} lines set aside, {intake.n_joined:,} joined to the line before"

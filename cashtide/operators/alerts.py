@@ -1,5 +1,7 @@
 """Liquidity alerts: days whose net flow is strictly below zero. A negative balance alone is no alert."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +33,11 @@ def alerts_or_placeholder(alerts: DataFrame) -> DataFrame:
     return alerts.unionByName(message, allowMissingColumns=True).orderBy(*WORST_FIRST)
 
 
-def critical_days(flows: DataFrame, n: int = 31, currency: str = ALERT_CURRENCY) -> DataFrame:
-    """The ``n`` worst alert days with their balance and ``severity_rank``."""
-    rank = F.row_number().over(Window.partitionBy("currency").orderBy(*WORST_FIRST))
-    ranked = _alert_days(flows, currency).withColumn("severity_rank", rank)
-    return ranked.drop("currency").orderBy("severity_rank").limit(n)
+def critical_days(flows: DataFrame, n: int = 31, currency: str = ALERT_CURRENCY, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` worst alert days with their balance and ``severity_rank``, apart for each ``by``."""
+    rank = F.row_number().over(Window.partitionBy(*by, "currency").orderBy(*WORST_FIRST))
+    ranked = _alert_days(flows, currency, by).withColumn("severity_rank", rank)
+    return ranked.where(F.col("severity_rank") <= n).drop("currency").orderBy(*by, "severity_rank")
 
 
 def negative_flow_streaks(flows: DataFrame) -> DataFrame:
@@ -77,5 +79,6 @@ def alert_day_drivers(
     )
 
 
-def _alert_days(flows: DataFrame, currency: str) -> DataFrame:
-    return with_balance(flow_totals(filter_currency(flows, currency), DAY, ["net_flow"])).where("net_flow < 0")
+def _alert_days(flows: DataFrame, currency: str, by: Sequence[str] = ()) -> DataFrame:
+    daily = flow_totals(filter_currency(flows, currency), [*by, *DAY], ["net_flow"])
+    return with_balance(daily, [*by, "currency"]).where("net_flow < 0")

@@ -86,12 +86,14 @@ def monthly_summary(flows: DataFrame) -> DataFrame:
     return monthly.orderBy("month", F.asc_nulls_last("currency"))
 
 
-def monthly_net_by_currency(flows: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
-    """One row per month with movements in any currency, and one net flow column per listed currency."""
-    monthly = label_months(flow_totals(flows, [by_month(), "currency"], ["net_flow"]))
-    wide = monthly.groupBy("month").pivot("currency", list(currencies)).sum("net_flow")
+def monthly_net_by_currency(
+    flows: DataFrame, currencies: Sequence[str] = CURRENCIES, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``by`` and month with movements in any currency, and one net flow column per listed currency."""
+    monthly = label_months(flow_totals(flows, [*by, by_month(), "currency"], ["net_flow"]))
+    wide = monthly.groupBy(*by, "month").pivot("currency", list(currencies)).sum("net_flow")
     columns = [F.coalesce(currency, F.lit(0)).alias(f"{currency.lower()}_net_flow") for currency in currencies]
-    return wide.select("month", *columns).orderBy("month")
+    return wide.select(*by, "month", *columns).orderBy(*by, "month")
 
 
 def currency_totals(flows: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:

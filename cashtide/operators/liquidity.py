@@ -41,15 +41,17 @@ def daily_report(flows: DataFrame) -> DataFrame:
     return in_day_order(with_balance(flow_totals(flows, DAY, ACTIVITY)))
 
 
-def liquidity_series(flows: DataFrame) -> DataFrame:
-    """Every known currency's balance on every active date of the ledger, so that the series can be stacked."""
-    daily = checkpointed(flow_totals(flows, DAY, ["net_flow"]))
+def liquidity_series(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every known currency's balance on every active date, so that the series can be stacked; apart for each ``by``."""
+    daily = checkpointed(flow_totals(flows, [*by, *DAY], ["net_flow"]))
     known = daily.where("currency IS NOT NULL")
     # The list of dates is bounded by the calendar, however large the ledger is.
-    active_dates = daily.agg(F.collect_set("value_date")).scalar()
-    quiet = known.select("currency").distinct().withColumn("dates", active_dates)
-    quiet = quiet.selectExpr("explode(dates) AS value_date", "currency", "0 AS net_flow")
-    return liquidity_position(known.unionByName(quiet))
+    active = daily.groupBy(*by).agg(F.collect_set("value_date").alias("dates"))
+    series = known.select(*by, "currency").distinct()
+    quiet = series.join(active, list(by)) if by else series.withColumn("dates", active.scalar())
+    quiet = quiet.selectExpr(*by, "explode(dates) AS value_date", "currency", "0 AS net_flow")
+    filled = flow_totals(known.unionByName(quiet), [*by, *DAY], ["net_flow"])
+    return with_balance(filled, [*by, "currency"]).orderBy(*by, *DAY)
 
 
 def movement_running_balance(movements: DataFrame) -> DataFrame:

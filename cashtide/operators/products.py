@@ -52,10 +52,10 @@ def product_inflow_ticket(movements: DataFrame, products: DataFrame | None = Non
     return _largest_inflow_first(totals.withColumn("inflow_ticket", mean_amount("inflow", "n_movements")))
 
 
-def product_distribution(flows: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Inflow, outflow and gross volume per product, adding currencies without conversion."""
-    totals = product_totals(flows, products, [], ["inflow", "outflow", "volume"])
-    return totals.orderBy(F.desc("inflow"), "product_name")
+def product_distribution(flows: DataFrame, products: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Inflow, outflow and gross volume per ``by`` and product, adding currencies without conversion."""
+    totals = product_totals(flows, products, by, ["inflow", "outflow", "volume"])
+    return totals.orderBy(*by, F.desc("inflow"), "product_name")
 
 
 def weekly_totals(movements: DataFrame, products: DataFrame | None = None) -> DataFrame:

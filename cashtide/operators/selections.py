@@ -1,22 +1,40 @@
 """Answer every saved dashboard selection at once.
 
 A selection lists ``currencies`` and ``product_names`` and has a ``start_date`` and an ``end_date``, both
-included. A null or empty list, or a null date, restricts nothing; null is never in a list. Selections meet
-totals per day, currency and product, never single movements.
+included. A null or empty list, or a null date, restricts nothing; null is never in a list. Figures come
+from totals per day, currency and product; only a list of the movements themselves has to match single ones.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtide.conventions import CURRENCIES
 from cashtide.operators.flows import ACTIVITY, flow_totals
 from cashtide.operators.liquidity import to_date_window, with_balance
+from cashtide.scaling.joins import join_lookup
+from cashtide.schemas import TABLES
 
 _LISTS = {"currency": "currencies", "product_name": "product_names"}
 _FROM_START = "start_date IS NULL OR value_date >= start_date"
 _UNTIL_END = "end_date IS NULL OR value_date <= end_date"
 
 
+def one_selection(
+    spark: SparkSession,
+    currencies: Sequence[str] | None = None,
+    product_names: Sequence[str] | None = None,
+    start: datetime.date | None = None,
+    end: datetime.date | None = None,
+) -> DataFrame:
+    """A caller's own filters as a table of one selection, with ``filter_id`` 0."""
+    values = [0, list(currencies or ()), list(product_names or ()), start, end]
+    selection = F.struct(*map(F.lit, values)).cast(TABLES["dashboard_filters"].simpleString())
+    return spark.range(1, numPartitions=1).select(selection.alias("selection")).select("selection.*")
+
+
 def match_selections(daily: DataFrame, selections: DataFrame, *, with_history: bool = False) -> DataFrame:
     """Each row of ``daily`` once per selection that it passes; ``with_history`` ignores the start date.
 
@@ -28,7 +46,7 @@ def match_selections(daily: DataFrame, selections: DataFrame, *, with_history: b
         daily = daily.withColumn(f"_{column}", F.expr(f"explode(array_distinct(array({column}, NULL)))"))
     keys = [f"_{column}" for column in _LISTS]
     asked, offered = (side.withColumn("_choice", F.struct(*keys)).drop(*keys) for side in (selections, daily))
-    matched = offered.join(asked, "_choice").drop("_choice").where(_UNTIL_END)
+    matched = join_lookup(offered, asked, ["_choice"]).drop("_choice").where(_UNTIL_END)
     return matched if with_history else matched.where(_FROM_START)
 
 

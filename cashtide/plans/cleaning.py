@@ -7,7 +7,7 @@ from cashtide.operators import cleaning
 from cashtide.plans import sql
 from cashtide.scaling.scratch import scratch_folder
 from cashtide.sources.tables import read_table, read_tables, stream_table
-from cashtide.streaming.raw_rows import live_clean_ledger, read_clean_ledger
+from cashtide.streaming.raw_rows import live_clean_ledger
 
 
 def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ CLEAN_LEDGER_SQL = f"SELECT *, {sql.NET} AS signed_amount FROM ({sql.named_clean
 def stream_clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The clean ledger, kept current from a stream of raw rows in any order."""
     live = live_clean_ledger(stream_table(spark, folder, "raw_movements"), read_table(spark, folder, "raw_products"))
-    return read_clean_ledger(live.catch_up(scratch_folder(spark, "live-ledger")))
+    return live.catch_up(scratch_folder(spark, "live-ledger")).read("ledger")
 
 
 STREAM_CLEAN_LEDGER_SQL = CLEAN_LEDGER_SQL

@@ -1,10 +1,11 @@
 """The datasets behind the dashboard's visuals and filters."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.jobs.dashboard import refresh_dashboard
+from cashtide.jobs.dashboard import DATASETS, publish_selections, refresh_dashboard, selection_totals
 from cashtide.operators import alerts, catalog, filters, flows, liquidity, products, selections
 from cashtide.plans import sql
 from cashtide.plans.ledger import LIQUIDITY_POSITION_SQL
@@ -122,6 +123,42 @@ FILTERED_LIQUIDITY_POSITION_SQL = f"""
     WINDOW so_far AS (PARTITION BY filter_id, currency ORDER BY value_date) QUALIFY in_view"""
 
 
+def dashboard_selection_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every dataset of the dashboard for all saved selections, and give their control totals."""
+    movements, names, saved = read_tables(spark, folder, "movements", "products", "dashboard_filters")
+    database = f"dashboard_{uuid.uuid4().hex}"
+    publish_selections(movements, names, scratch_folder(spark, "selections"), saved, database)
+    return selection_totals(saved, database)
+
+
+DASHBOARD_SELECTION_RUN_SQL = f"""
+    WITH selected AS MATERIALIZED ({SELECTED_MOVEMENTS_SQL}),
+    days AS (SELECT filter_id, currency, value_date, sum({sql.NET}) AS net FROM selected GROUP BY ALL),
+    published(filter_id, dataset, value) AS (
+        SELECT filter_id, 'currency_totals', sum(net)
+        FROM (SELECT filter_id, unnest(['PEN', 'USD']) AS currency FROM dashboard_filters)
+        LEFT JOIN days USING (filter_id, currency) GROUP BY filter_id, currency
+        UNION ALL
+        SELECT filter_id, 'monthly_net_by_currency', sum(net) FILTER (currency IN ('PEN', 'USD'))
+        FROM days GROUP BY filter_id, {sql.MONTH}
+        UNION ALL
+        SELECT filter_id, 'liquidity_series', sum(net) OVER (PARTITION BY filter_id, currency ORDER BY value_date)
+        FROM (SELECT DISTINCT filter_id, value_date FROM days)
+        JOIN (SELECT DISTINCT filter_id, currency FROM days WHERE currency IS NOT NULL) USING (filter_id)
+        LEFT JOIN days USING (filter_id, currency, value_date)
+        UNION ALL
+        SELECT filter_id, 'product_distribution', sum(amount)
+        FROM selected WHERE product_name IS NOT NULL GROUP BY filter_id, product_name
+        UNION ALL
+        SELECT filter_id, 'critical_days', net FROM days WHERE currency = 'PEN' AND net < 0
+        QUALIFY row_number() OVER (PARTITION BY filter_id ORDER BY net) <= 31
+        UNION ALL
+        SELECT filter_id, 'detail', amount FROM selected)
+    SELECT filter_id, dataset, count(published.dataset) AS n_rows, coalesce(sum(value), 0) AS control_total
+    FROM (SELECT filter_id, unnest({list(DATASETS)}) AS dataset FROM dashboard_filters)
+    LEFT JOIN published USING (filter_id, dataset) GROUP BY 1, 2"""
+
+
 def _daily_flows_and_selections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     daily = products.daily_product_flow(*read_tables(spark, folder, "movements", "products"))
     return daily, read_table(spark, folder, "dashboard_filters")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.conventions import MISSING_TOKENS, MOVEMENT_HEADERS
+from cashtide.jobs.corrections import MonthlyLedger
 from cashtide.jobs.database import LedgerDatabase, report_totals
 from cashtide.jobs.export import export_ledger, read_export
 from cashtide.jobs.intake import publish_raw_records
 from cashtide.operators.postings import stored_copies
 from cashtide.plans import counterparties, ledger, sql
 from cashtide.scaling.scratch import scratch_folder
-from cashtide.sources.tables import read_table, read_tables, stream_table, table_path
-from cashtide.streaming.csv_ingest import ingest_lines
+from cashtide.sources.tables import read_table, read_tables, table_path
+from cashtide.streaming.csv_ingest import ingest_line_table
 
 
 def csv_ledger_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +42,8 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     :func:`cashtide.streaming.csv_ingest.ingest_csv_folder` is the same job for CSV files that land in a folder.
     """
-    # A file's lines can lie in any of the table's Parquet files, so what has arrived is taken as one batch.
-    live = ingest_lines(stream_table(spark, folder, "movement_lines", batch_bytes=None))
-    return live.catch_up(scratch_folder(spark, "live-intake")).read("files")
+    live = ingest_line_table(spark, folder)
+    return live.catch_up(scratch_folder(spark, "live-intake")).read("files").drop("n_joined")
 
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -129,19 +129,43 @@ def ledger_merge_feed(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.join(stored_copies(stored, outcomes), "movement_id", "left")
 
 
+_BREAKS_A_RULE = """
+    f.direction NOT IN ('ingreso', 'egreso') OR f.currency NOT IN ('PEN', 'USD')
+    OR (f.product_id IS NOT NULL AND product_name IS NULL)
+    OR length(rtrim(f.counterparty, ' ')) > 50 OR length(rtrim(f.description, ' ')) > 100"""
+
 LEDGER_MERGE_FEED_SQL = f"""
     WITH postings AS (SELECT DISTINCT {sql.LEDGER_COLUMNS} FROM movement_feed)
     SELECT movement_id, outcome, CASE WHEN outcome <> 'invalid' THEN amount END AS stored_amount
     FROM (SELECT movement_id, coalesce(m.amount, f.amount) AS amount,
                  CASE WHEN f IS NOT DISTINCT FROM m THEN 'already_stored'
                       WHEN m.movement_id IS NOT NULL THEN 'conflict'
-                      WHEN f.direction NOT IN ('ingreso', 'egreso') OR f.currency NOT IN ('PEN', 'USD')
-                        OR (f.product_id IS NOT NULL AND product_name IS NULL)
-                        OR length(rtrim(f.counterparty, ' ')) > 50 OR length(rtrim(f.description, ' ')) > 100
-                      THEN 'invalid' ELSE 'inserted' END AS outcome
+                      WHEN {_BREAKS_A_RULE} THEN 'invalid' ELSE 'inserted' END AS outcome
           FROM postings f LEFT JOIN products USING (product_id) LEFT JOIN movements m USING (movement_id))"""
 
 
+def ledger_apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a copy of the ledger by month, correct it from the feed, and give it with each row's status."""
+    movements, feed, products = read_tables(spark, folder, "movements", "movement_feed", "products")
+    stored = MonthlyLedger(spark, scratch_folder(spark, "monthly-ledger"))
+    stored.store(movements)
+    stored.apply_corrections(feed, products)
+    return stored.with_status()
+
+
+LEDGER_APPLY_CORRECTIONS_SQL = f"""
+    WITH postings AS (SELECT DISTINCT {sql.LEDGER_COLUMNS} FROM movement_feed),
+    judged AS (
+        SELECT m AS stored, f AS posted,
+               CASE WHEN f.movement_id IS NULL OR f IS NOT DISTINCT FROM m THEN 'unchanged'
+                    WHEN {_BREAKS_A_RULE} THEN 'refused' ELSE 'corrected' END AS status
+        FROM movements m LEFT JOIN postings f ON f.movement_id = m.movement_id
+        LEFT JOIN products p ON p.product_id = f.product_id)
+    SELECT {sql.LEDGER_COLUMNS}, {sql.MONTH} AS month, status, previous_amount
+    FROM (SELECT unnest(CASE status WHEN 'corrected' THEN posted ELSE stored END), status,
+                 CASE status WHEN 'corrected' THEN stored.amount END AS previous_amount FROM judged)"""
+
+
 def ledger_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the ledger in date order and the catalogue as CSV, and give the ledger as read back."""
     output = scratch_folder(spark, "export")

@@ -1,10 +1,11 @@
 """The daily report from the raw exports: its sheets one by one, and whole runs."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.jobs.report import ReportArchive, report_from_lines, sheet_totals
+from cashtide.jobs.report import SHEET_KEYS, ReportArchive, report_database, report_from_lines, sheet_totals
 from cashtide.operators import alerts, counterparties, filters, flows, liquidity, products, review, summary
 from cashtide.operators.cleaning import clean_movements, clean_products
 from cashtide.plans import dashboard, ledger, loading, sql
@@ -121,17 +122,16 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_totals(report_from_lines(lines, _catalogue(spark, folder), output, datetime.date(2025, 7, 1)))
 
 
-SHEET_TOTALS_SQL = sql.control_totals(
-    "sheet",
-    {
-        "daily_flow": ("net_flow", ledger.DAILY_REPORT_SQL),
-        "monthly_summary": ("net_flow", ledger.MONTHLY_SUMMARY_SQL),
-        "by_product": ("inflow", ledger.PRODUCT_SUMMARY_SQL),
-        "top_counterparties": ("volume", COUNTERPARTY_REPORT_SQL),
-        "liquidity_alerts": ("net_flow", _ALERT_SHEET),
-        "detail": ("amount", "SELECT * FROM movements"),
-    },
-)
+_SHEETS = {
+    "daily_flow": ("net_flow", ledger.DAILY_REPORT_SQL),
+    "monthly_summary": ("net_flow", ledger.MONTHLY_SUMMARY_SQL),
+    "by_product": ("inflow", ledger.PRODUCT_SUMMARY_SQL),
+    "top_counterparties": ("volume", COUNTERPARTY_REPORT_SQL),
+    "liquidity_alerts": ("net_flow", _ALERT_SHEET),
+    "detail": ("amount", "SELECT * FROM movements"),
+}
+
+SHEET_TOTALS_SQL = sql.control_totals("sheet", _SHEETS)
 
 REPORT_RUN_SQL = _over_clean_export(SHEET_TOTALS_SQL, f"({loading.CSV_LEDGER_READ_SQL})", "file_id, line_no")
 
@@ -154,6 +154,35 @@ REPORT_BUNDLE_RERUN_SQL = f"""
     UNION ALL SELECT DATE '2025-06-30', * FROM ({_over_clean_export(SHEET_TOTALS_SQL)})"""
 
 
+def report_reissue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue a day's report at noon and again with all rows, and give what changed for its readers."""
+    raw, catalogue = read_table(spark, folder, "raw_movements"), _catalogue(spark, folder)
+    output, name, run_date = scratch_folder(spark, "reports"), f"report_{uuid.uuid4().hex}", datetime.date(2025, 6, 30)
+    by_noon = raw.where("received_at < TIMESTAMP_NTZ '2025-06-30 12:00:00'")
+    ReportArchive(spark, output).publish(run_date, by_noon, catalogue, register_as=name)
+    ReportArchive(spark, output).publish(run_date, raw, catalogue, changes=True, register_as=name)
+    return spark.table(f"{report_database(name, run_date)}.changes")
+
+
+def _issue(source: str) -> str:
+    rows = [
+        f"""SELECT '{sheet}' AS sheet, {item}::VARCHAR AS item, {currency}::VARCHAR AS currency,
+                   {_SHEETS[sheet][0]}::DECIMAL(38, 2) AS figure, to_json(s)::VARCHAR AS content
+            FROM ({_SHEETS[sheet][1]}) s"""
+        for sheet, (item, currency) in SHEET_KEYS.items()
+    ]
+    return _over_clean_export(" UNION ALL ".join(rows), source)
+
+
+REPORT_REISSUE_CHANGES_SQL = f"""
+    SELECT sheet, item, currency,
+           CASE WHEN min(issue) = 2 THEN 'added' WHEN max(issue) = 1 THEN 'removed' ELSE 'changed' END AS row_change,
+           max(figure) FILTER (issue = 1) AS old_figure, max(figure) FILTER (issue = 2) AS new_figure
+    FROM (SELECT 1 AS issue, * FROM ({_issue("(SELECT * FROM raw_movements WHERE received_at < '2025-06-30 12:00')")})
+          UNION ALL SELECT 2, * FROM ({_issue("raw_movements")}))
+    GROUP BY 1, 2, 3 HAVING count(DISTINCT content) = count(*)"""
+
+
 def _clean_export(spark: SparkSession, folder: str, catalogue: DataFrame | None = None) -> DataFrame:
     return clean_movements(read_table(spark, folder, "raw_movements"), catalogue)
 

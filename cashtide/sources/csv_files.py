@@ -31,20 +31,24 @@ DIALECT = {
 MAX_ORDERED_FILES = 100_000
 
 
-def read_movements_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_movements_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The records of a ledger CSV file, or a folder of them, as text columns bound by header name."""
-    return records(parse_by_header(read_lines(spark, path), MOVEMENT_HEADERS))
+    return records(parse_by_header(read_lines(spark, path, multiline=multiline), MOVEMENT_HEADERS))
 
 
-def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_products_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The records of a product CSV file, or a folder of them, as text columns bound by header name."""
-    return records(parse_by_header(read_lines(spark, path), PRODUCT_HEADERS))
+    return records(parse_by_header(read_lines(spark, path, multiline=multiline), PRODUCT_HEADERS))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as a table of lines. ``file_id`` is the file's path, so files count as delivered in name order."""
+def read_lines(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """CSV files as a table of lines. ``file_id`` is the file's path, so files count as delivered in name order.
+
+    Each line stands alone unless ``multiline`` allows line breaks in quoted fields, as an export can have. That is
+    for trusted files only: there, two stray quotes make one record of all the lines between them.
+    """
     FileSystem(spark, path).require(path)
-    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
+    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")), multiline=multiline)
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +56,8 @@ def watch_text(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(file_stream(spark).text(folder, lineSep="\n"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number freshly scanned lines from 1 in each file, without a shuffle of the text.
+def number_lines(text: DataFrame, *, multiline: bool = False) -> DataFrame:
+    """Number freshly scanned lines from 1 in each file and mark that one ``is_header``, without shuffling the text.
 
     A task reads a split's lines in order, so a line's number is its place in the split plus the length of the
     file's earlier splits. The places are written down once, so that a retried task cannot change them.
@@ -66,9 +70,11 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select("file_id", "split", (lines_so_far - F.col("last_place")).alias("shift"))
     )
     numbered = join_lookup(placed, splits, ["file_id", "split"])
-    lines = join_multiline_records(numbered.selectExpr("file_id", "place + shift AS line_no", "value AS line_text"))
+    lines = numbered.selectExpr("file_id", "place + shift AS line_no", "value AS line_text")
+    if multiline:
+        lines = join_multiline_records(lines)
     without_return = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-    return lines.withColumn("line_text", F.expr(without_return))
+    return lines.withColumns({"line_text": F.expr(without_return), "is_header": F.col("line_no") == 1})
 
 
 def write_csv(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.conventions import MISSING_TOKENS, MOVEMENT_HEADERS
-from cashtide.scaling.joins import join_lookup
+from cashtide.scaling.joins import broadcast_if_small, join_lookup
 from cashtide.scaling.sizes import spread_if_small
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -32,19 +32,29 @@ def split_fields(name: str) -> Column:
     )
 
 
+def joined_lines() -> Column:
+    """How many further lines of its file a row has taken in, because a quoted field ran on."""
+    return F.expr("octet_length(line_text) - octet_length(replace(line_text, chr(10)))")
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``LINE_KEY`` of each file's first line, found without reading any text."""
+    return lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+
+
 def parse_by_header(lines: DataFrame, headers: Mapping[str, str] = MOVEMENT_HEADERS) -> DataFrame:
     """Classify every line and bind the fields of records to the text columns that ``headers`` maps them to.
 
     ``kind`` is ``header``, ``empty``, ``record`` or one of ``SET_ASIDE_KINDS``; only set-aside lines keep their
-    ``line_text``. Absent columns, missing trailing fields and missing-value tokens are null.
+    ``line_text``. Absent columns, missing trailing fields and missing-value tokens are null. ``n_joined`` is as in
+    :func:`joined_lines`.
     """
     positions = [F.nullif(F.array_position("names", header), F.lit(0)) for header in headers]
     layouts = (
-        lines.groupBy("file_id")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", split_fields("header"))
+        _header_lines(lines)
+        .select("file_id", F.col("line_no").alias("header_no"), split_fields("line_text").alias("names"))
         .withColumns({"width": F.array_size("names"), "positions": F.array(*positions).cast("array<int>")})
-        .drop("header", "names")
+        .drop("names")
     )
     kind = F.expr("""
         CASE WHEN line_no = header_no THEN 'header'
@@ -58,10 +68,11 @@ def parse_by_header(lines: DataFrame, headers: Mapping[str, str] = MOVEMENT_HEAD
     fields = {column: f"try_element_at(fields, positions[{index}])" for index, column in enumerate(headers.values())}
     return (
         _with_fields(lines, layouts)
-        .withColumn("kind", kind)
+        .withColumns({"kind": kind, "n_joined": joined_lines()})
         .selectExpr(
             *LINE_KEY,
             "kind",
+            "n_joined",
             f"IF(kind IN {SET_ASIDE_KINDS}, line_text, NULL) AS line_text",
             *[f"IF({field} IN ({tokens}), NULL, {field}) AS {column}" for column, field in fields.items()],
         )
@@ -70,7 +81,7 @@ def parse_by_header(lines: DataFrame, headers: Mapping[str, str] = MOVEMENT_HEAD
 
 def records(parsed: DataFrame) -> DataFrame:
     """The readable records of :func:`parse_by_header`, with their file and line number."""
-    return parsed.where("kind = 'record'").drop("kind", "line_text")
+    return parsed.where("kind = 'record'").drop("kind", "n_joined", "line_text")
 
 
 def set_aside_lines(parsed: DataFrame) -> DataFrame:
@@ -83,8 +94,7 @@ def parse_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``is_header`` marks each file's first line, and ``n_fields`` is null where the quoting is broken.
     """
-    first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
-    return _with_fields(lines, first_lines).selectExpr(
+    return _with_fields(lines, first_lines(lines).withColumnRenamed("line_no", "header_no")).selectExpr(
         *LINE_KEY,
         "line_no = header_no AS is_header",
         "array_size(fields) AS n_fields",
@@ -92,6 +102,12 @@ def parse_by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _header_lines(lines: DataFrame) -> DataFrame:
+    if "is_header" in lines.columns:
+        return lines.where("is_header")
+    return lines.join(broadcast_if_small(first_lines(lines)), list(LINE_KEY))
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

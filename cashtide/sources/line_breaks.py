@@ -2,7 +2,8 @@
 
 Only a line with an odd number of quotes can begin or end such a record. Two of them in a row make a record if
 the first leaves a field open, the second closes one, and everything between them is well-formed. An unclosed
-quote that finds no such partner stays one broken line instead of swallowing the rest of its file.
+quote that finds no such partner stays one broken line instead of swallowing the rest of its file. A record may
+have any number of lines.
 """
 
 from pyspark.sql import DataFrame
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 from cashtide.scaling.joins import broadcast_if_small, join_lookup
 from cashtide.scaling.ordering import with_previous_row, with_running_totals
 from cashtide.scaling.scratch import staged
-from cashtide.sources.csv_records import FIELD, LINE_KEY, QUOTED_TEXT, RECORD
-
-# Quotes further apart than this are taken as unrelated, and their lines are left for the reader to set aside.
-MAX_RECORD_LINES = 10_000
+from cashtide.scaling.sizes import shuffle_partitions
+from cashtide.sources.csv_records import FIELD, LINE_KEY, QUOTED_TEXT
 
 _LEAVES_FIELD_OPEN = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 _CLOSES_FIELD = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
-_WHOLE_RECORD = rf"\A{RECORD}\r?\z"
-_EACH_LINE = "explode(sequence(first_no, last_no)) AS line_no"
+_KEEPS_A_FIELD_OPEN = rf'\A{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
+# The line numbers between two far-apart quotes are listed by many tasks, this many at a time.
+LINES_PER_STEP = 2**16
+_SPAN = ["file_id", "first_no", "last_no"]
 
 
 def join_multiline_records(lines: DataFrame) -> DataFrame:
@@ -34,19 +35,22 @@ def join_multiline_records(lines: DataFrame) -> DataFrame:
     if ends.where("closes").isEmpty():
         return lines
 
-    members = _spans(ends).selectExpr("*", _EACH_LINE)
+    # Lines are checked where they lie, so that only those of a real record ever meet in one task.
+    members = staged(lines.join(broadcast_if_small(_each_line(_spans(ends))), list(LINE_KEY)))
+    breaks_out = ~F.expr("line_no IN (first_no, last_no)") & ~text.rlike(_KEEPS_A_FIELD_OPEN)
+    members = join_lookup(members, members.where(breaks_out).select(*_SPAN).distinct(), _SPAN, "left_anti")
     in_order = F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text")
-    joined = staged(
-        lines.join(broadcast_if_small(staged(members)), list(LINE_KEY))
-        .groupBy("file_id", "first_no", "last_no")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-        .where(text.rlike(_WHOLE_RECORD))
-    )
-    absorbed = broadcast_if_small(staged(joined.selectExpr("file_id", _EACH_LINE)))
-    single_lines = lines.join(absorbed, list(LINE_KEY), "left_anti")
+    joined = staged(members.groupBy(*_SPAN).agg(F.array_join(in_order, "\n").alias("line_text")))
+    single_lines = lines.join(broadcast_if_small(_each_line(joined)), list(LINE_KEY), "left_anti")
     return single_lines.unionByName(joined.selectExpr("file_id", "first_no AS line_no", "line_text"))
 
 
+def _each_line(spans: DataFrame) -> DataFrame:
+    steps = spans.selectExpr(*_SPAN, f"explode(sequence(first_no, last_no, {LINES_PER_STEP})) AS step")
+    numbers = f"explode(sequence(step, least(step + {LINES_PER_STEP - 1}, last_no))) AS line_no"
+    return steps.repartition(shuffle_partitions(spans), "file_id", "step").selectExpr(*_SPAN, numbers)
+
+
 def _spans(ends: DataFrame) -> DataFrame:
     """The first and last line number of each pair of ends.
 
@@ -56,8 +60,7 @@ def _spans(ends: DataFrame) -> DataFrame:
     pairs = with_previous_row(ends).selectExpr(
         *LINE_KEY,
         "previous.line_no AS first_no",
-        f"""coalesce(closes AND previous.opens AND previous.file_id = file_id
-                     AND line_no - previous.line_no < {MAX_RECORD_LINES}, false) AS possible""",
+        "coalesce(closes AND previous.opens AND previous.file_id = file_id, false) AS possible",
     )
     counters = {"place": F.lit(1), "run": F.expr("int(NOT possible)")}
     counted = staged(with_running_totals(staged(pairs), LINE_KEY, counters))

@@ -26,14 +26,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
-    """A reader that takes every file once, about ``batch_bytes`` to a batch if given."""
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every file once, about ``batch_bytes`` to a batch."""
     # By default Spark skips a file that is dated a week before the newest one, as a late delivery can be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+    return spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", batch_bytes)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a table's files as a stream with its declared schema."""
     reader = file_stream(spark, batch_bytes).schema(TABLES[name])
     # The file source takes a plain path only if it is a folder, but a pattern may match a single file too.

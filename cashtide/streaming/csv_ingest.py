@@ -1,22 +1,48 @@
-"""Append ledger CSV files to a raw table as they land, each file exactly once."""
+"""Append ledger CSV files to a raw table as they land, each file whole and exactly once."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashtide.jobs.intake import intake_tables
+from cashtide.jobs.intake import take_in
+from cashtide.scaling.joins import join_lookup
+from cashtide.scaling.scratch import staged_with_totals
 from cashtide.sources.csv_files import number_lines, watch_text
+from cashtide.sources.csv_records import LINE_KEY, first_lines
 from cashtide.sources.publishing import Draft
+from cashtide.sources.tables import BATCH_BYTES, read_table, stream_table
 from cashtide.streaming.runner import LiveTables
 
+log = logging.getLogger(__name__)
+
 
-def ingest_csv_folder(spark: SparkSession, landing: str) -> LiveTables:
+def ingest_csv_folder(spark: SparkSession, landing: str, *, multiline: bool = False) -> LiveTables:
     """``raw_records``, ``set_aside_lines`` and the per-file counts ``files``, from the files in ``landing``."""
-    return LiveTables(watch_text(spark, landing), lambda text, draft: _append(number_lines(text), draft), "append")
 
+    def update(text: DataFrame, draft: Draft) -> None:
+        _append(number_lines(text, multiline=multiline), draft)
+
+    return LiveTables(watch_text(spark, landing), update, "append")
+
+
+def ingest_line_table(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> LiveTables:
+    """:func:`ingest_csv_folder` for the table ``movement_lines``, in batches of about ``batch_bytes``.
+
+    A file's lines can lie in several of the table's Parquet files. The batch that brings its first line fetches all
+    of them, so they must have been added to the table together.
+    """
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        seen, ids = staged_with_totals(first_lines(batch), low=F.min("file_id"), high=F.max("file_id"))
+        lines = read_table(spark, folder, "movement_lines").where(F.col("file_id").between(ids["low"], ids["high"]))
+        begun_here = first_lines(lines).join(seen, list(LINE_KEY)).select("file_id")
+        _append(join_lookup(lines, begun_here, ["file_id"], "left_semi"), draft)
 
-def ingest_lines(lines: DataFrame) -> LiveTables:
-    """:func:`ingest_csv_folder` for a stream of numbered lines, in which each file arrives within one batch."""
-    return LiveTables(lines, _append, "append")
+    return LiveTables(stream_table(spark, folder, "movement_lines", batch_bytes).select(*LINE_KEY), update, "append")
 
 
 def _append(lines: DataFrame, draft: Draft) -> None:
-    draft.write_all(append=intake_tables(lines))
+    intake = take_in(lines)
+    draft.write_all(append=intake.ledger_tables())
+    log.info("%d rows taken in; %d lines set aside, %d joined", intake.n_records, intake.n_set_aside, intake.n_joined)

@@ -17,9 +17,12 @@ from cashtide.operators.liquidity import with_balance
 from cashtide.operators.postings import FLOW_COLUMNS, not_yet_stored
 from cashtide.operators.products import SERIES, weekly_totals
 from cashtide.scaling.scratch import staged
+from cashtide.scaling.sizes import shuffle_partitions
 from cashtide.sources.publishing import Draft
 from cashtide.streaming.runner import LiveTables, add_to_totals
 
+MIN_BUCKETS = 16
+
 
 def first_deliveries(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """In update mode, each posting's id and ``columns`` in the batch that first brings it, and never again.
@@ -69,14 +72,25 @@ def live_weekly_product_flow(feed: DataFrame, products: DataFrame) -> LiveTables
 def live_top_counterparties(feed: DataFrame, n: int = 10) -> LiveTables:
     """``ranking``: each currency's ``n`` largest counterparties.
 
-    A negative amount can lower a leader, so ``volumes`` keeps every counterparty's total.
+    A negative amount can lower a leader, so ``volumes`` keeps every counterparty's total. It lies in hash buckets,
+    whose number is fixed at the first batch. A batch rewrites only the buckets that it touches, and ranks from
+    ``leaders``, the ``n`` largest of every bucket.
     """
     keys = ["currency", "counterparty"]
 
     def update(postings: DataFrame, draft: Draft) -> None:
-        changes = flow_totals(postings, keys, ["n_movements", "volume"])
-        draft.replace("volumes", add_to_totals(draft, "volumes", changes, keys))
-        ranking = largest_per_group(draft.read("volumes"), ("currency",), n)
+        n_buckets = draft.notes.setdefault("n_buckets", max(shuffle_partitions(postings), MIN_BUCKETS))
+        bucket = F.pmod(F.xxhash64("counterparty"), F.lit(n_buckets)).cast("string")
+        changes = staged(flow_totals(postings, keys, ["n_movements", "volume"]).withColumn("bucket", bucket))
+        touched = {row.bucket for row in changes.select("bucket").distinct().collect()}
+        volumes = add_to_totals(draft, "volumes", changes, [*keys, "bucket"], touched)
+        draft.replace_parts("volumes", volumes.select(*changes.columns), "bucket", touched)
+
+        leaders = largest_per_group(draft.read("volumes", touched), ("bucket", "currency"), n)
+        if "leaders" in draft.tables:
+            leaders = leaders.union(draft.read("leaders").where(~F.col("bucket").isin(*touched)))
+        draft.replace("leaders", leaders)
+        ranking = largest_per_group(draft.read("leaders"), ("currency",), n)
         draft.replace("ranking", ranking.select("currency", "volume_rank", "counterparty", "n_movements", "volume"))
 
     ranked = feed.where(F.isnotnull("counterparty") & F.col("currency").isin(*CURRENCIES))

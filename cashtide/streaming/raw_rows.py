@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from cashtide.operators.cleaning import as_ledger_rows, clean_products, drop_incomplete, with_types
 from cashtide.operators.review import arrival_quality
-from cashtide.scaling.joins import join_on
+from cashtide.scaling.scratch import staged
 from cashtide.schemas import MOVEMENT_COLUMNS
-from cashtide.sources.publishing import Draft, Version
+from cashtide.sources.publishing import Draft
 from cashtide.streaming.runner import LiveTables
 
+_STANDING_ENTRIES = """
+    SELECT * EXCEPT (entered_in) FROM {entries} entry
+    ANTI JOIN (SELECT movement_id, max(corrected_in) AS corrected_in FROM {corrections} GROUP BY 1) correction
+    ON entry.movement_id <=> correction.movement_id AND entered_in < corrected_in"""
+
 
 def live_clean_ledger(raw: DataFrame, raw_products: DataFrame) -> LiveTables:
-    """The clean ledger, equal after every batch to a batch cleaning of all rows so far.
+    """``ledger``: the clean ledger, equal after every batch to a batch cleaning of all rows so far.
 
-    The state holds each id's lowest ``ingest_order``. A batch appends the deciding copies that it brought, usable
-    or not, to ``entries``. Where one displaces that of an earlier batch, it also appends to ``corrections``, so no
-    batch has to search the ledger. :func:`read_clean_ledger` puts the two together.
+    The state holds each id's lowest ``ingest_order``. A batch appends the usable deciding copies that it brought
+    to ``entries``. Where a copy, usable or not, displaces that of an earlier batch, its id goes to ``corrections``, so
+    no batch has to search or rewrite the ledger. ``ledger`` is a view of the entries that still stand.
     """
     products = clean_products(raw_products)
     copy = F.struct("ingest_order", "batch_time", *MOVEMENT_COLUMNS[1:])
@@ -31,21 +36,16 @@ def live_clean_ledger(raw: DataFrame, raw_products: DataFrame) -> LiveTables:
     )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        draft.append("entries", as_ledger_rows(batch, products).withColumn("entered_in", F.lit(draft.number)))
-        displacing = draft.read_last_folder("entries").where(f"seen_before AND entered_in = {draft.number}")
-        draft.append("corrections", displacing.selectExpr("movement_id", "entered_in AS corrected_in"))
+        copies = staged(batch)
+        usable = as_ledger_rows(drop_incomplete(copies).select(*MOVEMENT_COLUMNS), products)
+        entries = usable.withColumn("entered_in", F.lit(draft.number))
+        corrections = copies.where("seen_before").select("movement_id", F.lit(draft.number).alias("corrected_in"))
+        draft.write_all(append={"entries": entries, "corrections": corrections})
+        draft.declare_view("ledger", usable.schema, _STANDING_ENTRIES)
 
     return LiveTables(deciding_copies, update)
 
 
-def read_clean_ledger(tables: Version) -> DataFrame:
-    """The clean ledger in the tables of :func:`live_clean_ledger`: the usable entries that were not displaced."""
-    corrections = tables.read("corrections").groupBy("movement_id").agg(F.max("corrected_in").alias("corrected_in"))
-    entries = join_on(drop_incomplete(tables.read("entries")), corrections, ["movement_id"], "left", match_nulls=True)
-    standing = entries.where("corrected_in IS NULL OR entered_in >= corrected_in")
-    return standing.select(*MOVEMENT_COLUMNS, "product_name", "signed_amount")
-
-
 def live_quality_monitor(raw: DataFrame) -> LiveTables:
     """``daily_quality``: per day of arrival, the rows that were incomplete, mislabelled, misdated or late."""
     return LiveTables(arrival_quality(raw), lambda days, draft: draft.replace("daily_quality", days), "complete")

@@ -1,7 +1,7 @@
 """Run a stream whose batches each publish one new version of a folder's tables, exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashtide.operators.flows import flow_totals
 from cashtide.scaling.scratch import scratch_scope
+from cashtide.sources.metastore import register_tables
 from cashtide.sources.publishing import Draft, TableFolder, Version
 
 # No row is ever too late, so state grows with the ids seen and has to live on disk rather than on the heap.
@@ -38,8 +39,11 @@ class LiveTables:
     update: Callable[[DataFrame, Draft], None]
     output_mode: str = "update"
 
-    def start(self, output: str, every: str | None = None) -> StreamingQuery:
-        """Run a batch at the interval ``every``, such as ``"1 minute"``; without it, stop once caught up."""
+    def start(self, output: str, every: str | None = None, register_as: str | None = None) -> StreamingQuery:
+        """Run a batch at the interval ``every``, such as ``"1 minute"``; without it, stop once caught up.
+
+        With ``register_as``, the tables of that SQL database follow each batch.
+        """
         spark = self.stream.sparkSession
         folder = TableFolder(spark, output)
         # A stateful query turns adaptive execution off. The batch jobs behind it need it, or small tables would be
@@ -54,10 +58,12 @@ class LiveTables:
             if batch_id == published:
                 # Stateful operators commit a batch only when it is read to the end.
                 batch.write.format("noop").mode("append").save()
-                return
-            with _temporarily(batch.sparkSession, adaptive), scratch_scope(), folder.publish() as draft:
-                self.update(batch, draft)
-                draft.notes["batch_id"] = batch_id
+            else:
+                with _temporarily(batch.sparkSession, adaptive), scratch_scope(), folder.publish() as latest:
+                    self.update(batch, latest)
+                    latest.notes["batch_id"] = batch_id
+            if register_as:
+                register_tables(latest, register_as)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(publish)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -70,12 +76,14 @@ class LiveTables:
         return TableFolder(self.stream.sparkSession, output).current()
 
 
-def add_to_totals(draft: Draft, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The published ``table`` with the totals in ``changes`` added per key; new keys get new rows."""
+def add_to_totals(
+    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], parts: Collection[str] | None = None
+) -> DataFrame:
+    """The published ``table``, or those ``parts`` of it, with ``changes`` added per key; new keys get new rows."""
     if table not in draft.tables:
         return changes
     measures = [column for column in changes.columns if column not in keys]
-    return flow_totals(draft.read(table).select(*changes.columns).union(changes), keys, measures)
+    return flow_totals(draft.read(table, parts).select(*changes.columns).union(changes), keys, measures)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:

@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 
+from cashtide.cli import main
 from cashtide.conventions import MOVEMENT_HEADERS
 from cashtide.jobs.database import run_database_reports
 from cashtide.jobs.export import export_ledger, read_export
 from cashtide.jobs.intake import publish_raw_records
 from cashtide.sources.csv_files import read_lines, read_movements_csv
-from cashtide.sources.csv_records import split_fields
-from tests.support import HEADER, catalogue, frame, movement, rows, settings, table
+from cashtide.sources.csv_records import parse_by_header, split_fields
+from cashtide.sources.publishing import TableFolder
+from tests.support import HEADER, catalogue, frame, line_rows, movement, plan_of, rows, settings, table
 
 TROUBLESOME = ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "\x00", "ñ", "#", "'", "NA", "a"]
 
@@ -67,10 +69,44 @@ def test_records_keep_their_order_and_line_breaks_across_splits(spark, tmp_path)
     with open(tmp_path / "in.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows(records)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 0}):
-        lines = read_lines(spark, str(tmp_path))
+        lines = read_lines(spark, str(tmp_path), multiline=True)
     assert [row[0] for row in lines.orderBy("line_no").select(split_fields("line_text")).collect()] == records
 
 
+def test_a_record_of_any_length_is_read_whole_and_its_lines_are_counted(spark, tmp_path):
+    memo = "\n".join(["77,5000,not a movement"] * 70_000)
+    (tmp_path / "in.csv").write_text(f'id_movimiento,monto,descripcion\n1,10,"{memo}"\n2,20,"a\n3,30,"b"\n4,40,c"\n')
+    published = publish_raw_records(read_lines(spark, str(tmp_path / "in.csv"), multiline=True), tmp_path / "out")
+    assert rows(published.read("raw_records"), "line_no", "description") == [(2, memo), (70_003, "b")]
+    assert rows(published.read("files"), "n_records", "n_set_aside", "n_joined") == [(2, 2, 69_999)]
+
+
+def test_two_stray_quotes_swallow_nothing_and_broken_products_are_reported(spark, tmp_path, capsys):
+    landing, products = tmp_path / "landing", tmp_path / "products.csv"
+    landing.mkdir()
+    lines = [f"{n},2024-01-01,,ingreso,{n},PEN,A,{memo}" for n, memo in {10: '"x', 20: "ok", 40: 'pipe 5"'}.items()]
+    (landing / "in.csv").write_text("\n".join([HEADER, *lines]))
+    products.write_text('producto_id,nombre_producto\n1,Repo\n2,Bono 5" serie\n')
+
+    inputs = ["--ledger", str(landing), "--products", str(products)]
+    assert main(["report", *inputs, "--output", str(tmp_path), "--run-date", "2024-03-01"]) == 0
+    printed, report = capsys.readouterr().out, TableFolder(spark, tmp_path / "2024-03-01")
+    assert "1 rows loaded, 0 removed; 2 lines set aside, 0 joined" in printed
+    assert "1 products loaded; 1 lines set aside" in printed
+    assert rows(report.read("detail"), "amount") == [(20,)]
+    assert rows(report.read("set_aside_product_lines"), "line_no", "line_text") == [(3, '2,Bono 5" serie')]
+
+    assert main(["load", "--ledger", str(landing), "--database", str(tmp_path / "db")]) == 0
+    assert rows(TableFolder(spark, tmp_path / "db").read("load_log"), "status", "n_records") == [("invalid", 3)]
+    assert main(["ingest", "--landing", str(landing), "--output", str(tmp_path / "raw")]) == 0
+    assert rows(TableFolder(spark, tmp_path / "raw").read("files"), "n_records", "n_set_aside") == [(1, 2)]
+
+
+def test_headers_are_found_without_sorting_the_text(spark):
+    lines = table(spark, "movement_lines", line_rows({1: [HEADER, "1"]}))
+    assert "Sort" not in plan_of(parse_by_header(lines))
+
+
 @pytest.fixture(scope="module")
 def troublesome_ledger(spark):
     texts = zip(random_texts(400, 3), [None, "", *random_texts(398, 4)])
@@ -102,5 +138,7 @@ def test_an_export_is_in_date_order_and_reads_back_without_loss(spark, tmp_path,
 
 def test_an_export_loads_into_a_new_database(spark, tmp_path, troublesome_ledger):
     folder = export_ledger(troublesome_ledger, catalogue(spark), tmp_path / "export")
-    state = run_database_reports(spark, f"{folder}/movements", tmp_path / "database", f"{folder}/products")
+    state = run_database_reports(spark, f"{folder}/movements", tmp_path / "db", f"{folder}/products", multiline=True)
     assert rows(state.read("movements")) == rows(troublesome_ledger.replace("", None))
+    n_breaks = sum(str(value).count("\n") for row in rows(troublesome_ledger) for value in row)
+    assert sum(n for _, n in rows(state.read("joined_lines"))) == n_breaks

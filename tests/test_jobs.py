@@ -9,6 +9,7 @@ import pytest
 
 from cashtide.cli import main
 from cashtide.jobs.cleaning import publish_clean_ledger, upsert_catalog
+from cashtide.jobs.corrections import MonthlyLedger
 from cashtide.jobs.dashboard import refresh_dashboard
 from cashtide.jobs.database import ConstraintError, LedgerDatabase
 from cashtide.jobs.export import read_export
@@ -16,8 +17,10 @@ from cashtide.jobs.position import DailyPosition
 from cashtide.jobs.report import SHEETS, ReportArchive
 from cashtide.operators import deliveries
 from cashtide.operators.cleaning import UnreadableDateError
-from cashtide.plans.registry import sql_statements
-from cashtide.sources.publishing import TableFolder
+from cashtide.operators.filters import slice_movements
+from cashtide.plans.registry import named_queries, sql_statements
+from cashtide.sources.metastore import register_tables
+from cashtide.sources.publishing import SUPERSEDED, TableFolder
 from cashtide.sources.tables import read_tables, table_path
 from tests.awkward_tables import FILES, awkward_tables
 from tests.support import (
@@ -88,6 +91,40 @@ def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
     assert not Path(first_monday.path).exists()
 
 
+def test_a_separate_rerun_moves_the_fixed_names_and_marks_the_first_issue(spark, tmp_path, csv_inputs, capsys):
+    def issue(run_date: str) -> str:
+        options = ["--output", str(tmp_path / "out"), "--run-date", run_date, "--register-as", "daily", "--changes"]
+        assert main(["report", *csv_inputs, *options]) == 0
+        return capsys.readouterr().out
+
+    assert "Superseded" not in issue("2024-03-01") + issue("2024-03-04")
+    (tmp_path / "ledger/1.csv").write_text(f"{HEADER}\n5,2024-01-01,1,ingreso,1500,PEN,A,\n")
+    with stop_before_completing():
+        issue("2024-03-04")
+    assert rows(spark.table("daily_20240304.detail"), "movement_id") == [(1,), (2,)]
+
+    first = tmp_path / "out/2024-03-04/v000001"
+    assert f"Superseded: {first}" in issue("2024-03-04")
+    assert [marker.parent for marker in (tmp_path / "out").glob(f"*/*/{SUPERSEDED}")] == [first]
+    assert rows(spark.table("daily_20240304.detail"), "movement_id", "amount") == [(2, 99), (5, 1500)]
+    assert rows(spark.table("daily_20240301.detail"), "movement_id", "amount") == [(1, 1500), (2, 40)]
+    assert rows(spark.table("daily_20240301.changes")) == []
+    assert rows(spark.table("daily_20240304.changes").where("sheet IN ('detail', 'daily_flow')")) == [
+        ("daily_flow", "2024-01-02", "PEN", "changed", -40, -99),
+        ("detail", "1", None, "removed", 1500, None),
+        ("detail", "2", None, "changed", 40, 99),
+        ("detail", "5", None, "added", None, 1500),
+    ]
+
+
+def test_the_report_starts_few_jobs(spark, data_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "report")
+    named_queries()["report_run"](spark, str(data_dir / "sf0.001")).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("report")) <= 28
+
+
 def test_the_clean_ledger_job_counts_rows_and_can_be_strict(spark, tmp_path):
     raw = table(spark, "raw_movements", [raw_row(1, "1"), raw_row(2, "1"), raw_row(3, "2", value_date="soon")])
     names = table(spark, "raw_products", [])
@@ -154,6 +191,44 @@ def test_a_load_that_is_stopped_or_repeated_stores_each_row_once(spark, database
     assert [row[0] for row in rows(database.folder.read("movements"))] == [3, 4, 1001, 1002, 1003, 1005, 1010]
 
 
+def test_a_month_of_a_loaded_ledger_is_read_without_the_others(spark, tmp_path, fixed_partitions):
+    records = [f"{number},2024-{number % 12 + 1:02d}-15,,ingreso,1,PEN,A," for number in range(1200)]
+    database = LedgerDatabase(spark, tmp_path / "db")
+    database.create_tables()
+    database.load_movements(table(spark, "movement_lines", line_rows({1: [HEADER, *records]})))
+    march = slice_movements(database.folder.read("movements"), start=day("2024-03-01"), end=day("2024-03-31"))
+    assert len(march.collect()) == 100
+    scan = march._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400
+
+    filters = ["--currency", "PEN", "USD", "--start", "2024-11-15", "--end", "2024-12-15"]
+    assert main(["slice", "--database", str(tmp_path / "db"), *filters, "--output", str(tmp_path / "out")]) == 0
+    assert len(pq.read_table(tmp_path / "out")) == 200
+
+
+def test_corrections_touch_only_their_months_and_are_applied_once(spark, tmp_path):
+    ledger = MonthlyLedger(spark, tmp_path)
+    ledger.store(table(spark, "movements", [movement(month, f"2024-0{month}-01", "10") for month in (1, 2, 3)]))
+    register_tables(ledger.folder.current(), "monthly")
+    moved, refused = posting(1, value_date="2024-02-09", amount="11"), posting(3, currency="EUR")
+    feed = table(spark, "movement_feed", [moved, moved, refused, posting(9)])
+    with stop_before_completing():
+        ledger.apply_corrections(feed, catalogue(spark))
+    for _ in range(2):
+        state = MonthlyLedger(spark, tmp_path).apply_corrections(feed, catalogue(spark))
+        assert rows(ledger.with_status(), "movement_id", "month", "amount", "status", "previous_amount") == [
+            (1, "2024-02", 11, "corrected", 10),
+            (2, "2024-02", 10, "unchanged", None),
+            (3, "2024-03", 10, "refused", None),
+        ]
+        assert state.tables["ledger"].parts == {"2024-02": "v000003", "2024-03": "v000001"}
+    assert rows(state.read("history"), "movement_id", "month") == [(1, "2024-01")]
+    assert rows(state.read("quarantine"), "movement_id", "fault") == [(3, "currency: domain")]
+    assert [Path(path).parent.name for path in ledger.read(start=day("2024-03-01")).inputFiles()] == ["part=2024-03"]
+    register_tables(state, "monthly")
+    assert rows(spark.table("monthly.ledger"), "movement_id", "amount") == [(1, 11), (2, 10), (3, 10)]
+
+
 @pytest.mark.parametrize("sweep_claims", [0, 12, 10_000])
 def test_overlapping_files_are_settled_as_if_loaded_one_by_one(spark, monkeypatch, sweep_claims):
     rng = random.Random(5)
@@ -221,6 +296,19 @@ def test_the_dashboard_visuals_equal_their_queries_and_survive_a_stop(spark, tmp
         assert_matches_sql(published.read(name), sql_statements()[name], folder)
 
 
+def test_a_caller_s_own_filters_replace_the_dashboard_under_its_names(spark, tmp_path):
+    movements = [movement(1, "2024-01-01", "10"), movement(2, "2024-01-02", "4", direction="egreso")]
+    movements += [movement(3, "2024-01-02", currency="USD"), movement(4, "2024-01-02", product_id=2)]
+    folder = write_tables(tmp_path, {"movements": movements, "products": [{"product_id": 1, "product_name": "Repo"}]})
+    command = ["dashboard", "--tables", folder, "--output", str(tmp_path / "out"), "--register-as", "board"]
+    assert main([*command, "--end", "2024-01-01"]) == 0
+    assert rows(spark.table("board.detail"), "movement_id") == [(1,)]
+    assert main([*command, "--currency", "PEN", "--product", "Repo", "--start", "2024-01-02"]) == 0
+    assert rows(spark.table("board.detail"), "filter_id", "movement_id") == [(0, 2)]
+    assert rows(spark.table("board.critical_days"), "net_flow", "balance", "severity_rank") == [(-4, -4, 1)]
+    assert rows(spark.table("board.currency_totals")) == [(0, "PEN", 0, 4, -4), (0, "USD", 0, 0, 0)]
+
+
 def test_named_queries_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "liquidity_position" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -15,6 +16,7 @@ from cashtide.plans.registry import sql_statements
 from cashtide.sources.publishing import TableFolder
 from cashtide.sources.tables import read_table, stream_table
 from cashtide.streaming import feed, raw_rows
+from cashtide.streaming.csv_ingest import ingest_line_table
 from cashtide.streaming.registry import LIVE_JOBS
 from cashtide.streaming.runner import STATE_SETTINGS
 from tests.awkward_tables import awkward_tables
@@ -23,6 +25,7 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_matches_sql,
+    line_rows,
     movement,
     posting,
     raw_row,
@@ -31,7 +34,7 @@ from tests.support import (
     write_tables,
 )
 
-# The table that holds each live job's result; the clean ledger has a reader of its own.
+# The table that holds each live job's result.
 RESULTS = {
     "daily_position": "daily_position",
     "intraday_flow": "intraday_flow",
@@ -39,6 +42,7 @@ RESULTS = {
     "top_counterparties": "ranking",
     "liquidity_alerts": "alerts",
     "quality_monitor": "daily_quality",
+    "clean_ledger": "ledger",
 }
 
 
@@ -87,8 +91,7 @@ def run_with_stops(spark, name: str, folder: Path) -> None:
     final = live.catch_up(output)
 
     assert final.notes["batch_id"] == 2
-    result = final.read(RESULTS[name]) if name in RESULTS else raw_rows.read_clean_ledger(final)
-    assert_matches_sql(result, sql_statements()[f"stream_{name}"], complete)
+    assert_matches_sql(final.read(RESULTS[name]), sql_statements()[f"stream_{name}"], complete)
 
 
 @pytest.fixture(scope="module")
@@ -122,7 +125,32 @@ def test_an_earlier_copy_that_arrives_late_decides(spark, tmp_path):
     ]
     for records, expected in deliveries:
         source.deliver(records)
-        assert rows(raw_rows.read_clean_ledger(live.catch_up(tmp_path / "out")), "movement_id", "amount") == expected
+        live.start(tmp_path / "out", register_as="live").awaitTermination()
+        assert rows(spark.sql("SELECT movement_id, amount FROM live.ledger")) == expected
+    assert rows(spark.table("live.entries"), "amount") == [(3,), (5,), (7,), (9,)]
+
+
+def test_one_posting_rewrites_one_bucket_of_counterparties(spark, tmp_path):
+    source = Source(spark, tmp_path, "movement_feed")
+    live = feed.live_top_counterparties(source.stream, n=2)
+    source.deliver([posting(number, counterparty=f"bank {number}", amount=str(number)) for number in range(1, 201)])
+    live.catch_up(tmp_path / "out")
+    source.deliver([posting(900, counterparty="bank 200", amount="-150")])
+    state = live.catch_up(tmp_path / "out")
+    assert rows(state.read("ranking"), "volume_rank", "counterparty") == [(1, "bank 199"), (2, "bank 198")]
+    assert Counter(state.tables["volumes"].parts.values()) == {"v000001": 15, "v000002": 1}
+    assert state.read("volumes").count() == 200
+
+
+def test_a_backlog_of_lines_is_taken_in_batches_of_whole_files(spark, tmp_path):
+    source = Source(spark, tmp_path, "movement_lines")
+    lines = line_rows({1: ["monto", "10", "11"], 2: ["monto", "20", "21", "22"]})
+    for chosen in ([1, 3], [0, 4, 5], [2, 6]):
+        source.deliver([lines[number] for number in chosen])
+    state = ingest_line_table(spark, str(tmp_path), batch_bytes=1).catch_up(tmp_path / "out")
+    assert state.notes["batch_id"] == 2
+    assert rows(state.read("files"), "file_id", "n_records") == [(1, 2), (2, 3)]
+    assert rows(state.read("raw_records"), "amount") == [("10",), ("11",), ("20",), ("21",), ("22",)]
 
 
 def test_one_run_takes_a_backlog_in_several_batches(spark, tmp_path):
@@ -181,9 +209,9 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
 
     tables = TableFolder(spark, output).current()
     assert [(Path(file).name, *counts) for file, *counts in rows(tables.read("files"))] == [
-        ("a.csv", 1, 1, 1, 1),
-        ("b.csv", 1, 1, 1, 1),
-        ("c.csv", 0, 0, 0, 0),
+        ("a.csv", 1, 1, 1, 0, 1),
+        ("b.csv", 1, 1, 1, 0, 1),
+        ("c.csv", 0, 0, 0, 0, 0),
     ]
     assert rows(tables.read("raw_records"), "line_no", "movement_id") == [(2, "1")] * 2
     assert rows(tables.read("set_aside_lines"), "line_no", "line_text") == [(4, '2,"unclosed')] * 2
