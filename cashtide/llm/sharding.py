@@ -49,7 +49,7 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Rows with equal keys, null included, share a shard and are ordered by a hash of their content; repeated rows each
     get a slot. Input columns named ``shard`` or ``slot`` are replaced, all others are kept whatever they hold, and
-    an empty table stays empty. Slots are counted in slices, so no task has to hold a shard or a key.
+    an empty table stays empty. Slots are counted in slices, so no task has to hold a shard.
     """
     rows = rows.drop("shard", "slot")
     plain = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, AtomicType)]

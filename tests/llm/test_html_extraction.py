@@ -20,6 +20,7 @@ BODY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 STORY = f"<h1>Harbour opens</h1>{BODY}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">All the news</a></ul>'
 CHATTER = "<p>I have lived here for years and I never thought that I would see the day, well done to all.</p>"
+FRAGMENTS = [" ", *"< </ > /> p div li td h1 a nav main article form svg hidden = \" ' &#1 x".split()]
 
 LAYOUTS = {
     "landmarks": f"<header><h1>The Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
@@ -84,7 +85,7 @@ def test_neighbours_keep_a_block_that_would_go_alone(monkeypatch):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< </ > /> p div li td h1 a nav main article form svg hidden = \" ' &#1 x".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

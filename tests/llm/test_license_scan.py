@@ -47,7 +47,8 @@ def test_no_true_match_is_missed_and_none_is_made_up(spark, nothing_fits_a_broad
         " ".join(edited(rng, notice, rng.randint(0, 2)) for notice in rng.sample(list(templates.values()), 3))
         for _ in range(120)
     ]
-    library = frame(spark, license=[*templates, "0", None, "x", "y"], text=[*templates.values(), "", texts[0], None, "ba"])
+    names = [*templates, "0", None, "x", "y"]
+    library = frame(spark, license=names, text=[*templates.values(), "", texts[0], None, "ba"])
     found = scan_licenses(documents(spark, enumerate(texts)), with_clashing_columns(library.union(library)))
     for doc_id, matches in rows(found, "doc_id", "matches"):
         reported = {match.license: match.containment for match in matches}

@@ -17,7 +17,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, rows
 
 # Fragments at which a byte-level tokenizer's splitting is most easily got wrong.
-FRAGMENTS = [*" " * 6, *"\n\n\t\r\0\x1c\x7f\x85\xa0  　'sdT1.<|é字😀", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" " * 6, *"\n\n\t\r\0\x1c\x7f\x85\xa0\u1680\u2003\u3000'sdT1.<|é字😀", "'ll", " the", "<|endoftext|>"]
 
 counts_of_lengths = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=4)
 
@@ -55,7 +55,8 @@ def test_sequences_give_back_the_ids_of_the_tokenizer(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 10_000)
     rng = random.Random(10)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 25))) for _ in range(3000)] + [None, prose(rng, 30_000)]
-    sequences = pack_documents(documents(spark, enumerate(texts)), tokenizer_path(name), end_id=1, capacity=64).collect()
+    docs = documents(spark, enumerate(texts))
+    sequences = pack_documents(docs, tokenizer_path(name), end_id=1, capacity=64).collect()
     found = defaultdict(dict)
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()

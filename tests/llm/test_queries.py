@@ -17,7 +17,10 @@ def folder(data_dir) -> str:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL), (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL)],
+    [
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+        (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL),
+    ],
     ids=["benchmark_overlap", "near_duplicates"],
 )
 def test_a_query_matches_its_statement(spark, folder, query, statement):

@@ -39,7 +39,8 @@ def test_results_equal_brute_force(spark, shard_documents, block_terms, k):
     rng = random.Random(8)
     texts = [prose(rng, rng.choice([1, 10, 60, 300])) for _ in range(300)]
     texts += [edited(rng, texts[0], 1), *["Tied, tied"] * 25, None, "", "...", prose(rng, 60_000)]
-    records = [*zip(rng.sample(range(1000), len(texts)), texts), (None, "tied tied"), (None, "rare"), *[(5, "rare")] * 2]
+    records = [*zip(rng.sample(range(1000), len(texts)), texts), (None, "tied tied")]
+    records += [(None, "rare"), (5, "rare"), (5, "rare")]
     queries = [*records[::20], (-1, "tied"), (-2, None), (-3, "unknown"), (None, "RARE"), (-4, "ba"), (-4, "ko ba")]
     queries.append((-5, texts[-1]))
     index = build_index(documents(spark, records), shard_documents)
