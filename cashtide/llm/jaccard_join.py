@@ -46,7 +46,8 @@ def near_duplicate_classes(
     similarity = Similarity(shingle_words, min_percent)
     # Exact copies are one node from here on.
     texts = keyed(docs).withColumn("node", F.unhex(F.sha2("text", 256)))
-    homes = settled(_homes(texts, similarity))
+    # The candidates grow with the corpus, so they are joined by a shuffle at every size and never gathered.
+    homes = settled(_homes(texts, similarity)).hint("merge")
     candidates = texts.join(homes, "text_key").select("node", "homes", "text").dropDuplicates(["node"])
     schema = "node binary, homes array<long>, shingles array<long>"
     sets = settled(candidates.mapInArrow(partial(_with_shingles, similarity=similarity), schema))
