@@ -40,16 +40,18 @@ def headline_amounts(flows: DataFrame) -> DataFrame:
 def summary_text(summary: DataFrame) -> str:
     """The row of :func:`executive_summary`, laid out for a console."""
     amounts = {
-        f"{currency} {name.replace('_', ' ')}": format_money(f"{currency.lower()}_{name}", F.lit(currency))
+        f"{currency} {name.replace('_', ' ')}": f"struct({currency.lower()}_{name} AS total, '{currency}' AS currency)"
         for currency in CURRENCIES
         for name in FLOWS
     }
-    row = summary.withColumns(amounts).first()
+    listed = F.expr(f"array({', '.join(amounts.values())})")
+    texts = F.transform(listed, lambda amount: format_money(amount["total"], amount["currency"]))
+    row = summary.withColumn("amounts", texts).first()
     lines = {
         "Period": f"{row.first_date} to {row.last_date}" if row.first_date else "no movements",
         "Movements": f"{row.n_movements:,}",
         "Active days": f"{row.n_days:,}",
-        **{label: row[label] for label in amounts},
+        **dict(zip(amounts, row.amounts)),
         "Alert days": f"{row.alert_days:,} with negative {ALERT_CURRENCY} flow",
     }
     return "\n".join(f"{label:<14}{value}" for label, value in lines.items())
