@@ -8,8 +8,8 @@ are routed to many small ones in such a way that equal windows always meet:
 2. All other windows go to their anchor's *home*, one of the places where it occurs. Neighbouring windows mostly have
    the same home, so they travel together as a passage.
 3. Passages are dealt into blocks. A block's suffix array and adjacent common prefixes show which windows repeat.
-4. A home too large for a block is split over several. What is first in its block but may not be first overall goes
-   round again, now anchored on whole windows, which cuts the copies of each to a quarter or less every time.
+4. A home too large for a block is split over several. What is first in its block but may not be first overall takes
+   another pass, now anchored on whole windows, which cuts the copies of each to a quarter or less every time.
 
 Hashes only route. Every removal follows from a comparison of bytes.
 """
@@ -28,6 +28,7 @@ from cashtide.llm.hashing import byte_gram_hashes
 from cashtide.llm.shuffles import join_split, repeated_keys, settled
 from cashtide.llm.spans import NO_SPANS, joined_up, pieces_outside, union_of
 from cashtide.llm.suffix_array import common_prefixes, suffix_array
+from cashtide.scaling.joins import broadcast_if_small
 
 BLOCK_BYTES = 2**18
 HASHED_AT_ONCE = 2**16
@@ -99,12 +100,13 @@ def _passages(stretches: DataFrame, min_bytes: int, anchor_bytes: int, block_byt
     # The high bits tell the document, so that all anchors of a shared passage find their homes in the same one.
     section = F.expr(f"(origin + start) div {block_bytes // (4 * anchor_bytes)}")
     place = F.shiftleft(F.xxhash64(*KEY), 24).bitwiseXOR(section)
-    runs = (
+    # Stored first, so that the anchors have left the disks before the texts are shuffled.
+    runs = settled(
         repeated_keys(stretches, anchors_of, place)
         .groupBy(*STRETCH_KEY)
         .agg(joined_up(F.sort_array(F.collect_set(F.struct("start", "end", "home"))), continues).alias("runs"))
     )
-    located = stretches.dropDuplicates(list(STRETCH_KEY)).join(runs, list(STRETCH_KEY))
+    located = stretches.dropDuplicates(list(STRETCH_KEY)).join(runs.hint("merge"), list(STRETCH_KEY))
     return located.select(*STRETCH_KEY, "data", F.inline("runs")).selectExpr(
         *KEY, "home", "origin + start AS start", f"substring(data, start + 1, end - start + {min_bytes - 1}) AS data"
     )
@@ -117,7 +119,7 @@ def _judge_in_blocks(passages: DataFrame, min_bytes: int, block_bytes: int) -> D
     crowded = homes.where("blocks > 1").select("home", F.ceil("blocks").alias("n_parts"))
     part = F.coalesce(F.pmod(F.xxhash64(*KEY, "start"), F.col("n_parts")), F.lit(0))
     block = (F.pmod(F.xxhash64("home"), F.lit(n_blocks)) + part) % n_blocks
-    dealt = passages.join(crowded, "home", "left").select(
+    dealt = passages.join(broadcast_if_small(crowded), "home", "left").select(
         block.alias("block"), *KEY, "start", "data", F.isnotnull("n_parts").alias("is_split")
     )
     return dealt.groupBy("block").applyInArrow(
