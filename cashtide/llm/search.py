@@ -176,10 +176,9 @@ def _visit(batches: Iterable[pa.RecordBatch], k: int, bm25: Bm25) -> Iterator[pa
 
             ends = np.searchsorted(present, offsets_of(terms.value_lengths().to_numpy()))
             own_lists = np.split((np.cumsum(idf > 0) - 1)[lists[present]], ends[1:-1])
-            thresholds = queries.field("threshold").to_pylist()
-            ids, scores = zip(*[searcher.top(own, k, threshold) for own, threshold in zip(own_lists, thresholds)])
-            asked = np.repeat(queries.field("query_id").to_numpy(), list(map(len, ids)))
-            yield pa.record_batch({"query_id": asked, "doc_id": np.concatenate(ids), "score": np.concatenate(scores)})
+            hits = searcher.top(own_lists, k, queries.field("threshold").to_numpy())
+            asked = queries.field("query_id").take(hits["query"])
+            yield pa.record_batch({"query_id": asked, "doc_id": hits["doc_id"], "score": hits["score"]})
 
 
 def _searcher(shard: dict[str, pa.Scalar], idf: np.ndarray, bm25: Bm25) -> ShardSearcher:

@@ -6,8 +6,8 @@ the lists whose cursors have not passed it reach the threshold, the k-th best sc
 the maxima of the blocks that it lies in, and only if it still can compete are the lagging cursors moved to score it.
 
 WAND leaves open which cursor to move first. Here short lists always lead and long ones lag, which allows each step to
-be taken for many documents in one array operation. Long lists hold most postings, and are read only at the pivots that
-pass both checks.
+be taken for many documents and queries in one array operation. Long lists hold most postings, and are read only at the
+pivots that pass both checks.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,12 @@ BLOCK_DOCUMENTS = 8
 LONG_LIST_SHARE = 0.125
 # Scores are integers in this unit, so that a sum is the same in any order and ties are exact across shards.
 SCORE_UNIT = 2.0**-32
+# Maxima are added up as floats, and raised by this factor so that rounding never makes a bound too low.
+ROUNDING_MARGIN = 1 + 2.0**-20
+# Queries are taken so many at a time that a work array has about this many cells.
+WORK_CELLS = 2**17
+
+HIT = np.dtype([("query", np.int64), ("doc_id", np.int64), ("score", np.int64)])
 
 
 @dataclass(frozen=True)
@@ -42,48 +48,84 @@ class ShardSearcher:
     """A shard's posting lists with their scores. Documents are known by their place in ``doc_ids``."""
 
     def __init__(self, doc_ids: np.ndarray, list_lengths: np.ndarray, places: np.ndarray, scores: np.ndarray):
-        self.doc_ids = doc_ids
+        self.doc_ids, self.list_lengths, self.offsets = doc_ids, list_lengths, offsets_of(list_lengths)
+        self.places, self.scores = places, scores
         self.n_scored = 0
-        offsets = offsets_of(list_lengths)
-        postings = memoryview(scores << PLACE_BITS | places)
-        self.postings = [postings[start:end] for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
 
         # Long lists are laid out by place, so that moving a cursor to a pivot is one lookup.
         long = np.flatnonzero(list_lengths >= LONG_LIST_SHARE * len(doc_ids))
-        self.long_row = np.full(len(list_lengths), -1)
-        self.long_row[long] = np.arange(len(long))
+        self.long_column = np.full(len(list_lengths), -1)
+        self.long_column[long] = np.arange(len(long))
         n_blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
         self.by_place = np.zeros((n_blocks * BLOCK_DOCUMENTS, len(long)), np.int64)
-        own = ranges(offsets[long], list_lengths[long])
+        own = ranges(self.offsets[long], list_lengths[long])
         self.by_place[places[own], np.repeat(np.arange(len(long)), list_lengths[long])] = scores[own]
-        self.block_max = self.by_place.reshape(n_blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1).T.copy()
-        self.list_max = self.block_max.max(axis=1)
-
-    def top(self, lists: np.ndarray, k: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` documents on these lists that score ``threshold`` or more."""
-        rows = self.long_row[lists]
-        lagging = rows[rows >= 0]
-        leading = np.frombuffer(b"".join([self.postings[short] for short in lists[rows < 0].tolist()]), np.int64)
-        known = np.zeros(len(self.doc_ids), np.int64)
-        np.add.at(known, leading & (1 << PLACE_BITS) - 1, leading >> PLACE_BITS)
-
-        pivots = np.flatnonzero(known >= threshold - self.list_max[lagging].sum())
-        bounds = known[pivots] + self.block_max[lagging].sum(axis=0)[pivots // BLOCK_DOCUMENTS]
-        ids = scores = np.empty(0, np.int64)
-        step = 4 * k
-        while (competing := bounds >= threshold).any():
-            # The most promising pivots go first, because they raise the threshold for all others.
-            pivots, bounds = pivots[competing], bounds[competing]
-            now = np.argpartition(bounds, -step)[-step:] if len(bounds) > step else slice(None)
-            chosen = pivots[now]
-            bounds[now] = -1
-            self.n_scored += len(chosen)
-            ids = np.concatenate([ids, self.doc_ids[chosen]])
-            scores = np.concatenate([scores, known[chosen] + self.by_place[chosen][:, lagging].sum(axis=1)])
-            best = np.lexsort((ids, -scores))[:k]
-            best = best[scores[best] >= threshold]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                threshold = scores[-1]
-            step *= 4
-        return ids, scores
+        self.block_max = self.by_place.reshape(n_blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1) * ROUNDING_MARGIN
+        self.list_max = self.block_max.max(axis=0)
+
+    def top(self, queries: list[np.ndarray], k: int, thresholds: np.ndarray) -> np.ndarray:
+        """For each query, given as its lists, a ``HIT`` for the best ``k`` documents that reach its threshold."""
+        found = []
+        for part in _slices(len(queries), max(self.by_place.shape)):
+            found.append(self._top(queries[part], k, thresholds[part].copy()))
+            found[-1]["query"] += part.start
+        return np.concatenate(found)
+
+    def _top(self, queries: list[np.ndarray], k: int, thresholds: np.ndarray) -> np.ndarray:
+        known, lagging = self._read_leading(queries)
+        if len(self.doc_ids) >= k:
+            # Lagging lists only add to a score, so the k-th best of what is known is a first threshold.
+            unset = thresholds <= 1
+            thresholds[unset] = np.maximum(np.partition(known[unset], -k)[:, -k], 1)
+
+        needed = thresholds - np.ceil(lagging @ self.list_max).astype(np.int64)
+        pivots = np.flatnonzero(known >= needed[:, None])
+        query, place = np.divmod(pivots, len(self.doc_ids))
+        bounds = known.take(pivots) + (lagging @ self.block_max.T)[query, place // BLOCK_DOCUMENTS].astype(np.int64)
+
+        # The most promising pivots go first, because they raise the threshold for all others.
+        waiting = np.flatnonzero(bounds >= thresholds[query])
+        waiting = waiting[np.lexsort((-bounds[waiting], query[waiting]))]
+        hits, step = np.empty(0, HIT), 4 * k
+        while len(waiting):
+            is_next = _ranks(query[waiting]) < step
+            chosen, waiting = waiting[is_next], waiting[~is_next]
+            scored = np.empty(len(chosen), HIT)
+            scored["query"], scored["doc_id"] = query[chosen], self.doc_ids[place[chosen]]
+            scored["score"] = known.take(pivots[chosen]) + self._read_lagging(lagging, query[chosen], place[chosen])
+            hits = np.concatenate([hits, scored[scored["score"] >= thresholds[scored["query"]]]])
+            hits = hits[np.lexsort((hits["doc_id"], -hits["score"], hits["query"]))]
+            ranks = _ranks(hits["query"])
+            hits, kth = hits[ranks < k], hits[ranks == k - 1]
+            thresholds[kth["query"]] = kth["score"]
+            waiting, step = waiting[bounds[waiting] >= thresholds[query[waiting]]], 4 * step
+        return hits
+
+    def _read_leading(self, queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, what its short lists add to every document's score, and which long lists it has."""
+        known = np.zeros((len(queries), len(self.doc_ids)), np.int64)
+        lagging = np.zeros((len(queries), len(self.list_max)), bool)
+        for row, lists in enumerate(queries):
+            columns = self.long_column[lists]
+            lagging[row, columns[columns >= 0]] = True
+            short = lists[columns < 0]
+            postings = ranges(self.offsets[short], self.list_lengths[short])
+            np.add.at(known[row], self.places.take(postings), self.scores.take(postings))
+        return known, lagging
+
+    def _read_lagging(self, lagging: np.ndarray, query: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """What the long lists of each ``query`` add to the score of the document at its ``place``."""
+        self.n_scored += len(place)
+        parts = _slices(len(place), len(self.list_max))
+        return np.concatenate([np.vecdot(self.by_place[place[part]], lagging[query[part]]) for part in parts])
+
+
+def _slices(n_rows: int, width: int) -> list[slice]:
+    """Rows of this width, in slices of about ``WORK_CELLS``."""
+    at_once = WORK_CELLS // (width + 1) + 1
+    return [slice(first, first + at_once) for first in range(0, n_rows, at_once)]
+
+
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """For sorted ``groups``, each row's place within its group, from 0."""
+    return ranges(0, np.bincount(groups))

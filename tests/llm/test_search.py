@@ -4,10 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
+from cashtide.llm import wand
 from cashtide.llm.search import build_index, search
 from cashtide.llm.wand import ShardSearcher
 from tests.llm.corpus import documents, edited, prose
@@ -48,19 +50,45 @@ def test_results_equal_brute_force(spark, shard_documents, block_terms, k):
     assert rows(found) == by_brute_force(records, queries, k)
 
 
+def searcher_of(scores: np.ndarray, doc_ids: np.ndarray) -> ShardSearcher:
+    """A shard with one list per row of ``scores``, where zero means that the document is not on it."""
+    return ShardSearcher(doc_ids, (scores > 0).sum(axis=1), scores.nonzero()[1], scores[scores > 0])
+
+
 def test_most_documents_are_never_scored():
     rng = np.random.default_rng(9)
     shares = 1 / np.arange(1, 400) ** 0.7
     scores = (rng.random((len(shares), 4000)) < shares[:, None]) * rng.integers(500, 1000, (len(shares), 4000))
     scores = (scores * (0.1 - np.log(shares))[:, None]).astype(np.int64)
-    searcher = ShardSearcher(np.arange(4000), (scores > 0).sum(axis=1), scores.nonzero()[1], scores[scores > 0])
-    for _ in range(20):
-        lists = np.flatnonzero(rng.random(len(shares)) < shares)
-        ids, _ = searcher.top(lists, 10, threshold=1)
+    searcher = searcher_of(scores, np.arange(4000))
+    queries = [np.flatnonzero(rng.random(len(shares)) < shares) for _ in range(20)]
+    hits = searcher.top(queries, 10, np.ones(len(queries), np.int64))
+    for number, lists in enumerate(queries):
+        ids = hits["doc_id"][hits["query"] == number]
         assert ids.tolist() == np.argsort(-scores[lists].sum(axis=0), kind="stable")[:10].tolist()
     assert searcher.n_scored < 0.05 * 20 * 4000
 
 
+@pytest.mark.parametrize("work_cells", [1, 500, wand.WORK_CELLS])
+@pytest.mark.parametrize("least_score", [1, 2**55])
+def test_thresholds_and_ties_are_exact_however_queries_are_batched(monkeypatch, work_cells, least_score):
+    monkeypatch.setattr(wand, "WORK_CELLS", work_cells)
+    rng = np.random.default_rng(10)
+    for n_docs, n_lists, k in product([1, 9, 200], [0, 1, 30], [1, 10]):
+        is_listed = rng.random((n_lists, n_docs)) < rng.random((n_lists, 1)) ** 3
+        scores, doc_ids = is_listed * (least_score + rng.integers(0, 3, is_listed.shape)), rng.permutation(n_docs)
+        queries = [np.flatnonzero(rng.random(n_lists) < rng.random()) for _ in range(12)]
+        totals = [scores[lists].sum(axis=0) for lists in queries]
+        thresholds = np.array([max(rng.choice(own) * rng.integers(2), 1) for own in totals])
+        expected = [
+            (number, doc_ids[place], own[place])
+            for number, own in enumerate(totals)
+            for place in np.lexsort((doc_ids, -own))[:k]
+            if own[place] >= thresholds[number]
+        ]
+        assert searcher_of(scores, doc_ids).top(queries, k, thresholds).tolist() == expected
+
+
 @pytest.mark.parametrize(("records", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_nothing_to_find(spark, records, queries):
     assert rows(search(build_index(documents(spark, records)), documents(spark, queries, "query_id"))) == []
