@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cashtide.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
 from cashtide.llm.min_cut import source_side
 
-# What each feature adds to the log-odds that a block is content.
+# What each feature adds to the log-odds that a block is content, unless weights are learned from labelled pages.
 WEIGHTS = {
     "bias": -3.5,
     "log_words": 0.3,
@@ -86,13 +86,19 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS)
 
 def main_text(page: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     """The article of one page."""
-    blocks, boxes = parse_blocks(page, ADVERT_WORDS)
-    layout = _Layout(blocks, boxes)
-    odds = [sum(weights[name] * value for name, value in _features(block, layout).items()) for block in blocks]
+    blocks, features = described_blocks(page)
+    odds = [sum(weights[name] * value for name, value in own.items()) for own in features]
     is_content = source_side([_cost(-value) for value in odds], [_cost(value) for value in odds], _ties(blocks))
     return " ".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
+def described_blocks(page: str) -> tuple[list[Block], Iterator[dict[str, float]]]:
+    """A page's blocks, and for each in turn the features that ``WEIGHTS`` names."""
+    blocks, boxes = parse_blocks(page, ADVERT_WORDS)
+    layout = _Layout(blocks, boxes)
+    return blocks, (_features(block, layout) for block in blocks)
+
+
 def _cost(log_odds: float) -> int:
     """The negative log-probability of a label that has these odds."""
     return round(CAPACITY_UNITS * (max(-log_odds, 0) + math.log1p(math.exp(-abs(log_odds)))))
