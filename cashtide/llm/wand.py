@@ -13,11 +13,12 @@ pivots that pass both checks.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from cashtide.llm.arrays import offsets_of, ranges
 
 PLACE_BITS = 16
-BLOCK_DOCUMENTS = 8
+BLOCK_DOCUMENTS = 4
 # A list is long if at least this share of the shard's documents is in it.
 LONG_LIST_SHARE = 0.125
 # Scores are integers in this unit, so that a sum is the same in any order and ties are exact across shards.
@@ -27,6 +28,7 @@ ROUNDING_MARGIN = 1 + 2.0**-20
 # Queries are taken so many at a time that a work array has about this many cells.
 WORK_CELLS = 2**17
 
+POSTING = np.dtype([("place", f"uint{PLACE_BITS}"), ("score", np.int64)])
 HIT = np.dtype([("query", np.int64), ("doc_id", np.int64), ("score", np.int64)])
 
 
@@ -48,9 +50,12 @@ class ShardSearcher:
     """A shard's posting lists with their scores. Documents are known by their place in ``doc_ids``."""
 
     def __init__(self, doc_ids: np.ndarray, list_lengths: np.ndarray, places: np.ndarray, scores: np.ndarray):
-        self.doc_ids, self.list_lengths, self.offsets = doc_ids, list_lengths, offsets_of(list_lengths)
-        self.places, self.scores = places, scores
+        self.doc_ids = doc_ids
         self.n_scored = 0
+        # Each list is one binary value, so that Arrow copies many lists together without looking at their postings.
+        offsets, postings = offsets_of(list_lengths), np.rec.fromarrays([places, scores], POSTING)
+        buffers = [None, pa.py_buffer(offsets * POSTING.itemsize), pa.py_buffer(postings)]
+        self.postings = pa.Array.from_buffers(pa.large_binary(), len(list_lengths), buffers)
 
         # Long lists are laid out by place, so that moving a cursor to a pivot is one lookup.
         long = np.flatnonzero(list_lengths >= LONG_LIST_SHARE * len(doc_ids))
@@ -58,7 +63,7 @@ class ShardSearcher:
         self.long_column[long] = np.arange(len(long))
         n_blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
         self.by_place = np.zeros((n_blocks * BLOCK_DOCUMENTS, len(long)), np.int64)
-        own = ranges(self.offsets[long], list_lengths[long])
+        own = ranges(offsets[long], list_lengths[long])
         self.by_place[places[own], np.repeat(np.arange(len(long)), list_lengths[long])] = scores[own]
         self.block_max = self.by_place.reshape(n_blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1) * ROUNDING_MARGIN
         self.list_max = self.block_max.max(axis=0)
@@ -73,19 +78,14 @@ class ShardSearcher:
 
     def _top(self, queries: list[np.ndarray], k: int, thresholds: np.ndarray) -> np.ndarray:
         known, lagging = self._read_leading(queries)
-        if len(self.doc_ids) >= k:
+        if len(self.doc_ids) >= k and (unset := thresholds <= 1).any():
             # Lagging lists only add to a score, so the k-th best of what is known is a first threshold.
-            unset = thresholds <= 1
             thresholds[unset] = np.maximum(np.partition(known[unset], -k)[:, -k], 1)
-
-        needed = thresholds - np.ceil(lagging @ self.list_max).astype(np.int64)
-        pivots = np.flatnonzero(known >= needed[:, None])
-        query, place = np.divmod(pivots, len(self.doc_ids))
-        bounds = known.take(pivots) + (lagging @ self.block_max.T)[query, place // BLOCK_DOCUMENTS].astype(np.int64)
+        pivots, bounds = self._competing_pivots(known, lagging, thresholds)
+        query, place = np.divmod(pivots, len(self.by_place))
 
         # The most promising pivots go first, because they raise the threshold for all others.
-        waiting = np.flatnonzero(bounds >= thresholds[query])
-        waiting = waiting[np.lexsort((-bounds[waiting], query[waiting]))]
+        waiting = np.lexsort((-bounds, query))
         hits, step = np.empty(0, HIT), 4 * k
         while len(waiting):
             is_next = _ranks(query[waiting]) < step
@@ -103,16 +103,27 @@ class ShardSearcher:
 
     def _read_leading(self, queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each query, what its short lists add to every document's score, and which long lists it has."""
-        known = np.zeros((len(queries), len(self.doc_ids)), np.int64)
+        known = np.zeros((len(queries), len(self.by_place)), np.int64)
         lagging = np.zeros((len(queries), len(self.list_max)), bool)
         for row, lists in enumerate(queries):
             columns = self.long_column[lists]
             lagging[row, columns[columns >= 0]] = True
-            short = lists[columns < 0]
-            postings = ranges(self.offsets[short], self.list_lengths[short])
-            np.add.at(known[row], self.places.take(postings), self.scores.take(postings))
+            leading = np.frombuffer(self.postings.take(lists[columns < 0]).buffers()[-1], POSTING)
+            # NumPy scatters fast only with its own dtype objects, which the fields of an unpickled record type lack.
+            np.add.at(known[row], leading["place"].astype(np.intp), leading["score"].astype(np.int64))
         return known, lagging
 
+    def _competing_pivots(
+        self, known: np.ndarray, lagging: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of ``known`` that reach their threshold by list and by block maxima, and the latter bound."""
+        is_pivot = known >= (thresholds - (lagging @ self.list_max).astype(np.int64))[:, None]
+        is_pivot[:, len(self.doc_ids) :] = False
+        pivots = np.flatnonzero(is_pivot)
+        bounds = known.take(pivots) + (lagging @ self.block_max.T).take(pivots // BLOCK_DOCUMENTS).astype(np.int64)
+        competes = bounds >= thresholds.take(pivots // len(self.by_place))
+        return pivots[competes], bounds[competes]
+
     def _read_lagging(self, lagging: np.ndarray, query: np.ndarray, place: np.ndarray) -> np.ndarray:
         """What the long lists of each ``query`` add to the score of the document at its ``place``."""
         self.n_scored += len(place)
