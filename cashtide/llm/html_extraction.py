@@ -27,6 +27,7 @@ WEIGHTS = {
     "paragraph": 0.7,
     "links": -5.0,
     "links_in_paragraph": 2.0,
+    "in_link_box": -3.0,
     "notice_wording": -2.5,
     "title": 4.5,
     "in_article": 5.5,
@@ -51,13 +52,14 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 MAIN_WORDS = frozenset("article content entry main post story".split())
 # A class such as has-sidebar or tag-social says something about the page, not what the element is.
 QUALIFIERS = frozenset("category has no tag with without".split())
-CONTAINER_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "td"))
+CONTAINER_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
 
 _NOTICE = re.compile(r"©|\b(?:advertisement|cookies|log in|privacy policy|sign up|sponsored|subscribe)\b", re.I)
 _FURNITURE_HEADING = re.compile(
     r"(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)|related (?:articles|posts|stories)",
     re.IGNORECASE,
 )
+_ADVERT_LABEL = re.compile(r"(?:advert(?:isement)?|sponsored(?: content| links?)?):?", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 MAX_NOTICE_CHARS = 200
 LEVELS_UP = 4
@@ -113,6 +115,7 @@ def _features(block: Block, layout: "_Layout") -> dict[str, float]:
         "paragraph": is_paragraph,
         "links": block.link_share,
         "links_in_paragraph": block.link_share * is_paragraph,
+        "in_link_box": block.box.parent in layout.link_boxes and block.box.tag not in HEADINGS,
         "notice_wording": len(block.text) <= MAX_NOTICE_CHARS and bool(_NOTICE.search(block.text)),
         "title": block is layout.title,
         "in_article": block.box in layout.article,
@@ -142,12 +145,18 @@ def _ancestry(box: Element, levels: float = LEVELS_UP) -> list[Element]:
 
 
 class _Layout:
-    """The elements in the page's ``furniture``, its declared ``main_region`` and its likely ``article``."""
+    """The elements in the page's ``furniture``, its declared ``main_region`` and its likely ``article``.
+
+    ``link_boxes`` are the containers with no text outside links.
+    """
 
     def __init__(self, blocks: list[Block], boxes: list[Element]):
         self.furniture: set[Element] = set()
         self.main_region: set[Element] = set()
-        wrappers, announced = _wrappers(blocks, boxes), _announced_furniture(blocks, boxes)
+        prose = _totals(boxes, ((block.box, _prose(block)) for block in blocks))
+        self.link_boxes = {box for box in boxes if box.tag in CONTAINER_TAGS and not prose[box]}
+        wrappers = _wrappers(boxes, prose)
+        announced = _announced_furniture(blocks, boxes) | _labelled_adverts(blocks, prose)
         for box in boxes:
             names = _names(box)
             is_marked = box.tag in FURNITURE_TAGS or box.attributes.get("role") in FURNITURE_ROLES or box in announced
@@ -164,10 +173,9 @@ class _Layout:
         titles = [block for block in readable if block.box.tag == "h1" and block.box not in before_menu]
         self.title = max(titles, key=lambda block: (block.box in self.main_region, _prose(block)), default=None)
         core = self._core(readable, boxes)
-        self.article: set[Element] = set()
-        for box in boxes if core else ():
-            is_twin = box.parent is core.parent and box.attributes.get("class", box) == core.attributes.get("class")
-            if box is core or is_twin or box.parent in self.article:
+        self.article = _with_other_parts(core, boxes) if core else set()
+        for box in boxes:
+            if box.parent in self.article:
                 self.article.add(box)
 
     def _core(self, readable: list[Block], boxes: list[Element]) -> Element | None:
@@ -198,9 +206,21 @@ class _Layout:
         return article[best] or best
 
 
-def _wrappers(blocks: list[Block], boxes: list[Element]) -> set[Element]:
+def _with_other_parts(core: Element, boxes: list[Element]) -> set[Element]:
+    """``core`` and the siblings that share its text: those of its class, and sections with paragraphs or headings.
+
+    A class on a section sets it apart from the others, unless they divide the ``main`` element.
+    """
+    siblings, name = [box for box in boxes if box.parent is core.parent], core.attributes.get("class")
+    parts = {core} | {box for box in siblings if name is not None and box.attributes.get("class") == name}
+    written = {box.parent for box in boxes if box.tag == "p" or box.tag in HEADINGS} | {core}
+    sections = {box for box in written.intersection(siblings) if box.tag == "section"}
+    alike = {box for box in sections if "class" not in box.attributes or box.parent.tag == "main"}
+    return parts | alike if core in alike else parts
+
+
+def _wrappers(boxes: list[Element], prose: Counter[Element]) -> set[Element]:
     """Elements that enclose the article, and so are no furniture whatever they are called."""
-    prose = _totals(boxes, ((block.box, _prose(block)) for block in blocks))
     titles = _totals(boxes, ((box, box.tag == "h1") for box in boxes))
     mains = _totals(boxes, ((box, box.tag == "main" or box.tag == "article" and titles[box]) for box in boxes))
     leading = {box for box in boxes if titles[box] and 2 * prose[box] > prose[boxes[0]] and "header" not in _names(box)}
@@ -208,9 +228,25 @@ def _wrappers(blocks: list[Block], boxes: list[Element]) -> set[Element]:
 
 
 def _announced_furniture(blocks: list[Block], boxes: list[Element]) -> set[Element]:
-    """Elements that open with a heading such as "12 comments"."""
+    """Headings such as "12 comments", the elements that they open, and their siblings up to a heading as high."""
     headings = {block.box for block in blocks if block.box.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text)}
-    return {box for box, after in pairwise(boxes) if after in headings and after.parent is box}
+    announced = {box for box, after in pairwise(boxes) if after in headings and after.parent is box}
+    open_heading: dict[Element, str] = {}
+    for box in boxes if headings else ():
+        if box.tag in HEADINGS and box.tag <= open_heading.get(box.parent, ""):
+            del open_heading[box.parent]
+        if box in headings and box.tag != "h1":
+            open_heading.setdefault(box.parent, box.tag)
+        if box.parent in open_heading:
+            announced.add(box)
+    return announced
+
+
+def _labelled_adverts(blocks: list[Block], prose: Counter[Element]) -> set[Element]:
+    """Labels such as "Advertisement", with the element around each if that is a small part of the page."""
+    labels = {block.box for block in blocks if _ADVERT_LABEL.fullmatch(block.text)}
+    most = min(MAX_NOTICE_CHARS, max(prose.values(), default=0) / 4)
+    return {box for label in labels for box in _ancestry(label, 1) if prose[box] <= most}
 
 
 def _names(box: Element) -> set[str]:

@@ -1,5 +1,6 @@
 """Minimum cuts against all labellings, and extraction on made-up pages of many layouts."""
 
+import random
 from itertools import product
 
 import pytest
@@ -11,6 +12,7 @@ from cashtide.llm import html_extraction
 from cashtide.llm.html_extraction import extract_main_text, main_text
 from cashtide.llm.min_cut import source_side
 from tests.llm.corpus import documents
+from tests.llm.pages import STYLES, Site
 from tests.support import in_order, rows
 
 FIRST = "The harbour opened again on Monday after a winter of repairs, and the first boats left before dawn."
@@ -39,6 +41,16 @@ LAYOUTS = {
     "page in a form": f'<form id="all"><div role="navigation">Back</div><div>{STORY}</div></form>',
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
     "teasers": f"<div><article><h2>Other</h2>{CHATTER}</article></div><article>{STORY}</article>",
+    "named sections": f'<section class="a">{STORY}</section><section class="b">{CHATTER}</section>',
+    "plain sections": f"<section><h1>Harbour opens</h1><p>{FIRST}</section><section><p>Yes.<p>{SECOND}</section>",
+    "sections of main": f'<main><section class="a"><h1>Harbour opens</h1><p>{FIRST}</section><section class="b"><p>Yes.'
+    f'<p>{SECOND}</section><section class="c"><div>{CHATTER}</div></section></main>',
+    "loose comments": f"<article>{STORY}<h2>Comments</h2><h3>Kim</h3>{CHATTER * 3}</article>",
+    "text after teasers": f"<article><h1>Harbour opens</h1><p>{FIRST}<h2>Related stories</h2>{CHATTER}<h2>Yes.</h2>"
+    f"<p>{SECOND}</article>",
+    "labelled advert": f"<article>{STORY}<div><p>Advertisement</p><p>Buy our nets today.</p></div></article>",
+    "loose label": f"<article><h1>Harbour opens</h1><div><p>Advertisement</p>{BODY}</div></article>",
+    "boxed link": f'<article>{STORY}<div><p><a href="/buy">Buy our nets today, they last.</a></p></div></article>',
 }
 
 
@@ -60,6 +72,13 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Us</title></head>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_composed_pages_give_their_exact_article(style):
+    site = Site(random.Random(31), style)
+    pages = [site.page() for _ in range(300)]
+    assert sum(main_text(page) == text for page, text in pages) >= 0.98 * len(pages)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
