@@ -19,7 +19,6 @@ from cashtide.llm.packing import pack_pieces
 from cashtide.llm.search import build_index, search
 from cashtide.llm.secret_scan import BASE_KINDS, scan_secrets
 from cashtide.llm.sharding import assign_shards, shard_of
-from cashtide.llm.shuffles import settled
 from cashtide.llm.spans import total_length
 from cashtide.llm.suffix_dedup import remove_repeats
 from cashtide.llm.tokens import tokenize_pieces
@@ -50,7 +49,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(settled(sized), N_SHARDS)
+    placed = assign_shards(sized, N_SHARDS)
     return placed.withColumn("grown_shard", shard_of(placed, N_SHARDS + 1))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType
 
 from cashtide.llm.documents import id_key
+from cashtide.llm.shuffles import settled
 from cashtide.scaling.ordering import with_running_totals
 
 # The multiplier of the linear congruential generator that the method prescribes.
@@ -49,7 +50,7 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Rows with equal keys, null included, share a shard and are ordered by a hash of their content; repeated rows each
     get a slot. Input columns named ``shard`` or ``slot`` are replaced, all others are kept whatever they hold, and
-    an empty table stays empty. Slots are counted in slices, so no task has to hold a shard.
+    an empty table stays empty. Slots are counted in slices, so no task has to hold a shard or all copies of a row.
     """
     rows = rows.drop("shard", "slot")
     plain = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, AtomicType)]
@@ -58,8 +59,10 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
         shard_of(rows, n_shards, key).alias("shard"),
         F.col(key).alias("key"),
         F.xxhash64(*plain).alias("content"),
+        F.monotonically_increasing_id().alias("number"),
     )
-    counted = with_running_totals(placed, ["key", "content"], {"so_far": F.lit(1)}, series=["shard"])
+    # The numbers let slices cut through repeated rows. They are written down, so a retried task cannot change them.
+    counted = with_running_totals(settled(placed), ["key", "content", "number"], {"so_far": F.lit(1)}, series=["shard"])
     return counted.select("row.*", "shard", (F.col("so_far") - 1).alias("slot"))
 
 

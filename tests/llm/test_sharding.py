@@ -49,6 +49,15 @@ def test_slots_are_gapless_with_null_and_repeated_keys(spark):
     assert shards == {number: {one_at_a_time(number, 5)} for number in range(300)}
 
 
+def test_the_copies_of_one_row_are_counted_in_many_tasks(spark, fixed_partitions):
+    docs = spark.range(30_000).selectExpr("IF(id % 2 = 0, 0, id) AS doc_id", "'same' AS text")
+    placed = rows(assign_shards(docs, 3).select("shard", "slot", F.spark_partition_id()))
+    sizes = Counter(shard for shard, _, _ in placed)
+    assert [row[:2] for row in placed] == [(shard, slot) for shard in range(3) for slot in range(sizes[shard])]
+    assert len(placed) == 30_000
+    assert max(Counter(task for _, _, task in placed).values()) < 10_000
+
+
 def test_shards_are_written_as_folders_by_any_key(spark, tmp_path):
     pages = frame(spark, url=[None, *[f"page/{number}" for number in range(60)]])
     write_shards(pages, str(tmp_path / "out"), 3, key="url")
