@@ -65,31 +65,42 @@ def run_report(
     Unreadable lines of either input are published beside the sheets. ``multiline`` is as in :func:`read_lines`, and
     the ``options`` are those of :meth:`ReportArchive.publish`.
     """
+    # A mistyped path must not have to wait until the other input has been read.
+    for path in (ledger_csv, products_csv):
+        FileSystem(spark, path).require(path)
     with scratch_scope():
-        lines = read_lines(spark, ledger_csv, multiline=multiline)
-        catalogue = take_in(read_lines(spark, products_csv, multiline=multiline), PRODUCT_HEADERS)
+        intake, catalogue = run_together(
+            spark,
+            lambda: take_in(read_lines(spark, ledger_csv, multiline=multiline)),
+            lambda: take_in(read_lines(spark, products_csv, multiline=multiline), PRODUCT_HEADERS),
+        )
         products = clean_products(records(catalogue.parsed), LINE_KEY)
-        return report_from_lines(lines, products, output, run_date, catalogue, **options)
+        return _issue(intake, products, output, run_date, catalogue, **options)
 
 
 def report_from_lines(
-    lines: DataFrame,
+    lines: DataFrame, products: DataFrame, output: str, run_date: datetime.date, **options: Any
+) -> Version:
+    """:func:`run_report` for a table of ledger lines and clean ``products``."""
+    with scratch_scope():
+        return _issue(take_in(lines), products, output, run_date, **options)
+
+
+def _issue(
+    intake: Intake,
     products: DataFrame,
     output: str,
     run_date: datetime.date,
     catalogue: Intake | None = None,
     **options: Any,
 ) -> Version:
-    """:func:`run_report` for a table of ledger lines and clean ``products``, read from ``catalogue`` if given."""
-    archive = ReportArchive(lines.sparkSession, output)
-    with scratch_scope():
-        intake = take_in(lines)
-        tables = intake.ledger_tables()
-        raw = tables.pop("raw_records")
-        if catalogue:
-            tables["set_aside_product_lines"] = set_aside_lines(catalogue.parsed)
-        options |= {"attachments": tables, "n_raw": intake.n_records}
-        report = archive.publish(run_date, raw, products, LINE_KEY, **options)
+    """Publish and print the report on the ledger's ``intake``, with ``products`` read from ``catalogue`` if given."""
+    archive = ReportArchive(products.sparkSession, output)
+    tables = intake.ledger_tables()
+    raw = tables.pop("raw_records")
+    if catalogue:
+        tables["set_aside_product_lines"] = set_aside_lines(catalogue.parsed)
+    report = archive.publish(run_date, raw, products, LINE_KEY, attachments=tables, n_raw=intake.n_records, **options)
     print(f"Treasury report of {run_date}")
     print(f"{intake.n_records:,} rows loaded, {report.notes['rows_removed']:,} removed; {_line_counts(intake)}")
     if catalogue:

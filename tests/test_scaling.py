@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cashtide.scaling import joins
 from cashtide.scaling.components import component_roots
 from cashtide.scaling.ordering import with_previous_row, with_running_totals
+from cashtide.scaling.parallel import run_together
 from cashtide.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder, staged
 from cashtide.scaling.sizes import estimated_bytes, spread_if_small
 from tests.support import frame, in_order, plan_of, rows
@@ -116,6 +117,14 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert not Path(inner.removeprefix("file:")).exists()
 
 
+def test_actions_that_run_together_stay_in_the_scratch_scope(spark):
+    with scratch_scope():
+        folders = run_together(spark, lambda: scratch_folder(spark, "one"), lambda: scratch_folder(spark, "two"))
+        paths = [Path(folder.removeprefix("file:")) for folder in folders]
+        assert all(path.is_dir() for path in paths)
+    assert not any(path.exists() for path in paths)
+
+
 def largest_task_share(result) -> float:
     tasks = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     sizes = [row["count"] for row in tasks.collect()]
