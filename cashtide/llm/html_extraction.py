@@ -62,8 +62,12 @@ _FURNITURE_HEADING = re.compile(
 _ADVERT_LABEL = re.compile(r"(?:advert(?:isement)?|sponsored(?: content| links?)?):?", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 MAX_NOTICE_CHARS = 200
+MAX_SIGNATURE_CHARS = 50
+MIN_POSTS = 3
 LEVELS_UP = 4
 TITLE_BONUS, MAIN_REGION_BONUS = 4, 2
+# What the prose of notices and comments counts for in finding the article.
+ASIDE_WEIGHT = 1 / 8
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
@@ -116,7 +120,7 @@ def _features(block: Block, layout: "_Layout") -> dict[str, float]:
         "links": block.link_share,
         "links_in_paragraph": block.link_share * is_paragraph,
         "in_link_box": block.box.parent in layout.link_boxes and block.box.tag not in HEADINGS,
-        "notice_wording": len(block.text) <= MAX_NOTICE_CHARS and bool(_NOTICE.search(block.text)),
+        "notice_wording": _is_notice(block),
         "title": block is layout.title,
         "in_article": block.box in layout.article,
         "in_main_region": block.box in layout.main_region,
@@ -189,11 +193,14 @@ class _Layout:
             return article[self.title.box]
 
         scores: Counter[Element] = Counter()
+        posts = _signed_posts(readable)
         for block in readable:
+            is_aside = block.box in posts or block.box.parent in posts or _is_notice(block)
+            prose = _prose(block) * (ASIDE_WEIGHT if is_aside else 1)
             stands_alone = n_blocks[block.box] == 1 and not block.has_breaks and block.box.tag in ("div", "td")
             box = container[block.box.parent if stands_alone and not _names(block.box) & MAIN_WORDS else block.box]
             for level in range(LEVELS_UP):
-                scores[box] += _prose(block) * (MAIN_REGION_BONUS if box in self.main_region else 1) / 2**level
+                scores[box] += prose * (MAIN_REGION_BONUS if box in self.main_region else 1) / 2**level
                 if not (box := container[box.parent]):
                     break
         if self.title:
@@ -242,6 +249,19 @@ def _announced_furniture(blocks: list[Block], boxes: list[Element]) -> set[Eleme
     return announced
 
 
+def _signed_posts(blocks: list[Block]) -> set[Element]:
+    """Sibling containers that each open with a short line that is no heading, as comments do with a name or date."""
+    posts, begun = [], set()
+    for block, after in pairwise(blocks):
+        around, post = (block.box, block.box.parent), after.box.parent
+        is_signature = len(block.text) <= MAX_SIGNATURE_CHARS and block.box.tag not in HEADINGS
+        if is_signature and post and post.tag in CONTAINER_TAGS and post in around and post not in begun:
+            posts.append(post)
+        begun.update(around)
+    n_posts = Counter(post.parent for post in posts)
+    return {post for post in posts if n_posts[post.parent] >= MIN_POSTS}
+
+
 def _labelled_adverts(blocks: list[Block], prose: Counter[Element]) -> set[Element]:
     """Labels such as "Advertisement", with the element around each if that is a small part of the page."""
     labels = {block.box for block in blocks if _ADVERT_LABEL.fullmatch(block.text)}
@@ -262,6 +282,10 @@ def _names(box: Element) -> set[str]:
     return names
 
 
+def _is_notice(block: Block) -> bool:
+    return len(block.text) <= MAX_NOTICE_CHARS and bool(_NOTICE.search(block.text))
+
+
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share) ** 2
 

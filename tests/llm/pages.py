@@ -29,8 +29,8 @@ class Site:
         return f"<html><head><title>Us</title></head><body>{top}{''.join(columns)}{footer}</body></html>", text
 
     def _story(self) -> tuple[str, str]:
-        title = self._words(6)
-        blocks = [(f"<h1>{title}</h1>", title), self._paragraph()]
+        title, tag = self._words(6), self.rng.choice(["h1", "h1", "h2"])
+        blocks = [(f"<{tag}>{title}</{tag}>", title), self._paragraph()]
         for _ in range(self.rng.randint(0, 6)):
             blocks += [self._insert()] * (self.rng.random() < 0.4) + [self._paragraph()]
         return "".join(markup for markup, _ in blocks), " ".join(text for _, text in blocks if text)

@@ -45,6 +45,7 @@ LAYOUTS = {
     "plain sections": f"<section><h1>Harbour opens</h1><p>{FIRST}</section><section><p>Yes.<p>{SECOND}</section>",
     "sections of main": f'<main><section class="a"><h1>Harbour opens</h1><p>{FIRST}</section><section class="b"><p>Yes.'
     f'<p>{SECOND}</section><section class="c"><div>{CHATTER}</div></section></main>',
+    "long thread": f"<div><h2>Harbour opens</h2>{BODY}</div><div>{f'<div><b>Kim</b>{CHATTER}</div>' * 12}</div>",
     "loose comments": f"<article>{STORY}<h2>Comments</h2><h3>Kim</h3>{CHATTER * 3}</article>",
     "text after teasers": f"<article><h1>Harbour opens</h1><p>{FIRST}<h2>Related stories</h2>{CHATTER}<h2>Yes.</h2>"
     f"<p>{SECOND}</article>",
