@@ -18,6 +18,7 @@ from cashtide.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_piece
 from cashtide.llm.secret_scan import mask_secrets
 from cashtide.scaling.scratch import scratch_folder, scratch_scope
 from cashtide.session import build_session
+from cashtide.sources.filesystem import FileSystem
 from cashtide.sources.publishing import TableFolder
 
 
@@ -76,15 +77,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the table ``documents``, and give the last one's result.
 
     Each result is published as a Parquet table under its stage's name, in ``output`` or else in a scratch folder, and
-    reread by the next stage. A run on the same ``output`` goes on after the last stage that was finished there.
+    reread by the next stage. A run on the same ``output`` goes on after the last stage that was finished there; it is
+    an error if those stages were run on another folder of tables.
     """
     folder = TableFolder(spark, output or scratch_folder(spark, "corpus"))
     finished = state.tables if (state := folder.latest()) else {}
+    source = FileSystem(spark, sf_dir).absolute(sf_dir)
+    if state and state.notes.get("source") != source:
+        raise ValueError(f"{output} was not built from {source}; choose a new output folder")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         if name not in finished:
             with scratch_scope(), folder.publish() as draft:
                 draft.replace(name, stage(spark, docs, sf_dir))
+                draft.notes["source"] = source
         docs = folder.read(name)
     return docs
 
