@@ -63,3 +63,12 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     assert corpus_pipeline.run(spark, folder, output).count() == 2
     assert first.call_count == 1
     assert second.call_args.args[1].count() == 3
+
+
+def test_an_output_is_not_resumed_from_other_tables(spark, tmp_path, tmp_path_factory, monkeypatch):
+    folder, output = write_corpus(tmp_path, []), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", mock.Mock(return_value=spark.range(3)))])
+    corpus_pipeline.run(spark, folder, output)
+    assert corpus_pipeline.run(spark, f"{folder}/", output).count() == 3
+    with pytest.raises(ValueError, match="not built from"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path_factory.mktemp("other"), []), output)
