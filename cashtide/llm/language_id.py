@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import chunks, run_starts
 from cashtide.llm.documents import unused_name
+from cashtide.llm.shuffles import settled
+from cashtide.scaling.joins import join_lookup
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
 TEXT_PROFILE_SIZE = 300
 # With the profile size, this bounds the model that is collected and sent to the tasks.
 MAX_LANGUAGES = 500
+# Any text in a language's script gets up to two fifths of its usual score, on single letters and common pairs alone.
+SHARE_OF_USUAL_SCORE = 0.5
 
 SPACE = ord(" ")
 CODE_POINT_BITS = 21
@@ -74,13 +78,33 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_size
     return judged.withColumns({name: F.col(result)[name] for name in ("lang_pred", "score")}).drop(result)
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.05) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.05, label: str | None = None
+) -> DataFrame:
     """The documents, unchanged, that :func:`with_language` finds to be in a learned language.
 
-    The default rejects only text that is without letters or shares next to nothing with any language.
+    The default ``min_score`` rejects only text that is without letters or in another script. If ``label`` names a
+    column of known languages, a text also needs half the median score of the documents labelled with its nearest
+    language, which rejects noise and unlike languages in the same script. Short texts need less, as their scores
+    scatter, so noise of a few words may stay.
     """
-    judged = with_language(docs.select(F.struct("*").alias("document"), "text"), profiles)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
+    known = (F.col(label) if label else F.lit(None)).cast("string").alias("label")
+    judged = with_language(docs.select(F.struct("*").alias("document"), "text", known), profiles)
+    judged = judged.drop("text").where(F.col("lang_pred") != UNDETERMINED)
+    if label:
+        judged = _near_usual_score(settled(judged))
+    return judged.where(F.col("score") >= min_score).select("document.*")
+
+
+def _near_usual_score(judged: DataFrame) -> DataFrame:
+    """The rows that score high enough for their nearest language, and all rows of a language that labels none."""
+    # Rounding leaves the exact median few distinct values to count, however many documents there are.
+    usual = judged.groupBy(F.col("label").alias("lang_pred")).agg(F.median(F.round("score", 3)).alias("usual"))
+    score, needed = F.col("score"), SHARE_OF_USUAL_SCORE * F.coalesce("usual", F.lit(0))
+    scatter = F.pow(F.regexp_count("document.text", F.lit(r"\p{L}")), -0.5)
+    # The first comparison spares most texts the count of their letters.
+    is_near = (score >= needed) | (score >= needed * (1 - scatter))
+    return join_lookup(judged, settled(usual), ["lang_pred"], "left").where(is_near)
 
 
 class _Judge:

@@ -25,11 +25,14 @@ from cashtide.sources.publishing import TableFolder
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in a language of the labelled ones, whatever their own label and id.
 
-    Texts that are null, empty or without letters go; repeated rows all stay or all go. If no document has a label
-    there is no language to reject, and only those texts go.
+    Texts that score far below the labelled documents of their nearest language go, as do those that are null, empty
+    or without letters; repeated rows all stay or all go. If no document has a label there is no language to reject,
+    and only the texts without letters go.
     """
     profiles = learn_profiles(docs)
-    return keep_identified(docs, profiles) if profiles.grams else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not profiles.grams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, profiles, label="lang")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The pipeline, stage by stage, on planted cases. The credential is made up for the test."""
 
+import base64
 import random
+from string import ascii_lowercase
 from unittest import mock
 
 import pyarrow as pa
@@ -45,6 +47,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [doc_id for doc_id, n_tokens, n_packed in rows(pieces) if n_tokens == n_packed] == expected[-1]
 
 
+def test_noise_and_other_languages_in_the_same_script_are_rejected(spark, tmp_path, data_dir):
+    # The noise and the Finnish and Polish sentences are made up for the test.
+    rng = random.Random(17)
+    foreign = [
+        *[" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(n_words)) for n_words in (12, 300)],
+        base64.b64encode(rng.randbytes(900)).decode(),
+        rng.randbytes(900).hex(" "),
+        "Hyvää huomenta kaikille, tänään käymme yhdessä läpi viikon tärkeimmät uutiset ja puhumme myös säästä.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do kina, a później długo rozmawialiśmy przy herbacie.",
+    ]
+    sample = read_corpus_table(spark, str(data_dir / "sf0.001"))
+    clean = [row.asDict() for row in sample.collect()] + [{"text": text} for text in ("a", "und", "by my way")]
+    noise = [{"doc_id": -1, "text": text, "lang": lang} for text in foreign for lang in ("en", None)]
+    folder = write_corpus(tmp_path, clean + noise)
+    kept = corpus_pipeline.identify_languages(spark, read_corpus_table(spark, folder), folder)
+    assert sorted(row.text for row in kept.collect()) == sorted(record["text"] for record in clean)
+
+
+def test_a_language_whose_documents_all_score_low_is_kept(spark, tmp_path):
+    # A made-up language with far more letters than a profile holds.
+    rng, letters = random.Random(18), [chr(0x4E00 + number) for number in range(1500)]
+    records = [{"text": "".join(rng.choices(letters, k=400)), "lang": "yy"} for _ in range(30)]
+    folder = write_corpus(tmp_path, records + [{"text": prose(rng, 100), "lang": "xx"} for _ in range(60)])
+    assert corpus_pipeline.identify_languages(spark, read_corpus_table(spark, folder), folder).count() == 90
+
+
 def test_without_labels_no_language_is_rejected(spark, tmp_path):
     folder = write_corpus(tmp_path, [{"doc_id": 1, "text": "字"}, {"doc_id": 2, "text": "1"}, {"doc_id": 3}])
     assert rows(corpus_pipeline.identify_languages(spark, read_corpus_table(spark, folder), folder), "doc_id") == [(1,)]
