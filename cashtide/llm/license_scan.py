@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cashtide.llm.documents import KEY, keyed
 from cashtide.llm.license_templates import standard_templates
 from cashtide.llm.shuffles import join_split, settled
+from cashtide.llm.spans import joined_up
 from cashtide.scaling.joins import join_lookup
 
 WORD = r"[\p{L}\p{N}]+"
@@ -37,9 +38,9 @@ def scan_licenses(
 
     A template, a row of ``license`` and ``text``, matches where a window holds ``min_percent`` of its shingles. A
     match has its ``start`` and ``end`` in words, its ``license`` and its ``containment``; they are ordered by start.
-    Each template is reported once, at its best and then earliest place. Where matches overlap, as those of a
-    license's versions do, the better contained wins, and of equally good ones each license keeps its first. Case and
-    punctuation are ignored.
+    A template is reported at every place that holds it. Where matches overlap, as those of a license's versions do,
+    one that is only scattered over its window gives way, then the better contained wins, and of equally good ones each
+    license keeps its first. Equal matches with no word between them are joined. Case and punctuation are ignored.
 
     A null or empty text has no matches. Ids may be null or repeat, and other columns are ignored. Templates with a
     null or with fewer than ``shingle_words`` words match nothing, and repeated ones count once. No documents give no
@@ -52,18 +53,14 @@ def scan_licenses(
     windows = settled(_windows(keyed(docs), library, shingle_words))
 
     verified = _verified(windows.select(*WINDOW_CONTENT).distinct(), library)
-    positions = F.expr("filter(places, place -> array_contains(shared, place.shingle)).position")
-    span = {"start": F.array_min(positions).cast("long"), "end": (F.array_max(positions) + shingle_words).cast("long")}
-    found = join_split(windows, verified, list(WINDOW_CONTENT)).withColumns(span)
-    best = F.min(F.struct((-F.col("containment")).alias("negated"), "start", "end"))
-    match = F.struct("best.start", "best.end", "license", (-F.col("best.negated")).alias("containment"))
-    gathered = (
-        found.groupBy(*KEY, "template", "license")
-        .agg(best.alias("best"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
-        .withColumn("matches", F.filter("matches", lambda own: ~F.exists("matches", lambda rival: _beats(rival, own))))
-    )
+    places = _places(join_split(windows, verified, list(WINDOW_CONTENT)), shingle_words).repartition(*KEY)
+    best_first = (F.col("scattered"), F.desc("containment"))
+    # Neighbouring windows see the same notice, some only in part. Its best view alone goes on to meet the rivals.
+    places = _unbeaten(places, ("template",), (*best_first, F.col("end") - F.col("start"), F.col("start")))
+    places = _unbeaten(places.drop("template"), (), best_first)
+    places = _unbeaten(places, ("license",), (F.col("start"), F.col("end")))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "license", "containment")))
+    gathered = places.groupBy(*KEY).agg(joined_up(in_order, _repeats).alias("matches"))
     every_row = join_split(keyed(docs).drop("text"), gathered, list(KEY), "left")
     return every_row.select("doc_id", *KEY, F.coalesce("matches", F.array()).alias("matches"))
 
@@ -85,15 +82,17 @@ def _shingles(texts: DataFrame, columns: tuple[str, ...], n_words: int) -> DataF
 
 
 def _prepared(templates: DataFrame, shingle_words: int, min_percent: int, miss_probability: float) -> DataFrame:
-    """Each template's shingles, how many of them are ``needed``, its ``stride`` and its number of bands."""
+    """Each template's shingles in order, how many are ``needed``, its ``room``, ``stride`` and number of bands."""
     named = templates.select("license", "text").dropna().withColumn("template", F.xxhash64("license", "text"))
-    stride = F.pow(2, F.ceil(F.log2((F.max("position") + 1) * ROOM_FOR_INSERTIONS))).cast("int")
+    room = F.ceil((F.max("position") + 1) * ROOM_FOR_INSERTIONS)
+    stride = F.pow(2, F.ceil(F.log2(room))).cast("int")
+    in_order = F.array_distinct(F.sort_array(F.collect_set(F.struct("position", "shingle")))["shingle"])
     # The worst case: a window full of known shingles, of which no more are the template's than are needed.
     least_similarity = F.expr("needed / (2 * stride + size(shingles) - needed)")
     return (
         _shingles(named, ("template", "license"), shingle_words)
         .groupBy("template", "license")
-        .agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
+        .agg(in_order.alias("shingles"), room.alias("room"), stride.alias("stride"))
         .withColumn("needed", F.expr(f"(size(shingles) * {min_percent} + 99) div 100"))
         .withColumn("n_bands", bands_needed(least_similarity, miss_probability))
     )
@@ -116,7 +115,7 @@ def _windows(texts: DataFrame, library: DataFrame, shingle_words: int) -> DataFr
         .agg(F.collect_set(F.struct("position", "shingle")).alias("places"))
         .withColumn("shingles", F.sort_array(F.array_distinct("places.shingle")))
         .where("size(shingles) >= needed")
-        .select(*KEY, *WINDOW_CONTENT, "places")
+        .select(*KEY, *WINDOW_CONTENT, "window", "places")
     )
 
 
@@ -134,16 +133,77 @@ def _verified(contents: DataFrame, library: DataFrame) -> DataFrame:
     """For distinct window contents, the templates that their bands retrieve and that they really contain."""
     buckets = settled(_with_bands(library).select("bucket", "template"))
     retrieved = join_lookup(_with_bands(contents), buckets, ["bucket"]).select(*WINDOW_CONTENT, "template").distinct()
-    wanted = library.select("template", "license", "needed", F.col("shingles").alias("wanted"))
+    wanted = library.select("template", "license", "needed", "room", F.col("shingles").alias("wanted"))
     return (
         join_lookup(retrieved, wanted, ["template"])
-        .withColumn("shared", F.array_intersect("shingles", "wanted"))
+        .withColumn("shared", F.array_intersect("wanted", "shingles"))
         .where("size(shared) >= needed")
-        .selectExpr(*WINDOW_CONTENT, "template", "license", "shared", "size(shared) / size(wanted) AS containment")
+        .selectExpr(*WINDOW_CONTENT, "template", "license", "needed", "room", "shared", "size(wanted) AS n_wanted")
     )
 
 
-def _beats(rival: Column, own: Column) -> Column:
-    overlaps = (rival["start"] < own["end"]) & (own["start"] < rival["end"])
-    says_the_same = (rival["license"] == own["license"]) & (rival["containment"] == own["containment"]) & (rival < own)
-    return overlaps & ((rival["containment"] > own["containment"]) | says_the_same)
+def _places(found: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each place at which a window holds a template, so that notices close together stay apart.
+
+    A place has the needed shingles within the template's room. What the window holds besides is one more place if it
+    is enough, and that one is ``scattered``.
+    """
+    hits, openings, compact = F.col("hits"), F.col("openings"), F.col("compact")
+
+    def n_distinct(some: Column) -> Column:
+        return F.size(F.array_distinct(some["shingle"]))
+
+    def is_in_order(some: Column) -> Column:
+        return some["shingle"] == F.array_intersect("shared", some["shingle"])
+
+    def between(start: Column, end: Column) -> Column:
+        return F.filter(hits, lambda hit: (start <= hit["position"]) & (hit["position"] < end))
+
+    def in_room(start: Column) -> Column:
+        return between(start, start + F.col("room"))
+
+    def place_from(start: Column) -> Column:
+        # The last run is followed beyond the room. If it breaks the template's order, it begins another notice.
+        limit = start + F.col("room")
+        last = F.array_max(F.filter(openings, lambda opening: opening < limit))
+        later = F.array_min(F.filter(openings, lambda opening: opening >= limit))
+        choices = F.array(between(start, F.coalesce(later, start + 2 * F.col("stride"))), between(start, last))
+        fitting = F.filter(choices, lambda some: is_in_order(some) & (F.size(some) >= F.col("needed")))
+        return F.coalesce(F.get(fitting, 0), in_room(start))
+
+    # A run at the window's edge may be the tail of a notice. If it is not, the window before has room for it.
+    continuations = F.expr("array_append(transform(hits, hit -> hit.position + 1L), window * stride)")
+    starts = F.filter(openings, lambda start: n_distinct(in_room(start)) >= F.col("needed"))
+    besides = F.array_except(hits, F.flatten(compact))
+    last_new = F.expr("place[array_position(place.shingle, element_at(array_distinct(place.shingle), -1)) - 1]")
+    return (
+        found.withColumn("hits", F.expr("sort_array(filter(places, place -> array_contains(shared, place.shingle)))"))
+        .withColumn("openings", F.array_except(hits["position"], continuations))
+        .withColumn("compact", F.transform(starts, place_from))
+        .select("*", F.posexplode(F.array_prepend(compact, besides)).alias("n", "place"))
+        .where(n_distinct(F.col("place")) >= F.col("needed"))
+        .select(
+            *KEY,
+            "template",
+            "license",
+            F.array_min("place.position").cast("long").alias("start"),
+            (last_new["position"] + shingle_words).cast("long").alias("end"),
+            (n_distinct(F.col("place")) / F.col("n_wanted")).alias("containment"),
+            (F.col("n") == 0).alias("scattered"),
+        )
+    )
+
+
+def _unbeaten(places: DataFrame, among: tuple[str, ...], order: tuple[Column, ...]) -> DataFrame:
+    """The distinct places that no overlapping one with the same ``among`` comes before in ``order``.
+
+    Places are ranked word by word and not in pairs, so a text with very many stays cheap.
+    """
+    rank = F.rank().over(Window.partitionBy(*KEY, *among, "word").orderBy(*order))
+    ranked = places.withColumn("word", F.explode(F.sequence("start", F.col("end") - 1))).withColumn("rank", rank)
+    return ranked.groupBy(*places.columns).agg(F.max("rank").alias("rank")).where("rank = 1").drop("rank")
+
+
+def _repeats(before: Column, match: Column) -> Column:
+    says_the_same = (before["license"] == match["license"]) & (before["containment"] == match["containment"])
+    return says_the_same & (before["end"] == match["start"])

@@ -10,6 +10,10 @@ from cashtide.llm.license_templates import PHRASES, RIGHTS_RESERVED, standard_ph
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import frame, in_order, rows
 
+PUBLISHED = "General Public License as published by the Free Software Foundation; either version 3"
+LESSER_NOTICE = f"GNU Lesser {PUBLISHED} of the License"
+REWORDED_NOTICE = f"GNU {PUBLISHED}, or (at your option) any later version"
+
 
 def shingles_of(words: list[str]) -> set[tuple]:
     return set(zip(words, words[1:], words[2:]))
@@ -40,6 +44,37 @@ def test_standard_notices_name_their_license_alone(spark):
     assert rows(found, "doc_id", "matches.license") == in_order((number, names) for number, _, names in records)
 
 
+def assert_each_notice_is_found(spark, notices: list[tuple], gaps: tuple[int, ...]) -> None:
+    """Notices are ``(text, words matched, license, containment)``, and are tried at every offset to the windows."""
+    rng, texts, expected = random.Random(16), [], []
+    for gap in gaps:
+        for offset in range(32):
+            words, matches = prose(rng, offset).split(), []
+            for text, n_words, name, containment in notices:
+                matches.append((len(words), len(words) + n_words, name, containment))
+                words += f"{text} {prose(rng, gap)}".split()
+            texts.append(" ".join(words))
+            expected.append(matches)
+    found = scan_licenses(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: list(map(tuple, row.matches)) for row in found} == dict(enumerate(expected))
+
+
+def test_a_notice_is_not_lost_to_a_sibling_license_elsewhere(spark):
+    lesser, reworded = (LESSER_NOTICE, 18, "LGPL-3.0", 1.0), (REWORDED_NOTICE, 14, "GPL-3.0", 0.8)
+    assert_each_notice_is_found(spark, [lesser, reworded, lesser], gaps=(0, 2, 5, 20, 1000))
+
+
+def test_a_repeated_notice_is_reported_at_each_place(spark):
+    notices = [(LESSER_NOTICE, 18, "LGPL-3.0", 1.0)] * 3 + [("the MIT license", 3, "MIT", 1.0)] * 3
+    assert_each_notice_is_found(spark, notices, gaps=(1, 10, 200))
+
+
+@pytest.mark.parametrize("n_inserted", [5, 12])
+def test_a_notice_with_a_long_insertion_is_found_whole(spark, n_inserted):
+    text = LESSER_NOTICE.replace(" as ", f" {'name ' * n_inserted}as ")
+    assert_each_notice_is_found(spark, [(text, 18 + n_inserted, "LGPL-3.0", 14 / 16)] * 2, gaps=(200,))
+
+
 def test_no_true_match_is_missed_and_none_is_made_up(spark, nothing_fits_a_broadcast):
     rng = random.Random(14)
     templates = {str(number): prose(rng, rng.choice([3, 4, 8, 14, 15, 27, 60])) for number in range(25)}
