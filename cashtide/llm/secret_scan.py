@@ -19,7 +19,7 @@ from cashtide.llm.spans import joined_up, once, pieces_outside
 class Detector(NamedTuple):
     """The secret is ``group`` of ``pattern`` and ends where the match ends. Every match contains ``literal``.
 
-    A ``base`` detector's matches are always reported, any other's only when they are judged live.
+    A ``base`` detector's matches are always reported, any other's unless they lie in a finding of the same verdict.
     """
 
     kind: str
@@ -63,7 +63,7 @@ def scan_secrets(
     A finding has its ``start`` and ``end`` in code points and in bytes, its ``kind``, the corpus-wide ``n_owners``
     and ``n_repositories`` of its value, and a ``verdict``. It is an ``example`` if more than ``max_owners`` have it,
     or if several have it in more than ``max_repositories``. Otherwise it is ``live`` if it looks generated and
-    ``weak`` if not. Findings are ordered by start and then as ``DETECTORS`` are; those of base kinds may overlap.
+    ``weak`` if not. Findings are ordered by start and then as ``DETECTORS`` are, and may overlap.
 
     A null or empty text has no findings. Null owners are one owner, and an owner's null repositories are one. Ids may
     be null or repeat, and repeated rows count once. Other columns are ignored, and an empty table gives no rows.
@@ -85,7 +85,7 @@ def scan_secrets(
     fields = ("start", "order", "end", "start_byte", "end_byte", "kind", "n_owners", "n_repositories", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct(*fields)))
     findings = F.transform(in_order, lambda finding: finding.dropFields("order"))
-    gathered = _reported(judged).groupBy(*KEY).agg(findings.alias("findings"))
+    gathered = _reported(judged.repartition(*KEY)).groupBy(*KEY).agg(findings.alias("findings"))
     every_row = join_split(scanned.select("doc_id", *KEY), gathered, list(KEY), "left")
     return every_row.select("doc_id", *KEY, F.coalesce("findings", F.array()).alias("findings"))
 
@@ -163,8 +163,10 @@ def _located(matches: DataFrame) -> DataFrame:
 
 
 def _reported(judged: DataFrame) -> DataFrame:
-    """All findings of base kinds, and the live ones of other kinds that no earlier finding covers."""
-    is_base = F.col("kind").isin(*BASE_KINDS)
-    earlier = Window.partitionBy(*KEY).orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
-    kept = judged.where(is_base | (F.col("verdict") == "live")).withColumn("covered", F.max("end").over(earlier))
-    return kept.where(is_base | F.expr("coalesce(covered, 0) < end"))
+    """All findings of base kinds, and those of other kinds that no earlier finding with the same verdict covers.
+
+    A finding with another verdict cannot stand in for them, since masks are chosen by verdict.
+    """
+    alike = Window.partitionBy(*KEY, "verdict").orderBy("start", "order")
+    marked = judged.withColumn("covered", F.max("end").over(alike.rowsBetween(Window.unboundedPreceding, -1)))
+    return marked.where(F.col("kind").isin(*BASE_KINDS) | F.expr("coalesce(covered, 0) < end"))

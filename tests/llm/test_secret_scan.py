@@ -54,6 +54,7 @@ def test_ownership_decides_the_verdict(spark):
     findings = scan_secrets(corpus(spark, records), max_repositories=5).selectExpr("inline(findings)")
     assert set(rows(findings, "kind", "n_owners", "n_repositories", "verdict")) == {
         ("hex", 3, 3, "example"),
+        ("opaque", 3, 3, "example"),
         ("hex", 2, 6, "example"),
         ("access", 1, 10, "live"),
         ("opaque", 1, 10, "live"),
@@ -74,6 +75,23 @@ def test_further_formats_are_added_once(spark):
     assert rows(found, "doc_id", "findings.kind") == [(number, [kind]) for number, kind in enumerate(cases.values())]
 
 
+def test_further_formats_are_reported_and_masked_whatever_their_verdict(spark):
+    copied = f"ghp_{OPAQUE} and -----BEGIN EC PRIVATE KEY-----\n{OPAQUE}\n-----END EC PRIVATE KEY-----"
+    docs = corpus(spark, [*[(1, owner, copied) for owner in "abc"], (2, "a", "db://admin:quietmeadow@host")])
+    assert rows(scan_secrets(docs), "doc_id", "findings.kind", "findings.verdict") == [
+        *[(1, ["prefixed", "private_key"], ["example", "example"])] * 3,
+        (2, ["url_password"], ["weak"]),
+    ]
+    assert set(rows(mask_secrets(docs), "text")) == {("[EXAMPLE] and [EXAMPLE]",), ("db://admin:[MASKED]@host",)}
+    assert rows(mask_secrets(docs, {"live": "*"})) == rows(docs)
+
+
+def test_a_live_secret_inside_a_weak_one_is_still_masked(spark):
+    docs = corpus(spark, [(1, "a", f"xoxb-sample-{OPAQUE}")])
+    assert rows(mask_secrets(docs, {"live": "*"}), "text") == [("xoxb-sample-*",)]
+    assert rows(mask_secrets(docs), "text") == [("[MASKED]",)]
+
+
 def test_masks_replace_findings_and_nothing_else(spark):
     records = [(1, "a", f"é token={OTHER_HEX}.{ACCESS} 😀 {HEX}"), *[(None, "b", HEX)] * 2, (1, "c", f"{HEX}!")]
     docs = corpus(spark, [*records, (3, None, None), (4, "a", "clean")])
