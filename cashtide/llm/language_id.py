@@ -92,7 +92,8 @@ def keep_identified(
     judged = with_language(docs.select(F.struct("*").alias("document"), "text", known), profiles)
     judged = judged.drop("text").where(F.col("lang_pred") != UNDETERMINED)
     if label:
-        judged = _near_usual_score(settled(judged))
+        # Texts are scored once for the medians and once more to be judged, which spares a stored copy of them all.
+        judged = _near_usual_score(judged)
     return judged.where(F.col("score") >= min_score).select("document.*")
 
 
