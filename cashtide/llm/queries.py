@@ -17,7 +17,7 @@ from cashtide.llm.language_id import learn_profiles, with_language
 from cashtide.llm.license_scan import scan_licenses
 from cashtide.llm.packing import pack_pieces
 from cashtide.llm.search import build_index, search
-from cashtide.llm.secret_scan import BASE_KINDS, scan_secrets
+from cashtide.llm.secret_scan import BASE_KINDS, KINDS, scan_secrets
 from cashtide.llm.sharding import assign_shards, shard_of
 from cashtide.llm.spans import total_length
 from cashtide.llm.suffix_dedup import remove_repeats
@@ -163,14 +163,21 @@ NEAR_DUPLICATES_SQL = f"""
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The credentials in each document, and how many of them look live or are widely copied examples."""
+    """The credentials in each document, and how many of them look live or are widely copied examples.
+
+    The span of a base kind is its whole match, so an assignment's begins at its name. Other spans are the secret alone.
+    """
 
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
+    def span(found: Column) -> Column:
+        start = F.when(found["kind"].isin(*BASE_KINDS), found["match_start"]).otherwise(found["start"])
+        order = F.array_position(F.lit(list(KINDS)), found["kind"])
+        return F.struct(start, order, F.concat_ws(":", found["kind"], start, found["end"]).alias("label"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["label"], ",")
 
     return scan_secrets(read_corpus_table(spark, folder)).select(
         "doc_id",

@@ -1,8 +1,10 @@
 """The secret scan against Python's own matching. Every credential here is made up for the tests."""
 
+import hashlib
 import random
 import re
 
+from cashtide.llm.queries import secret_findings
 from cashtide.llm.secret_scan import BASE_KINDS, mask_secrets, scan_secrets
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, in_order, rows
@@ -46,6 +48,31 @@ def test_base_findings_equal_brute_force(spark):
     assert in_order(found) == in_order((doc_id, by_brute_force(text)) for doc_id, _, text in records)
 
 
+def test_listed_base_spans_are_whole_matches(spark, tmp_path):
+    # Each text with its base spans, and the spans of other kinds that follow them.
+    cases = [
+        (f'😀 Token = "{HEX}"', ["assign:2:27", "hex:11:27"], []),
+        (f"api_key:{ACCESS}", ["assign:0:28", "access:8:28"], []),
+        ("passwd=quietmeadow secret=quietmeadows", ["assign:19:38"], []),
+        (f"{HEX}apikey=quietmeadows", ["hex:0:17", "assign:16:35"], []),
+        (f"{ACCESS}TOKEN={HEX}", ["access:0:25", "assign:20:42", "hex:26:42"], []),
+        (f"{HEX} db://admin:quietmeadow@host", ["hex:0:16"], ["url_password:28:39"]),
+        (None, [], []),
+    ]
+    docs = corpus(spark, [(number, "a", text) for number, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path))
+    assert rows(found, "doc_id", "spans", "n_assign", "n_access", "n_hex", "base_sha256") == [
+        (
+            number,
+            ",".join(base + others),
+            *[sum(span.startswith(kind) for span in base) for kind in BASE],
+            hashlib.sha256(",".join(base).encode()).hexdigest(),
+        )
+        for number, (_, base, others) in enumerate(cases)
+    ]
+
+
 def test_ownership_decides_the_verdict(spark):
     records = [(number, owner, f"{HEX} {OPAQUE[::-1]}") for number, owner in enumerate(["a", "b", None])]
     records += [(number, "a", f"{ACCESS} {OPAQUE}") for number in range(10, 20)]
